@@ -21,6 +21,11 @@ def stable_uuid(*parts: ColumnOrName) -> Column:
     return F.regexp_replace(surrogate_key(*parts), "^(.{8})(.{4})(.{4})(.{4})(.{12}).*", "$1-$2-$3-$4-$5")
 
 
+def short_hash(text: ColumnOrName) -> Column:
+    """The first 32 hex digits of a SHA-256, from which the web shop's exporter makes its load and session ids."""
+    return F.substring(F.sha2(text, 256), 1, 32)
+
+
 def key_text(*parts: ColumnOrName) -> Column:
     """A readable composite key with ``|`` between its parts, null if any part is."""
     first, *others = [as_column(part).cast("string") for part in parts]

@@ -15,30 +15,26 @@ from tillhouse.functions.text import trimmed
 
 Parser = Callable[[ColumnOrName], Column]
 
-_WALL_CLOCK = r"\A(?!0000)\d{4}-\d\d-\d\d[T ]\d\d:\d\d:\d\d"
-_ZONED_TIME = _WALL_CLOCK + r"(?:Z|[+-]\d\d:\d\d)\z"
-_BARE_TIME = _WALL_CLOCK + r"\z"
-_QUANTITY = r"\A-?\d{1,9}\z"
-_AMOUNT = r"\A-?\d{1,12}(?:\.\d{1,6})?\z"
+_TIME = r"(?!0000)\d{4}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(?:Z|[+-]\d\d:\d\d)?"
+_QUANTITY = r"-?\d{1,9}"
+_AMOUNT = r"-?\d{1,12}(?:\.\d{1,6})?"
 
 
 def parse_time(text: ColumnOrName) -> Column:
     """An ISO time in whole seconds as an instant. A time without an offset is in UTC."""
-    value = trimmed(text)
-    zoned = F.when(value.rlike(_ZONED_TIME), value).when(value.rlike(_BARE_TIME), F.concat(value, F.lit("Z")))
-    return zoned.try_cast("timestamp")
+    value = _well_formed(text, _TIME)
+    missing_zone = F.when(F.octet_length(value) == len("yyyy-MM-ddTHH:mm:ss"), "Z").otherwise("")
+    return F.concat(value, missing_zone).try_cast("timestamp")
 
 
 def parse_quantity(text: ColumnOrName) -> Column:
     """A whole number of up to nine digits."""
-    value = trimmed(text)
-    return F.when(value.rlike(_QUANTITY), value).try_cast("bigint")
+    return _well_formed(text, _QUANTITY).try_cast("bigint")
 
 
 def parse_amount(text: ColumnOrName) -> Column:
     """A plain decimal number with up to twelve digits before the point and six after it, exactly."""
-    value = trimmed(text)
-    return F.when(value.rlike(_AMOUNT), value).try_cast(MONEY)
+    return _well_formed(text, _AMOUNT).try_cast(MONEY)
 
 
 def parse_flag(text: ColumnOrName) -> Column:
@@ -50,3 +46,8 @@ def parse_flag(text: ColumnOrName) -> Column:
 def is_malformed(text: ColumnOrName, parser: Parser) -> Column:
     """Whether there is text that ``parser`` cannot read. Null is missing rather than malformed."""
     return as_column(text).isNotNull() & parser(text).isNull()
+
+
+def _well_formed(text: ColumnOrName, pattern: str) -> Column:
+    """The text without its padding if that matches ``pattern``, and otherwise empty text, which no cast accepts."""
+    return F.regexp_extract(text, rf"\A\p{{IsWhite_Space}}*+({pattern})\p{{IsWhite_Space}}*+\z", 1)

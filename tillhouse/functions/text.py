@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tillhouse.functions import ColumnOrName
+from tillhouse.functions import ColumnOrName, as_column
 
 # Every code point with the Unicode White_Space property. Spark's own trim removes only U+0020.
 WHITE_SPACE = (
@@ -20,7 +20,11 @@ YES_WORDS = ("true", "1", "yes", "y", "t")
 
 def trimmed(text: ColumnOrName) -> Column:
     """The text without white space of any kind at either end."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+    text = as_column(text)
+    # Nearly all values begin and end in visible ASCII, which is several times cheaper to see than to trim.
+    first, last = F.ascii(text), F.ascii(F.substr(text, F.lit(-1)))
+    is_bare = (F.least(first, last) > ord(" ")) & (F.greatest(first, last) <= ord("~"))
+    return F.when(is_bare, text).otherwise(F.btrim(text, F.lit(WHITE_SPACE)))
 
 
 def non_empty(text: ColumnOrName) -> Column:

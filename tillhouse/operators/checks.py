@@ -12,6 +12,14 @@ from tillhouse.functions.keys import key_text
 from tillhouse.functions.money import total
 from tillhouse.operators.frames import literal_rows, union_all
 
+# Aggregates over one row per distinct value, with how often it was seen, listed as accepted and found in the parent.
+_FAILURES_BY_CHECK = """map(
+    'not_null', sum(seen) FILTER (WHERE value IS NULL),
+    'unique', count(value) FILTER (WHERE seen > 1),
+    'accepted_values', count(value) FILTER (WHERE seen > 0 AND listed = 0),
+    'relationships', count(value) FILTER (WHERE seen > 0 AND parent = 0)
+)"""
+
 
 @dataclass(frozen=True)
 class Check:
@@ -52,24 +60,15 @@ def run_checks(tables: Mapping[str, DataFrame], checks: Sequence[Check]) -> Data
     """
     spark = next(iter(tables.values())).sparkSession
     columns = {key: number for number, key in enumerate(dict.fromkeys((c.table, c.column) for c in checks))}
-    listed = [(columns[check.table, check.column], value, 1) for check in checks for value in check.accepted]
+    listed = [(columns[check.table, check.column], value, "listed") for check in checks for value in check.accepted]
     values = union_all(
-        [
-            *_tested_values(tables, checks, columns),
-            *_parent_values(tables, checks, columns),
-            literal_rows(spark, "tested int, value string, listed int", listed).withColumn("known", F.lit(0)),
-        ]
+        [*_observed_values(tables, checks, columns), literal_rows(spark, "tested int, value string, role string", listed)]
+    )
+    per_value = values.groupBy("tested", "value").agg(
+        *(F.count_if(F.col("role") == role).alias(role) for role in ("seen", "listed", "parent"))
     )
-    per_value = values.groupBy("tested", "value").agg(*(total(name).alias(name) for name in ("seen", "listed", "known")))
-    occurs = F.col("value").isNotNull() & (F.col("seen") > 0)
     per_column = per_value.groupBy("tested").agg(
-        F.sum("seen").alias("total_rows"),
-        F.create_map(
-            *(F.lit("not_null"), F.sum(F.when(F.col("value").isNull(), F.col("seen")))),
-            *(F.lit("unique"), F.count_if(occurs & (F.col("seen") > 1))),
-            *(F.lit("accepted_values"), F.count_if(occurs & (F.col("listed") == 0))),
-            *(F.lit("relationships"), F.count_if(occurs & (F.col("known") == 0))),
-        ).alias("failures_by_check"),
+        F.sum("seen").alias("total_rows"), F.expr(_FAILURES_BY_CHECK).alias("failures_by_check")
     )
     declared = literal_rows(
         spark,
@@ -110,28 +109,19 @@ def require_key(rows: DataFrame, key: Sequence[str], source: str, is_unique: boo
     return row_count
 
 
-def _tested_values(
+def _observed_values(
     tables: Mapping[str, DataFrame], checks: Sequence[Check], columns: Mapping[tuple[str, str], int]
 ) -> Iterable[DataFrame]:
+    """The tested and the parent values, with one scan per table and one more per list column."""
     compared = {(check.table, check.column) for check in checks if check.name != "not_null"}
-    entries = defaultdict(list)
-    for (table, column), number in columns.items():
-        tested, seen = F.lit(number).alias("tested"), F.lit(1).alias("seen")
-        if "." in column:
-            yield column_values(tables[table], column).select(tested, "value", seen)
-        elif (table, column) in compared:
-            entries[table].append(F.struct(tested, key_text(*column.split("|")).alias("value"), seen))
-        else:
-            entries[table].append(F.struct(tested, F.when(F.isnotnull(column), "").alias("value"), seen))
-    for table, structs in entries.items():
-        yield tables[table].select(F.inline(F.array(*structs)))
-
-
-def _parent_values(
-    tables: Mapping[str, DataFrame], checks: Sequence[Check], columns: Mapping[tuple[str, str], int]
-) -> Iterable[DataFrame]:
-    for check in checks:
-        if check.parent:
-            table, _, column = check.parent.partition(".")
-            tested = F.lit(columns[check.table, check.column]).alias("tested")
-            yield column_values(tables[table], column).select(tested, "value", F.lit(1).alias("known"))
+    wanted = [(*column, number, "seen", column in compared) for column, number in columns.items()]
+    wanted += [(*c.parent.split(".", 1), columns[c.table, c.column], "parent", True) for c in checks if c.parent]
+    scans = defaultdict(list)
+    for table, column, number, role, is_compared in wanted:
+        elements, _, field = column.rpartition(".")
+        text = " || '|' || ".join(f"CAST(`{part}` AS string)" for part in field.split("|"))
+        value = text if is_compared else f"if(`{field}` IS NULL, NULL, '')"
+        scans[table, elements].append(f"struct({number} AS tested, {value} AS value, '{role}' AS role)")
+    for (table, elements), values in scans.items():
+        rows = tables[table].select(F.inline(elements)) if elements else tables[table]
+        yield rows.selectExpr(f"inline(array({', '.join(values)}))")

@@ -30,7 +30,7 @@ def frequent_pairs(items: DataFrame, min_baskets: int, tile_size: int = 256) ->
     own_strip = F.pmod(F.xxhash64("item"), F.col("strips")).cast("int")
     every_strip = F.explode(F.sequence(F.lit(0), F.col("strips") - 1))
     pairs = _tiled(placed, "a", own_strip, every_strip).join(
-        _tiled(placed, "b", every_strip, own_strip), ["basket", "tile_row", "tile_column"]
+        _tiled(placed, "b", every_strip, own_strip).hint("merge"), ["basket", "tile_row", "tile_column"]
     )
     credit = F.coalesce(F.array_size(F.array_intersect("also_in_a", "also_in_b")), F.lit(0))
     counted = (

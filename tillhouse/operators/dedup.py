@@ -15,17 +15,22 @@ from tillhouse.functions import ColumnOrName
 VERSION_ORDER = ("ingested_at", "ingestion_uuid")
 
 
-def first_per_key(
+def cap_per_key(
     rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], limit: int, position: str
 ) -> DataFrame:
     """The first ``limit`` rows of each key in ``order``, numbered from 1 in the column ``position``."""
     numbered = rows.withColumn(position, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
-    return numbered.where(F.col(position) <= limit)
+    return numbered.where(f"{position} <= {limit}")
+
+
+def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:
+    """For each key, the whole row that is least in ``order``."""
+    return cap_per_key(rows, keys, order, 1, "_position").drop("_position")
 
 
 def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """For each key, the whole row that is greatest in ``order``."""
-    return first_per_key(rows, keys, [F.desc(name) for name in order], 1, "_position").drop("_position")
+    return first_per_key(rows, keys, [F.desc(name) for name in order])
 
 
 def latest_versions(rows: DataFrame, key: str) -> DataFrame:

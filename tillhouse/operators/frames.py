@@ -1,7 +1,7 @@
 """Small helpers for putting DataFrames together."""
 
 import json
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,6 +17,11 @@ def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
 
 
+def labelled_union(parts: Mapping[str, DataFrame], label: str) -> DataFrame:
+    """``union_all`` with a first column ``label`` that says which part each row came from."""
+    return union_all(rows.select(F.lit(name).alias(label), "*") for name, rows in parts.items())
+
+
 def literal_rows(spark: SparkSession, columns: str, rows: Iterable[Sequence[object]]) -> DataFrame:
     """A few rows that are declared in code. They travel inside the plan, so no Python worker is started."""
     schema = StructType.fromDDL(columns)
@@ -30,8 +35,8 @@ def compute_once(rows: DataFrame, **columns: Column) -> DataFrame:
     Spark pushes a filter below a projection by copying the projected expressions into it, so parsing would be done
     once for the filter and again for the result. It does not push filters through a generator.
     """
-    computed = F.inline(F.array(F.struct(*(value.alias(name) for name, value in columns.items()))))
-    return rows.select(*(name for name in rows.columns if name not in columns), computed)
+    kept = [name for name in rows.columns if name not in columns]
+    return rows.select(*kept, F.inline(F.array(F.struct(*columns.values())))).toDF(*kept, *columns)
 
 
 def numbered_elements(rows: DataFrame, elements: str) -> DataFrame:

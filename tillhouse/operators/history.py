@@ -32,20 +32,14 @@ def apply_snapshot(
 
     Unchanged versions stay open, the others are closed as ``changed`` or ``removed``, and new values open a version.
     """
-    stored = open_versions.select(key, F.col("valid_from").alias("_since"), F.struct(*tracked).alias("_old"))
-    paired = stored.join(snapshot.select(key, F.struct(*tracked).alias("_new")), key, "full")
-    differs = ~F.col("_old").eqNullSafe(F.col("_new"))
-    old_version = F.struct(
-        F.col("_since").alias("valid_from"),
-        F.when(differs, day).alias("valid_to"),
-        F.when(F.isnull("_new"), "removed").when(differs, "changed").alias("end_reason"),
-        F.col("_old").alias("_values"),
-    )
-    new_version = F.struct(
-        F.lit(day).alias("valid_from"),
-        F.lit(None).alias("valid_to"),
-        F.lit(None).alias("end_reason"),
-        F.when(differs, F.col("_new")).alias("_values"),
+    values, today = f"struct({', '.join(tracked)})", f"DATE '{day}'"
+    stored = open_versions.selectExpr(key, "valid_from AS since", f"{values} AS old")
+    paired = stored.join(snapshot.selectExpr(key, f"{values} AS new"), key, "full")
+    versions = paired.selectExpr(
+        key,
+        f"""stack(2,
+            since, if(old <=> new, NULL, {today}), if(new IS NULL, 'removed', if(old = new, NULL, 'changed')), old,
+            {today}, NULL, NULL, if(old <=> new, NULL, new)
+        ) AS (valid_from, valid_to, end_reason, version)""",
     )
-    versions = paired.select(key, F.inline(F.array(old_version, new_version))).where(F.isnotnull("_values"))
-    return versions.select(key, "valid_from", "valid_to", "end_reason", "_values.*")
+    return versions.where("version IS NOT NULL").select(key, "valid_from", "valid_to", "end_reason", "version.*")

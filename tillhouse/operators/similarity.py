@@ -32,7 +32,10 @@ def similar_texts(texts: DataFrame, block: str, text: str) -> DataFrame:
         "pieces int, first int, second int, growth int, shift int",
         [(pieces, *alignment) for _, pieces in _PIECES_BY_BLOCK_SIZE for alignment in _alignments(pieces)],
     )
-    aligned = lookup(texts, sizes, [block], "inner").join(F.broadcast(alignments), "pieces")
+    # Spark sizes tasks by their input, but each text is about to become dozens of signatures.
+    tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread = lookup(texts, sizes, [block], "inner").repartition(tasks, text)
+    aligned = spread.join(F.broadcast(alignments), "pieces")
     signed = aligned.where(F.length(text) >= F.col("growth")).withColumn("signature", _signature(F.col(text)))
     shorter = signed.where("growth = 0 AND shift = 0").select(block, "signature", F.col(text).alias("text_a"))
     longer = signed.select(block, "signature", F.col(text).alias("text_b"))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.dates import utc_day
 from tillhouse.functions.money import total
 from tillhouse.functions.text import non_blank
-from tillhouse.operators.frames import union_all
+from tillhouse.operators.frames import labelled_union
 from tillhouse.sources.feeds import read_for_parsing
 from tillhouse.sources.lake import Lake, Layer
 
@@ -46,7 +46,4 @@ def estimate_periods(summaries: DataFrame) -> DataFrame:
         "month": [F.trunc("load_date", "month").alias("period_start")],
         "all": [],
     }
-    return union_all(
-        summaries.groupBy(*period).agg(*measures).select(F.lit(grain).alias("grain"), "*")
-        for grain, period in periods.items()
-    )
+    return labelled_union({grain: summaries.groupBy(*key).agg(*measures) for grain, key in periods.items()}, "grain")

@@ -5,8 +5,10 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import month_number
 from tillhouse.functions.money import ratio, total
+from tillhouse.operators.frames import labelled_union
 from tillhouse.plans.semantic.dimensions import UNMAPPED_REGION, describe_buyers
 from tillhouse.plans.semantic.facts import all_orders
+from tillhouse.session import checkpoint
 from tillhouse.sources.feeds import read_feed
 from tillhouse.sources.lake import Lake, Layer
 
@@ -50,11 +52,12 @@ def roll_up_regions(orders: DataFrame, buyers: DataFrame) -> DataFrame:
     """Subtotals by geography. Orders are summed per buyer first, so a big buyer is one row in the join."""
     per_buyer = orders.groupBy("buyer_id").agg(F.count("*").alias("orders"), F.sum("amount_eur").alias("revenue"))
     placed = per_buyer.join(buyers, "buyer_id", "left").fillna({"region_name": UNMAPPED_REGION, "country_code": "Unknown"})
-    level = F.when(F.grouping("region_name") == 1, "total").when(F.grouping("country_code") == 1, "region")
-    totals = placed.rollup("region_name", "country_code").agg(
-        level.otherwise("country").alias("rollup_level"),
+    countries = placed.groupBy("region_name", "country_code").agg(
         F.sum("orders").alias("order_count"),
         F.count("buyer_id").alias("buyer_count"),
         total("revenue").alias("revenue_eur"),
     )
-    return totals.select("rollup_level", "region_name", "country_code", "order_count", "buyer_count", "revenue_eur")
+    sums = [total(name).alias(name) for name in ("order_count", "buyer_count", "revenue_eur")]
+    countries = checkpoint(countries)
+    levels = {"country": countries, "region": countries.groupBy("region_name").agg(*sums), "total": countries.agg(*sums)}
+    return labelled_union(levels, "rollup_level")

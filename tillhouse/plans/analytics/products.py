@@ -1,6 +1,8 @@
 """What sells, and what sells together."""
 
-from pyspark.sql import DataFrame, SparkSession
+from itertools import combinations
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import utc_month
@@ -67,25 +69,31 @@ def basket_affinity(spark: SparkSession, data_dir: str, *, min_orders: int = 3)
 def sales_cube(lines: DataFrame, products: DataFrame) -> DataFrame:
     """Totals with exact order counts at every level; a column that is summed over is null.
 
-    An order can span product types and months, so those levels are counted from the lines. It belongs to one channel,
-    so the levels without a channel are sums of the others, which halves the rows that are shuffled.
+    Counting distinct orders inside the cube would shuffle every line eight times. Instead each order marks one of its
+    rows overall, one per product type and one per month. Marks can be added up, so only the finest totals are cubed.
     """
     sold = lines.where(~F.col("is_cancelled") & F.isnotnull("ordered_at"))
-    typed = lookup(sold, products.select("product_id", "product_type"), ["product_id"]).fillna({"product_type": "Unknown"})
-    fixed, type_and_month = ["currency", "channel_code"], ["product_type", "order_month"]
-    levels = [[*fixed, *subset] for subset in (type_and_month, ["product_type"], ["order_month"], [])]
-    by_channel = (
-        typed.withColumn("order_month", utc_month("ordered_at"))
-        .groupingSets(levels, *fixed, *type_and_month)
-        .agg(
-            F.count("*").alias("line_count"),
-            F.count_distinct("order_id").alias("order_count"),
-            total("quantity").alias("units"),
-            total("amount").alias("amount"),
-        )
+    typed = lookup(sold, products.select("product_id", "product_type"), ["product_id"])
+    typed = typed.fillna({"product_type": "Unknown"}).withColumn("order_month", utc_month("ordered_at"))
+    cell, order = ["currency", "channel_code", "product_type", "order_month"], ["currency", "channel_code", "order_id"]
+    parts = typed.groupBy(*cell, "order_id").agg(
+        F.count("*").alias("line_count"), F.sum("quantity").alias("units"), F.sum("amount").alias("amount")
+    )
+    marks = {"overall": [], "per_type": ["product_type"], "per_month": ["order_month"]}
+    for mark, scope in marks.items():
+        within = Window.partitionBy(*order, *scope).orderBy("product_type", "order_month")
+        parts = parts.withColumn(mark, (F.row_number().over(within) == 1).cast("int"))
+    cells = parts.groupBy(*cell).agg(
+        F.count("*").alias("per_cell"), *(total(name).alias(name) for name in ("line_count", "units", "amount", *marks))
+    )
+    orders = F.expr(
+        """CASE 2 * grouping(product_type) + grouping(order_month)
+            WHEN 0 THEN sum(per_cell) WHEN 1 THEN sum(per_type) WHEN 2 THEN sum(per_month) ELSE sum(overall) END"""
     )
-    return (
-        by_channel.withColumn("channel_code", F.explode(F.array("channel_code", F.lit(None))))
-        .groupBy(*fixed, *type_and_month)
-        .agg(*(F.sum(name).alias(name) for name in ("line_count", "order_count", "units", "amount")))
+    levels = [["currency", *subset] for size in range(len(cell)) for subset in combinations(cell[1:], size)]
+    return cells.groupingSets(levels, *cell).agg(
+        F.sum("line_count").alias("line_count"),
+        orders.alias("order_count"),
+        F.sum("units").alias("units"),
+        F.sum("amount").alias("amount"),
     )

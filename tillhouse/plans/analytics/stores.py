@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import iso_weekday, utc_day, utc_hour
 from tillhouse.functions.money import total
-from tillhouse.operators.frames import union_all
+from tillhouse.operators.frames import labelled_union, union_all
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.temporal import disjoint_spans, interval_join
 from tillhouse.session import checkpoint
@@ -36,13 +36,9 @@ def approx_receipt_quantiles(spark: SparkSession, data_dir: str, *, accuracy: in
     Each estimate is a total that occurs, at a rank that is off by at most one in ``accuracy`` receipts.
     """
     receipts = read_latest(spark, data_dir, "pos_receipts").dropna(subset=["total_amount"])
-    sketched = receipts.rollup("store_id").agg(
-        F.when(F.grouping("store_id") == 1, "all").otherwise("store").alias("grain"),
-        F.count("*").alias("receipt_count"),
-        F.percentile_approx("total_amount", list(_QUANTILES.values()), accuracy).alias("quantiles"),
-    )
-    estimates = (F.col("quantiles")[index].alias(name) for index, name in enumerate(_QUANTILES))
-    return sketched.select("grain", "store_id", "receipt_count", *estimates)
+    quantiles = F.percentile_approx("total_amount", list(_QUANTILES.values()), accuracy)
+    measures = [F.count("*").alias("receipt_count"), *(quantiles[i].alias(name) for i, name in enumerate(_QUANTILES))]
+    return labelled_union({"store": receipts.groupBy("store_id").agg(*measures), "all": receipts.agg(*measures)}, "grain")
 
 
 def promotion_window_sales(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,16 +5,17 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.functions.dates import hour_start, utc_day
 from tillhouse.functions.parsing import parse_amount
-from tillhouse.functions.dates import utc_day
 from tillhouse.operators.dedup import last_per_key
 from tillhouse.operators.frames import literal_rows
 from tillhouse.operators.history import apply_snapshot, versions_from_observations
 from tillhouse.operators.joins import lookup
-from tillhouse.operators.temporal import interval_join
+from tillhouse.operators.temporal import as_of_join, interval_join
 from tillhouse.plans.ingest.shop_customers import clean_customers
 from tillhouse.plans.staging.order_lines import shop_lines
 from tillhouse.plans.staging.products import daily_entries, identified_products
+from tillhouse.session import checkpoint
 from tillhouse.sources.feeds import read_feed
 from tillhouse.sources.lake import Lake, Layer
 from tillhouse.sources.schemas import parse_schema
@@ -62,6 +63,19 @@ def lines_at_catalog_version(spark: SparkSession, data_dir: str) -> DataFrame:
     return lookup(dated, entries, ["pull_date", "product_id"]).fillna({"is_listed": False})
 
 
+def orders_at_customer_version(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each web shop order with its customer's email and address as they stood when it was placed.
+
+    Exports are loaded on the hour, so the version of the order's hour is the version of the order. An order from before
+    the customer's first export has none.
+    """
+    lines = shop_lines(spark, data_dir).dropna(subset=["customer_id"])
+    orders = lines.groupBy("order_id", "customer_id").agg(F.min("created_at").alias("created_at"))
+    orders = checkpoint(orders.withColumn("hour", hour_start("created_at")))
+    versions = customer_versions(read_feed(spark, data_dir, "shop_customer_rows")).drop("valid_to")
+    return as_of_join(orders, versions, ["customer_id"], "hour", "valid_from").drop("hour")
+
+
 def customer_versions(exported: DataFrame) -> DataFrame:
     """The versions in the web shop's customer exports. Within a run, a customer's last row counts."""
     observed = clean_customers(exported).withColumns({"customer_id": F.col("id"), "email": F.lower("email")})

@@ -45,45 +45,49 @@ def order_key() -> Column:
 
 
 def _online(staged: DataFrame, channel: str) -> DataFrame:
-    return staged.select(
-        F.lit(channel).alias("channel_code"),
+    return staged.selectExpr(
+        f"'{channel}' AS channel_code",
         "order_id",
-        F.col("order_item_id").alias("line_id"),
-        F.col("customer_id").alias("buyer_id"),
+        "order_item_id AS line_id",
+        "customer_id AS buyer_id",
         "product_id",
-        F.col("created_at").alias("ordered_at"),
+        "created_at AS ordered_at",
         "currency",
         "quantity",
-        F.col("total_price").alias("amount"),
-        F.lit(False).alias("is_cancelled"),
+        "total_price AS amount",
+        "false AS is_cancelled",
     )
 
 
 def _in_store(receipts: DataFrame) -> DataFrame:
-    return receipts.select("receipt_id", "transaction_ts", F.inline("receipt_lines")).select(
-        F.lit("POS").alias("channel_code"),
-        F.col("receipt_id").alias("order_id"),
-        F.col("receipt_line_id").alias("line_id"),
+    return _priced_lines(receipts, "receipt_lines").selectExpr(
+        "'POS' AS channel_code",
+        "receipt_id AS order_id",
+        "receipt_line_id AS line_id",
         "product_id",
-        F.col("transaction_ts").alias("ordered_at"),
-        F.lit(STORE_CURRENCY).alias("currency"),
+        "transaction_ts AS ordered_at",
+        f"'{STORE_CURRENCY}' AS currency",
         "quantity",
-        line_amount("quantity", "unit_price").alias("amount"),
-        F.lit(False).alias("is_cancelled"),
+        "amount",
+        "false AS is_cancelled",
     )
 
 
 def _wholesale(orders: DataFrame) -> DataFrame:
-    is_cancelled = lower_word("status").eqNullSafe("cancelled").alias("is_cancelled")
-    return orders.select("*", is_cancelled).select("*", F.inline("order_lines")).select(
-        F.lit("WS").alias("channel_code"),
+    orders = orders.withColumn("is_cancelled", lower_word("status").eqNullSafe("cancelled"))
+    return _priced_lines(orders, "order_lines").selectExpr(
+        "'WS' AS channel_code",
         "order_id",
-        F.col("order_line_id").alias("line_id"),
-        F.col("org_account_id").alias("buyer_id"),
+        "order_line_id AS line_id",
+        "org_account_id AS buyer_id",
         "product_id",
-        F.col("order_ts").alias("ordered_at"),
+        "order_ts AS ordered_at",
         "currency",
         "quantity",
-        line_amount("quantity", "unit_price").alias("amount"),
+        "amount",
         "is_cancelled",
     )
+
+
+def _priced_lines(documents: DataFrame, lines: str) -> DataFrame:
+    return documents.select("*", F.inline(lines)).withColumn("amount", line_amount("quantity", "unit_price"))

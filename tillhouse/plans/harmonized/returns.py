@@ -28,7 +28,12 @@ def conformed_returns(spark: SparkSession, data_dir: str, *, lake_dir: str | Non
         F.count_if(F.col("has_text") & F.isnull("lines")).alias("unreadable"),
     )
     Lake(spark, lake_dir).table(Layer.REPORTS, "conformed_returns").replace_all(unread)
-    return union_all([_store_returns(read_latest(spark, data_dir, "pos_receipts")), _refunded_lines(refunds)])
+    return conform_returns(read_latest(spark, data_dir, "pos_receipts"), refunds)
+
+
+def conform_returns(receipts: DataFrame, refunds: DataFrame) -> DataFrame:
+    """Unite the return lines of the current receipts with the lines of ``online_refunds``."""
+    return union_all([_store_returns(receipts), _refunded_lines(refunds)])
 
 
 def online_refunds(payments: DataFrame) -> DataFrame:

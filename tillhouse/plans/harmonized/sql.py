@@ -115,3 +115,11 @@ FROM (
     SELECT *, (SELECT max(pull_date) FROM market_catalog_rows WHERE pull_date <= order_date) AS pull_date
     FROM (SELECT *, {sql.utc_day("created_at")} AS order_date FROM ({STAGE_SHOP_LINES}))) l
 LEFT JOIN {_DAILY_ENTRIES} e USING (pull_date, product_id)"""
+
+ORDERS_AT_CUSTOMER_VERSION = f"""
+SELECT o.*, version_no, email, verified_email, addresses_json, is_current
+FROM (
+    SELECT order_id, customer_id, min(created_at) AS created_at
+    FROM ({STAGE_SHOP_LINES}) WHERE customer_id IS NOT NULL GROUP BY ALL) o
+LEFT JOIN ({CUSTOMER_HISTORY_SCD2}) v
+    ON v.customer_id = o.customer_id AND valid_from <= created_at AND (valid_to IS NULL OR created_at < valid_to)"""

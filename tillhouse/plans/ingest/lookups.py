@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from tillhouse.functions.money import total
+from tillhouse.operators.checks import run_checks
 from tillhouse.operators.frames import literal_rows, union_all
+from tillhouse.plans.quality.declared import SEED_CHECKS
 from tillhouse.sources.feeds import feed_schema
 from tillhouse.sources.formats import read_csv_by_name
 from tillhouse.sources.lake import Lake, Layer
@@ -29,9 +31,11 @@ def load_lookup(lake: Lake, name: str, path: str, schema: StructType) -> DataFra
     return lake.store(Layer.LOOKUPS, name, read_csv_by_name(lake.spark, path, schema))
 
 
-def load_seeds(lake: Lake) -> dict[str, DataFrame]:
-    """Store every code list as a lookup table, for those who query the lake in SQL."""
-    return {seed.name: lake.store(Layer.LOOKUPS, seed.name, seed.read(lake.spark)) for seed in SEEDS}
+def load_seeds(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Store every code list as a lookup table, for those who query the lake in SQL, and return its test results."""
+    lake = Lake(spark, lake_dir)
+    stored = {seed.name: lake.store(Layer.LOOKUPS, seed.name, seed.read(spark)) for seed in SEEDS}
+    return run_checks(stored, SEED_CHECKS)
 
 
 def describe_columns(tables: Mapping[str, DataFrame]) -> DataFrame:

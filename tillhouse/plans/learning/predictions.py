@@ -9,18 +9,20 @@ from datetime import date
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.plans.learning.features import HORIZON_DAYS, training_and_scoring_rows
-from tillhouse.plans.learning.linear_model import LinearModel
+from tillhouse.plans.learning.linear_model import LEARNED_DECIMALS, LinearModel
 from tillhouse.plans.period import LAST_MONTH
 from tillhouse.plans.staging.order_lines import shop_lines
 from tillhouse.sources.lake import Lake, Layer
 
 # With fewer examples of an outcome than this, only the overall level is learned.
 _MIN_EXAMPLES = 10
+# No customer is written off entirely.
+_MIN_FACTOR = 0.05
 
 
 def predict_repeat_purchase(
@@ -61,7 +63,7 @@ def predict_customer_value(
         "customer_id",
         F.col("spend_eur").alias("past_spend"),
         F.col("next_spend").alias("actual_spend"),
-        F.exp(_log_spend_rate() + model.apply(_value_terms())).alias("predicted_spend"),
+        (_usual_spend() * F.greatest(model.apply(_value_terms()), F.lit(_MIN_FACTOR))).alias("predicted_spend"),
     )
     error = F.col("predicted_spend") - F.col("actual_spend")
     quality = scored.agg(
@@ -86,17 +88,17 @@ def fit_repeat_purchase(training: DataFrame) -> LinearModel:
 
 
 def fit_customer_value(training: DataFrame) -> LinearModel:
-    """A Poisson regression for the factor by which the next period's spend differs from a customer's usual one.
+    """A regression for the factor by which the next period's spend differs from a customer's usual one.
 
-    Its predictions are never negative, they add up to the total that it was trained on, and they scale with the customer,
-    so that one very large reseller does not bend the model for everyone else.
+    Each customer weighs as much as they usually spend, so the predictions add up to the total that was trained on. The
+    terms lie between 0 and 1, so that one very large reseller cannot bend the model for everyone else.
     """
-    spend = F.greatest(F.col("next_spend").cast("double"), F.lit(0.0))
-    spenders, spent, usual = training.agg(F.count_if(spend > 0), F.sum(spend), F.sum(F.exp(_log_spend_rate()))).first()
+    spend = _not_negative("next_spend")
+    spenders, spent, usual = training.agg(F.count_if(spend > 0), F.sum(spend), F.sum(_usual_spend())).first()
     if spenders < _MIN_EXAMPLES:
-        return LinearModel(round(math.log1p(spent or 0) - math.log1p(usual or 0), 6))
-    estimator = GeneralizedLinearRegression(family="poisson", offsetCol="offset", regParam=0.01, tol=1e-4)
-    return LinearModel.fit(estimator, training, _value_terms(), label=spend, offset=_log_spend_rate())
+        return LinearModel(round(spent / usual, LEARNED_DECIMALS) if usual else 1.0)
+    estimator = LinearRegression(weightCol="weight", solver="normal", regParam=0.01)
+    return LinearModel.fit(estimator, training, _value_terms(), label=spend / _usual_spend(), weight=_usual_spend())
 
 
 def _per_period(amount: Column) -> Column:
@@ -104,12 +106,12 @@ def _per_period(amount: Column) -> Column:
     return amount * HORIZON_DAYS / (F.col("tenure_days") + HORIZON_DAYS)
 
 
-def _positive_spend() -> Column:
-    return F.greatest(F.col("spend_eur").cast("double"), F.lit(0.0))
+def _not_negative(amount: str) -> Column:
+    return F.greatest(F.col(amount).cast("double"), F.lit(0.0))
 
 
-def _log_spend_rate() -> Column:
-    return F.log1p(_per_period(_positive_spend()))
+def _usual_spend() -> Column:
+    return 1 + _per_period(_not_negative("spend_eur"))
 
 
 def _activity_terms() -> dict[str, Column]:
@@ -122,7 +124,7 @@ def _activity_terms() -> dict[str, Column]:
 
 
 def _value_terms() -> dict[str, Column]:
-    return {**_activity_terms(), "log_order_value": F.log1p(_positive_spend() / F.col("order_count"))}
+    return {"freshness": F.exp(-F.col("recency_days") / HORIZON_DAYS), "inverse_orders": 1 / F.col("order_count")}
 
 
 def _store(lake: Lake, name: str, model: LinearModel, quality: DataFrame) -> None:

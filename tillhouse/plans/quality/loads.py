@@ -9,7 +9,7 @@ from pyspark.sql.types import DateType
 
 from tillhouse.functions.dates import SECONDS_PER_HOUR, day_start, instant, is_later_than, utc_day
 from tillhouse.operators.calendar import each_day
-from tillhouse.operators.dedup import VERSION_ORDER
+from tillhouse.operators.dedup import VERSION_ORDER, first_per_key
 from tillhouse.operators.frames import union_all
 from tillhouse.plans.period import CLOSING_TIME
 from tillhouse.session import checkpoint
@@ -93,9 +93,9 @@ def load_audit_ledger(spark: SparkSession, data_dir: str, *, late_after_hours: i
         read_feed(spark, data_dir, name).select(F.lit(name).alias("table_name"), F.col(feed.key).alias("key"), *lineage)
         for name, feed in TYPED_FEEDS.items()
     )
+    load = ["table_name", "load_id"]
     is_late = is_later_than("load_at", "source_ts", timedelta(hours=late_after_hours))
-    loads = rows.groupBy("table_name", "load_id").agg(
-        F.min("source_file").alias("source_file"),
+    counts = rows.groupBy(*load).agg(
         F.min("ingested_at").alias("ingested_at"),
         F.max("load_at").alias("load_at"),
         F.count("*").alias("row_count"),
@@ -103,10 +103,12 @@ def load_audit_ledger(spark: SparkSession, data_dir: str, *, late_after_hours: i
         F.count_distinct("key").alias("key_count"),
         F.count_distinct(F.when(is_late, F.col("ingestion_uuid"))).alias("late_records"),
     )
-    first_loads = rows.groupBy("table_name", "key").agg(F.min_by("load_id", F.struct(*VERSION_ORDER)).alias("load_id"))
-    new_keys = first_loads.groupBy("table_name", "load_id").agg(F.count("*").alias("new_key_count"))
-    ledger = loads.join(new_keys, ["table_name", "load_id"], "left").fillna({"new_key_count": 0})
-    return ledger.select(*loads.drop("late_records").columns, "new_key_count", "late_records")
+    # The least of a text can only be found by sorting, so it is taken from the few distinct file names.
+    sources = first_per_key(rows.select(*load, "source_file").distinct(), load, ["source_file"])
+    first_loads = first_per_key(rows, ["table_name", "key"], VERSION_ORDER)
+    new_keys = first_loads.groupBy(*load).agg(F.count("*").alias("new_key_count"))
+    ledger = sources.join(counts, load).join(new_keys, load, "left").fillna({"new_key_count": 0})
+    return ledger.select(*ledger.drop("late_records").columns, "late_records")
 
 
 def _loaded_at(feed: str) -> Column:

@@ -196,3 +196,31 @@ FROM (
     SELECT true AS is_raw, id, created_at, currency AS code, total_price FROM ({INGEST_SHOP_ORDERS})
     UNION ALL SELECT false, order_id, created_at, currency, total_price FROM ({STAGE_SHOP_LINES}))
 GROUP BY order_date, currency"""
+
+TYPE_CONVERSION_REPORT = " UNION ALL ".join(
+    f"""SELECT '{feed}' AS table_name, '{name}' AS column_name, count(*) AS row_count,
+        count(*) - count({name}) AS missing_count, count({name}) - count(typed) AS malformed_count,
+        count(typed) AS converted_count
+    FROM (SELECT *, {parse(name)} AS typed FROM {feed})"""
+    for feed, names, parse in [
+        ("shop_order_lines", ["created_at", "processed_at"], sql.parse_time),
+        ("shop_order_lines", ["quantity"], sql.parse_quantity),
+        ("shop_order_lines", ["price", "total_price"], sql.parse_amount),
+        ("shop_order_lines", ["is_b2b"], sql.parse_flag),
+        ("shop_customer_rows", ["ingested_at", "source_ts"], sql.parse_time),
+        ("market_catalog_rows", ["quantity"], sql.parse_quantity),
+        ("market_catalog_rows", ["price"], sql.parse_amount),
+    ]
+    for name in names
+)
+
+EXPORT_LINEAGE_CHECK = f"""
+SELECT load_date, count(*) AS row_count, count(*) FILTER (f IS NULL OR l IS NULL OR s IS NULL) AS untraceable_rows,
+    count(*) FILTER (l <> left(sha256(f), 32)) AS wrong_load_ids,
+    count(*) FILTER (s <> left(sha256(l), 32)) AS wrong_session_ids,
+    untraceable_rows + wrong_load_ids + wrong_session_ids = 0 AS passed
+FROM (
+    SELECT {sql.utc_day("interval_start")} AS load_date, {sql.cleaned("source_file")} AS f,
+        {sql.cleaned("load_id")} AS l, {sql.cleaned("session_id")} AS s
+    FROM shop_customer_rows)
+GROUP BY load_date"""

@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 from tillhouse.operators.checks import run_checks
 from tillhouse.operators.frames import literal_rows
 from tillhouse.plans.quality.declared import column_checks, foreign_key_checks
-from tillhouse.plans.raw.promotion import promote
+from tillhouse.plans.raw.promotion import promote, verified_feeds
+from tillhouse.session import side_by_side
 from tillhouse.sources.catalog import CONTRACTS_BY_SOURCE, RAW_CONTRACTS, marketplace, stores, web_shop, wholesale
 from tillhouse.sources.contracts import TableContract
-from tillhouse.sources.feeds import TYPED_FEEDS, read_as_delivered
 from tillhouse.sources.lake import Lake, Layer
-from tillhouse.sources.schemas import conform, require_same_schema
+from tillhouse.sources.schemas import conform
 
 
 @dataclass(frozen=True)
@@ -70,6 +70,7 @@ ORIGINS = (
         columns={"id": "payment_tx_id", "created_at": "tx_ts"},
     ),
 )
+_ORIGIN_BY_TABLE = {origin.contract.name: origin for origin in ORIGINS}
 
 
 def create_all_raw_tables(spark: SparkSession, data_dir: str, *, lake_dir: str | None = None) -> DataFrame:
@@ -78,14 +79,14 @@ def create_all_raw_tables(spark: SparkSession, data_dir: str, *, lake_dir: str |
     Returns one row per table with its declaration, its rows and its failed tests. Each single test result is stored as
     a report. A table that no feed fills stays empty and ready for its first load.
     """
-    lake = Lake(spark, lake_dir)
-    feeds = {name: read_as_delivered(spark, data_dir, name) for name in TYPED_FEEDS}
-    for name, rows in feeds.items():
-        require_same_schema(TYPED_FEEDS[name].schema, rows.schema, name)
-    for origin in ORIGINS:
-        promote(origin.rows(feeds[origin.feed]), origin.contract, lake)
-
-    stored = {name: lake.raw_table(contract).read_all() for name, contract in RAW_CONTRACTS.items()}
+    lake, feeds = Lake(spark, lake_dir), verified_feeds(spark, data_dir)
+
+    def create_and_fill(contract: TableContract) -> DataFrame:
+        origin = _ORIGIN_BY_TABLE.get(contract.name)
+        table = promote(origin.rows(feeds[origin.feed]), contract, lake) if origin else lake.raw_table(contract)
+        return table.read_all()
+
+    stored = dict(zip(RAW_CONTRACTS, side_by_side(spark, create_and_fill, RAW_CONTRACTS.values()), strict=True))
     checks = [check for table in RAW_CONTRACTS.values() for check in column_checks(table) + foreign_key_checks(table)]
     results = lake.store(Layer.REPORTS, "raw_layer_tests", run_checks(stored, checks))
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import days_between
 from tillhouse.operators.frames import union_all
+from tillhouse.session import side_by_side
 from tillhouse.sources.contracts import TableContract
 from tillhouse.sources.feeds import PAYMENT_TX, TYPED_FEEDS, read_as_delivered
 from tillhouse.sources.lake import Lake
@@ -19,13 +20,12 @@ def promote_raw_layer(spark: SparkSession, data_dir: str, *, lake_dir: str | Non
 
     All feeds are held against their contracts before the first is written.
     """
-    lake = Lake(spark, lake_dir)
-    delivered = {name: read_as_delivered(spark, data_dir, name) for name in TYPED_FEEDS}
-    for name, rows in delivered.items():
-        require_same_schema(TYPED_FEEDS[name].schema, rows.schema, name)
-    return union_all(
-        describe_partitions(promote(delivered[name], contract, lake), contract) for name, contract in TYPED_FEEDS.items()
-    )
+    lake, feeds = Lake(spark, lake_dir), verified_feeds(spark, data_dir)
+
+    def promote_feed(contract: TableContract) -> DataFrame:
+        return describe_partitions(promote(feeds[contract.name], contract, lake), contract)
+
+    return union_all(side_by_side(spark, promote_feed, TYPED_FEEDS.values()))
 
 
 def read_partition_range(
@@ -49,6 +49,14 @@ def read_partition_range(
     )
 
 
+def verified_feeds(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """All typed feeds by name. Fails if the names, order or types of any feed's columns have drifted."""
+    feeds = {name: read_as_delivered(spark, data_dir, name) for name in TYPED_FEEDS}
+    for name, rows in feeds.items():
+        require_same_schema(TYPED_FEEDS[name].schema, rows.schema, name)
+    return feeds
+
+
 def promote(rows: DataFrame, contract: TableContract, lake: Lake, days: tuple[date, date] | None = None) -> Table:
     """Replace the partitions of a raw table with ``rows``, which must match its contract exactly.
 

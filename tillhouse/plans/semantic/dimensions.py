@@ -5,16 +5,18 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import iso_weekday, utc_day
 from tillhouse.functions.keys import surrogate_key
+from tillhouse.functions.money import or_zero
 from tillhouse.functions.parsing import parse_amount
 from tillhouse.functions.text import lower_word, non_blank, non_empty, upper_code
 from tillhouse.operators.calendar import each_day
 from tillhouse.operators.frames import union_all
 from tillhouse.operators.joins import lookup
+from tillhouse.plans.harmonized.order_lines import all_order_lines
 from tillhouse.plans.staging.customers import current_records
 from tillhouse.plans.staging.products import CATALOG_ORDER, identified_products
 from tillhouse.sources.feeds import read_feed
 from tillhouse.sources.lake import Lake, Layer
-from tillhouse.sources.seeds import COUNTRY_REGION
+from tillhouse.sources.seeds import COUNTRY_REGION, SALES_CHANNEL
 
 UNMAPPED_REGION = "Unmapped"
 
@@ -37,6 +39,31 @@ def dim_buyer(spark: SparkSession, data_dir: str, *, lake_dir: str | None = None
     return Lake(spark, lake_dir).store(Layer.SEMANTIC, "dim_buyer", describe_buyers(customers, accounts))
 
 
+def dim_country(spark: SparkSession, data_dir: str, *, lake_dir: str | None = None) -> DataFrame:
+    """Store every listed country and every other code that a buyer has, so that gaps in the region list show."""
+    customers, accounts = (read_feed(spark, data_dir, name) for name in ("master_customers", "master_accounts"))
+    in_use = describe_buyers(customers, accounts).dropna(subset=["country_code"]).groupBy("country_code").count()
+    countries = in_use.join(COUNTRY_REGION.read(spark), "country_code", "full").select(
+        surrogate_key("country_code").alias("country_key"),
+        "country_code",
+        "country_name",
+        F.coalesce("region", F.lit(UNMAPPED_REGION)).alias("region_name"),
+        or_zero("count").alias("buyer_count"),
+    )
+    return Lake(spark, lake_dir).store(Layer.SEMANTIC, "dim_country", countries)
+
+
+def dim_sales_channel(spark: SparkSession, data_dir: str, *, lake_dir: str | None = None) -> DataFrame:
+    """Store the sales channels with their names and the first and last day on which each took an order."""
+    lines = all_order_lines(spark, data_dir)
+    spans = lines.groupBy("channel_code").agg(
+        utc_day(F.min("ordered_at")).alias("first_order_date"), utc_day(F.max("ordered_at")).alias("last_order_date")
+    )
+    channels = SALES_CHANNEL.read(spark).join(spans, "channel_code", "left")
+    keyed = channels.select(surrogate_key("channel_code").alias("channel_key"), "*")
+    return Lake(spark, lake_dir).store(Layer.SEMANTIC, "dim_sales_channel", keyed)
+
+
 def business_calendar(receipts: DataFrame, wholesale_orders: DataFrame, payments: DataFrame) -> DataFrame:
     """One row per day of the years that the three feeds span."""
     business_days = union_all(

@@ -4,17 +4,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import utc_day
+from tillhouse.functions.keys import surrogate_key
 from tillhouse.functions.money import minus, or_zero, total
 from tillhouse.functions.text import lower_word
 from tillhouse.operators.frames import union_all
 from tillhouse.plans.finance.currency import with_euro_amount
 from tillhouse.plans.harmonized.order_lines import STORE_CURRENCY, all_order_lines, order_key
+from tillhouse.plans.harmonized.returns import conform_returns, online_refunds
 from tillhouse.sources.feeds import read_feed, read_latest
 from tillhouse.sources.lake import Lake, Layer
 from tillhouse.sources.table import Layout
 
 ORDERS_LAYOUT = Layout("order_date", monthly=True, cluster_by=("order_date", "channel_code"))
 PAYMENTS_LAYOUT = Layout("paid_at", monthly=True, cluster_by=("paid_at",))
+RETURNS_LAYOUT = Layout("return_date", monthly=True, cluster_by=("return_date",))
 
 
 def fact_orders(spark: SparkSession, data_dir: str, *, lake_dir: str | None = None) -> DataFrame:
@@ -28,6 +31,20 @@ def fact_payments(spark: SparkSession, data_dir: str, *, lake_dir: str | None =
     return Lake(spark, lake_dir).store(Layer.SEMANTIC, "fact_payments", payments, PAYMENTS_LAYOUT)
 
 
+def fact_returns(spark: SparkSession, data_dir: str, *, lake_dir: str | None = None) -> DataFrame:
+    """Store every returned line with the keys of its order and product, and in euros at the rate of the return day."""
+    refunds = online_refunds(read_latest(spark, data_dir, "payment_tx"))
+    returned = conform_returns(read_latest(spark, data_dir, "pos_receipts"), refunds)
+    converted = with_euro_amount(returned, read_feed(spark, data_dir, "dated_rules"), "return_date")
+    keyed = converted.select(
+        F.when(F.isnotnull("order_id"), order_key()).alias("order_key"),
+        F.when(F.isnotnull("product_id"), surrogate_key("product_id")).alias("product_key"),
+        *returned.columns,
+        "amount_eur",
+    )
+    return Lake(spark, lake_dir).store(Layer.SEMANTIC, "fact_returns", keyed, RETURNS_LAYOUT)
+
+
 def all_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of ``fact_orders`` as a plan for other jobs to build on; the fact is not stored."""
     return orders_from_lines(all_order_lines(spark, data_dir), read_feed(spark, data_dir, "dated_rules"))

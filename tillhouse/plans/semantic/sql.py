@@ -1,8 +1,9 @@
 """What the facts and dimensions must hold, in DuckDB SQL over the feeds."""
 
 from tillhouse.functions import sql
-from tillhouse.plans.harmonized.sql import CONFORMED_ORDER_LINES
+from tillhouse.plans.harmonized.sql import CONFORMED_ORDER_LINES, CONFORMED_RETURNS
 from tillhouse.plans.staging.sql import IDENTIFIED_PRODUCTS
+from tillhouse.sources.seeds import COUNTRY_REGION, SALES_CHANNEL
 
 
 def exchange_rule(column: str, day: str) -> str:
@@ -69,3 +70,22 @@ SELECT *, signed_amount - fee_amount AS net_amount FROM (
     SELECT 'POS', item.tender_id, receipt_id, transaction_ts, 'payment', lower({sql.non_blank("item.tender_type")}),
         'EUR', item.amount, 0
     FROM {sql.elements(sql.latest("pos_receipts"), "tenders")})"""
+
+FACT_RETURNS = f"""
+SELECT if(order_id IS NULL, NULL, {sql.surrogate_key("channel_code", "order_id")}) AS order_key,
+    if(product_id IS NULL, NULL, {sql.surrogate_key("product_id")}) AS product_key, *,
+    {sql.cents(f"amount * if(currency = 'EUR', 1, {exchange_rule('rate', 'return_date')})")} AS amount_eur
+FROM ({CONFORMED_RETURNS})"""
+
+DIM_COUNTRY = f"""
+SELECT {sql.surrogate_key("country_code")} AS country_key, country_code, country_name,
+    coalesce(region, 'Unmapped') AS region_name, count(buyer_id) AS buyer_count
+FROM (VALUES {", ".join(map(str, COUNTRY_REGION.rows))}) listed(country_code, country_name, region)
+FULL JOIN (SELECT buyer_id, country_code FROM ({DIM_BUYER})) USING (country_code)
+WHERE country_code IS NOT NULL GROUP BY ALL"""
+
+DIM_SALES_CHANNEL = f"""
+SELECT {sql.surrogate_key("channel_code")} AS channel_key, channel_code, channel_name,
+    min({sql.utc_day("ordered_at")}) AS first_order_date, max({sql.utc_day("ordered_at")}) AS last_order_date
+FROM (VALUES {", ".join(map(str, SALES_CHANNEL.rows))}) listed(channel_code, channel_name)
+LEFT JOIN ({CONFORMED_ORDER_LINES}) USING (channel_code) GROUP BY ALL"""

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.parsing import parse_flag
 from tillhouse.functions.text import lower_word
-from tillhouse.operators.dedup import first_per_key
-from tillhouse.operators.frames import union_all
+from tillhouse.operators.dedup import cap_per_key
+from tillhouse.operators.frames import labelled_union, union_all
 from tillhouse.operators.joins import lookup
 from tillhouse.plans.ingest import market_orders, shop_orders
 from tillhouse.plans.ingest.buyers import with_buyer_details
@@ -36,15 +36,10 @@ def cap_orders_per_buyer(
     spark: SparkSession, data_dir: str, *, shop_limit: int = 14, market_limit: int = 4
 ) -> DataFrame:
     """Each buyer's earliest orders up to the channel's limit, with the number that the buyer placed in all."""
-    lines = union_all(
-        [
-            shop_lines(spark, data_dir).withColumn("channel_code", F.lit("DTC")),
-            market_lines(spark, data_dir).withColumn("channel_code", F.lit("AMZ")),
-        ]
-    )
+    lines = labelled_union({"DTC": shop_lines(spark, data_dir), "AMZ": market_lines(spark, data_dir)}, "channel_code")
     buyer = ["channel_code", "customer_id"]
     orders = checkpoint(lines.dropna(subset=buyer).groupBy(*buyer, "order_id").agg(F.min("created_at").alias("created_at")))
-    earliest = first_per_key(orders, buyer, ["created_at", "order_id"], max(shop_limit, market_limit), "order_no")
+    earliest = cap_per_key(orders, buyer, ["created_at", "order_id"], max(shop_limit, market_limit), "order_no")
     limit = F.when(F.col("channel_code") == "DTC", shop_limit).otherwise(market_limit)
     placed = orders.groupBy(*buyer).agg(F.count("*").alias("buyer_orders"))
     return earliest.where(F.col("order_no") <= limit).join(placed, buyer)

@@ -1,10 +1,14 @@
 """Spark sessions, their settings and their shared scratch space."""
 
 import tempfile
-from collections.abc import Iterator, Mapping
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from threading import Lock
 from uuid import uuid4
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.errors import TillhouseError
@@ -20,6 +24,11 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+_CONCURRENT_ACTIONS = 4
+
+_scopes_lock = Lock()
+_displaced: dict[tuple[SparkSession, str], list[str | None]] = defaultdict(list)
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session with the recommended settings. Without ``master``, spark-submit decides."""
@@ -29,18 +38,33 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 @contextmanager
 def scoped_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply SQL settings to the actions inside the block, then put the caller's values back."""
-    before = {name: spark.conf.get(name, None) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
+    """Apply SQL settings to the actions inside the block, then put the caller's values back.
+
+    Blocks of several threads may overlap; a value is put back when the last of them ends.
+    """
+    with _scopes_lock:
+        for name, value in settings.items():
+            _displaced[spark, name].append(spark.conf.get(name, None))
+            spark.conf.set(name, value)
     try:
         yield
     finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
+        with _scopes_lock:
+            for name in settings:
+                before = _displaced[spark, name].pop()
+                if before is None:
+                    spark.conf.unset(name)
+                else:
+                    spark.conf.set(name, before)
+                if not _displaced[spark, name]:
+                    del _displaced[spark, name]
+
+
+def side_by_side[Item, Result](spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
+    """Run independent Spark actions a few at a time, so that small ones do not leave the cluster idle."""
+    with ThreadPoolExecutor(_CONCURRENT_ACTIONS) as pool:
+        runs = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+    return [run.result() for run in runs]
 
 
 def shared_folder(spark: SparkSession) -> str:

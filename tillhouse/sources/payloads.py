@@ -1,8 +1,6 @@
 """Marketplace API responses: an envelope ``{"metadata": {...}, "data": [...]}`` around a list of records."""
 
 from collections.abc import Sequence
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,23 +31,21 @@ def open_envelopes(pulls: DataFrame, required: Sequence[str]) -> DataFrame:
 
     ``records`` is null for the first three. A broken payload never affects the others.
     """
-    envelope = F.col("_envelope")
-    records = envelope["data"]
-    is_object = parse_document("payload", text_fields(["data"])).isNotNull()
-    has_null_record = F.exists(records, F.isnull)
-    lacks_field = [~F.exists(records, lambda record: F.map_contains_key(record, name)) for name in required]
-    verdict = (
-        F.when(envelope.isNull(), F.when(is_object, "not_list").otherwise("invalid_json"))
-        .when(records.isNull() | (F.size(records) == 0), "empty")
-        .when(has_null_record, "not_list")
-        .when(reduce(or_, lacks_field), "missing_field")
-        .otherwise(ACCEPTED)
-    )
-    return compute_once(pulls, _envelope=parse_document("payload", _ENVELOPE)).select(
+    parsed = compute_once(pulls, envelope=parse_document("payload", _ENVELOPE))
+    # Only a payload that does not fit the envelope is parsed again, to see whether it is JSON at all.
+    is_broken = F.isnull("envelope") & F.isnull(parse_document("payload", text_fields(["data"])))
+    lacks_field = " OR ".join(f"NOT exists(envelope.data, r -> map_contains_key(r, '{name}'))" for name in required)
+    return parsed.withColumn("is_broken", is_broken).selectExpr(
         *pulls.columns,
-        envelope["metadata"].alias("metadata"),
-        F.when((F.size(records) > 0) & ~has_null_record, records).alias("records"),
-        verdict.alias("verdict"),
+        "envelope.metadata",
+        "if(size(envelope.data) > 0 AND forall(envelope.data, r -> r IS NOT NULL), envelope.data, NULL) AS records",
+        f"""CASE
+            WHEN is_broken THEN 'invalid_json'
+            WHEN envelope IS NULL OR exists(envelope.data, r -> r IS NULL) THEN 'not_list'
+            WHEN envelope.data IS NULL OR size(envelope.data) = 0 THEN 'empty'
+            WHEN {lacks_field} THEN 'missing_field'
+            ELSE '{ACCEPTED}'
+        END AS verdict""",
     )
 
 
@@ -58,4 +54,4 @@ def accepted_records(opened: DataFrame, fields: Sequence[str], keep: Sequence[st
     accepted = opened.where(F.col("verdict") == ACCEPTED)
     # An accepted list is never empty; the outer form only stops Spark from parsing it again to make sure.
     records = accepted.select(*keep, F.posexplode_outer("records").alias("position", "record"))
-    return records.select(*keep, "position", *(F.col("record")[name].alias(name) for name in fields))
+    return records.selectExpr(*keep, "position", *(f"record['{name}'] AS {name}" for name in fields))

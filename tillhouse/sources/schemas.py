@@ -4,8 +4,7 @@ from collections.abc import Sequence
 from functools import cache
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, FloatType, StructField, StructType
+from pyspark.sql.types import StructField, StructType
 
 from tillhouse.errors import SchemaError
 
@@ -65,10 +64,9 @@ def widen(stored: StructType, delivered: StructType, source: str) -> StructType:
 
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     """Bring rows into a schema by column name: unknown columns go, and absent values and NaN become null."""
-    columns = []
-    for field in schema:
-        value = (F.col(field.name) if field.name in rows.columns else F.lit(None)).cast(field.dataType)
-        if isinstance(field.dataType, DoubleType | FloatType):
-            value = F.when(~F.isnan(value), value)
-        columns.append(value.alias(field.name))
-    return rows.select(*columns)
+
+    def conformed(name: str, kind: str) -> str:
+        value = f"CAST({f'`{name}`' if name in rows.columns else 'NULL'} AS {kind})"
+        return f"nanvl({value}, NULL) AS `{name}`" if kind in ("float", "double") else f"{value} AS `{name}`"
+
+    return rows.selectExpr(*(conformed(name, kind) for name, kind in _types(schema).items()))

@@ -194,7 +194,9 @@ class Table:
             hidden += [] if with_folder_column else [column]
         paths = [f"{self.path}/{folder}" for folder in folders]
         rows = read_folders(self.spark, paths, "parquet", schema, {"basePath": self.path})
-        return rows.selectExpr(*(f"`{name}`" for name in schema.names if name not in hidden))
+        rows = rows.selectExpr(*(f"`{name}`" for name in schema.names if name not in hidden))
+        # The limit tells the optimizer that there is nothing to read.
+        return rows if folders else rows.limit(0)
 
     def _current(self) -> _Commit:
         commit = self._last_commit()

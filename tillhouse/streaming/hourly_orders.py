@@ -13,7 +13,7 @@ from tillhouse.operators.frames import compute_once, union_all
 from tillhouse.sources.lake import Lake, Layer
 from tillhouse.sources.schemas import parse_schema
 from tillhouse.sources.table import Layout
-from tillhouse.streaming.runner import Batch, read_landing, run_stream
+from tillhouse.streaming.runner import Batch, first_sightings, read_landing, run_stream
 
 _GROUP = ("hour_start", "currency")
 _MEASURES = ("line_count", "order_count", "total_quantity", "total_price")
@@ -39,7 +39,7 @@ def total_orders_by_hour(
     # line dated in the future cannot close hours that are still open.
     delay = f"{late_hours + 1} hours"
     orders = lines.where(F.isnull("refused_as")).select(*_GROUP, "order_id").withWatermark("hour_start", delay)
-    first_seen = orders.dropDuplicates().select(*_GROUP, F.lit(1).alias("order_count"))
+    first_seen = first_sightings(orders).select(*_GROUP, F.lit(1).alias("order_count"))
     increments = union_all([lines.withWatermark("interval_start", delay).drop("order_id"), first_seen])
 
     def apply_batch(batch: Batch) -> None:

@@ -9,7 +9,7 @@ from tillhouse.functions.dates import is_later_than
 from tillhouse.operators.frames import union_all
 from tillhouse.sources.lake import Lake, Layer
 from tillhouse.sources.table import Layout
-from tillhouse.streaming.runner import Batch, read_landing, run_stream
+from tillhouse.streaming.runner import Batch, first_sightings, read_landing, run_stream
 
 # Rows that agree in these columns are the same message. A correction differs in one of them.
 MESSAGE_COLUMNS = ["payment_tx_id", "source_ts", "channel_code", "order_id", "tx_type", "amount"]
@@ -33,7 +33,7 @@ def dedup_payments(
     is_late = is_later_than("ingested_at", "source_ts", timedelta(days=late_days))
     # Spark drops a row that lies exactly on the watermark, but such a row is still in time.
     delay = f"{late_days} days 1 second"
-    messages = payments.where(~is_late).select(MESSAGE_COLUMNS).withWatermark("source_ts", delay).dropDuplicates()
+    messages = first_sightings(payments.where(~is_late).select(MESSAGE_COLUMNS).withWatermark("source_ts", delay))
     late_rows = payments.withWatermark("ingested_at", delay).where(is_late).select(F.struct("*").alias("late_row"))
 
     def apply_batch(batch: Batch) -> None:

@@ -4,13 +4,26 @@ from collections.abc import Callable, Collection
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillhouse.session import scoped_settings
 from tillhouse.sources.feeds import feed_path, feed_schema
 from tillhouse.sources.lake import Lake
 from tillhouse.sources.table import Partition, Table
 
-_BYTES_PER_CORE_AND_BATCH = 256 * 1024 * 1024
+_BYTES_PER_CORE_AND_BATCH = 128 * 1024 * 1024
+
+_STATE_SETTINGS = {
+    # State is kept on disk rather than on the heap, since days of it need not fit in memory.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # With several watermarks the slowest decides; the jobs rely on this to outlast rows that are dated ahead.
+    "spark.sql.streaming.multipleWatermarkPolicy": "min",
+    # No job holds output back for the watermark, so expired state can wait for the next batch with rows.
+    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+}
 
 
 @dataclass(frozen=True)
@@ -54,6 +67,17 @@ def stream_feed(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:
     return read_landing(spark, feed_path(data_dir, f"{{{feed}}}"), feed)
 
 
+def first_sightings(rows: DataFrame) -> DataFrame:
+    """Each distinct row of a watermarked stream, once, in the batch that first brings it.
+
+    ``dropDuplicates`` would shuffle every copy of a row to one task. An aggregation merges the copies before the shuffle.
+    The time that it notes is that of the batch, which stays the same when a batch is run again.
+    """
+    timed = rows.withColumn("batch_time", F.current_timestamp())
+    seen = timed.groupBy(*rows.columns).agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
+    return seen.where("is_new").drop("is_new")
+
+
 def run_stream(
     rows: DataFrame, name: str, lake: Lake, apply_batch: Callable[[Batch], None], every: str | None = None
 ) -> None:
@@ -70,24 +94,13 @@ def run_stream(
         finally:
             batch_rows.unpersist()
 
-    writer = rows.writeStream.option("checkpointLocation", lake.stream_progress(name)).foreachBatch(handle)
+    writer = rows.writeStream.outputMode("update").foreachBatch(handle)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    with scoped_settings(spark, _STATE_SETTINGS):
-        query = writer.start()
+    # Batches are sized by the cores, so one state partition per core is enough. The first start fixes their number.
+    partitions = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+    with scoped_settings(spark, _STATE_SETTINGS | partitions):
+        query = writer.start(checkpointLocation=lake.stream_progress(name))
     try:
         query.awaitTermination()
     finally:
         query.stop()
-
-
-_STATE_SETTINGS = {
-    # State is kept on disk rather than on the heap, since days of it need not fit in memory.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # With several watermarks the slowest decides; the jobs rely on this to outlast rows that are dated ahead.
-    "spark.sql.streaming.multipleWatermarkPolicy": "min",
-    # No job holds output back for the watermark, so expired state can wait for the next batch with rows.
-    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
-}
