@@ -15,11 +15,11 @@ from tillhouse.sources.lake import Lake
 
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
-    """A session in a zone far from UTC, so that any result that depends on the zone fails its test."""
+    """A session in which a job fails its tests if it depends on the time zone or slips into a cross join."""
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/St_Johns",
-        "spark.driver.memory": "4g",
+        "spark.sql.crossJoin.enabled": "false",
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("OFF")

@@ -18,7 +18,7 @@ from tillhouse.operators.joins import lookup
 MAX_EDITS = 2
 
 # More pieces give more signatures per text, but each covers more of it and is shared by fewer strangers.
-_PIECES_BY_BLOCK_SIZE = ((100_000, 12), (2_000, 8), (50, 5), (2, 3))
+PIECES_BY_BLOCK_SIZE = ((100_000, 12), (2_000, 8), (50, 5), (2, 3))
 
 
 def similar_texts(texts: DataFrame, block: str, text: str) -> DataFrame:
@@ -30,7 +30,7 @@ def similar_texts(texts: DataFrame, block: str, text: str) -> DataFrame:
     alignments = literal_rows(
         texts.sparkSession,
         "pieces int, first int, second int, growth int, shift int",
-        [(pieces, *alignment) for _, pieces in _PIECES_BY_BLOCK_SIZE for alignment in _alignments(pieces)],
+        [(pieces, *alignment) for _, pieces in PIECES_BY_BLOCK_SIZE for alignment in _alignments(pieces)],
     )
     # Spark sizes tasks by their input, but each text is about to become dozens of signatures.
     tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -49,7 +49,7 @@ def similar_texts(texts: DataFrame, block: str, text: str) -> DataFrame:
 
 
 def _pieces_for(block_size: Column) -> Column:
-    return F.coalesce(*(F.when(block_size >= least, pieces) for least, pieces in _PIECES_BY_BLOCK_SIZE))
+    return F.coalesce(*(F.when(block_size >= least, pieces) for least, pieces in PIECES_BY_BLOCK_SIZE))
 
 
 def _alignments(pieces: int) -> Iterator[tuple[int, int, int, int]]:

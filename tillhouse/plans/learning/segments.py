@@ -51,14 +51,16 @@ def _with_scaled_axes(customers: DataFrame) -> DataFrame:
 
 
 def _learn_centres(points: DataFrame, segments: int, seed: int) -> list[list[float]]:
-    customers = points.count()
-    if customers == 0:
-        return [[0.0] * len(_AXES)]
-    # The starting centres are sampled per partition, so the partitions are made to depend on the data alone.
-    arranged = points.repartition(math.ceil(customers / _CUSTOMERS_PER_TASK), "customer_id")
-    vectors = arranged.sortWithinPartitions("customer_id").select(array_to_vector(F.array(*_AXES)).alias("features"))
-    centres = KMeans(k=segments, seed=seed, tol=0.01).fit(vectors).clusterCenters()
-    return sorted((centre.round(LEARNED_DECIMALS).tolist() for centre in centres), key=lambda centre: centre[::-1])
+    """The centres by rising spend. With no more distinct points than segments, each point is one."""
+    centres = [list(point) for point in points.select(*_AXES).distinct().take(segments + 1)] or [[0.0] * len(_AXES)]
+    if len(centres) > segments:
+        # The starting centres are sampled per partition, so the partitions are made to depend on the data alone.
+        arranged = points.repartition(math.ceil(points.count() / _CUSTOMERS_PER_TASK), "customer_id")
+        features = array_to_vector(F.array(*_AXES)).alias("features")
+        vectors = arranged.sortWithinPartitions("customer_id").select(features)
+        fitted = KMeans(k=segments, seed=seed, tol=0.01).fit(vectors)
+        centres = [centre.round(LEARNED_DECIMALS).tolist() for centre in fitted.clusterCenters()]
+    return sorted(centres, key=lambda centre: centre[::-1])
 
 
 def _nearest(centres: list[list[float]]) -> Column:

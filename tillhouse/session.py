@@ -24,6 +24,20 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+# On one machine, most time goes to allocating memory, compiling generated code and creating files. These settings make
+# the first two cheaper, and leave out the checksum file that Hadoop would put beside each local file.
+SINGLE_MACHINE_SETTINGS = {
+    "spark.driver.memory": "6g",
+    "spark.driver.extraJavaOptions": (
+        "-XX:+IgnoreUnrecognizedVMOptions -XX:+UseParallelGC -XX:+UseTransparentHugePages "
+        "-XX:ReservedCodeCacheSize=512m"
+    ),
+    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "spark.buffer.pageSize": "4m",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+
 _CONCURRENT_ACTIONS = 4
 
 _scopes_lock = Lock()
@@ -32,8 +46,10 @@ _displaced: dict[tuple[SparkSession, str], list[str | None]] = defaultdict(list)
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session with the recommended settings. Without ``master``, spark-submit decides."""
-    builder = SparkSession.builder.appName("tillhouse").config(map={**RECOMMENDED_SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    builder = SparkSession.builder.appName("tillhouse").config(map=RECOMMENDED_SETTINGS)
+    if master:
+        builder = builder.master(master).config(map=SINGLE_MACHINE_SETTINGS if master.startswith("local") else {})
+    return builder.config(map=dict(settings or {})).getOrCreate()
 
 
 @contextmanager
