@@ -27,14 +27,18 @@ def evaluate(spark):
 
 
 TEXT_CASES = {
-    text.trimmed: {"\t a b　\r\n": "a b", "é": "é", "a": "a", " ": "", "": "", "​a": "​a", None: None},
+    text.trimmed: {
+        "\t\u00a0a b\u3000\r\n": "a b",
+        " ": "",
+        **{unchanged: unchanged for unchanged in ("é", "a", "", "\u200ba", None)},
+    },
     text.cleaned: {"  x ": "x", " nan": None, "none": None, "None": "None", "\t": None, None: None},
     text.currency_or_unknown: {" eur\t": "EUR", " ": "UNKNOWN", None: "UNKNOWN"},
     text.is_verified: {" YES ": True, "t": True, "1": True, "a@b": True, "no": False, "": False, None: False},
     parsing.parse_flag: {" TRUE": True, "False": False, "yes": None, "1": None},
-    parsing.parse_quantity: {" -3\n": -3, "007": 7, "1234567890": None, "2.0": None, "+1": None, "٣": None, "": None},
+    parsing.parse_quantity: {" -3\n": -3, "007": 7, **dict.fromkeys(["1234567890", "2.0", "+1", "\u0663", ""])},
     parsing.parse_amount: {
-        " -0.125": Decimal("-0.125"),
+        "\u00a0-0.125": Decimal("-0.125"),
         "999999999999.999999": Decimal("999999999999.999999"),
         **dict.fromkeys(["1e3", ".5", "1.", "1.0000001", "1,5", "NaN", None]),
     },
@@ -70,26 +74,29 @@ def test_halves_round_up_or_to_even(evaluate):
 
 
 def test_money_keeps_all_nine_places(evaluate):
-    assert evaluate(money.minus, [("1", "0.000000001")], money.MONEY, money.MONEY).popitem()[1] == Decimal("0.999999999")
-    assert evaluate(money.line_amount, [(1, "0.004999999")], "bigint", money.MONEY).popitem()[1] == 0
+    differences = {("1", "0.000000001"): Decimal("0.999999999")}
+    line_amounts = {(1, "0.004999999"): 0, (3, "0.001666667"): Decimal("0.01")}
+    assert evaluate(money.minus, differences, money.MONEY, money.MONEY) == differences
+    assert evaluate(money.line_amount, line_amounts, "bigint", money.MONEY) == line_amounts
 
 
 def test_amounts_at_a_rate_are_rounded_exactly_once(evaluate):
     chance, exact = random.Random(1), Context(prec=80, rounding=ROUND_HALF_UP)
     pairs = [(Decimal("0.009999999"), Decimal("0.5")), (Decimal("-1.01"), Decimal("0.5"))]
     for digits in range(5, 27):
-        pairs.append((Decimal(chance.randint(-(10**digits), 10**digits)).scaleb(-9), Decimal(chance.randint(1, 10**11)).scaleb(-9)))
+        amount, rate = chance.randint(-(10**digits), 10**digits), chance.randint(1, 10**11)
+        pairs.append((Decimal(amount).scaleb(-9), Decimal(rate).scaleb(-9)))
     expected = {pair: exact.quantize(exact.multiply(*pair), Decimal("0.01")) for pair in pairs}
     assert evaluate(money.at_rate, pairs, money.MONEY, money.MONEY) == expected
 
 
 def test_calendar_parts_are_taken_in_utc(evaluate):
     def parts(name):
-        return F.array(*(part.cast("string") for part in (dates.utc_day(name), dates.utc_month(name), dates.utc_hour(name))))
+        return F.concat_ws(" ", dates.utc_day(name), dates.utc_month(name), dates.utc_hour(name))
 
     expected = {
-        "2025-03-01T00:10:00Z": ["2025-03-01", "2025-03-01", "0"],
-        "1969-12-31T23:59:59.5Z": ["1969-12-31", "1969-12-01", "23"],
+        "2025-03-01T00:10:00Z": "2025-03-01 2025-03-01 0",
+        "1969-12-31T23:59:59.5Z": "1969-12-31 1969-12-01 23",
     }
     assert evaluate(parts, expected, "timestamp") == expected
 

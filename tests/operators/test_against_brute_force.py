@@ -32,9 +32,15 @@ def some_day(chance):
 
 @pytest.mark.parametrize("keys", [["key"], []])
 def test_running_totals_continue_across_slices(spark, chance, keys):
-    values = [(chance.choice(["hot"] * 6 + [None, "a", "b"]), step, chance.choice([None, -3, 1, 8])) for step in range(400)]
+    groups = chance.choices(["hot", None, "a", "b"], weights=[6, 1, 1, 1], k=400)
+    values = [(group, step, chance.choice([None, -3, 1, 8])) for step, group in enumerate(groups)]
     rows = literal_rows(spark, "key string, step int, value int", values)
-    columns = {"total": running_sum("value"), "n": running_count(), "low": running_min("value"), "last": max_before("step")}
+    columns = {
+        "total": running_sum("value"),
+        "position": running_count(),
+        "lowest": running_min("value"),
+        "previous": max_before("step"),
+    }
     window = Window.partitionBy(*keys).orderBy("step")
     expected = rows.select(
         "*",
@@ -56,17 +62,22 @@ def test_intervals_and_rules_with_overlaps_gaps_and_open_ends(spark, chance):
     rules = [(chance.choice("ab"), number, some_day(chance), chance.choice(ends)) for number in range(30)]
     rules += [("a", 30, None, None), (None, 31, date(2025, 1, 1), None), ("a", 32, rules[0][2], rules[0][2])]
     points = [(key, date(2024, 12, 25) + timedelta(days=offset)) for key in "abc" for offset in (*range(170), 9000)]
+    points += [("a", None), (None, date(2025, 2, 1))]
     rule_rows = literal_rows(spark, "key string, rule_id int, valid_from date, valid_to date", rules)
-    point_rows = literal_rows(spark, "key string, day date", [*points, ("a", None), (None, date(2025, 2, 1))])
+    point_rows = literal_rows(spark, "key string, day date", points)
 
     def covering(key, day):
-        return [(start, number) for own, number, start, end in rules if own == key and start and start <= day <= (end or day)]
+        return [
+            (start, number)
+            for rule_key, number, start, end in rules
+            if key and key == rule_key and day and start and start <= day <= (end or day)
+        ]
 
     matches = interval_join(point_rows, rule_rows, ["key"], "day", "valid_from", "valid_to")
-    assert rows_of(matches, "key", "day", "rule_id") == sorted((*p, number) for p in points for _, number in covering(*p))
-    winners = {point: max(covering(*point), default=(None, None))[1] for point in points}
-    winners |= {("a", None): None, (None, date(2025, 2, 1)): None}
-    assert Counter(rows_of(rule_in_force(point_rows, rule_rows, ["key"], "day"))) == {(*p, n): 1 for p, n in winners.items()}
+    expected = sorted((*point, number) for point in points for _, number in covering(*point))
+    assert rows_of(matches, "key", "day", "rule_id") == expected
+    winners = [(*point, max(covering(*point), default=(None, None))[1]) for point in points]
+    assert Counter(rows_of(rule_in_force(point_rows, rule_rows, ["key"], "day"))) == Counter(winners)
 
 
 def test_as_of_join_takes_the_last_change_even_if_its_value_is_null(spark, chance):
@@ -76,7 +87,7 @@ def test_as_of_join_takes_the_last_change_even_if_its_value_is_null(spark, chanc
     def value_at(key, day):
         return changes.get(max((change for change in changes if change[0] == key and change[1] <= day), default=None))
 
-    change_rows = literal_rows(spark, "key string, since date, value int", [(*at, value) for at, value in changes.items()])
+    change_rows = literal_rows(spark, "key string, since date, value int", [(*at, changes[at]) for at in changes])
     joined = as_of_join(literal_rows(spark, "key string, day date", points), change_rows, ["key"], "day", "since")
     assert rows_of(joined) == [(*point, value_at(*point)) for point in points]
 
@@ -113,16 +124,19 @@ def test_no_similar_pair_is_missed_however_texts_are_cut(spark, chance, monkeypa
             words.add(word)
     distances = {pair: edit_distance(*pair) for pair in combinations(sorted(words), 2)}
     texts = literal_rows(spark, "block int, word string", [*((1, word) for word in words), (2, "a")])
-    found = [(*sorted(pair), distance) for _, *pair, distance in rows_of(similarity.similar_texts(texts, "block", "word"))]
+    pairs = rows_of(similarity.similar_texts(texts, "block", "word"))
+    found = [(*sorted(pair), distance) for _, *pair, distance in pairs]
     assert sorted(found) == [(*pair, distance) for pair, distance in distances.items() if distance <= 2]
 
 
 @pytest.mark.parametrize("min_baskets", [1, 3])
 def test_frequent_pairs_count_huge_baskets_in_full(spark, chance, min_baskets):
-    baskets = [sorted(chance.sample(range(40), size)) for size in [40, 38, 30, 25, *(chance.choices(range(1, 6), k=60))]]
+    sizes = [40, 38, 30, 25, *chance.choices(range(1, 6), k=60)]
+    baskets = [sorted(chance.sample(range(40), size)) for size in sizes]
     support = Counter(item for basket in baskets for item in basket)
     shared = Counter(pair for basket in baskets for pair in combinations(basket, 2))
-    items = literal_rows(spark, "basket int, item int", [(n, item) for n, basket in enumerate(baskets) for item in basket])
+    contents = [(number, item) for number, basket in enumerate(baskets) for item in basket]
+    items = literal_rows(spark, "basket int, item int", contents)
     expected = sorted((a, b, support[a], support[b], count) for (a, b), count in shared.items() if count >= min_baskets)
     assert rows_of(frequent_pairs(items, min_baskets, tile_size=4)) == expected
 

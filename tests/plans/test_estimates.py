@@ -57,7 +57,8 @@ def test_quantiles_are_totals_that_occur_near_the_right_rank(spark, data_root):
     found = rows_of(approx_receipt_quantiles(spark, data_dir))
     assert len(found) == len({receipt["store_id"] for receipt in receipts}) + 1
     for grain, store, count, *estimates in found:
-        totals = sorted(receipt["total_amount"] for receipt in receipts if grain == "all" or receipt["store_id"] == store)
+        group = [receipt for receipt in receipts if grain == "all" or receipt["store_id"] == store]
+        totals = sorted(receipt["total_amount"] for receipt in group)
         assert count == len(totals)
         for share, estimate in zip((0.5, 0.9, 0.99), estimates, strict=True):
             first, last, slack = bisect_left(totals, estimate) + 1, bisect_right(totals, estimate), 0.01 * count + 1

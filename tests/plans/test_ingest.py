@@ -66,7 +66,8 @@ def test_shop_orders_come_from_the_newest_file_of_each_sound_run(spark, feeds, l
     ]
     (landed,) = Path(lake.root).glob(f"landing/*/{Path(name).parent}/*.csv")
     assert landed.read_text().startswith("ingested_at,id,created_at,")
-    assert rows_of(lake.table(Layer.QUARANTINE, "raw_shopify_order").read_all()) == [(NOON, "malformed time or number", 1)]
+    refused = lake.table(Layer.QUARANTINE, "raw_shopify_order").read_all()
+    assert rows_of(refused) == [(NOON, "malformed time or number", 1)]
 
 
 def test_single_runs_restarts_and_reruns_repeat_no_row(spark, feeds, lake):
@@ -163,7 +164,8 @@ def test_dropped_exports_are_loaded_as_one_run(spark, tmp_path, lake):
     run = {"lake_dir": lake.root, "run": MORNING, "load_at": NOON}
     for name in ("orders", "customers"):
         (tmp_path / name).mkdir()
-    (tmp_path / "orders/export.csv").write_text("\n".join(",".join(row) for row in (LINE, LINE.values(), LINE.values())))
+    header, row = ",".join(LINE), ",".join(LINE.values())
+    (tmp_path / "orders/export.csv").write_text(f"{header}\n{row}\n{row}\n")
     (tmp_path / "customers/export.csv").write_text(",".join(EXPORT_COLUMNS) + "\n,c1 ,none,Y,,,,,soon,\n")
     orders = dropped_files.ingest_shop_order_export(spark, str(tmp_path / "orders"), **run)
     assert rows_of(orders, "ingested_at", "id", "total_price", "load_at") == [(MORNING, "o1", 2, NOON)]

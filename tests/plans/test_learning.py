@@ -35,7 +35,10 @@ def area_under_roc(scores, outcomes):
 
 
 def test_a_late_correction_does_not_change_earlier_features(spark, feeds):
-    lines = [{**LINE, "interval_start": at("2025-01-31T23:00")}, {**LINE, "interval_start": at("2025-03-01"), "total_price": "7"}]
+    lines = [
+        {**LINE, "interval_start": at("2025-01-31T23:00")},
+        {**LINE, "interval_start": at("2025-03-01"), "total_price": "7"},
+    ]
     cutoffs = [date(2025, month, 1) for month in (1, 2, 3, 4)]
     features = customer_feature_table(spark, feeds(shop_order_lines=lines), cutoffs=cutoffs)
     assert rows_of(features, "recency_days", "orders_30d", "spend_eur") == [(2, 1, 10), (30, 1, 10), (61, 0, 7)]
@@ -100,7 +103,8 @@ def test_the_forecast_beats_repeating_last_week_and_ignores_later_receipts(spark
     forecast = store_demand_forecast(spark, data_dir, lake_dir=lake.root)
     assert_matches_sql(forecast.drop("forecast_receipts"), sql.OBSERVED_STORE_DEMAND, data_dir)
     days = forecast.toPandas()
-    errors = [np.sqrt(((days[name] - days.actual_receipts) ** 2).mean()) for name in ("forecast_receipts", "naive_receipts")]
+    guesses = (days.forecast_receipts, days.naive_receipts)
+    errors = [np.sqrt(((guess - days.actual_receipts) ** 2).mean()) for guess in guesses]
     assert errors[0] < errors[1]
     assert list(lake.table(Layer.REPORTS, "store_demand_forecast").read_all().first()) == pytest.approx(errors)
 

@@ -64,14 +64,17 @@ def test_the_complete_layer_is_created_filled_and_tested(spark, feeds, lake):
     layer = create_all_raw_tables(spark, data, lake_dir=lake.root)
     outcome = {name: tuple(rest) for name, *rest in rows_of(layer, "table_name", "row_count", "failed_tests")}
     assert len(outcome) == 53
-    assert outcome["raw_pos_receipt_line"] == (2, "not_null(product_id), relationships(product_id), unique(receipt_line_id)")
+    assert outcome["raw_pos_receipt_line"] == (
+        2,
+        "not_null(product_id), relationships(product_id), unique(receipt_line_id)",
+    )
     assert outcome["raw_wholesale_payment_tx"] == (1, "relationships(invoice_id)")
     assert outcome["raw_wholesale_invoice"] == outcome["raw_shopify_refunds"] == (1, "")
     assert outcome["raw_brand"] == (0, "")
     assert values_of(lake.table(Layer.RAW, "raw_amazon_settlement_tx").read_all(), "posted_date") == [date(2025, 3, 2)]
 
     freshness = raw_layer_freshness(spark, lake.root, checked_at=at("2025-03-02"))
-    assert [name for name, verdict in rows_of(freshness, "table_name", "verdict") if verdict == "pass"] == ["raw_shopify_refunds"]
+    assert values_of(freshness.where("verdict = 'pass'"), "table_name") == ["raw_shopify_refunds"]
 
 
 def test_each_record_is_stored_once_through_overlaps_and_a_stop(spark, lake):
@@ -118,8 +121,13 @@ def order_version(order_id, placed, ingested, status):
 
 
 def test_an_upsert_resumes_and_leaves_untouched_partitions_alone(spark, feeds, lake):
-    january = [order_version("old", "2024-12-05", "2025-01-05", "open"), order_version("moved", None, "2025-01-06", "open")]
-    data = feeds(wholesale_orders=[*january, order_version("moved", "2025-01-06", "2025-02-01", None)])
+    data = feeds(
+        wholesale_orders=[
+            order_version("old", "2024-12-05", "2025-01-05", "open"),
+            order_version("moved", None, "2025-01-06", "open"),
+            order_version("moved", "2025-01-06", "2025-02-01", None),
+        ]
+    )
     table = current_orders_table(lake)
     with stopped_before_commit(table.path, after=2):
         upsert_wholesale_orders(spark, data, lake_dir=lake.root)

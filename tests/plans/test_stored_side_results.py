@@ -81,8 +81,14 @@ def test_a_source_is_stale_just_past_its_limit_or_without_any_load(spark, feeds)
 
 def test_product_history_resumes_and_ignores_merged_snapshots(spark, feeds, lake):
     first, second, third = (date(2025, 3, day) for day in (1, 2, 3))
-    listed = [(first, "back", "1"), (first, "dearer", "1"), (second, "dearer", "2"), (third, "back", "1"), (third, "dearer", "2")]
-    data = feeds(market_catalog_rows=[{"pull_date": day, "product_id": name, "price": price} for day, name, price in listed])
+    prices = {first: {"back": "1", "dearer": "1"}, second: {"dearer": "2"}, third: {"back": "1", "dearer": "2"}}
+    data = feeds(
+        market_catalog_rows=[
+            {"pull_date": day, "product_id": product, "price": price}
+            for day, pull in prices.items()
+            for product, price in pull.items()
+        ]
+    )
     with stopped_before_commit(product_history_table(lake).path, after=1):
         product_snapshot_merge(spark, data, lake_dir=lake.root)
     history = product_snapshot_merge(spark, data, lake_dir=lake.root)

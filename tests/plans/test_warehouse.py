@@ -2,7 +2,7 @@ from dataclasses import replace
 
 import pytest
 
-from tests.support import assert_matches_sql, file_stamps, rows_of, stopped_before_commit
+from tests.support import assert_matches_sql, file_stamps, stopped_before_commit, values_of
 from tillhouse.errors import CheckFailedError
 from tillhouse.plans import warehouse
 from tillhouse.plans.sql import BUILD_WAREHOUSE, MODEL_STATEMENTS
@@ -27,10 +27,12 @@ def test_a_stopped_build_resumes_and_ends_with_the_right_models(spark, tiny_dir,
 def test_only_a_new_revision_rebuilds_and_a_failed_key_test_keeps_the_old_table(spark, feeds, lake, monkeypatch):
     def buyers_after_build(customer_id, revision):
         data = feeds(master_customers=[{"customer_id": customer_id}])
-        return rows_of(build_warehouse(spark, data, lake_dir=lake.root, select=["dim_buyer"], revision=revision))
+        built = build_warehouse(spark, data, lake_dir=lake.root, select=["dim_buyer"], revision=revision)
+        return values_of(built, "row_count")
 
-    assert buyers_after_build("a", revision=0) == buyers_after_build("b", revision=0) == [("dim_buyer", "l3_semantic", 1)]
-    assert buyers_after_build("c", revision=1) == [("dim_buyer", "l3_semantic", 3)]
+    assert buyers_after_build("a", revision=0) == [1]
+    assert buyers_after_build("b", revision=0) == [1]
+    assert buyers_after_build("c", revision=1) == [3]
 
     monkeypatch.setattr(warehouse, "MODELS", [replace(model, key=("is_b2b",)) for model in warehouse.MODELS])
     with pytest.raises(ExceptionGroup) as failures:

@@ -31,10 +31,10 @@ _HOT_COLUMNS = {
     "price_list": [("product_id",)],
 }
 
-_PADDINGS = [" ", "\t", " ", "  ", "\r\n", "　", "​"]
+_PADDINGS = [" ", "\t", "\u00a0", "\u2003 ", "\r\n", "\u3000", "\u200b"]
 _ODD_TEXTS = [
     *("", " ", "nan", "none", "None", "null", "#", "\\", '"', 'a,"b"\nc', "a\r\nb", "a\rb", "a|b", "\U0001f3bf", "YES"),
-    *("1e3", "+1", "1.", ".5", "-0", "0.125", "-0.125", "2.675", "1.0000001", "1234567890", "1,5", "٣"),
+    *("1e3", "+1", "1.", ".5", "-0", "0.125", "-0.125", "2.675", "1.0000001", "1234567890", "1,5", "\u0663"),
     *("2025-02-30T10:00:00", "2025-03-01", "2025-03-01T24:00:00", "2025-03-01T10:00:00.5", "2025-03-01t10:00:00"),
     *("2025-03-31 23:30:00-02:00", "2025-03-09T02:30:00", "2024-12-31T23:59:59Z", "2031-01-01T00:00:00+05:45"),
 ]

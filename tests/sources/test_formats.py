@@ -18,7 +18,7 @@ from tillhouse.sources.schemas import conform, parse_schema
 @pytest.fixture
 def awkward_rows(spark):
     chance = random.Random(3)
-    pieces = ['"', '""', ",", "\n", "\r", "\r\n", "\\", " ", "\t", "#", "a", "0", "é", " ", "\U0001f3bf", "null"]
+    pieces = ['"', '""', ",", "\n", "\r", "\r\n", "\\", " ", "\t", "#", "a", "0", "é", "\u2028", "\U0001f3bf", "null"]
     texts = [None, "", *pieces, *("".join(chance.choices(pieces, k=chance.randint(2, 6))) for _ in range(500))]
     typed = ("2025-03-09T02:30:00.123456Z", date(2025, 3, 9), Decimal("0.000000001"), True)
     rows = [(text, *chance.choice([typed, (None,) * 4]), chance.choice(texts)) for text in texts]

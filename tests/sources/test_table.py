@@ -5,7 +5,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import executed_plan, file_stamps, rows_of, stopped_before_commit, values_of
-from tillhouse.errors import CheckFailedError, ConcurrentWriteError, MissingInputError, PartitionFilterError, SchemaError
+from tillhouse.errors import (
+    CheckFailedError,
+    ConcurrentWriteError,
+    MissingInputError,
+    PartitionFilterError,
+    SchemaError,
+)
 from tillhouse.operators.frames import literal_rows
 from tillhouse.session import scoped_settings
 from tillhouse.sources.lake import Layer
@@ -22,7 +28,8 @@ def sales(spark):
 @pytest.fixture
 def table(lake, sales):
     table = lake.table(Layer.RAW, "sales", Layout("sold_at", cluster_by=("id",)))
-    table.append(sales((2, "2025-03-01T00:00:00Z"), (1, "2025-03-01T23:59:59Z"), (3, "2025-03-02T00:00:00Z"), (4, None)))
+    table.append(sales((2, "2025-03-01T00:00:00Z"), (1, "2025-03-01T23:59:59Z"), (3, "2025-03-02T00:00:00Z")))
+    table.append(sales((4, None)))
     return table
 
 

@@ -8,7 +8,10 @@ import random
 from datetime import date, timedelta
 from functools import partial
 
+import pytest
+
 from tests.support import assert_matches_sql, at, rows_of, stopped_before_commit, values_of
+from tillhouse.errors import CheckFailedError
 from tillhouse.sources.feeds import feed_path, feed_schema
 from tillhouse.sources.lake import Layer
 from tillhouse.streaming import sql
@@ -65,8 +68,8 @@ def test_payments_are_remembered_exactly_as_long_as_a_repeat_can_be_in_time(spar
     run = partial(dedup_payments, spark, feed_path(feeds(), "payment_tx"), lake_dir=lake.root)
 
     def land(ingested, **sent):
-        rows = [{"payment_tx_id": name, "source_ts": at(time), "ingested_at": at(ingested)} for name, time in sent.items()]
-        feeds(payment_tx=rows * 2)
+        messages = [{"payment_tx_id": name, "source_ts": at(time)} for name, time in sent.items()]
+        feeds(payment_tx=[{**message, "ingested_at": at(ingested)} for message in messages * 2])
 
     land("2025-03-01", repeated="2025-03-01", ahead="2026-01-01")
     run()
@@ -82,6 +85,10 @@ def test_payments_are_remembered_exactly_as_long_as_a_repeat_can_be_in_time(spar
     assert values_of(lake.table(Layer.QUARANTINE, "late_payments").read_all(), "payment_tx_id") == ["late", "late"]
     assert remembered(lake, "payment_dedup", "payment_tx_id") == ["ahead"]
 
+    land("2025-03-02", out_of_order="2025-03-02")
+    with pytest.raises(CheckFailedError, match="out of order"):
+        run()
+
 
 def test_hours_take_late_lines_count_orders_once_and_are_then_forgotten(spark, feeds, lake):
     run = partial(total_orders_by_hour, spark, feed_path(feeds(), "shop_order_lines"), lake_dir=lake.root)
@@ -100,7 +107,10 @@ def test_hours_take_late_lines_count_orders_once_and_are_then_forgotten(spark, f
     for day in ("2025-04-01", "2025-04-02"):
         land(day, ahead="2030-01-01T00:00:00")
         totals = run()
-    assert rows_of(totals) == [(at("2025-03-01T10:00"), "UNKNOWN", 3, 2, 6, 0), (at("2030-01-01"), "UNKNOWN", 3, 1, 6, 0)]
+    assert rows_of(totals) == [
+        (at("2025-03-01T10:00"), "UNKNOWN", 3, 2, 6, 0),
+        (at("2030-01-01T00:00"), "UNKNOWN", 3, 1, 6, 0),
+    ]
     refused = lake.table(Layer.REPORTS, "hourly_orders").read_all()
     assert rows_of(refused, "refused_as", "row_count") == [("too_late", 1), ("unusable", 1)]
     assert remembered(lake, "hourly_orders", "order_id") == ["ahead"]
@@ -140,8 +150,8 @@ def test_orders_and_payments_match_whichever_comes_first(spark, feeds, lake):
         return [{"order_id": chance.choice("abc"), "created_at": chance.choice(moments).isoformat()} for _ in range(20)]
 
     def payments():
-        paid = [(chance.choice("abd"), chance.choice("pqr"), chance.choice(moments)) for _ in range(12)]
-        return [{"order_id": order, "payment_tx_id": tx, "tx_ts": time, "tx_type": "payment"} for order, tx, time in paid]
+        choices = {"order_id": "abd", "payment_tx_id": "pqr", "tx_ts": moments, "tx_type": ["payment"]}
+        return [{name: chance.choice(values) for name, values in choices.items()} for _ in range(12)]
 
     run = partial(stream_order_payment_match, spark, lake_dir=lake.root)
     assert run(feeds(payment_tx=payments())).count() == 0

@@ -1,15 +1,16 @@
 """Declarative data tests. Any number of them, over any number of tables, run as one aggregation."""
 
 from collections import defaultdict
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.errors import CheckFailedError
 from tillhouse.functions.keys import key_text
-from tillhouse.functions.money import total
+from tillhouse.functions.money import or_zero, total
 from tillhouse.operators.frames import literal_rows, union_all
 
 # Aggregates over one row per distinct value, with how often it was seen, listed as accepted and found in the parent.
@@ -48,7 +49,7 @@ def accepted_values(table: str, column: str, *values: str) -> list[Check]:
 
 
 def relationships(table: str, column: str, parent: str) -> list[Check]:
-    """Each distinct value that ``parent`` (``table.column``) lacks is a failure. Nulls pass."""
+    """Each distinct value that ``parent`` (``table.column``) lacks is a failure. A column has one parent."""
     return [Check(table, column, "relationships", parent=parent)]
 
 
@@ -59,29 +60,32 @@ def run_checks(tables: Mapping[str, DataFrame], checks: Sequence[Check]) -> Data
     column that is only tested for nulls thus sends two rows per task.
     """
     spark = next(iter(tables.values())).sparkSession
-    columns = {key: number for number, key in enumerate(dict.fromkeys((c.table, c.column) for c in checks))}
-    listed = [(columns[check.table, check.column], value, "listed") for check in checks for value in check.accepted]
-    values = union_all(
-        [*_observed_values(tables, checks, columns), literal_rows(spark, "tested int, value string, role string", listed)]
-    )
-    per_value = values.groupBy("tested", "value").agg(
-        *(F.count_if(F.col("role") == role).alias(role) for role in ("seen", "listed", "parent"))
-    )
-    per_column = per_value.groupBy("tested").agg(
-        F.sum("seen").alias("total_rows"), F.expr(_FAILURES_BY_CHECK).alias("failures_by_check")
+    by_column = defaultdict(list)
+    for check in checks:
+        by_column[check.table, check.column].append(check)
+    numbered = [(number, check) for number, group in enumerate(by_column.values()) for check in group]
+
+    listed = [(number, value, "listed") for number, check in numbered for value in check.accepted]
+    listed_values = literal_rows(spark, "tested int, value string, role string", listed)
+    per_column = (
+        union_all([listed_values, *_scan(tables, _probes(by_column.values()))])
+        .groupBy("tested", "value")
+        .agg(*(F.count_if(F.col("role") == role).alias(role) for role in ("seen", "listed", "parent")))
+        .groupBy("tested")
+        .agg(F.sum("seen").alias("total_rows"), F.expr(_FAILURES_BY_CHECK).alias("failures_by_check"))
     )
     declared = literal_rows(
         spark,
-        "table_name string, column_name string, check_name string, tested int",
-        [(check.table, check.column, check.name, columns[check.table, check.column]) for check in checks],
+        "tested int, table_name string, column_name string, check_name string",
+        [(number, check.table, check.column, check.name) for number, check in numbered],
     )
-    failures = F.coalesce(F.col("failures_by_check")[F.col("check_name")], F.lit(0))
+    failures = or_zero(F.col("failures_by_check")[F.col("check_name")])
     # The broadcast side has one row per declared column.
     return declared.join(F.broadcast(per_column), "tested", "left").select(
         "table_name",
         "column_name",
         "check_name",
-        F.coalesce("total_rows", F.lit(0)).alias("total_rows"),
+        or_zero("total_rows").alias("total_rows"),
         failures.alias("failures"),
         (failures == 0).alias("passed"),
     )
@@ -109,19 +113,34 @@ def require_key(rows: DataFrame, key: Sequence[str], source: str, is_unique: boo
     return row_count
 
 
-def _observed_values(
-    tables: Mapping[str, DataFrame], checks: Sequence[Check], columns: Mapping[tuple[str, str], int]
-) -> Iterable[DataFrame]:
-    """The tested and the parent values, with one scan per table and one more per list column."""
-    compared = {(check.table, check.column) for check in checks if check.name != "not_null"}
-    wanted = [(*column, number, "seen", column in compared) for column, number in columns.items()]
-    wanted += [(*c.parent.split(".", 1), columns[c.table, c.column], "parent", True) for c in checks if c.parent]
+class _Probe(NamedTuple):
+    """A column to read on behalf of the column with the number ``tested``: that column itself, or its parent."""
+
+    table: str
+    column: str
+    tested: int
+    role: str
+    only_nulls: bool = False
+
+
+def _probes(checks_by_column: Iterable[Sequence[Check]]) -> Iterator[_Probe]:
+    for number, checks in enumerate(checks_by_column):
+        only_nulls = all(check.name == "not_null" for check in checks)
+        yield _Probe(checks[0].table, checks[0].column, number, "seen", only_nulls)
+        for check in checks:
+            if check.parent:
+                yield _Probe(*check.parent.split(".", 1), number, "parent")
+
+
+def _scan(tables: Mapping[str, DataFrame], probes: Iterable[_Probe]) -> Iterator[DataFrame]:
+    """The probed values, from one scan per table and one more per list column."""
     scans = defaultdict(list)
-    for table, column, number, role, is_compared in wanted:
-        elements, _, field = column.rpartition(".")
+    for probe in probes:
+        elements, _, field = probe.column.rpartition(".")
         text = " || '|' || ".join(f"CAST(`{part}` AS string)" for part in field.split("|"))
-        value = text if is_compared else f"if(`{field}` IS NULL, NULL, '')"
-        scans[table, elements].append(f"struct({number} AS tested, {value} AS value, '{role}' AS role)")
+        value = f"if(`{field}` IS NULL, NULL, '')" if probe.only_nulls else text
+        row = f"struct({probe.tested} AS tested, {value} AS value, '{probe.role}' AS role)"
+        scans[probe.table, elements].append(row)
     for (table, elements), values in scans.items():
         rows = tables[table].select(F.inline(elements)) if elements else tables[table]
         yield rows.selectExpr(f"inline(array({', '.join(values)}))")

@@ -8,7 +8,7 @@ from tillhouse.session import checkpoint
 
 
 def frequent_pairs(items: DataFrame, min_baskets: int, tile_size: int = 256) -> DataFrame:
-    """The pairs of items that share at least ``min_baskets`` baskets. ``items`` has one row per ``basket`` and ``item``.
+    """The pairs of items that share at least ``min_baskets`` baskets, given one row per ``basket`` and ``item``.
 
     Returns ``item_a`` (the lesser), ``item_b``, ``baskets_a``, ``baskets_b`` and ``shared``. Three things keep the
     number of pairs down without losing any:

@@ -1,6 +1,7 @@
 """Joins on time: to the intervals that cover a moment, to the rule in force, and to the last change before a day.
 
-Left to itself, Spark would compare every row with every interval of its key. Each join here has an equality on time too.
+Left to itself, Spark would compare every row with every interval of its key, so each join here adds an equality on
+time.
 """
 
 from collections.abc import Sequence

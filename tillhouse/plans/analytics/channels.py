@@ -51,13 +51,16 @@ def channel_months(orders: DataFrame) -> DataFrame:
 def roll_up_regions(orders: DataFrame, buyers: DataFrame) -> DataFrame:
     """Subtotals by geography. Orders are summed per buyer first, so a big buyer is one row in the join."""
     per_buyer = orders.groupBy("buyer_id").agg(F.count("*").alias("orders"), F.sum("amount_eur").alias("revenue"))
-    placed = per_buyer.join(buyers, "buyer_id", "left").fillna({"region_name": UNMAPPED_REGION, "country_code": "Unknown"})
-    countries = placed.groupBy("region_name", "country_code").agg(
-        F.sum("orders").alias("order_count"),
-        F.count("buyer_id").alias("buyer_count"),
-        total("revenue").alias("revenue_eur"),
+    countries = checkpoint(
+        per_buyer.join(buyers, "buyer_id", "left")
+        .fillna({"region_name": UNMAPPED_REGION, "country_code": "Unknown"})
+        .groupBy("region_name", "country_code")
+        .agg(
+            F.sum("orders").alias("order_count"),
+            F.count("buyer_id").alias("buyer_count"),
+            total("revenue").alias("revenue_eur"),
+        )
     )
     sums = [total(name).alias(name) for name in ("order_count", "buyer_count", "revenue_eur")]
-    countries = checkpoint(countries)
-    levels = {"country": countries, "region": countries.groupBy("region_name").agg(*sums), "total": countries.agg(*sums)}
-    return labelled_union(levels, "rollup_level")
+    regions = countries.groupBy("region_name").agg(*sums)
+    return labelled_union({"country": countries, "region": regions, "total": countries.agg(*sums)}, "rollup_level")

@@ -65,9 +65,12 @@ def monthly_base(orders: DataFrame, accounts: DataFrame) -> DataFrame:
     businesses = accounts.select(non_blank("account_id").alias("buyer_id"), F.lit("B2B").alias("segment")).distinct()
     month = month_number("order_month")
     gap = month - F.lag(month).over(Window.partitionBy("buyer_id").orderBy("order_month"))
-    active = _buyer_months(orders).withColumn("gap", gap).join(businesses, "buyer_id", "left").fillna({"segment": "B2C"})
     counts = checkpoint(
-        active.withColumn("segment", F.explode(F.array("segment", F.lit("ALL"))))
+        _buyer_months(orders)
+        .withColumn("gap", gap)
+        .join(businesses, "buyer_id", "left")
+        .fillna({"segment": "B2C"})
+        .withColumn("segment", F.explode(F.array("segment", F.lit("ALL"))))
         .groupBy("order_month", "segment")
         .agg(
             F.count("*").alias("active_buyers"),

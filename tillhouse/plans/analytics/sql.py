@@ -52,8 +52,8 @@ FROM activity JOIN {_ALL_MONTHS} ON m <= order_month GROUP BY first_month, order
 KNOW_YOUR_SALES_CHANNEL = f"""
 WITH months AS (
     SELECT channel_code, {sql.month_of("order_date")} AS order_month, count(*) AS order_count,
-        count(DISTINCT buyer_id) AS buyer_count, sum(units)::BIGINT AS units, coalesce(sum(amount_eur), 0) AS revenue_eur,
-        count(*) - count(amount_eur) AS unconverted_orders
+        count(DISTINCT buyer_id) AS buyer_count, sum(units)::BIGINT AS units,
+        coalesce(sum(amount_eur), 0) AS revenue_eur, count(*) - count(amount_eur) AS unconverted_orders
     FROM ({FACT_ORDERS}) WHERE order_date IS NOT NULL GROUP BY ALL
 )
 SELECT m.*, {sql.ratio("m.revenue_eur", "m.order_count - m.unconverted_orders")} AS average_order_eur,
@@ -123,5 +123,6 @@ SELECT rule_id, promo_code, count(receipt_id) AS receipt_count, count(DISTINCT s
 FROM (
     SELECT *, count(*) OVER (PARTITION BY receipt_id) AS matches
     FROM (SELECT * FROM dated_rules WHERE rule_kind = 'promotion')
-    LEFT JOIN {sql.latest("pos_receipts")} ON start_ts <= transaction_ts AND (end_ts IS NULL OR transaction_ts <= end_ts))
+    LEFT JOIN {sql.latest("pos_receipts")}
+        ON start_ts <= transaction_ts AND (end_ts IS NULL OR transaction_ts <= end_ts))
 GROUP BY ALL"""

@@ -38,7 +38,8 @@ def approx_receipt_quantiles(spark: SparkSession, data_dir: str, *, accuracy: in
     receipts = read_latest(spark, data_dir, "pos_receipts").dropna(subset=["total_amount"])
     quantiles = F.percentile_approx("total_amount", list(_QUANTILES.values()), accuracy)
     measures = [F.count("*").alias("receipt_count"), *(quantiles[i].alias(name) for i, name in enumerate(_QUANTILES))]
-    return labelled_union({"store": receipts.groupBy("store_id").agg(*measures), "all": receipts.agg(*measures)}, "grain")
+    per_store = receipts.groupBy("store_id").agg(*measures)
+    return labelled_union({"store": per_store, "all": receipts.agg(*measures)}, "grain")
 
 
 def promotion_window_sales(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -46,8 +46,11 @@ def tax_by_jurisdiction(spark: SparkSession, data_dir: str) -> DataFrame:
     orders = lookup(_dated_orders(spark, data_dir), countries, {"org_account_id": "account_id"})
 
     categories = _other_tax_categories(read_feed(spark, data_dir, "market_catalog_rows"))
-    lines = lookup(numbered_elements(orders, "order_lines"), categories, ["product_id"])
-    lines = lines.fillna({"tax_category": _DEFAULT_CATEGORY}).withColumn("net_amount", line_amount("quantity", "unit_price"))
+    lines = (
+        lookup(numbered_elements(orders, "order_lines"), categories, ["product_id"])
+        .fillna({"tax_category": _DEFAULT_CATEGORY})
+        .withColumn("net_amount", line_amount("quantity", "unit_price"))
+    )
     return with_tax(lines, read_feed(spark, data_dir, "dated_rules"), "order_date").select(
         "order_id", "line_no", "jurisdiction", "tax_category", "rate", "is_default", "net_amount", "tax_amount"
     )

@@ -70,13 +70,18 @@ def receivables_ageing(spark: SparkSession, data_dir: str, *, as_of: date = LAST
 
 def credit_limit_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each wholesale account's closing and peak unpaid balance, and the first day it exceeded its credit limit."""
-    invoices = read_latest(spark, data_dir, "wholesale_orders").select(
-        "order_id", "org_account_id", F.col("invoice_date").alias("day"), F.col("amount_due").alias("change")
+    invoices = (
+        read_latest(spark, data_dir, "wholesale_orders")
+        .selectExpr("order_id", "org_account_id", "invoice_date AS day", "amount_due AS change")
+        .dropna()
     )
-    invoices = invoices.dropna()
-    payments = _money_received(spark, data_dir).where(F.col("channel_code") == "WS")
-    payments = payments.select("order_id", "day", (-F.col("received")).alias("change"))
-    entries = union_all([invoices, lookup(payments, invoices.select("order_id", "org_account_id"), ["order_id"], "inner")])
+    payments = (
+        _money_received(spark, data_dir)
+        .where(F.col("channel_code") == "WS")
+        .selectExpr("order_id", "day", "-received AS change")
+    )
+    invoiced_accounts = invoices.select("order_id", "org_account_id")
+    entries = union_all([invoices, lookup(payments, invoiced_accounts, ["order_id"], "inner")])
 
     daily = entries.groupBy("org_account_id", "day").agg(F.sum("change").alias("change"))
     balances = daily.withColumn("balance", F.sum("change").over(Window.partitionBy("org_account_id").orderBy("day")))

@@ -13,7 +13,8 @@ from tillhouse.sources.feeds import read_latest
 
 def net_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gross sales less refunds per channel, month and currency. A refund counts in the month of its order."""
-    refunds = refunds_per_order(read_latest(spark, data_dir, "payment_tx"), read_latest(spark, data_dir, "pos_receipts"))
+    transactions, receipts = (read_latest(spark, data_dir, name) for name in ("payment_tx", "pos_receipts"))
+    refunds = refunds_per_order(transactions, receipts)
     return (
         roll_up_lines(all_order_lines(spark, data_dir))
         .join(refunds, ["channel_code", "order_id"], "left")

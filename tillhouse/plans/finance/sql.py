@@ -62,8 +62,10 @@ SELECT *, payment_amount - refund_amount - fee_amount AS net_payout,
     {sql.ratio("fee_amount", "payment_amount")} AS fee_share
 FROM (
     SELECT settlement_id, currency, min(tx_date) AS first_tx_date, max(tx_date) AS last_tx_date,
-        count(DISTINCT order_id) AS order_count, coalesce(sum(amount) FILTER (tx_type = 'payment'), 0) AS payment_amount,
-        coalesce(sum(amount) FILTER (tx_type = 'refund'), 0) AS refund_amount, coalesce(sum(fee_amount), 0) AS fee_amount
+        count(DISTINCT order_id) AS order_count,
+        coalesce(sum(amount) FILTER (tx_type = 'payment'), 0) AS payment_amount,
+        coalesce(sum(amount) FILTER (tx_type = 'refund'), 0) AS refund_amount,
+        coalesce(sum(fee_amount), 0) AS fee_amount
     FROM {_PAYMENTS} WHERE channel_code = 'AMZ' GROUP BY ALL)"""
 
 FACT_ORDER_TO_CASH = f"""

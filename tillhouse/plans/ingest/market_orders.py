@@ -11,7 +11,7 @@ from tillhouse.functions.keys import surrogate_key
 from tillhouse.functions.parsing import parse_amount, parse_flag, parse_time
 from tillhouse.plans.ingest.buyers import with_buyer_details
 from tillhouse.plans.ingest.loader import Prepared, RawLoad, load_runs
-from tillhouse.plans.ingest.market_payloads import ORDER_FIELDS, judge_pulls, order_records, refused_pulls
+from tillhouse.plans.ingest.market_payloads import ORDER_FIELDS, assess_pulls, order_records, refused_pulls
 from tillhouse.plans.period import CLOSING_TIME
 from tillhouse.session import checkpoint
 from tillhouse.sources.catalog import marketplace
@@ -52,8 +52,8 @@ def load_market_orders(
 
 
 def _prepare_orders(pulls: DataFrame, customers: DataFrame, accounts: DataFrame) -> Prepared:
-    judged = checkpoint(judge_pulls(pulls))
-    distinct = order_records(judged, ORDER_FIELDS).select("interval_start", *ORDER_FIELDS).distinct()
+    assessed = checkpoint(assess_pulls(pulls))
+    distinct = order_records(assessed, ORDER_FIELDS).select("interval_start", *ORDER_FIELDS).distinct()
     orders = with_buyer_details(distinct, customers, accounts, nulls_match=True).select(
         F.col("interval_start").alias("ingested_at"),
         surrogate_key(*ORDER_FIELDS, "customer_row_id", "account_row_id").alias("row_key"),
@@ -68,4 +68,4 @@ def _prepare_orders(pulls: DataFrame, customers: DataFrame, accounts: DataFrame)
         parse_amount("total_price").alias("order_total"),
         parse_flag("is_b2b").alias("is_b2b"),
     )
-    return Prepared(orders, refused_pulls(judged), by=("interval_start", "pull_id"))
+    return Prepared(orders, refused_pulls(assessed), by=("interval_start", "pull_id"))

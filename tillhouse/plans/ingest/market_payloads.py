@@ -22,10 +22,10 @@ def payload_validation(spark: SparkSession, data_dir: str, *, lake_dir: str | No
 
     Refused responses are kept whole in the quarantine, so that they can be examined or replayed.
     """
-    judged = judge_pulls(read_for_parsing(spark, data_dir, "market_order_pulls"))
+    assessed = assess_pulls(read_for_parsing(spark, data_dir, "market_order_pulls"))
     order_ids = F.transform("records", lambda record: record["order_id"])
     counted = checkpoint(
-        judged.select(
+        assessed.select(
             "pull_id",
             "interval_start",
             "refused_payload",
@@ -44,7 +44,7 @@ def payload_validation(spark: SparkSession, data_dir: str, *, lake_dir: str | No
     return counted.select("pull_id", "verdict", "record_count", "unique_orders", matches.alias("matches_metadata"))
 
 
-def judge_pulls(pulls: DataFrame) -> DataFrame:
+def assess_pulls(pulls: DataFrame) -> DataFrame:
     """Open each response, and refuse a well-shaped one as ``bad_value`` if any of its records cannot be loaded.
 
     The text of a response is kept, as ``refused_payload``, only if it is refused.
@@ -54,19 +54,20 @@ def judge_pulls(pulls: DataFrame) -> DataFrame:
     has_bad_flag = F.exists(flags, lambda flag: ~F.schema_of_variant(flag).isin("BOOLEAN", "VOID"))
     has_bad_value = (F.col("verdict") == ACCEPTED) & (F.exists("records", _is_unloadable) | has_bad_flag)
     verdict = F.when(has_bad_value, "bad_value").otherwise(F.col("verdict"))
-    judged = compute_once(open_envelopes(pulls, ORDER_FIELDS), verdict=verdict)
-    return judged.withColumn("refused_payload", F.when(F.col("verdict") != ACCEPTED, F.col("payload"))).drop("payload")
+    assessed = compute_once(open_envelopes(pulls, ORDER_FIELDS), verdict=verdict)
+    refused_payload = F.when(F.col("verdict") != ACCEPTED, F.col("payload"))
+    return assessed.withColumn("refused_payload", refused_payload).drop("payload")
 
 
-def refused_pulls(judged: DataFrame) -> DataFrame:
+def refused_pulls(assessed: DataFrame) -> DataFrame:
     """The refused responses with their verdicts."""
-    refused = judged.where(F.col("verdict") != ACCEPTED)
+    refused = assessed.where(F.col("verdict") != ACCEPTED)
     return refused.select("pull_id", "interval_start", "verdict", F.col("refused_payload").alias("payload"))
 
 
-def order_records(judged: DataFrame, fields: Sequence[str]) -> DataFrame:
+def order_records(assessed: DataFrame, fields: Sequence[str]) -> DataFrame:
     """The order lines of all accepted responses, with ``fields`` as text."""
-    return accepted_records(judged, fields, keep=["pull_id", "interval_start"])
+    return accepted_records(assessed, fields, keep=["pull_id", "interval_start"])
 
 
 def _is_unloadable(record: Column) -> Column:

@@ -35,7 +35,7 @@ WITH contents AS (
             OR total_price IS NOT NULL AND {sql.parse_amount("total_price")} IS NULL
             OR is_b2b IS NOT NULL AND json_type(item, '$.is_b2b') <> 'BOOLEAN') AS any_bad
     FROM {_RECORDS} GROUP BY pull_id
-), judged AS (
+), assessed AS (
     SELECT *, CASE
         WHEN doc IS NULL THEN 'invalid_json'
         WHEN coalesce((doc -> '$.data')::VARCHAR, 'null') IN ('null', '[]') THEN 'empty'
@@ -48,7 +48,7 @@ WITH contents AS (
 SELECT pull_id, verdict, if(all_objects, records, NULL) AS record_count, if(all_objects, orders, NULL) AS unique_orders,
     coalesce(all_objects AND records = TRY_CAST(doc ->> '$.metadata.record_count' AS DOUBLE)
         AND orders = TRY_CAST(doc ->> '$.metadata.unique_orders' AS DOUBLE), false) AS matches_metadata
-FROM judged"""
+FROM assessed"""
 
 ACCEPTED_RECORDS = f"""
 SELECT * FROM {_RECORDS} WHERE pull_id IN (SELECT pull_id FROM ({PAYLOAD_VALIDATION}) WHERE verdict = 'ok')"""
@@ -61,7 +61,8 @@ SELECT interval_start AS ingested_at, order_id AS amazon_order_id,
     is_b2b = 'true' AS is_b2b, {_LINEAGE}
 FROM (
     SELECT o.*, coalesce(company_name, {sql.full_name()}) AS buyer_name, coalesce(email, company_email) AS buyer_email,
-        coalesce(address_json, company_address) AS shipping_address_json, {_source_file("amazon_orders", "json")} AS path,
+        coalesce(address_json, company_address) AS shipping_address_json,
+        {_source_file("amazon_orders", "json")} AS path,
         {sql.surrogate_key(*(f"o.{name}" for name in _ORDER_FIELDS), "c.row_id", "a.row_id")} AS row_key
     FROM (SELECT DISTINCT interval_start, {", ".join(_ORDER_FIELDS)} FROM ({ACCEPTED_RECORDS})) o
     LEFT JOIN master_customers c ON o.customer_id IS NOT DISTINCT FROM c.customer_id

@@ -31,8 +31,9 @@ def stock_count_variance(spark: SparkSession, data_dir: str) -> DataFrame:
     compared = as_of_join(counts, books, POSITION, "tx_date", "tx_date").fillna({"book_balance": 0})
     compared = compared.withColumn("variance_units", F.col("counted") - F.col("book_balance"))
     previous = {"previous": max_before(F.struct(*_LEDGER_ORDER, "variance_units"))}
+    paired = accumulate(compared, POSITION, _LEDGER_ORDER, previous)
     change = F.col("variance_units") - F.col("previous.variance_units")
-    return accumulate(compared, POSITION, _LEDGER_ORDER, previous).select(*compared.columns, change.alias("variance_change"))
+    return paired.withColumn("variance_change", change).drop("previous")
 
 
 def only_moves(transactions: DataFrame) -> DataFrame:

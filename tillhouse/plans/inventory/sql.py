@@ -49,7 +49,8 @@ FROM lots WHERE remaining > 0 GROUP BY ALL"""
 CONFORMED_INVENTORY = f"""
 SELECT {sql.surrogate_key("stock_source", "product_id", "location_id")} AS inventory_key, * FROM (
     SELECT 'warehouse' AS stock_source, {sql.non_blank("product_id")} AS product_id,
-        {sql.non_blank("location_id")} AS location_id, coalesce(sum(quantity) FILTER (NOT is_count), 0)::BIGINT AS on_hand,
+        {sql.non_blank("location_id")} AS location_id,
+        coalesce(sum(quantity) FILTER (NOT is_count), 0)::BIGINT AS on_hand,
         max(tx_date) AS position_date, last(quantity ORDER BY tx_date, tx_id) FILTER (is_count) AS last_counted,
         max(tx_date) FILTER (is_count) AS last_count_date
     FROM {_TRANSACTIONS} WHERE tx_date <= DATE '2025-06-30' GROUP BY 2, 3

@@ -18,6 +18,7 @@ from tillhouse.sources.table import Layout
 
 MONTHLY_CUTOFFS = tuple(date(2025, month, 1) for month in range(2, 8))
 HORIZON_DAYS = 30
+FEATURES = ("recency_days", "tenure_days", "order_count", "orders_30d", "orders_90d", "product_count", "spend_eur")
 
 _TRAINING_PERIODS = 2
 _SUBJECT = ["cutoff_date", "customer_id"]
@@ -33,8 +34,7 @@ def customer_feature_table(
     """
     known = lines_known_at(read_for_parsing(spark, data_dir, "shop_order_lines"), cutoffs)
     products = known.groupBy(*_SUBJECT).agg(F.count_distinct("product_id").alias("product_count"))
-    purchases = purchase_features(known)
-    features = purchases.join(products, _SUBJECT).select(*purchases.drop("spend_eur").columns, "product_count", "spend_eur")
+    features = purchase_features(known).join(products, _SUBJECT).select(*_SUBJECT, *FEATURES)
     table = Lake(spark, lake_dir).table(Layer.ANALYTICS, "customer_feature_table", Layout("cutoff_date"))
     table.replace_partitions(features, cutoffs)
     return table.read_partitions(cutoffs)
@@ -48,10 +48,12 @@ def lines_known_at(exported: DataFrame, cutoffs: Sequence[date]) -> DataFrame:
     """
     landed = utc_day("interval_start")
     next_cutoff = F.coalesce(*(F.when(landed < cutoff, cutoff) for cutoff in sorted(cutoffs)))
-    usable = parse_essentials(exported).withColumn("known_from", next_cutoff).dropna(subset=[*ESSENTIAL_COLUMNS, "known_from"])
-    later_rows = Window.partitionBy("order_item_id").orderBy(F.desc("row_id")).rowsBetween(Window.unboundedPreceding, -1)
+    parsed = parse_essentials(exported).withColumn("known_from", next_cutoff)
+    usable = parsed.dropna(subset=[*ESSENTIAL_COLUMNS, "known_from"])
+    newest_first = Window.partitionBy("order_item_id").orderBy(F.desc("row_id"))
+    replaced_from = F.min("known_from").over(newest_first.rowsBetween(Window.unboundedPreceding, -1))
     versions = parse_details(last_per_key(usable, ["order_item_id", "known_from"], ["row_id"])).select(
-        *_purchase_columns(), "product_id", "known_from", F.min("known_from").over(later_rows).alias("replaced_from")
+        *_purchase_columns(), "product_id", "known_from", replaced_from.alias("replaced_from")
     )
     stands = F.expr("cutoff_date >= known_from AND (replaced_from IS NULL OR cutoff_date < replaced_from)")
     return before_cutoffs(checkpoint(versions.dropna(subset=["customer_id"])), cutoffs).where(stands)

@@ -41,13 +41,14 @@ def customer_segments(
 
 
 def _with_scaled_axes(customers: DataFrame) -> DataFrame:
-    """Add the logarithm of each measure, scaled to mean 0 and variance 1."""
+    """Add the logarithm of each measure, scaled to mean 0 and variance 1. A constant measure becomes 0."""
     logs = [F.log1p(F.greatest(F.col(name).cast("double"), F.lit(0.0))) for name in _MEASURES]
     moments = customers.agg(
         *(F.array(F.round(F.avg(log), LEARNED_DECIMALS), F.round(F.stddev_pop(log), LEARNED_DECIMALS)) for log in logs)
     ).first()
-    scaled = [(log - mean) / spread if spread else F.lit(0.0) for log, (mean, spread) in zip(logs, moments, strict=True)]
-    return customers.withColumns(dict(zip(_AXES, scaled, strict=True)))
+    for axis, log, (mean, spread) in zip(_AXES, logs, moments, strict=True):
+        customers = customers.withColumn(axis, (log - mean) / spread if spread else F.lit(0.0))
+    return customers
 
 
 def _learn_centres(points: DataFrame, segments: int, seed: int) -> list[list[float]]:

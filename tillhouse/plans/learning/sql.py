@@ -14,7 +14,8 @@ SELECT DATE '{cutoff}' AS cutoff_date, customer_id, (DATE '{cutoff}' - max({_DAY
     count(DISTINCT order_id) FILTER (created_at >= {moment} - INTERVAL 720 HOURS) AS orders_30d,
     count(DISTINCT order_id) FILTER (created_at >= {moment} - INTERVAL 2160 HOURS) AS orders_90d,
     count(DISTINCT product_id) AS product_count, coalesce(sum(total_price) FILTER (currency = 'EUR'), 0) AS spend_eur
-FROM ({shop_lines_landed_before(moment)}) WHERE customer_id IS NOT NULL AND created_at < {moment} GROUP BY customer_id"""
+FROM ({shop_lines_landed_before(moment)})
+WHERE customer_id IS NOT NULL AND created_at < {moment} GROUP BY customer_id"""
 
 
 CUSTOMER_FEATURE_TABLE = " UNION ALL ".join(_features_at(f"2025-{month:02d}-01") for month in range(2, 8))

@@ -32,7 +32,7 @@ def source_freshness(spark: SparkSession, data_dir: str, *, checked_at: datetime
         _newest_load(read_feed(spark, data_dir, name), name, _loaded_at(name), hours)
         for name, hours in WARN_AFTER_HOURS.items()
     )
-    return _judge_freshness(newest, checked_at)
+    return _assess_freshness(newest, checked_at)
 
 
 def raw_layer_freshness(spark: SparkSession, lake_dir: str, *, checked_at: datetime = CLOSING_TIME) -> DataFrame:
@@ -44,7 +44,7 @@ def raw_layer_freshness(spark: SparkSession, lake_dir: str, *, checked_at: datet
             rows = table.read_partitions(sorted(filter(None, table.partitions()))[-1:])
             loaded_at = day_start(column) if isinstance(contract.schema[column].dataType, DateType) else F.col(column)
             newest.append(_newest_load(rows, contract.name, loaded_at, contract.warn_after_hours))
-    return _judge_freshness(union_all(newest), checked_at)
+    return _assess_freshness(union_all(newest), checked_at)
 
 
 def daily_row_count_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,18 +61,18 @@ def daily_row_count_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_volume_anomalies(
     spark: SparkSession, data_dir: str, *, baseline_days: int = 14, deviations: int = 3
 ) -> DataFrame:
-    """Judge each day's row count of the typed feeds against the mean and deviation of the days before it."""
+    """Hold each day's row count of the typed feeds against the mean and deviation of the days before it."""
     counts = _daily_counts(spark, data_dir, TYPED_FEEDS)
     spans = counts.groupBy("table_name").agg(F.min("load_date").alias("first"), F.max("load_date").alias("last"))
     days = spans.select("table_name", each_day("first", "last").alias("load_date"))
 
     before = Window.partitionBy("table_name").orderBy("load_date").rowsBetween(-baseline_days, -1)
-    # The verdict compares squares in whole numbers, so a count right on the limit is never misjudged by rounding.
+    # The verdict compares squares in whole numbers, so a count right on the limit is never tipped over it by rounding.
     n, count = baseline_days, F.col("row_count").cast("decimal(18,0)")
     summed, squares = F.sum(count).over(before), F.sum(count * count).over(before)
     excess = count * n - summed
     is_far = excess * excess * (n - 1) > (squares * n - summed * summed) * (deviations**2 * n)
-    judged = _counts_on(days, counts).withColumns(
+    assessed = _counts_on(days, counts).withColumns(
         {
             "baseline_mean": F.avg("row_count").over(before),
             "baseline_stddev": F.stddev_samp("row_count").over(before),
@@ -80,7 +80,7 @@ def load_volume_anomalies(
             "_days_before": F.count("*").over(before),
         }
     )
-    return judged.where(F.col("_days_before") == baseline_days).drop("_days_before")
+    return assessed.where(F.col("_days_before") == baseline_days).drop("_days_before")
 
 
 def load_audit_ledger(spark: SparkSession, data_dir: str, *, late_after_hours: int = 24) -> DataFrame:
@@ -123,7 +123,7 @@ def _newest_load(rows: DataFrame, name: str, loaded_at: Column, warn_after_hours
     )
 
 
-def _judge_freshness(newest: DataFrame, checked_at: datetime) -> DataFrame:
+def _assess_freshness(newest: DataFrame, checked_at: datetime) -> DataFrame:
     age_micros = (F.unix_micros(instant(checked_at)) - F.unix_micros("last_loaded_at")).cast("decimal(20,0)")
     aged = newest.withColumn("age_seconds", F.floor(age_micros / 1_000_000).cast("bigint"))
     is_fresh = F.col("age_seconds") <= F.col("warn_after_hours") * SECONDS_PER_HOUR

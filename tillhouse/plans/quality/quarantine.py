@@ -36,9 +36,10 @@ def split_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     parsed = parse_essentials(lines.withColumn("written", F.struct(*lines.columns)))
     reasons = F.sort_array(F.array_compact(F.array(*map(_fault, ESSENTIAL_COLUMNS))))
     is_faulty = F.size("reasons") > 0
-    judged = checkpoint(parsed.withColumn("reasons", reasons).withColumn("written", F.when(is_faulty, F.col("written"))))
-    accepted = parse_details(judged.where(~is_faulty)).select(*lines.columns)
-    return accepted, judged.where(is_faulty).select("written.*", "reasons")
+    written_if_faulty = F.when(is_faulty, F.col("written"))
+    assessed = checkpoint(parsed.withColumn("reasons", reasons).withColumn("written", written_if_faulty))
+    accepted = parse_details(assessed.where(~is_faulty)).select(*lines.columns)
+    return accepted, assessed.where(is_faulty).select("written.*", "reasons")
 
 
 def _fault(name: str) -> Column:

@@ -79,7 +79,8 @@ FOREIGN_KEY_ORPHANS = " UNION ALL ".join(
 COMPOSITE_KEY_DUPLICATES = f"""
 SELECT table_name, key_text, count(*) AS row_count, count(DISTINCT price) AS price_count, price_count > 1 AS conflicting
 FROM (
-    SELECT 'market_catalog_rows' AS table_name, pull_date || '|' || product_id AS key_text, price FROM market_catalog_rows
+    SELECT 'market_catalog_rows' AS table_name, pull_date || '|' || product_id AS key_text, price
+    FROM market_catalog_rows
     UNION ALL SELECT 'price_list', product_id || '|' || currency || '|' || effective_from, contract_price::VARCHAR
     FROM {sql.latest("price_list")})
 WHERE key_text IS NOT NULL GROUP BY table_name, key_text HAVING row_count > 1"""
@@ -182,8 +183,8 @@ FROM (
 WHERE NOT (lines_ok AND total_ok AND tenders_ok)"""
 
 MARKET_ORDER_GRAIN_AUDIT = f"""
-SELECT order_id, count(*) AS line_count, count(DISTINCT total_price) AS distinct_totals, sum(total_price) AS order_total,
-    sum(DISTINCT total_price) AS kept_total, order_total - kept_total AS lost_amount
+SELECT order_id, count(*) AS line_count, count(DISTINCT total_price) AS distinct_totals,
+    sum(total_price) AS order_total, sum(DISTINCT total_price) AS kept_total, order_total - kept_total AS lost_amount
 FROM ({STAGE_MARKET_LINES}) GROUP BY order_id"""
 
 LAYER_RECONCILIATION = f"""

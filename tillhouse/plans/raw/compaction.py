@@ -31,7 +31,7 @@ def compact_receipts(spark: SparkSession, lake_dir: str, *, days: int = 14) -> D
 
 
 def compact_recent(table: Table, days: int) -> DataFrame:
-    """Compact the ``days`` days that end with the table's newest, and report each partition's files before and after."""
+    """Compact the ``days`` days up to the table's newest, and report each partition's files before and after."""
     before = table.file_counts()
     newest = max(filter(None, before), default=None)
     recent = {day for day in before if day and newest - day < timedelta(days=days)}

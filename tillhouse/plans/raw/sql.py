@@ -28,6 +28,7 @@ FROM {sql.latest("pos_receipts")}
 JOIN (SELECT receipt_id, count(*) AS rows_seen FROM pos_receipts GROUP BY ALL) USING (receipt_id)"""
 
 UPSERT_WHOLESALE_ORDERS = f"""
-SELECT order_id, org_account_id, order_ts, status, invoice_id, amount_due, ingested_at, ingestion_uuid, first_ingested_at
+SELECT order_id, org_account_id, order_ts, status, invoice_id, amount_due, ingested_at, ingestion_uuid,
+    first_ingested_at
 FROM {sql.latest("wholesale_orders")}
 JOIN (SELECT order_id, min(ingested_at) AS first_ingested_at FROM wholesale_orders GROUP BY ALL) USING (order_id)"""

@@ -63,8 +63,8 @@ FROM (
 
 FACT_PAYMENTS = f"""
 SELECT *, signed_amount - fee_amount AS net_amount FROM (
-    SELECT channel_code, payment_tx_id AS payment_id, order_id, tx_ts AS paid_at, tx_type, NULL AS tender_type, currency,
-        if(tx_type = 'refund', -amount, amount) AS signed_amount, coalesce(fee_amount, 0) AS fee_amount
+    SELECT channel_code, payment_tx_id AS payment_id, order_id, tx_ts AS paid_at, tx_type, NULL AS tender_type,
+        currency, if(tx_type = 'refund', -amount, amount) AS signed_amount, coalesce(fee_amount, 0) AS fee_amount
     FROM {sql.latest("payment_tx")}
     UNION ALL
     SELECT 'POS', item.tender_id, receipt_id, transaction_ts, 'payment', lower({sql.non_blank("item.tender_type")}),

@@ -22,14 +22,17 @@ def flatten_customer_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
     JSON object; nothing is salvaged from those.
     """
     text = cleaned("addresses_json")
-    exported = read_feed(spark, data_dir, "shop_customer_rows")
-    parsed = compute_once(exported, is_missing=text.isNull(), address=parse_document(text, text_fields(DEFAULT_ADDRESS)))
+    parsed = compute_once(
+        read_feed(spark, data_dir, "shop_customer_rows"),
+        is_missing=text.isNull(),
+        address=parse_document(text, text_fields(DEFAULT_ADDRESS)),
+    )
     is_missing, address = F.col("is_missing"), F.col("address")
     return parsed.select(
         "row_id",
         cleaned("id").alias("customer_id"),
         F.when(is_missing, "default").when(address.isNull(), "invalid").otherwise("parsed").alias("address_state"),
-        *(F.when(is_missing, default).otherwise(address[name]).alias(name) for name, default in DEFAULT_ADDRESS.items()),
+        *(F.when(is_missing, DEFAULT_ADDRESS[name]).otherwise(address[name]).alias(name) for name in DEFAULT_ADDRESS),
     )
 
 

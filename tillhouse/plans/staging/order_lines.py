@@ -9,7 +9,7 @@ from tillhouse.functions.parsing import parse_amount, parse_flag, parse_quantity
 from tillhouse.functions.text import non_blank, upper_code
 from tillhouse.operators.dedup import last_per_key
 from tillhouse.operators.frames import compute_once
-from tillhouse.plans.ingest.market_payloads import judge_pulls, order_records
+from tillhouse.plans.ingest.market_payloads import assess_pulls, order_records
 from tillhouse.session import checkpoint
 from tillhouse.sources.feeds import read_for_parsing
 from tillhouse.sources.lake import Lake, Layer
@@ -64,7 +64,8 @@ def parse_essentials(lines: DataFrame) -> DataFrame:
 
 def parse_details(parsed: DataFrame) -> DataFrame:
     """Type the remaining columns. This is left until last, so that a job pays only for those it reads."""
-    return parsed.withColumns({name: parse(name) for name, parse in LINE_PARSERS.items() if name not in ESSENTIAL_COLUMNS})
+    details = {name: parse(name) for name, parse in LINE_PARSERS.items() if name not in ESSENTIAL_COLUMNS}
+    return parsed.withColumns(details)
 
 
 def last_usable(parsed: DataFrame, arrival: Sequence[str]) -> DataFrame:
@@ -86,7 +87,7 @@ def staging_losses(parsed: DataFrame) -> DataFrame:
 
 
 def _parse_market_lines(pulls: DataFrame) -> DataFrame:
-    return parse_essentials(order_records(judge_pulls(pulls), list(LINE_PARSERS)))
+    return parse_essentials(order_records(assess_pulls(pulls), list(LINE_PARSERS)))
 
 
 def _stage_and_report(parsed: DataFrame, arrival: Sequence[str], lake: Lake, name: str) -> DataFrame:

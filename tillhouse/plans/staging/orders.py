@@ -10,7 +10,7 @@ from tillhouse.operators.frames import labelled_union, union_all
 from tillhouse.operators.joins import lookup
 from tillhouse.plans.ingest import market_orders, shop_orders
 from tillhouse.plans.ingest.buyers import with_buyer_details
-from tillhouse.plans.ingest.market_payloads import judge_pulls, order_records
+from tillhouse.plans.ingest.market_payloads import assess_pulls, order_records
 from tillhouse.plans.staging.order_lines import market_lines, shop_lines
 from tillhouse.session import checkpoint
 from tillhouse.sources.feeds import read_feed, read_for_parsing, read_latest
@@ -38,7 +38,9 @@ def cap_orders_per_buyer(
     """Each buyer's earliest orders up to the channel's limit, with the number that the buyer placed in all."""
     lines = labelled_union({"DTC": shop_lines(spark, data_dir), "AMZ": market_lines(spark, data_dir)}, "channel_code")
     buyer = ["channel_code", "customer_id"]
-    orders = checkpoint(lines.dropna(subset=buyer).groupBy(*buyer, "order_id").agg(F.min("created_at").alias("created_at")))
+    orders = checkpoint(
+        lines.dropna(subset=buyer).groupBy(*buyer, "order_id").agg(F.min("created_at").alias("created_at"))
+    )
     earliest = cap_per_key(orders, buyer, ["created_at", "order_id"], max(shop_limit, market_limit), "order_no")
     limit = F.when(F.col("channel_code") == "DTC", shop_limit).otherwise(market_limit)
     placed = orders.groupBy(*buyer).agg(F.count("*").alias("buyer_orders"))
@@ -47,7 +49,7 @@ def cap_orders_per_buyer(
 
 def buyer_name_by_flag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Marketplace orders with buyer details, named after the company or the person as the order's flag says."""
-    pulls = judge_pulls(read_for_parsing(spark, data_dir, "market_order_pulls"))
+    pulls = assess_pulls(read_for_parsing(spark, data_dir, "market_order_pulls"))
     records = order_records(pulls, ["order_id", "customer_id", "is_b2b"])
     orders = records.select("order_id", "customer_id", parse_flag("is_b2b").alias("is_b2b")).distinct()
     customers, accounts = (read_feed(spark, data_dir, name) for name in ("master_customers", "master_accounts"))

@@ -136,7 +136,7 @@ def build_warehouse(
 
     Staging models become views. The others are written, tested and only then published, each with a note of the build
     that made it. Running a build again keeps the models that it has finished; a new ``as_of`` day or ``revision`` is a
-    new build. If a model fails, those that need it are skipped, the rest are built, and all failures are raised together.
+    new build. If a model fails, those that need it are skipped, the rest are built, and then the failure is raised.
     """
     inputs, lake, build = Inputs(spark, data_dir, as_of), Lake(spark, lake_dir), f"{as_of}.{revision}"
     built, unusable, failures = [], set(), []

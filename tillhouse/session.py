@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from threading import Lock
+from typing import TypeVar
 from uuid import uuid4
 
 from pyspark import inheritable_thread_target
@@ -13,6 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.errors import TillhouseError
 
+Item = TypeVar("Item")
+Result = TypeVar("Result")
+
 # Results do not depend on these settings; they only make jobs faster or tidier.
 RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -76,7 +80,7 @@ def scoped_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterato
                     del _displaced[spark, name]
 
 
-def side_by_side[Item, Result](spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
+def side_by_side(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Run independent Spark actions a few at a time, so that small ones do not leave the cluster idle."""
     with ThreadPoolExecutor(_CONCURRENT_ACTIONS) as pool:
         runs = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]

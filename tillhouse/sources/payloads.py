@@ -21,7 +21,7 @@ def read_payload_files(spark: SparkSession, path: str) -> DataFrame:
 
 
 def open_envelopes(pulls: DataFrame, required: Sequence[str]) -> DataFrame:
-    """Parse each ``payload`` into its ``metadata`` text and its ``records``, and add the first ``verdict`` that applies.
+    """Parse each ``payload`` into ``metadata`` text and ``records``, and add the first ``verdict`` that applies.
 
     * ``invalid_json``: it is not one complete JSON object.
     * ``not_list``: its data is something other than a list of objects.

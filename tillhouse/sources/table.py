@@ -72,7 +72,7 @@ class Table:
     """The table stored at ``path``. ``layout`` applies when it is first written; after that it is on record.
 
     Every change can carry ``notes``, such as the batch it came from. They are committed together with the rows, which
-    is how jobs know where to resume. An ``audit`` is shown the written rows before the commit and raises to reject them.
+    is how jobs know where to resume. An ``audit`` sees the written rows before the commit and raises to reject them.
     """
 
     def __init__(self, spark: SparkSession, path: str, layout: Layout | None = None) -> None:

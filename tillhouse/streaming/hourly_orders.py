@@ -13,7 +13,7 @@ from tillhouse.operators.frames import compute_once, union_all
 from tillhouse.sources.lake import Lake, Layer
 from tillhouse.sources.schemas import parse_schema
 from tillhouse.sources.table import Layout
-from tillhouse.streaming.runner import Batch, first_sightings, read_landing, run_stream
+from tillhouse.streaming.runner import Batch, first_sightings, read_landing_in_order, run_stream
 
 _GROUP = ("hour_start", "currency")
 _MEASURES = ("line_count", "order_count", "total_quantity", "total_price")
@@ -22,7 +22,12 @@ _TOTALS = """hour_start timestamp, currency string, line_count bigint, order_cou
 
 
 def total_orders_by_hour(
-    spark: SparkSession, landing_dir: str, *, lake_dir: str | None = None, late_hours: int = 48, every: str | None = None
+    spark: SparkSession,
+    landing_dir: str,
+    *,
+    lake_dir: str | None = None,
+    late_hours: int = 48,
+    every: str | None = None,
 ) -> DataFrame:
     """Add each batch of order lines to the stored hourly totals, and return them. Files must land in run order.
 
@@ -31,10 +36,11 @@ def total_orders_by_hour(
     Rows that are unusable or more than ``late_hours`` late are counted per run in a report.
     """
     lake = Lake(spark, lake_dir)
-    totals = lake.table(Layer.ANALYTICS, "hourly_orders", Layout("hour_start", monthly=True)).create(parse_schema(_TOTALS))
+    totals = lake.table(Layer.ANALYTICS, "hourly_orders", Layout("hour_start", monthly=True))
+    totals.create(parse_schema(_TOTALS))
     report = lake.table(Layer.REPORTS, "hourly_orders")
 
-    lines = _judged_lines(read_landing(spark, landing_dir, "shop_order_lines"), timedelta(hours=late_hours))
+    lines = _assessed_lines(read_landing_in_order(spark, landing_dir, "shop_order_lines"), timedelta(hours=late_hours))
     # An hour begins up to one hour before its lines. The watermark on run time holds back the one on hours, so that a
     # line dated in the future cannot close hours that are still open.
     delay = f"{late_hours + 1} hours"
@@ -53,7 +59,7 @@ def total_orders_by_hour(
     return totals.read_all()
 
 
-def _judged_lines(exported: DataFrame, allowed_delay: timedelta) -> DataFrame:
+def _assessed_lines(exported: DataFrame, allowed_delay: timedelta) -> DataFrame:
     parsed = compute_once(exported, order_id=non_blank("order_id"), created_at=parse_time("created_at"))
     refused_as = F.when(F.isnull("order_id") | F.isnull("created_at"), "unusable").when(
         is_later_than("interval_start", "created_at", allowed_delay), "too_late"

@@ -9,7 +9,7 @@ from tillhouse.functions.dates import is_later_than
 from tillhouse.operators.frames import union_all
 from tillhouse.sources.lake import Lake, Layer
 from tillhouse.sources.table import Layout
-from tillhouse.streaming.runner import Batch, first_sightings, read_landing, run_stream
+from tillhouse.streaming.runner import Batch, first_sightings, read_landing_in_order, run_stream
 
 # Rows that agree in these columns are the same message. A correction differs in one of them.
 MESSAGE_COLUMNS = ["payment_tx_id", "source_ts", "channel_code", "order_id", "tx_type", "amount"]
@@ -25,7 +25,7 @@ def dedup_payments(
     ingestion time, which holds back the one on ``source_ts`` if a sender's clock runs ahead.
     """
     lake = Lake(spark, lake_dir)
-    payments = read_landing(spark, landing_dir, "payment_tx")
+    payments = read_landing_in_order(spark, landing_dir, "payment_tx")
     by_month_sent = Layout("source_ts", monthly=True, cluster_by=("source_ts",))
     table = lake.table(Layer.STAGING, "payment_messages", by_month_sent).create(payments.select(MESSAGE_COLUMNS).schema)
     quarantine = lake.table(Layer.QUARANTINE, "late_payments").create(payments.schema)

@@ -63,7 +63,8 @@ def match_payments(orders: DataFrame, payments: DataFrame) -> DataFrame:
     """
     paid = F.unix_micros("tx_ts")
     earlier_version = F.lag(paid).over(Window.partitionBy("order_id", "payment_tx_id").orderBy("tx_ts"))
-    spans = payments.distinct().withColumns({"starts": paid, "stops": F.greatest(paid - _GRACE_MICROS - 1, earlier_version)})
+    stops = F.greatest(paid - _GRACE_MICROS - 1, earlier_version)
+    spans = payments.distinct().withColumns({"starts": paid, "stops": stops})
     steps = spans.selectExpr("order_id", "stack(2, starts, 1, tx_ts, stops, -1, NULL) AS (moment, step, tx_ts)")
     timeline = union_all([steps, orders.withColumn("moment", F.unix_micros("created_at"))])
     swept = accumulate(

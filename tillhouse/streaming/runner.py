@@ -5,13 +5,16 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
+from tillhouse.errors import CheckFailedError
 from tillhouse.session import scoped_settings
 from tillhouse.sources.feeds import feed_path, feed_schema
 from tillhouse.sources.lake import Lake
 from tillhouse.sources.table import Partition, Table
 
 _BYTES_PER_CORE_AND_BATCH = 128 * 1024 * 1024
+_SECONDS_BETWEEN_CHECKS = 30
 
 _STATE_SETTINGS = {
     # State is kept on disk rather than on the heap, since days of it need not fit in memory.
@@ -56,12 +59,22 @@ class Batch:
         return table.notes().get(f"last batch of {self.stream}", -1) < self.number
 
 
-def read_landing(spark: SparkSession, folder: str, feed: str, file_format: str = "parquet", **options: str) -> DataFrame:
-    """The files of a feed as they appear in ``folder``, oldest first, in batches that the cluster can take at once."""
+def read_landing(
+    spark: SparkSession, folder: str, feed: str, file_format: str = "parquet", **options: str
+) -> DataFrame:
+    """The files of a feed as they appear in ``folder``, with a backlog cut into batches that suit the cluster."""
     batch_bytes = spark.sparkContext.defaultParallelism * _BYTES_PER_CORE_AND_BATCH
     return spark.readStream.load(folder, file_format, feed_schema(feed), maxBytesPerTrigger=batch_bytes, **options)
 
 
+def read_landing_in_order(spark: SparkSession, folder: str, feed: str) -> DataFrame:
+    """Like ``read_landing``, for Parquet deliveries that follow one another in time and feed a watermark.
+
+    Everything that has landed makes one batch, because the files within a delivery are in no particular order.
+    """
+    return spark.readStream.load(folder, "parquet", feed_schema(feed))
+
+
 def stream_feed(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:
     """A feed of a data folder as a stream. Given as a pattern, its path may be a single file as well as a folder."""
     return read_landing(spark, feed_path(data_dir, f"{{{feed}}}"), feed)
@@ -70,8 +83,8 @@ def stream_feed(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:
 def first_sightings(rows: DataFrame) -> DataFrame:
     """Each distinct row of a watermarked stream, once, in the batch that first brings it.
 
-    ``dropDuplicates`` would shuffle every copy of a row to one task. An aggregation merges the copies before the shuffle.
-    The time that it notes is that of the batch, which stays the same when a batch is run again.
+    ``dropDuplicates`` would shuffle every copy of a row to one task, whereas an aggregation merges them beforehand. A
+    row is new while only one batch has seen it. Batches are told apart by their time, which a rerun keeps.
     """
     timed = rows.withColumn("batch_time", F.current_timestamp())
     seen = timed.groupBy(*rows.columns).agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
@@ -101,6 +114,15 @@ def run_stream(
     with scoped_settings(spark, _STATE_SETTINGS | partitions):
         query = writer.start(checkpointLocation=lake.stream_progress(name))
     try:
-        query.awaitTermination()
+        while not query.awaitTermination(_SECONDS_BETWEEN_CHECKS):
+            _require_nothing_dropped(query, name)
+        _require_nothing_dropped(query, name)
     finally:
         query.stop()
+
+
+def _require_nothing_dropped(query: StreamingQuery, name: str) -> None:
+    """The jobs set late rows aside themselves, so a row behind the watermark means that files landed out of order."""
+    states = (state for progress in query.recentProgress for state in progress.stateOperators)
+    if any(state.numRowsDroppedByWatermark for state in states):
+        raise CheckFailedError(f"Files of the stream {name} landed out of order, and some of their rows were dropped")
