@@ -47,6 +47,7 @@ TEXT_CASES = {
         " 2025-03-31 23:30:00-02:00 ": at("2025-04-01T01:30"),
         "2024-02-29T00:00:00Z": at("2024-02-29"),
         **dict.fromkeys(["2025-02-29T00:00:00", "2025-03-01", "2025-03-01T24:00:00", "2025-03-01T10:00:00.5", None]),
+        **dict.fromkeys(["2025-03-01T10:00:00+01:00Z", "2025-03-01T10:00:00+0100", "2025-03-01T10:00:60", "now", ""]),
     },
 }
 

@@ -13,7 +13,7 @@ import pytest
 from tests.support import assert_matches_sql, at, rows_of, stopped_before_commit, values_of
 from tillhouse.errors import CheckFailedError
 from tillhouse.sources.feeds import feed_path, feed_schema
-from tillhouse.sources.lake import Layer
+from tillhouse.sources.lake import Lake, Layer
 from tillhouse.streaming import sql
 from tillhouse.streaming.customer_files import ingest_customer_files
 from tillhouse.streaming.enrichment import stream_enrich_orders
@@ -64,6 +64,14 @@ def test_enrichment_goes_on_with_the_files_that_landed_since(spark, feeds, lake)
     assert rows_of(enriched, "matched", "buyer_name") == [("account", "Elm Ltd"), ("customer", "New"), ("none", "")]
 
 
+def test_a_stream_that_lost_its_progress_does_not_write_to_its_old_table(spark, feeds, lake, tmp_path, monkeypatch):
+    data = feeds(shop_order_lines=[{}])
+    stream_enrich_orders(spark, data, lake_dir=lake.root)
+    monkeypatch.setattr(Lake, "stream_progress", lambda *_: str(tmp_path / "elsewhere"))
+    with pytest.raises(Exception, match="progress is lost"):
+        stream_enrich_orders(spark, data, lake_dir=lake.root)
+
+
 def test_payments_are_remembered_exactly_as_long_as_a_repeat_can_be_in_time(spark, feeds, lake):
     run = partial(dedup_payments, spark, feed_path(feeds(), "payment_tx"), lake_dir=lake.root)
 

@@ -15,16 +15,17 @@ from tillhouse.functions.text import trimmed
 
 Parser = Callable[[ColumnOrName], Column]
 
-_TIME = r"(?!0000)\d{4}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(?:Z|[+-]\d\d:\d\d)?"
-_QUANTITY = r"-?\d{1,9}"
-_AMOUNT = r"-?\d{1,12}(?:\.\d{1,6})?"
+# The group of each pattern is the part to convert. A time's Z is left out of it, so that only real offsets remain.
+_TIME = r"((?!0000)\d{4}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(?:[+-]\d\d:\d\d(?!Z))?)Z?"
+_QUANTITY = r"(-?\d{1,9})"
+_AMOUNT = r"(-?\d{1,12}(?:\.\d{1,6})?)"
 
 
 def parse_time(text: ColumnOrName) -> Column:
     """An ISO time in whole seconds as an instant. A time without an offset is in UTC."""
-    value = _well_formed(text, _TIME)
-    missing_zone = F.when(F.octet_length(value) == len("yyyy-MM-ddTHH:mm:ss"), "Z").otherwise("")
-    return F.concat(value, missing_zone).try_cast("timestamp")
+    # The offset of UTC is appended to every time, and cut off again where there already was one.
+    in_utc = F.concat(_well_formed(text, _TIME), F.lit("+00:00"))
+    return F.substring(in_utc, 1, len("yyyy-MM-ddTHH:mm:ss+HH:MM")).try_cast("timestamp")
 
 
 def parse_quantity(text: ColumnOrName) -> Column:
@@ -49,5 +50,5 @@ def is_malformed(text: ColumnOrName, parser: Parser) -> Column:
 
 
 def _well_formed(text: ColumnOrName, pattern: str) -> Column:
-    """The text without its padding if that matches ``pattern``, and otherwise empty text, which no cast accepts."""
-    return F.regexp_extract(text, rf"\A\p{{IsWhite_Space}}*+({pattern})\p{{IsWhite_Space}}*+\z", 1)
+    """The group of ``pattern`` if the text matches apart from padding, or else empty text, which no cast accepts."""
+    return F.regexp_extract(text, rf"\A\p{{IsWhite_Space}}*+{pattern}\p{{IsWhite_Space}}*+\z", 1)

@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from tillhouse.operators.joins import lookup
 from tillhouse.session import checkpoint
 
+_MARK_BITS = 63
+
 
 def frequent_pairs(items: DataFrame, min_baskets: int, tile_size: int = 256) -> DataFrame:
     """The pairs of items that share at least ``min_baskets`` baskets, given one row per ``basket`` and ``item``.
@@ -15,32 +17,44 @@ def frequent_pairs(items: DataFrame, min_baskets: int, tile_size: int = 256) ->
 
     * An item that is too rare on its own is in no frequent pair.
     * A frequent pair also occurs outside the ``min_baskets - 1`` largest baskets. Those are not paired up; each item
-      carries a note of which of them it is in, and pairs found elsewhere are credited from the notes.
+      carries a mark for each of them that it is in, and pairs found elsewhere are credited with their common marks.
     * Any other large basket is paired in tiles of about ``tile_size`` squared, which are spread over the cluster.
     """
-    support = items.groupBy("item").agg(F.count("*").alias("baskets")).where(F.col("baskets") >= min_baskets)
-    sizes = items.groupBy("basket").agg(F.count("*").alias("size"))
-    largest = sizes.orderBy(F.desc("size"), "basket").limit(min_baskets - 1).collect()
-    is_set_aside = F.col("basket").isin([row["basket"] for row in largest])
-    notes = items.where(is_set_aside).groupBy("item").agg(F.sort_array(F.collect_list("basket")).alias("also_in"))
-
-    frequent = lookup(items.where(~is_set_aside), support.join(notes, "item", "left"), ["item"], "inner")
-    strips = sizes.select("basket", F.ceil(F.col("size") / tile_size).cast("int").alias("strips"))
-    placed = checkpoint(lookup(frequent, strips, ["basket"], "inner"))
-    own_strip = F.pmod(F.xxhash64("item"), F.col("strips")).cast("int")
-    every_strip = F.explode(F.sequence(F.lit(0), F.col("strips") - 1))
-    pairs = _tiled(placed, "a", own_strip, every_strip).join(
-        _tiled(placed, "b", every_strip, own_strip).hint("merge"), ["basket", "tile_row", "tile_column"]
-    )
-    credit = F.coalesce(F.array_size(F.array_intersect("also_in_a", "also_in_b")), F.lit(0))
+    sizes = checkpoint(items.groupBy("basket").agg(F.count("*").alias("size")))
+    largest = sizes.orderBy(F.desc("size"), "basket").take(min(min_baskets - 1, _MARK_BITS))
+    marks = [F.when(F.col("basket") == row["basket"], 1 << bit) for bit, row in enumerate(largest)]
+    marked = items.withColumn("mark", F.coalesce(*marks, F.lit(0)))
+
+    # Pairs far outnumber items, so they are counted under short numbers. The checkpoint fixes which item has which.
+    known = marked.groupBy("item").agg(F.count("*").alias("baskets"), F.bit_or("mark").alias("marks"))
+    frequent = known.where(F.col("baskets") >= min_baskets)
+    frequent = checkpoint(frequent.withColumn("id", F.monotonically_increasing_id()))
+    members = lookup(marked.where("mark = 0"), frequent, ["item"], "inner")
     counted = (
-        pairs.where(F.col("item_a") < F.col("item_b"))
-        .groupBy("item_a", "item_b", "baskets_a", "baskets_b")
-        .agg((F.count("*") + F.first(credit)).alias("shared"))
+        _pairs_within_baskets(members, sizes, tile_size)
+        .groupBy("id_a", "id_b")
+        .agg(F.expr("count(*) + bit_count(first(marks_a & marks_b))").alias("shared"))
+        .where(F.col("shared") >= min_baskets)
+    )
+    for side in ("a", "b"):
+        counted = lookup(counted, frequent.select("id", F.struct("item", "baskets").alias(side)), {f"id_{side}": "id"})
+    return counted.selectExpr("least(a, b) AS a", "greatest(a, b) AS b", "shared").selectExpr(
+        "a.item AS item_a", "b.item AS item_b", "a.baskets AS baskets_a", "b.baskets AS baskets_b", "shared"
     )
-    return counted.where(F.col("shared") >= min_baskets)
 
 
-def _tiled(placed: DataFrame, side: str, tile_row: Column, tile_column: Column) -> DataFrame:
-    described = (F.col(name).alias(f"{name}_{side}") for name in ("item", "baskets", "also_in"))
-    return placed.select("basket", tile_row.alias("tile_row"), tile_column.alias("tile_column"), *described)
+def _pairs_within_baskets(members: DataFrame, sizes: DataFrame, tile_size: int) -> DataFrame:
+    """Each pair of a basket's members once. A large basket is cut into strips, and two strips meet in one tile."""
+    strips = F.ceil(F.col("size") / tile_size).cast("int").alias("strips")
+    large = sizes.where(F.col("size") > tile_size).select("basket", strips)
+    placed = lookup(members, large, ["basket"]).fillna({"strips": 1})
+    own_strip = F.pmod(F.hash("id"), F.col("strips"))
+    every_strip = F.explode(F.sequence(F.lit(0), F.col("strips") - 1))
+
+    def tiled(side: str, row: Column, column: Column) -> DataFrame:
+        tiles = placed.select("basket", row, column, "id", "marks")
+        return tiles.toDF("basket", "tile_row", "tile_column", f"id_{side}", f"marks_{side}")
+
+    # A broadcast would leave all tiles of a basket in the task that happens to hold it.
+    rows, columns = tiled("a", own_strip, every_strip), tiled("b", every_strip, own_strip).hint("merge")
+    return rows.join(columns, ["basket", "tile_row", "tile_column"]).where("id_a < id_b")

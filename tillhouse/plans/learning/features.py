@@ -32,19 +32,27 @@ def customer_feature_table(
     Late rows and corrections never change an earlier cutoff, so the table is safe to train on. Cutoffs that are not
     named keep their partitions.
     """
-    known = lines_known_at(read_for_parsing(spark, data_dir, "shop_order_lines"), cutoffs)
-    products = known.groupBy(*_SUBJECT).agg(F.count_distinct("product_id").alias("product_count"))
-    features = purchase_features(known).join(products, _SUBJECT).select(*_SUBJECT, *FEATURES)
+    versions = checkpoint(line_versions(read_for_parsing(spark, data_dir, "shop_order_lines"), cutoffs))
+    # Lines are reduced to orders and to products before they are repeated for each cutoff.
+    purchases = versions.groupBy("customer_id", "order_id", "day", "known_from", "replaced_from")
+    purchases = _at_each(purchases.agg(F.sum("spend").alias("spend")), cutoffs).where(_counts_at(F.col("cutoff_date")))
+    bought_by = F.array(*(F.when(F.bool_or(_counts_at(F.lit(cutoff))), cutoff) for cutoff in set(cutoffs)))
+    products = (
+        versions.groupBy("customer_id", "product_id")
+        .agg(F.explode(bought_by).alias("cutoff_date"))
+        .groupBy(*_SUBJECT)
+        .agg(F.count("product_id").alias("product_count"))
+    )
+    features = purchase_features(purchases).join(products, _SUBJECT).select(*_SUBJECT, *FEATURES)
     table = Lake(spark, lake_dir).table(Layer.ANALYTICS, "customer_feature_table", Layout("cutoff_date"))
     table.replace_partitions(features, cutoffs)
     return table.read_partitions(cutoffs)
 
 
-def lines_known_at(exported: DataFrame, cutoffs: Sequence[date]) -> DataFrame:
-    """For each cutoff, the staged lines created before it, in the version that was the latest then.
+def line_versions(exported: DataFrame, cutoffs: Sequence[date]) -> DataFrame:
+    """The usable versions of each line, with the first cutoff that knows each and the first that knows a later one.
 
-    Each version is given the range of cutoffs for which it stands, so the feed is parsed and deduplicated once rather
-    than once per cutoff.
+    The feed is thus parsed and deduplicated once rather than once per cutoff.
     """
     landed = utc_day("interval_start")
     next_cutoff = F.coalesce(*(F.when(landed < cutoff, cutoff) for cutoff in sorted(cutoffs)))
@@ -52,11 +60,11 @@ def lines_known_at(exported: DataFrame, cutoffs: Sequence[date]) -> DataFrame:
     usable = parsed.dropna(subset=[*ESSENTIAL_COLUMNS, "known_from"])
     newest_first = Window.partitionBy("order_item_id").orderBy(F.desc("row_id"))
     replaced_from = F.min("known_from").over(newest_first.rowsBetween(Window.unboundedPreceding, -1))
-    versions = parse_details(last_per_key(usable, ["order_item_id", "known_from"], ["row_id"])).select(
-        *_purchase_columns(), "product_id", "known_from", replaced_from.alias("replaced_from")
+    return (
+        parse_details(last_per_key(usable, ["order_item_id", "known_from"], ["row_id"]))
+        .select(*_purchase_columns(), "product_id", "known_from", replaced_from.alias("replaced_from"))
+        .dropna(subset=["customer_id"])
     )
-    stands = F.expr("cutoff_date >= known_from AND (replaced_from IS NULL OR cutoff_date < replaced_from)")
-    return before_cutoffs(checkpoint(versions.dropna(subset=["customer_id"])), cutoffs).where(stands)
 
 
 def daily_purchases(staged: DataFrame) -> DataFrame:
@@ -107,3 +115,9 @@ def _purchase_columns() -> list[Column | str]:
 
 def _at_each(purchases: DataFrame, cutoffs: Sequence[date]) -> DataFrame:
     return purchases.withColumn("cutoff_date", F.explode(F.lit(sorted(set(cutoffs)))))
+
+
+def _counts_at(cutoff: Column) -> Column:
+    """Whether a version of a line was the latest at a cutoff, and dated before it."""
+    is_latest = (F.col("known_from") <= cutoff) & (F.isnull("replaced_from") | (F.col("replaced_from") > cutoff))
+    return is_latest & (F.col("day") < cutoff)

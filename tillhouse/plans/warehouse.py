@@ -4,6 +4,7 @@ import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date
+from itertools import groupby
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,6 +18,7 @@ from tillhouse.plans.period import CLOSING_DAY
 from tillhouse.plans.semantic.dimensions import business_calendar, describe_buyers, describe_products
 from tillhouse.plans.semantic.facts import ORDERS_LAYOUT, orders_from_lines
 from tillhouse.plans.staging.order_lines import market_lines, shop_lines
+from tillhouse.session import side_by_side
 from tillhouse.sources.feeds import read_feed, read_latest
 from tillhouse.sources.lake import Lake, Layer
 from tillhouse.sources.table import Layout
@@ -58,7 +60,7 @@ class Model:
         return require_key(rows, self.key, self.name, self.key_is_unique)
 
 
-# Every model comes after those that it needs.
+# In layer order. A model needs only models of earlier layers, so those of one layer can be built side by side.
 MODELS = (
     Model("stage_shop_lines", Layer.STAGING, ("order_item_id",), lambda on: shop_lines(on.spark, on.data_dir)),
     Model("stage_market_lines", Layer.STAGING, ("order_item_id",), lambda on: market_lines(on.spark, on.data_dir)),
@@ -139,20 +141,26 @@ def build_warehouse(
     new build. If a model fails, those that need it are skipped, the rest are built, and then the failure is raised.
     """
     inputs, lake, build = Inputs(spark, data_dir, as_of), Lake(spark, lake_dir), f"{as_of}.{revision}"
-    built, unusable, failures = [], set(), []
-    for model in select_models(select):
+    row_counts, unusable, failures = {}, set(), []
+
+    def attempt(model: Model) -> None:
         if unusable.intersection(model.needs):
             logger.warning("Skipping %s, which needs a model that failed", model.name)
             unusable.add(model.name)
-            continue
+            return
         try:
-            built.append((model.name, model.layer, _build(model, inputs, lake, build)))
+            row_counts[model.name] = _build(model, inputs, lake, build)
         except Exception as failure:
             failure.add_note(f"while building {model.name}")
             failures.append(failure)
             unusable.add(model.name)
+
+    models = select_models(select)
+    for _, models_of_layer in groupby(models, key=lambda model: model.layer):
+        side_by_side(spark, attempt, models_of_layer)
     if failures:
         raise ExceptionGroup(f"These models were not built: {', '.join(sorted(unusable))}", failures)
+    built = [(model.name, model.layer, row_counts[model.name]) for model in models]
     return literal_rows(spark, "model_name string, layer string, row_count bigint", built)
 
 
@@ -176,7 +184,9 @@ def _build(model: Model, inputs: Inputs, lake: Lake, build: str) -> int:
         _define(model, inputs, lake).createOrReplaceTempView(view)
         return model.test(lake.spark.table(view))
     table = lake.table(model.layer, model.name, model.layout)
-    if table.notes().get("build") != build:
+    if table.notes().get("build") == build:
+        logger.info("Keeping %s, which build %s has already made", model.name, build)
+    else:
         table.replace_all(_define(model, inputs, lake), {"build": build}, audit=model.test)
     return table.read_all().count()
 

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import DecimalType, StringType, StructField, StructType
 
 from tillhouse.errors import MissingInputError
 from tillhouse.sources import files
@@ -33,7 +33,9 @@ class TextFormat:
     read_options: Mapping[str, str]
 
     def write(self, rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
-        """Write ``rows`` to a new folder."""
+        """Write ``rows`` to a new folder. Decimals go out as text, so that no JSON reader takes them for floats."""
+        decimals = [field.name for field in rows.schema if isinstance(field.dataType, DecimalType)]
+        rows = rows.withColumns({name: F.col(name).cast("string") for name in decimals})
         write_folder(rows, path, self.name, self.write_options, partition_by)
 
     def read(self, spark: SparkSession, path: str, schema: StructType) -> DataFrame:

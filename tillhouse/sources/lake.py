@@ -1,5 +1,6 @@
 """The folder tree that holds all stored tables, one folder per layer."""
 
+import logging
 from enum import StrEnum
 from uuid import uuid4
 
@@ -10,6 +11,8 @@ from tillhouse.sources import files
 from tillhouse.sources.contracts import TableContract
 from tillhouse.sources.table import Layout, Table
 
+logger = logging.getLogger(__name__)
+
 
 class Layer(StrEnum):
     """The five warehouse layers, and the places for refused rows and for reports about loads."""
@@ -30,6 +33,8 @@ class Lake:
     def __init__(self, spark: SparkSession, root: str | None = None) -> None:
         self.spark = spark
         self.root = root.rstrip("/") if root else scratch_folder(spark, "lake")
+        if not root:
+            logger.info("No lake was named, so tables, reports and quarantines go to %s", self.root)
 
     def table(self, layer: Layer, name: str, layout: Layout | None = None) -> Table:
         """A table of this lake, which need not exist yet."""

@@ -7,11 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillhouse.errors import CheckFailedError
+from tillhouse.errors import CheckFailedError, ConcurrentWriteError
 from tillhouse.session import scoped_settings
 from tillhouse.sources.feeds import feed_path, feed_schema
 from tillhouse.sources.lake import Lake
-from tillhouse.sources.table import Partition, Table
+from tillhouse.sources.table import Notes, Partition, Table
 
 _BYTES_PER_CORE_AND_BATCH = 128 * 1024 * 1024
 _SECONDS_BETWEEN_CHECKS = 30
@@ -37,7 +37,7 @@ class Batch:
     with its rows, and ignores a batch that it already holds.
     """
 
-    stream: str
+    stream_id: str
     number: int
     rows: DataFrame
 
@@ -52,11 +52,14 @@ class Batch:
             table.replace_partitions(rows, partitions, self._notes)
 
     @property
-    def _notes(self) -> dict[str, int]:
-        return {f"last batch of {self.stream}": self.number}
+    def _notes(self) -> Notes:
+        return {"stream_id": self.stream_id, "last_batch": self.number}
 
     def _is_new_to(self, table: Table) -> bool:
-        return table.notes().get(f"last batch of {self.stream}", -1) < self.number
+        notes = table.notes()
+        if notes.get("stream_id", self.stream_id) != self.stream_id:
+            raise ConcurrentWriteError(f"{table.path} was filled by another stream, or one whose progress is lost")
+        return notes.get("last_batch", -1) < self.number
 
 
 def read_landing(
@@ -98,12 +101,13 @@ def run_stream(
     spark = rows.sparkSession
 
     def handle(batch_rows: DataFrame, number: int) -> None:
+        stream_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
         # Counting reads every partition, which stateful operators need even if no table is going to want the rows.
         batch_rows.persist()
         try:
             if batch_rows.count():
                 with scoped_settings(batch_rows.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
-                    apply_batch(Batch(name, number, batch_rows))
+                    apply_batch(Batch(stream_id, number, batch_rows))
         finally:
             batch_rows.unpersist()
 
