@@ -1,5 +1,6 @@
 """The properties of physical plans that the jobs rely on at scale."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.support import executed_plan
@@ -10,9 +11,12 @@ from tillhouse.plans.staging.order_lines import market_lines
 from tillhouse.session import scoped_settings
 
 
-def test_a_hot_key_is_split_even_if_the_lookup_was_just_grouped_by_it(spark):
+@pytest.mark.parametrize("nulls_match", [False, True])
+def test_a_hot_key_is_split_between_groupings_and_joins_on_that_key(spark, nulls_match):
     rows = spark.range(0, 90_000, 1, 12).selectExpr("if(id < 30000, 0, id) AS key", "sha2(string(id), 256) AS payload")
-    table = spark.range(90_000).groupBy(F.col("id").alias("key")).agg(F.max("id").alias("value"))
+    for name in ("first", "second"):
+        table = spark.range(90_000).groupBy((F.col("id") % 80_000).alias("key")).agg(F.max("id").alias(name))
+        rows = lookup(rows, table, ["key"], nulls_match=nulls_match)
     as_if_large = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.shuffle.partitions": "32",
@@ -20,8 +24,8 @@ def test_a_hot_key_is_split_even_if_the_lookup_was_just_grouped_by_it(spark):
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k",
     }
     with scoped_settings(spark, as_if_large):
-        regrouped = lookup(rows, table, ["key"]).groupBy("key").agg(F.max("payload"), F.sum("value"))
-        assert "SortMergeJoin(skew=true)" in executed_plan(regrouped)
+        regrouped = rows.groupBy("key").agg(F.max("payload"), F.sum("first"), F.sum("second"))
+        assert executed_plan(regrouped).count("SortMergeJoin(skew=true)") == 2
 
 
 def test_versions_are_reduced_before_the_shuffle_and_only_needed_columns_are_read(spark, tiny_dir):

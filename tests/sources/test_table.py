@@ -78,9 +78,10 @@ def test_a_failed_audit_keeps_the_old_rows(table, sales):
     assert table.read_all().count() == 4
 
 
-def test_a_second_writer_is_noticed(table, sales):
+def test_a_writer_cannot_commit_after_another_got_in_between(spark, table, sales):
+    Table(spark, table.path).append(sales((9, None)))
     with pytest.raises(ConcurrentWriteError):
-        table.replace_all(sales((8, None)), audit=lambda _: table.append(sales((9, None))))
+        table.append(sales((9, None)))
     assert values_of(table.read_all(), "id") == [1, 2, 3, 4, 9]
 
 

@@ -27,3 +27,8 @@ def test_a_job_runs_and_writes_its_result(spark, feeds, tmp_path):
     data = feeds(master_customers=[{"customer_id": "c1"}])
     main(["sample_customers", data, "--draws", "2", "--output", str(tmp_path / "out")])
     assert rows_of(spark.read.parquet(str(tmp_path / "out")), "draw_no", "customer_id") == [(1, "c1"), (2, "c1")]
+
+
+def test_a_refusal_ends_the_command_with_its_reason(feeds):
+    with pytest.raises(SystemExit, match="no rows to draw from"):
+        main(["sample_customers", feeds()])

@@ -5,20 +5,21 @@ import importlib
 import inspect
 import logging
 import pkgutil
+import sys
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
+from functools import partial
 from types import NoneType
 from typing import get_args, get_origin
 
 from pyspark.sql import DataFrame
 
 from tillhouse import plans, streaming
+from tillhouse.errors import TillhouseError
 from tillhouse.session import build_session
 
 Job = Callable[..., DataFrame]
 
-_FROM_TEXT = {date: date.fromisoformat, datetime: datetime.fromisoformat}
-
 
 def find_jobs() -> dict[str, Job]:
     """Every public function of the job packages whose first parameters are a session and a folder."""
@@ -37,7 +38,7 @@ def build_parser() -> argparse.ArgumentParser:
     """One sub-command per job, with an option for each of its parameters."""
     parser = argparse.ArgumentParser(prog="tillhouse", description="Run a job of the retail lakehouse.")
     commands = parser.add_subparsers(required=True, metavar="job")
-    for name, job in find_jobs().items():
+    for name, job in sorted(find_jobs().items()):
         description = inspect.getdoc(job).replace("%", "%%")
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         command.set_defaults(job=job)
@@ -45,6 +46,7 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("folder", metavar=folder.name)
         for option in options:
             _add_option(command, option)
+        command.add_argument("--master", help="such as local[*]; leave it out under spark-submit")
         command.add_argument("--output", help="write the result to this new Parquet folder instead of showing it")
     return parser
 
@@ -52,10 +54,13 @@ def build_parser() -> argparse.ArgumentParser:
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run the job that the arguments name, and show or write its result."""
     options = vars(build_parser().parse_args(arguments))
-    job, folder, output = (options.pop(name) for name in ("job", "folder", "output"))
+    job, folder, master, output = (options.pop(name) for name in ("job", "folder", "master", "output"))
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("tillhouse").setLevel(logging.INFO)
-    result = job(build_session(), folder, **options)
+    try:
+        result = job(build_session(master), folder, **options)
+    except TillhouseError as refusal:
+        sys.exit(f"tillhouse: {refusal}")
     if output:
         result.write.parquet(output)
     else:
@@ -67,9 +72,16 @@ def _add_option(command: argparse.ArgumentParser, option: inspect.Parameter) ->
     is_required = option.default is inspect.Parameter.empty
     command.add_argument(
         f"--{option.name.replace('_', '-')}",
-        type=_FROM_TEXT.get(kind, kind),
+        type=partial(_from_iso_text, kind) if kind in (date, datetime) else kind,
         nargs="+" if get_origin(option.annotation) is Sequence else None,
         required=is_required,
         default=None if is_required else option.default,
         help=None if is_required else "default: %(default)s",
     )
+
+
+def _from_iso_text(kind: type[date], text: str) -> date:
+    try:
+        return kind.fromisoformat(text)
+    except ValueError:
+        raise argparse.ArgumentTypeError(f"{text!r} is not an ISO {kind.__name__}, such as 2025-06-30") from None

@@ -56,5 +56,5 @@ def require_rows(rows: DataFrame, source: str, at_least: int = 1) -> DataFrame:
     """Return ``rows`` if there are enough of them, and fail otherwise. Reading stops once enough are found."""
     found = len(rows.select(F.lit(1)).take(at_least))
     if found < at_least:
-        raise MissingInputError(f"{source} has {found} rows, but at least {at_least} are needed")
+        raise MissingInputError(f"{source} has {found} rows, but must have at least {at_least}")
     return rows

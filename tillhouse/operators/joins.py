@@ -1,6 +1,7 @@
 """Equality joins from a large, possibly skewed table to a lookup."""
 
 from collections.abc import Mapping, Sequence
+from zlib import crc32
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,19 +17,22 @@ def lookup(
 ) -> DataFrame:
     """Add the other columns of ``table`` to the rows with the same key. A repeated key in ``table`` multiplies rows.
 
-    ``on`` lists the key columns, or maps those of ``rows`` to those of ``table``. ``where`` further limits what counts
-    as a match.
+    ``on`` lists the key columns, or maps those of ``rows`` to those of ``table``; they must have the same types.
+    ``where`` further limits what counts as a match.
 
     No broadcast is forced: Spark broadcasts a lookup that it measures as small, and otherwise shuffles both sides and
-    splits the partitions of hot keys. It only splits them if each side comes straight out of its own shuffle, which a
-    lookup that was just grouped by the same key does not. Null-safe keys are hashed differently from grouping keys,
-    so joining on them always gives the join shuffles of its own.
+    splits the partitions of hot keys. It does not split them, though, if the join shares its partitioning with a
+    grouping or another join on the same key. Each lookup therefore also joins on a hash of the key with a seed of its
+    own, which changes no match but gives it its own partitioning.
     """
     pairs = dict(on) if isinstance(on, Mapping) else {name: name for name in on}
-    if not nulls_match:
-        table = table.dropna(subset=list(pairs.values()))
-    renamed = {name: f"_lookup_{name}" for name in pairs.values()}
-    conditions = [F.col(own).eqNullSafe(F.col(renamed[other])) for own, other in pairs.items()]
-    if where is not None:
-        conditions.append(where)
-    return rows.join(table.withColumnsRenamed(renamed), conditions, how).drop(*renamed.values())
+    for own, other in pairs.items():
+        if rows.schema[own].dataType != table.schema[other].dataType:
+            raise TypeError(f"The key columns {own} and {other} have different types")
+    renamed = {other: f"_lookup_{other}" for other in pairs.values()}
+    seed, equals = crc32(" ".join(table.columns).encode()), "<=>" if nulls_match else "="
+    same_hash = f"xxhash64({seed}, {', '.join(pairs)}) = xxhash64({seed}, {', '.join(renamed.values())})"
+    same_keys = [f"{own} {equals} {renamed[other]}" for own, other in pairs.items()]
+    matches = F.expr(" AND ".join([same_hash, *same_keys]))
+    joined = rows.join(table.withColumnsRenamed(renamed), matches if where is None else matches & where, how)
+    return joined.drop(*renamed.values())

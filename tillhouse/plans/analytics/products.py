@@ -9,6 +9,7 @@ from tillhouse.functions.dates import utc_month
 from tillhouse.functions.money import line_amount, minus, plus, ratio, total
 from tillhouse.functions.text import non_blank
 from tillhouse.operators.cooccurrence import frequent_pairs
+from tillhouse.operators.frames import compute_once
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.running import accumulate, running_count, running_sum
 from tillhouse.plans.harmonized.order_lines import all_order_lines
@@ -51,8 +52,8 @@ def product_abc_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 def basket_affinity(spark: SparkSession, data_dir: str, *, min_orders: int = 3) -> DataFrame:
     """Pairs of products that share at least ``min_orders`` web shop orders, with confidence and lift."""
     lines = read_for_parsing(spark, data_dir, "shop_order_lines")
-    items = lines.select(non_blank("order_id").alias("basket"), non_blank("product_id").alias("item"))
-    items = checkpoint(items.dropna().distinct())
+    items = compute_once(lines, basket=non_blank("order_id"), item=non_blank("product_id"))
+    items = checkpoint(items.select("basket", "item").dropna().distinct())
     basket_count = items.agg(F.count_distinct("basket")).scalar()
     confidence = ratio("shared", "baskets_a")
     return frequent_pairs(items, min_orders).select(

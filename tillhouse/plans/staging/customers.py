@@ -62,5 +62,5 @@ def sample_customers(spark: SparkSession, data_dir: str, *, draws: int = 200, se
 
 def current_records(lookup_rows: DataFrame, id_column: str) -> DataFrame:
     """The last row of a hand-kept lookup for each trimmed id. Rows without an id are dropped."""
-    identified = lookup_rows.withColumn(id_column, non_blank(id_column)).dropna(subset=[id_column])
+    identified = compute_once(lookup_rows, **{id_column: non_blank(id_column)}).dropna(subset=[id_column])
     return last_per_key(identified, [id_column], ["row_id"])

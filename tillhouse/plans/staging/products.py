@@ -8,7 +8,7 @@ from tillhouse.functions.parsing import parse_amount
 from tillhouse.functions.text import non_blank
 from tillhouse.operators.dedup import last_per_key
 from tillhouse.operators.flatten import json_leaves
-from tillhouse.operators.frames import require_rows
+from tillhouse.operators.frames import compute_once, require_rows
 from tillhouse.sources.feeds import read_feed
 from tillhouse.sources.lake import Lake, Layer
 
@@ -44,7 +44,7 @@ def newest_pull(catalog: DataFrame) -> DataFrame:
 
 def identified_products(catalog: DataFrame) -> DataFrame:
     """The catalog rows that name a product, with its id trimmed."""
-    return catalog.withColumn("product_id", non_blank("product_id")).dropna(subset=["product_id"])
+    return compute_once(catalog, product_id=non_blank("product_id")).dropna(subset=["product_id"])
 
 
 def daily_entries(catalog: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 Appending to or overwriting a plain Parquet folder is not atomic: a job that stops halfway leaves rows missing or
 doubled. Here Spark writes each change to a new ``write=<id>`` folder, and a small commit file then names the folders
 that make up the table. Until that file exists readers see the previous state, and no file is ever changed or deleted.
-A table takes one writer at a time.
+A table takes one writer at a time: one that others have written since it first looked cannot commit.
 """
 
 import json
@@ -56,7 +56,6 @@ class Layout:
 
 @dataclass(frozen=True)
 class _Commit:
-    number: int
     schema: StructType
     layout: Layout
     folders: list[str] = field(default_factory=list)
@@ -79,6 +78,7 @@ class Table:
         self.spark = spark
         self.path = path.rstrip("/")
         self._first_layout = layout or Layout()
+        self._seen_commit: int | None = None
 
     def exists(self) -> bool:
         """Whether the table has been created or written."""
@@ -134,7 +134,7 @@ class Table:
     def create(self, schema: StructType, notes: Notes | None = None) -> Self:
         """Create the table without rows, unless it exists."""
         if not self.exists():
-            self._commit(_Commit(0, schema, self._first_layout), [], notes)
+            self._commit(_Commit(schema, self._first_layout), [], notes)
         return self
 
     def append(self, rows: DataFrame, notes: Notes | None = None, add_columns: bool = False) -> DataFrame:
@@ -142,7 +142,7 @@ class Table:
 
         With ``add_columns``, columns match by name: new ones join the table, and any that a file lacks reads as null.
         """
-        base = self._last_commit() or _Commit(0, rows.schema, self._first_layout)
+        base = self._base_for(rows)
         if add_columns:
             base = replace(base, schema=widen(base.schema, rows.schema, f"The delivery to {self.path}"))
         else:
@@ -153,7 +153,7 @@ class Table:
 
     def replace_all(self, rows: DataFrame, notes: Notes | None = None, audit: Audit | None = None) -> None:
         """Make ``rows`` the table's contents and their schema its schema."""
-        base = replace(self._last_commit() or _Commit(0, rows.schema, self._first_layout), schema=rows.schema)
+        base = replace(self._base_for(rows), schema=rows.schema)
         self._commit(base, self._write(base, rows, audit), notes)
 
     def replace_partitions(
@@ -164,7 +164,7 @@ class Table:
         audit: Audit | None = None,
     ) -> None:
         """Replace the partitions into which ``rows`` fall, and empty any other of ``partitions``."""
-        base = self._last_commit() or _Commit(0, rows.schema, self._first_layout)
+        base = self._base_for(rows)
         require_same_schema(base.schema, rows.schema, f"The delivery to {self.path}")
         written = self._write(base, rows, audit)
         replaced = {*partitions, *map(_partition_of, written)}
@@ -198,6 +198,9 @@ class Table:
         # The limit tells the optimizer that there is nothing to read.
         return rows if folders else rows.limit(0)
 
+    def _base_for(self, rows: DataFrame) -> _Commit:
+        return self._last_commit() or _Commit(rows.schema, self._first_layout)
+
     def _current(self) -> _Commit:
         commit = self._last_commit()
         if commit is None:
@@ -206,11 +209,13 @@ class Table:
 
     def _last_commit(self) -> _Commit | None:
         names = files.list_names(self.spark, f"{self.path}/_commits")
+        if self._seen_commit is None:
+            self._seen_commit = int(names[-1].removesuffix(".json")) if names else 0
         if not names:
             return None
         record = json.loads(files.read_text(self.spark, f"{self.path}/_commits/{names[-1]}"))
         schema, layout = StructType.fromJson(record["schema"]), Layout(**record["layout"])
-        return _Commit(int(names[-1].removesuffix(".json")), schema, layout, record["folders"], record["notes"])
+        return _Commit(schema, layout, record["folders"], record["notes"])
 
     def _commit(self, base: _Commit, folders: list[str], notes: Notes | None) -> None:
         record = {
@@ -219,7 +224,9 @@ class Table:
             "folders": folders,
             "notes": {**base.notes, **(notes or {})},
         }
+        number = self._seen_commit + 1
         try:
-            files.publish_text(self.spark, f"{self.path}/_commits/{base.number + 1:010d}.json", json.dumps(record))
+            files.publish_text(self.spark, f"{self.path}/_commits/{number:010d}.json", json.dumps(record))
         except FileExistsError as error:
             raise ConcurrentWriteError(f"{self.path} was changed by another writer") from error
+        self._seen_commit = number
