@@ -15,8 +15,8 @@ from tillhouse.session import scoped_settings
 def test_a_hot_key_is_split_between_groupings_and_joins_on_that_key(spark, nulls_match):
     rows = spark.range(0, 90_000, 1, 12).selectExpr("if(id < 30000, 0, id) AS key", "sha2(string(id), 256) AS payload")
     for name in ("first", "second"):
-        table = spark.range(90_000).groupBy((F.col("id") % 80_000).alias("key")).agg(F.max("id").alias(name))
-        rows = lookup(rows, table, ["key"], nulls_match=nulls_match)
+        table = spark.range(90_000).groupBy((F.col("id") % 80_000).alias("key")).agg(F.max("id").alias("value"))
+        rows = lookup(rows, table, ["key"], nulls_match=nulls_match).withColumnRenamed("value", name)
     as_if_large = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.shuffle.partitions": "32",

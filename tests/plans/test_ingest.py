@@ -19,7 +19,7 @@ from tillhouse.plans.ingest.market_payloads import payload_validation
 from tillhouse.plans.ingest.shop_customers import EXPORT_COLUMNS, ingest_shop_customers
 from tillhouse.plans.ingest.shop_orders import ingest_shop_orders, load_shop_orders
 from tillhouse.sources.catalog import web_shop
-from tillhouse.sources.feeds import feed_schema, read_feed
+from tillhouse.sources.feeds import feed_path, feed_schema, read_feed
 from tillhouse.sources.lake import Layer
 
 MORNING, NOON, NIGHT = at("2025-03-01T05:00"), at("2025-03-01T11:00"), at("2025-03-02T00:00")
@@ -91,6 +91,14 @@ def test_a_load_fails_on_missing_columns_or_rows(spark, feeds, lake):
         load_shop_orders(lines, lake, NOON, NIGHT)
 
 
+def test_a_load_refuses_run_times_without_a_zone(spark, tmp_path, feeds):
+    lines = read_feed(spark, feeds(shop_order_lines=[line(MORNING)]), "shop_order_lines")
+    drifted = lines.withColumn("interval_start", lines["interval_start"].cast("timestamp_ntz"))
+    drifted.write.parquet(feed_path(str(tmp_path), "shop_order_lines"))
+    with pytest.raises(SchemaError, match="interval_start"):
+        ingest_shop_orders(spark, str(tmp_path))
+
+
 def test_a_loaded_day_without_rows_is_an_error(lake):
     table = lake.raw_table(web_shop.ORDER)
     with pytest.raises(CheckFailedError, match="2025-03-01"):

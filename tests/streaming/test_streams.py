@@ -11,7 +11,7 @@ from functools import partial
 import pytest
 
 from tests.support import assert_matches_sql, at, rows_of, stopped_before_commit, values_of
-from tillhouse.errors import CheckFailedError
+from tillhouse.errors import CheckFailedError, ConcurrentWriteError
 from tillhouse.sources.feeds import feed_path, feed_schema
 from tillhouse.sources.lake import Lake, Layer
 from tillhouse.streaming import sql
@@ -68,7 +68,7 @@ def test_a_stream_that_lost_its_progress_does_not_write_to_its_old_table(spark,
     data = feeds(shop_order_lines=[{}])
     stream_enrich_orders(spark, data, lake_dir=lake.root)
     monkeypatch.setattr(Lake, "stream_progress", lambda *_: str(tmp_path / "elsewhere"))
-    with pytest.raises(Exception, match="progress is lost"):
+    with pytest.raises(ConcurrentWriteError, match="progress is lost"):
         stream_enrich_orders(spark, data, lake_dir=lake.root)
 
 

@@ -1,6 +1,6 @@
 """Equality joins from a large, possibly skewed table to a lookup."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from zlib import crc32
 
 from pyspark.sql import Column, DataFrame
@@ -17,8 +17,8 @@ def lookup(
 ) -> DataFrame:
     """Add the other columns of ``table`` to the rows with the same key. A repeated key in ``table`` multiplies rows.
 
-    ``on`` lists the key columns, or maps those of ``rows`` to those of ``table``; they must have the same types.
-    ``where`` further limits what counts as a match.
+    ``on`` lists the key columns, or maps those of ``rows`` to those of ``table``. ``where`` further limits what counts
+    as a match.
 
     No broadcast is forced: Spark broadcasts a lookup that it measures as small, and otherwise shuffles both sides and
     splits the partitions of hot keys. It does not split them, though, if the join shares its partitioning with a
@@ -26,13 +26,21 @@ def lookup(
     own, which changes no match but gives it its own partitioning.
     """
     pairs = dict(on) if isinstance(on, Mapping) else {name: name for name in on}
-    for own, other in pairs.items():
-        if rows.schema[own].dataType != table.schema[other].dataType:
-            raise TypeError(f"The key columns {own} and {other} have different types")
-    renamed = {other: f"_lookup_{other}" for other in pairs.values()}
-    seed, equals = crc32(" ".join(table.columns).encode()), "<=>" if nulls_match else "="
-    same_hash = f"xxhash64({seed}, {', '.join(pairs)}) = xxhash64({seed}, {', '.join(renamed.values())})"
-    same_keys = [f"{own} {equals} {renamed[other]}" for own, other in pairs.items()]
-    matches = F.expr(" AND ".join([same_hash, *same_keys]))
-    joined = rows.join(table.withColumnsRenamed(renamed), matches if where is None else matches & where, how)
-    return joined.drop(*renamed.values())
+    partners = {own: f"_lookup_{other}" for own, other in pairs.items()}
+    table = table.withColumnsRenamed({pairs[own]: partner for own, partner in partners.items()})
+    equals = "<=>" if nulls_match else "="
+    same_keys = [f"`{own}` {equals} `{partner}`" for own, partner in partners.items()]
+    matches = F.expr(" AND ".join([_same_hash(rows, table, partners), *same_keys]))
+    return rows.join(table, matches if where is None else matches & where, how).drop(*partners.values())
+
+
+def _same_hash(rows: DataFrame, table: DataFrame, partners: Mapping[str, str]) -> str:
+    """Equal values only hash alike if they have one type and no collation, so other keys are left out."""
+    types = dict(rows.dtypes + table.dtypes)
+    seed = crc32(" ".join(types).encode())
+    hashed = [own for own in partners if types.get(own) == types[partners[own]] and "collate" not in types[own]]
+
+    def hash_of(keys: Iterable[str]) -> str:
+        return f"xxhash64({', '.join([str(seed), *(f'`{key}`' for key in keys)])})"
+
+    return f"{hash_of(hashed)} = {hash_of(partners[own] for own in hashed)}"

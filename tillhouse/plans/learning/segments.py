@@ -3,7 +3,7 @@
 import math
 from datetime import date
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +18,9 @@ from tillhouse.sources.lake import Lake, Layer
 _MEASURES = ("recency_days", "order_count", "spend_eur")
 _AXES = tuple(f"scaled_{name}" for name in _MEASURES)
 _CUSTOMERS_PER_TASK = 250_000
+_MAX_STARTS = 4
+# Segments are tight if at most this share of the customers' squared spread is left within them.
+_TIGHT_SHARE = 0.3
 
 
 def customer_segments(
@@ -55,15 +58,25 @@ def _learn_centres(points: DataFrame, segments: int, seed: int) -> list[list[flo
     """The centres by rising spend. With no more distinct points than segments, each point is one."""
     centres = [list(point) for point in points.select(*_AXES).distinct().take(segments + 1)] or [[0.0] * len(_AXES)]
     if len(centres) > segments:
-        # The starting centres are sampled per partition, so the partitions are made to depend on the data alone.
-        arranged = points.repartition(math.ceil(points.count() / _CUSTOMERS_PER_TASK), "customer_id")
-        features = array_to_vector(F.array(*_AXES)).alias("features")
-        vectors = arranged.sortWithinPartitions("customer_id").select(features)
-        fitted = KMeans(k=segments, seed=seed, tol=0.01).fit(vectors)
+        fitted = _best_fit(points, segments, seed)
         centres = [centre.round(LEARNED_DECIMALS).tolist() for centre in fitted.clusterCenters()]
     return sorted(centres, key=lambda centre: centre[::-1])
 
 
+def _best_fit(points: DataFrame, segments: int, seed: int) -> KMeansModel:
+    """An unlucky start leaves k-means with loose segments, and is then followed by a few others."""
+    customers, spread = points.agg(F.count("*"), F.sum(sum(F.col(axis) ** 2 for axis in _AXES))).first()
+    # The starting centres are sampled per partition, so the partitions are made to depend on the data alone.
+    arranged = points.repartition(math.ceil(customers / _CUSTOMERS_PER_TASK), "customer_id")
+    vectors = arranged.sortWithinPartitions("customer_id").select(array_to_vector(F.array(*_AXES)).alias("features"))
+    fits = []
+    for start in range(_MAX_STARTS):
+        fits.append(KMeans(k=segments, seed=seed + start, tol=0.01).fit(vectors))
+        if fits[-1].summary.trainingCost <= _TIGHT_SHARE * spread:
+            break
+    return min(fits, key=lambda fit: round(fit.summary.trainingCost / spread, LEARNED_DECIMALS))
+
+
 def _nearest(centres: list[list[float]]) -> Column:
     def distance_to(centre: list[float]) -> Column:
         return sum((F.col(axis) - position) ** 2 for axis, position in zip(_AXES, centre, strict=True))

@@ -6,7 +6,7 @@ from pyspark.sql.types import StructType
 from tillhouse.operators.dedup import latest_versions
 from tillhouse.sources import files
 from tillhouse.sources.contracts import TableContract
-from tillhouse.sources.schemas import parse_schema
+from tillhouse.sources.schemas import parse_schema, require_same_types
 
 # Exports, API responses and hand-kept files, with their text as it was written. The first column numbers the rows.
 LANDED_FEEDS = {
@@ -113,8 +113,13 @@ def read_feed(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_as_delivered(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """All rows of a feed under the schema of its files, for loads that must notice drift."""
-    return spark.read.parquet(feed_path(data_dir, name))
+    """All rows of a feed with the columns that its files have, for loads that must notice drift.
+
+    A declared column of another type is refused.
+    """
+    rows = spark.read.parquet(feed_path(data_dir, name))
+    require_same_types(feed_schema(name), rows.schema, name)
+    return rows
 
 
 def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -3,11 +3,12 @@
 from collections.abc import Callable, Collection
 from dataclasses import dataclass
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillhouse.errors import CheckFailedError, ConcurrentWriteError
+from tillhouse.errors import CheckFailedError, ConcurrentWriteError, TillhouseError
 from tillhouse.session import scoped_settings
 from tillhouse.sources.feeds import feed_path, feed_schema
 from tillhouse.sources.lake import Lake
@@ -98,7 +99,7 @@ def run_stream(
     rows: DataFrame, name: str, lake: Lake, apply_batch: Callable[[Batch], None], every: str | None = None
 ) -> None:
     """Apply every batch of a stream. With ``every``, such as ``"5 minutes"``, go on waiting for new files."""
-    spark = rows.sparkSession
+    spark, refusals = rows.sparkSession, []
 
     def handle(batch_rows: DataFrame, number: int) -> None:
         stream_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
@@ -108,6 +109,9 @@ def run_stream(
             if batch_rows.count():
                 with scoped_settings(batch_rows.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
                     apply_batch(Batch(stream_id, number, batch_rows))
+        except TillhouseError as refusal:
+            refusals.append(refusal)
+            raise
         finally:
             batch_rows.unpersist()
 
@@ -121,6 +125,11 @@ def run_stream(
         while not query.awaitTermination(_SECONDS_BETWEEN_CHECKS):
             _require_nothing_dropped(query, name)
         _require_nothing_dropped(query, name)
+    except StreamingQueryException:
+        # Spark hands back only the text of an error in a batch.
+        if refusals:
+            raise refusals[0] from None
+        raise
     finally:
         query.stop()
 
