@@ -39,8 +39,9 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tillhouse", description="Run a job of the retail lakehouse.")
     commands = parser.add_subparsers(required=True, metavar="job")
     for name, job in sorted(find_jobs().items()):
-        description = inspect.getdoc(job).replace("%", "%%")
-        command = commands.add_parser(name, help=description.splitlines()[0], description=description)
+        description = inspect.getdoc(job)
+        summary = description.splitlines()[0].replace("%", "%%")
+        command = commands.add_parser(name, help=summary, description=description)
         command.set_defaults(job=job)
         _, folder, *options = inspect.signature(job).parameters.values()
         command.add_argument("folder", metavar=folder.name)

@@ -19,7 +19,10 @@ _SKETCH_BITS = 14
 
 
 def approx_distinct_orders(spark: SparkSession, data_dir: str, *, lake_dir: str | None = None) -> DataFrame:
-    """Store a summary of each day's web shop lines, and estimate orders and buyers per day, month and overall."""
+    """Store a summary of each day's web shop lines, and estimate orders and buyers per day, month and overall.
+
+    Distinct counts of days cannot be added up, but their summaries can be combined without reading the lines again.
+    """
     summaries = summarize_days(read_for_parsing(spark, data_dir, "shop_order_lines"))
     return estimate_periods(Lake(spark, lake_dir).store(Layer.ANALYTICS, "daily_order_sketches", summaries))
 

@@ -14,13 +14,19 @@ from tillhouse.sources.lake import Lake, Layer
 
 
 def know_your_sales_channel(spark: SparkSession, data_dir: str, *, lake_dir: str | None = None) -> DataFrame:
-    """Store each channel's monthly orders, buyers and revenue, with its share and its trend."""
+    """Store each channel's monthly orders, buyers and revenue, with its share and its trend.
+
+    The trend compares with the calendar month before, and is null if the channel had no orders then.
+    """
     months = channel_months(all_orders(spark, data_dir))
     return Lake(spark, lake_dir).store(Layer.ANALYTICS, "know_your_sales_channel", months)
 
 
 def region_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Orders, buyers and revenue by the buyer's country, by region and overall."""
+    """Orders, buyers and revenue by the buyer's country, by region and overall.
+
+    Store sales and unknown buyers count under ``Unmapped``, so each level adds up to the next.
+    """
     customers, accounts = (read_feed(spark, data_dir, name) for name in ("master_customers", "master_accounts"))
     return roll_up_regions(all_orders(spark, data_dir), describe_buyers(customers, accounts))
 

@@ -22,19 +22,30 @@ _SEGMENTS = ["B2B", "B2C", "ALL"]
 def know_your_customer(
     spark: SparkSession, data_dir: str, *, lake_dir: str | None = None, as_of: date = CLOSING_DAY
 ) -> DataFrame:
-    """Store each buyer's recency, frequency and lifetime value across channels, scored from 1 to 5."""
+    """Store each buyer's recency, frequency and lifetime value across channels, scored from 1 to 5.
+
+    Scores rank buyers against each other, so that campaigns can address the best or the slipping fifth. Store sales
+    have no buyer and do not count.
+    """
     scored = score_buyers(all_orders(spark, data_dir), as_of)
     return Lake(spark, lake_dir).store(Layer.ANALYTICS, "know_your_customer", scored)
 
 
 def know_your_base(spark: SparkSession, data_dir: str, *, lake_dir: str | None = None) -> DataFrame:
-    """Store the known, active, new, retained, reactivated and lapsed buyers per month, business and private."""
+    """Store the known, active, new, retained, reactivated and lapsed buyers per month, business and private.
+
+    It shows whether the base grows by winning buyers or by keeping them. A buyer is lapsed in the month after their
+    last active one.
+    """
     base = monthly_base(all_orders(spark, data_dir), read_feed(spark, data_dir, "master_accounts"))
     return Lake(spark, lake_dir).store(Layer.ANALYTICS, "know_your_base", base)
 
 
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For the buyers who first ordered in each month: how many ordered in every later one, and their revenue so far."""
+    """For the buyers who first ordered in each month: how many ordered in every later one, and their revenue so far.
+
+    Comparing cohorts at the same age shows whether newer buyers stay as well as older ones did.
+    """
     return follow_cohorts(all_orders(spark, data_dir))
 
 

@@ -22,13 +22,19 @@ _CLASS_LIMITS = {"A": 80, "B": 95}
 
 
 def product_sales_cube(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Lines, orders, units and amounts per currency, by every subset of channel, product type and month."""
+    """Lines, orders, units and amounts per currency, by every subset of channel, product type and month.
+
+    Order counts cannot be added across product types, so a dashboard needs every subtotal worked out in advance.
+    """
     products = describe_products(read_feed(spark, data_dir, "market_catalog_rows"))
     return sales_cube(all_order_lines(spark, data_dir), products)
 
 
 def product_abc_classes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank products by store revenue and class them as A, B or C by their cumulative share."""
+    """Rank products by store revenue and class them as A, B or C by their cumulative share.
+
+    Class A brings the first 80% of revenue and B the next 15%, which tells purchasing where a stock-out costs most.
+    """
     lines = read_latest(spark, data_dir, "pos_receipts").select(F.inline("receipt_lines")).dropna(subset=["product_id"])
     revenues = lines.groupBy("product_id").agg(F.sum(line_amount("quantity", "unit_price")).alias("revenue"))
     revenues = checkpoint(revenues.where(F.col("revenue") > 0))
@@ -50,7 +56,11 @@ def product_abc_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def basket_affinity(spark: SparkSession, data_dir: str, *, min_orders: int = 3) -> DataFrame:
-    """Pairs of products that share at least ``min_orders`` web shop orders, with confidence and lift."""
+    """Pairs of products that share at least ``min_orders`` web shop orders, with confidence and lift.
+
+    Confidence is the share of the first product's orders that also hold the second. A lift above 1 means that the two
+    sell together more often than by chance.
+    """
     lines = read_for_parsing(spark, data_dir, "shop_order_lines")
     items = compute_once(lines, basket=non_blank("order_id"), item=non_blank("product_id"))
     items = checkpoint(items.select("basket", "item").dropna().distinct())

@@ -15,7 +15,10 @@ _QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
 
 def local_trading_hours(spark: SparkSession, data_dir: str, *, zone: str = "Europe/Berlin") -> DataFrame:
-    """Receipts and takings per store, weekday and hour on the local clock, daylight saving included."""
+    """Receipts and takings per store, weekday and hour on the local clock, daylight saving included.
+
+    Staff rosters follow the local clock, on which a UTC hour would move twice a year.
+    """
     receipts = read_latest(spark, data_dir, "pos_receipts").dropna(subset=["transaction_ts"])
     # Shifted by the zone's offset, an instant reads in UTC as the local clock did.
     shifted = F.from_utc_timestamp("transaction_ts", zone)

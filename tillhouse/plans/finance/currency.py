@@ -12,7 +12,10 @@ EURO = "EUR"
 
 
 def payments_in_euro(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every payment and refund in euros, with the exchange rule that was used."""
+    """Every payment and refund in euros, with the exchange rule that was used.
+
+    Naming the rule makes each conversion auditable, and rows without one show the gaps in the rates.
+    """
     payments = read_latest(spark, data_dir, "payment_tx")
     dated = payments.select("payment_tx_id", utc_day("tx_ts").alias("tx_date"), "currency", "amount")
     return with_euro_amount(dated, read_feed(spark, data_dir, "dated_rules"), "tx_date")

@@ -22,7 +22,11 @@ _DEFAULT_CATEGORY = "standard"
 
 
 def contract_price_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare each wholesale line's price with the contract price in force for its product and currency."""
+    """Compare each wholesale line's price with the contract price in force for its product and currency.
+
+    A price holds until the next one for the same product and currency. A gap is a discount or surcharge that no
+    contract explains.
+    """
     priced_item = ["product_id", "currency"]
     prices = read_latest(spark, data_dir, "price_list").dropna(subset=["contract_price"])
     changes = last_per_key(prices, [*priced_item, "effective_from"], ["price_list_id"])
@@ -40,7 +44,10 @@ def contract_price_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tax_by_jurisdiction(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tax each wholesale line by its account's country and its product's category, at default rates if need be."""
+    """Tax each wholesale line by its account's country and its product's category, at default rates if need be.
+
+    ``is_default`` marks the lines for which no rule covered the order day, and so the rules that are missing.
+    """
     accounts = last_per_key(read_feed(spark, data_dir, "master_accounts"), ["account_id"], ["row_id"])
     countries = accounts.select("account_id", upper_code("company_country").alias("jurisdiction"))
     orders = lookup(_dated_orders(spark, data_dir), countries, {"org_account_id": "account_id"})

@@ -23,7 +23,10 @@ _OVERDUE_BUCKETS = {"current": 0, "1-30": 30, "31-60": 60, "61-90": 90}
 
 
 def fact_order_to_cash(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Follow each wholesale order through shipment, invoice and payment, with the days that each step took."""
+    """Follow each wholesale order through shipment, invoice and payment, with the days that each step took.
+
+    An order is settled on the first day by whose end its payments reach the amount due.
+    """
     orders = read_latest(spark, data_dir, "wholesale_orders").select(
         "order_id",
         utc_day("order_ts").alias("order_date"),
@@ -49,7 +52,10 @@ def fact_order_to_cash(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def receivables_ageing(spark: SparkSession, data_dir: str, *, as_of: date = LAST_DAY) -> DataFrame:
-    """The wholesale invoices that were open at the end of a day, with what is owed and how long it is overdue."""
+    """The wholesale invoices that were open at the end of a day, with what is owed and how long it is overdue.
+
+    This is the list that dunning works from. Refunds add to what is owed, and later payments are ignored.
+    """
     invoices = read_latest(spark, data_dir, "wholesale_orders").dropna(subset=["invoice_id", "amount_due"])
     payments = _money_received(spark, data_dir).where(F.col("day") <= as_of)
     paid = payments.groupBy("invoice_id").agg(F.sum("received").alias("received"))
@@ -69,7 +75,11 @@ def receivables_ageing(spark: SparkSession, data_dir: str, *, as_of: date = LAST
 
 
 def credit_limit_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each wholesale account's closing and peak unpaid balance, and the first day it exceeded its credit limit."""
+    """Each wholesale account's closing and peak unpaid balance, and the first day it exceeded its credit limit.
+
+    Invoices raise the balance on their date and payments lower it on theirs, so a breach shows even if it has been paid
+    off since.
+    """
     invoices = (
         read_latest(spark, data_dir, "wholesale_orders")
         .selectExpr("order_id", "org_account_id", "invoice_date AS day", "amount_due AS change")

@@ -12,7 +12,10 @@ from tillhouse.sources.feeds import read_latest
 
 
 def net_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Gross sales less refunds per channel, month and currency. A refund counts in the month of its order."""
+    """Gross sales less refunds per channel, month and currency. A refund counts in the month of its order.
+
+    Counting it there rather than when it was paid shows what each month's sales were finally worth.
+    """
     transactions, receipts = (read_latest(spark, data_dir, name) for name in ("payment_tx", "pos_receipts"))
     refunds = refunds_per_order(transactions, receipts)
     return (
@@ -30,7 +33,10 @@ def net_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def settlement_net_of_fees(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Total each marketplace payout per currency: payments less refunds and the fees that the marketplace keeps."""
+    """Total each marketplace payout per currency: payments less refunds and the fees that the marketplace keeps.
+
+    The net payout is the amount to look for on the bank statement.
+    """
 
     def total_of(tx_type: str) -> Column:
         return total(F.when(F.col("tx_type") == tx_type, F.col("amount")))

@@ -29,13 +29,21 @@ _PRODUCT_HISTORY = """product_id string, valid_from date, valid_to date, end_rea
 
 
 def customer_history_scd2(spark: SparkSession, data_dir: str, *, lake_dir: str | None = None) -> DataFrame:
-    """Store one row per version of each web shop customer's email, verification and address."""
+    """Store one row per version of each web shop customer's email, verification and address.
+
+    The exports repeat customers whether or not they changed; only changes start a version. A version holds from its run
+    until, but not including, the next one's.
+    """
     versions = customer_versions(read_feed(spark, data_dir, "shop_customer_rows"))
     return Lake(spark, lake_dir).store(Layer.HARMONIZED, "customer_history_scd2", versions)
 
 
 def product_snapshot_merge(spark: SparkSession, data_dir: str, *, lake_dir: str | None = None) -> DataFrame:
-    """Merge the catalog pulls that a stored product history has not seen yet into it, oldest first."""
+    """Merge the catalog pulls that a stored product history has not seen yet into it, oldest first.
+
+    The raw catalog only ever holds one day, so this is where earlier titles and prices are kept. A product that
+    vanishes is closed, and opens a new version if it comes back.
+    """
     catalog = read_feed(spark, data_dir, "market_catalog_rows")
     history = product_history_table(Lake(spark, lake_dir))
     for day in pull_dates(catalog):
@@ -44,7 +52,11 @@ def product_snapshot_merge(spark: SparkSession, data_dir: str, *, lake_dir: str
 
 
 def lines_at_catalog_version(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each web shop line with its product's entry in the catalog pull that was current on the order day."""
+    """Each web shop line with its product's entry in the catalog pull that was current on the order day.
+
+    This shows what was sold off the list price or while unlisted. An older pull never stands in for a product that the
+    current one lacks.
+    """
     catalog = read_feed(spark, data_dir, "market_catalog_rows")
     days = pull_dates(catalog)
     pulls = literal_rows(spark, "pull_date date, next_pull date", zip(days, [*days[1:], None], strict=False))

@@ -23,7 +23,11 @@ _MIN_PHONE_DIGITS = 7
 
 
 def customer_email_xref(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per email address, with how many buyer ids use it in each source and the least of them."""
+    """One row per email address, with how many buyer ids use it in each source and the least of them.
+
+    The sources number their buyers independently, and the email is what they have in common. An address with many ids
+    is usually a placeholder.
+    """
     sources = list(_CONTACT_COLUMNS)
     per_id = (
         buyer_contacts(spark, data_dir)
@@ -40,12 +44,20 @@ def customer_email_xref(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def customer_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group buyer ids into persons by following shared emails and phone numbers through any number of steps."""
+    """Group buyer ids into persons by following shared emails and phone numbers through any number of steps.
+
+    A cluster is named after its least id. Every buyer has one, so the result can replace ``buyer_id`` wherever people
+    rather than ids are counted.
+    """
     return cluster_buyers(checkpoint(buyer_contacts(spark, data_dir)))
 
 
 def near_duplicate_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pairs of customers with the same postcode whose names are at most two edits apart."""
+    """Pairs of customers with the same postcode whose names are at most two edits apart.
+
+    They are probably one person entered twice with a typo, which shared contacts alone would not reveal. No such pair
+    is missed.
+    """
     customers = current_records(read_feed(spark, data_dir, "master_customers"), "customer_id")
     described = compute_once(
         customers,

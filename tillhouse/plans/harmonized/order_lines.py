@@ -18,7 +18,11 @@ STORE_CURRENCY = "EUR"
 
 
 def conformed_order_lines(spark: SparkSession, data_dir: str, *, lake_dir: str | None = None) -> DataFrame:
-    """Store the order lines of the web shop, the marketplace, the stores and wholesale as one table."""
+    """Store the order lines of the web shop, the marketplace, the stores and wholesale as one table.
+
+    Every sales fact and mart is built from it. Store lines have no buyer, and cancelled wholesale lines stay but are
+    flagged.
+    """
     lines = all_order_lines(spark, data_dir)
     return Lake(spark, lake_dir).store(Layer.HARMONIZED, "conformed_order_lines", lines, ORDER_LINES_LAYOUT)
 

@@ -19,7 +19,11 @@ LOOKUP_FILES = ("master_customers", "master_accounts")
 
 
 def load_lookup_files(spark: SparkSession, csv_dir: str, *, lake_dir: str | None = None) -> DataFrame:
-    """Replace the customer and account lookups with ``<name>.csv`` from a folder, and describe what was loaded."""
+    """Replace the customer and account lookups with ``<name>.csv`` from a folder, and describe what was loaded.
+
+    The order loads take their buyers' details from these tables. A missing or empty file, or a missing column, fails
+    the job and leaves that table as it was.
+    """
     lake = Lake(spark, lake_dir)
     return describe_columns(
         {name: load_lookup(lake, name, f"{csv_dir}/{name}.csv", feed_schema(name)) for name in LOOKUP_FILES}

@@ -49,7 +49,11 @@ def refresh_market_catalog(
     day: date | None = None,
     load_at: datetime = CLOSING_TIME,
 ) -> DataFrame:
-    """Replace the raw catalog with the distinct products pulled on ``day``, by default the newest pull."""
+    """Replace the raw catalog with the distinct products pulled on ``day``, by default the newest pull.
+
+    The marketplace sends its whole list every day, so nothing of earlier days is kept. A day that is loaded already is
+    skipped.
+    """
     pulled = read_as_delivered(spark, data_dir, "market_catalog_rows")
     pulled = select_required(pulled, ["pull_date", *PRODUCT_FIELDS], "The catalog feed")
     day = day or pulled.agg(F.max("pull_date")).first()[0]

@@ -14,14 +14,20 @@ _LEDGER_ORDER = ("tx_date", "tx_id")
 
 
 def stock_running_balance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The balance after every move, by transaction date rather than arrival, and whether the move ran stock out."""
+    """The balance after every move, by transaction date rather than arrival, and whether the move ran stock out.
+
+    A negative balance means that goods left which the books never received.
+    """
     moves = only_moves(read_latest(spark, data_dir, "stock_moves"))
     ledger = accumulate(moves, POSITION, _LEDGER_ORDER, {"balance": running_sum("quantity")})
     return ledger.withColumn("ran_out", (F.col("balance") <= 0) & (F.col("balance") - F.col("quantity") > 0))
 
 
 def stock_count_variance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare each stock count with the balance in the books that day, and with the variance of the count before."""
+    """Compare each stock count with the balance in the books that day, and with the variance of the count before.
+
+    Counts never correct the books, so a variance carries on; its change is what went missing between two counts.
+    """
     transactions = read_latest(spark, data_dir, "stock_moves")
     in_time = Window.partitionBy(*POSITION).orderBy("tx_date")
     balance = F.sum(F.col("units_in") - F.col("units_out")).over(in_time)

@@ -33,7 +33,10 @@ def fact_inventory_daily(
     first_day: date = LAST_MONTH,
     last_day: date = LAST_DAY,
 ) -> DataFrame:
-    """Store the stock of every position at the end of each day in a range. Other days of the table are left alone."""
+    """Store the stock of every position at the end of each day in a range. Other days of the table are left alone.
+
+    Days without moves have rows too, so that stock can be summed or averaged over any days.
+    """
     snapshots = daily_snapshots(only_moves(read_latest(spark, data_dir, "stock_moves")), first_day, last_day)
     layout = Layout("snapshot_date", cluster_by=POSITION)
     table = Lake(spark, lake_dir).table(Layer.SEMANTIC, "fact_inventory_daily", layout)
@@ -42,7 +45,11 @@ def fact_inventory_daily(
 
 
 def inventory_ageing(spark: SparkSession, data_dir: str, *, as_of: date = LAST_DAY) -> DataFrame:
-    """Split the stock on hand by how long it has lain there, taking the oldest goods as shipped first."""
+    """Split the stock on hand by how long it has lain there, taking the oldest goods as shipped first.
+
+    Old stock ties up money and storage. Goods older than the last bucket have none, and a position at or below zero has
+    no rows.
+    """
     moves = only_moves(read_latest(spark, data_dir, "stock_moves")).where(F.col("tx_date") <= as_of)
     position = Window.partitionBy(*POSITION)
     not_shipped = F.sum("units_in").over(position.orderBy("tx_date")) - F.sum("units_out").over(position)

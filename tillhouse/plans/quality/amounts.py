@@ -15,7 +15,11 @@ from tillhouse.sources.feeds import read_feed, read_for_parsing, read_latest
 
 
 def line_total_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the exported web shop lines whose stated total is not price times quantity, rounded to cents."""
+    """List the exported web shop lines whose stated total is not price times quantity, rounded to cents.
+
+    Revenue is summed from the stated totals, so each difference here goes straight into it. Lines with an unreadable
+    number are left to ``quarantine_shop_lines``.
+    """
     totals = compute_once(
         read_for_parsing(spark, data_dir, "shop_order_lines"),
         expected_total=line_amount(parse_quantity("quantity"), parse_amount("price")),
@@ -65,7 +69,11 @@ def market_order_grain_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare the raw web shop orders with the staged lines by order day and currency, to confirm completeness."""
+    """Compare the raw web shop orders with the staged lines by order day and currency, to confirm completeness.
+
+    The raw load takes only the newest file of each sound run and keeps repeats, while staging takes every usable line
+    once. This shows where that makes them differ.
+    """
     raw_orders = prepare_orders(read_feed(spark, data_dir, "shop_order_lines")).rows
     return reconcile_orders(raw_orders, shop_lines(spark, data_dir))
 

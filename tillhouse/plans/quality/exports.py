@@ -28,7 +28,10 @@ TYPED_COLUMNS = {
 
 
 def type_conversion_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each exported time, number and flag column: how many values convert, are missing or are malformed."""
+    """For each exported time, number and flag column: how many values convert, are missing or are malformed.
+
+    Later jobs read a malformed value as null or refuse its run, so this shows how much each column loses.
+    """
     reports = {
         feed: count_conversions(read_for_parsing(spark, data_dir, feed), parsers)
         for feed, parsers in TYPED_COLUMNS.items()

@@ -25,13 +25,20 @@ FEED_RELATIONSHIPS = {
 
 
 def raw_source_tests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the not-null and unique tests of the typed feeds' contracts, over old versions and copies too."""
+    """Run the not-null and unique tests of the typed feeds' contracts, over old versions and copies too.
+
+    Loads enforce types but not keys, so this is where repeated and missing keys show. Every test is reported, and a
+    failing one does not stop the others.
+    """
     feeds = {name: read_feed(spark, data_dir, name) for name in TYPED_FEEDS}
     return run_checks(feeds, [check for contract in TYPED_FEEDS.values() for check in column_checks(contract)])
 
 
 def lookup_table_tests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the declared tests on the customer and account lookups and the newest catalog. Empty text counts as null."""
+    """Run the declared tests on the customer and account lookups and the newest catalog. Empty text counts as null.
+
+    These lists are kept by hand, and a repeated id in them multiplies the orders that look it up.
+    """
     read = partial(read_feed, spark, data_dir)
     lookups = {
         "master_customers": read("master_customers"),
@@ -42,7 +49,11 @@ def lookup_table_tests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def foreign_key_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the values, as written, that point from one feed to a record that another does not have."""
+    """List the values, as written, that point from one feed to a record that another does not have.
+
+    Such rows find no partner in later joins. Old versions and copies count on both sides, and a null points nowhere and
+    passes.
+    """
 
     def values(qualified_column: str, condition: str = "true") -> DataFrame:
         feed, _, column = qualified_column.partition(".")
@@ -57,7 +68,11 @@ def foreign_key_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def composite_key_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List products priced twice for one day, in the catalog or the price list, and whether the prices conflict."""
+    """List products priced twice for one day, in the catalog or the price list, and whether the prices conflict.
+
+    A repeat with the same price is harmless. With different prices, later jobs have to pick one, and the source should
+    be corrected.
+    """
     catalog, prices = read_feed(spark, data_dir, "market_catalog_rows"), read_latest(spark, data_dir, "price_list")
     return union_all(
         [

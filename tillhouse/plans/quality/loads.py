@@ -27,7 +27,10 @@ WARN_AFTER_HOURS = {
 
 
 def source_freshness(spark: SparkSession, data_dir: str, *, checked_at: datetime = CLOSING_TIME) -> DataFrame:
-    """Warn about each hourly feed whose newest load is older than its limit, or that has none."""
+    """Warn about each hourly feed whose newest load is older than its limit, or that has none.
+
+    A source that has stopped sending causes no error anywhere else; reports just go on showing old numbers.
+    """
     newest = union_all(
         _newest_load(read_feed(spark, data_dir, name), name, _loaded_at(name), hours)
         for name, hours in WARN_AFTER_HOURS.items()
@@ -48,7 +51,11 @@ def raw_layer_freshness(spark: SparkSession, lake_dir: str, *, checked_at: datet
 
 
 def daily_row_count_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows per hourly feed and calendar day. For a day without any, ``last_loaded_date`` says where to load on from."""
+    """Rows per hourly feed and calendar day. For a day without any, ``last_loaded_date`` says where to load on from.
+
+    All feeds share one calendar, from the first load of any to the last, so a feed that started late or stopped early
+    shows too.
+    """
     counts = _daily_counts(spark, data_dir, WARN_AFTER_HOURS)
     days = counts.agg(F.min("load_date").alias("first"), F.max("load_date").alias("last")).select(
         F.explode(F.lit(list(WARN_AFTER_HOURS))).alias("table_name"), each_day("first", "last").alias("load_date")
@@ -61,7 +68,11 @@ def daily_row_count_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_volume_anomalies(
     spark: SparkSession, data_dir: str, *, baseline_days: int = 14, deviations: int = 3
 ) -> DataFrame:
-    """Hold each day's row count of the typed feeds against the mean and deviation of the days before it."""
+    """Hold each day's row count of the typed feeds against the mean and deviation of the days before it.
+
+    A day more than ``deviations`` away is ``high`` or ``low``, which points to a load that ran twice or only in part.
+    Days without rows count as zero.
+    """
     counts = _daily_counts(spark, data_dir, TYPED_FEEDS)
     spans = counts.groupBy("table_name").agg(F.min("load_date").alias("first"), F.max("load_date").alias("last"))
     days = spans.select("table_name", each_day("first", "last").alias("load_date"))

@@ -15,7 +15,10 @@ _FREQUENT_VALUE_COUNTERS = 2000
 
 
 def approx_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profile the exported columns of the web shop's lines: nulls, blanks, distinct values and the commonest one."""
+    """Profile the exported columns of the web shop's lines: nulls, blanks, distinct values and the commonest one.
+
+    It is the first thing to look at when an export changes, and shows which keys are skewed.
+    """
     lines = read_for_parsing(spark, data_dir, "shop_order_lines")
     return profile_text_columns(lines, lines.columns[lines.columns.index("order_id") :])
 

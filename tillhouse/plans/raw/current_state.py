@@ -15,7 +15,11 @@ _ORDER_STATE = ("org_account_id", "order_ts", "status", "invoice_id", "amount_du
 
 
 def latest_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The latest version of each store receipt, and how many rows arrived for it."""
+    """The latest version of each store receipt, and how many rows arrived for it.
+
+    The feed only appends, so corrections, returns and repeated loads all come as further rows. This is the view of it
+    that counts each receipt once.
+    """
     summary = F.struct(
         "business_date",
         "store_id",

@@ -22,19 +22,29 @@ UNMAPPED_REGION = "Unmapped"
 
 
 def dim_date(spark: SparkSession, data_dir: str, *, lake_dir: str | None = None) -> DataFrame:
-    """Store the calendar of every year from the first with a receipt, order or payment to the last."""
+    """Store the calendar of every year from the first with a receipt, order or payment to the last.
+
+    Reports join it to show days without business, and to agree on quarters and ISO weeks.
+    """
     feeds = (read_feed(spark, data_dir, name) for name in ("pos_receipts", "wholesale_orders", "payment_tx"))
     return Lake(spark, lake_dir).store(Layer.SEMANTIC, "dim_date", business_calendar(*feeds))
 
 
 def dim_product(spark: SparkSession, data_dir: str, *, lake_dir: str | None = None) -> DataFrame:
-    """Store every product that the catalog ever listed, as it was last described."""
+    """Store every product that the catalog ever listed, as it was last described.
+
+    Products that have left the catalog stay, because old orders still point to them. The key depends on the product id
+    alone, so it survives rebuilds.
+    """
     products = describe_products(read_feed(spark, data_dir, "market_catalog_rows"))
     return Lake(spark, lake_dir).store(Layer.SEMANTIC, "dim_product", products)
 
 
 def dim_buyer(spark: SparkSession, data_dir: str, *, lake_dir: str | None = None) -> DataFrame:
-    """Store one row per private customer or business account, with country and region."""
+    """Store one row per private customer or business account, with country and region.
+
+    Orders of all channels name their buyer from one range of ids, so both lookups make up one dimension.
+    """
     customers, accounts = (read_feed(spark, data_dir, name) for name in ("master_customers", "master_accounts"))
     return Lake(spark, lake_dir).store(Layer.SEMANTIC, "dim_buyer", describe_buyers(customers, accounts))
 

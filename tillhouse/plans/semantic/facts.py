@@ -21,12 +21,19 @@ RETURNS_LAYOUT = Layout("return_date", monthly=True, cluster_by=("return_date",)
 
 
 def fact_orders(spark: SparkSession, data_dir: str, *, lake_dir: str | None = None) -> DataFrame:
-    """Store one row per order of any channel that was not cancelled, in its own currency and in euros."""
+    """Store one row per order of any channel that was not cancelled, in its own currency and in euros.
+
+    An order is dated by its earliest line. If no exchange rate covers that day, ``amount_eur`` is null rather than a
+    guess.
+    """
     return Lake(spark, lake_dir).store(Layer.SEMANTIC, "fact_orders", all_orders(spark, data_dir), ORDERS_LAYOUT)
 
 
 def fact_payments(spark: SparkSession, data_dir: str, *, lake_dir: str | None = None) -> DataFrame:
-    """Store the tenders of the stores and the payments and refunds of the other channels, with refunds negative."""
+    """Store the tenders of the stores and the payments and refunds of the other channels, with refunds negative.
+
+    Summing ``net_amount`` within a currency gives the money actually received, after the marketplace's fees.
+    """
     payments = signed_payments(read_latest(spark, data_dir, "payment_tx"), read_latest(spark, data_dir, "pos_receipts"))
     return Lake(spark, lake_dir).store(Layer.SEMANTIC, "fact_payments", payments, PAYMENTS_LAYOUT)
 

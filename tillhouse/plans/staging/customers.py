@@ -54,7 +54,10 @@ def buyer_directory(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sample_customers(spark: SparkSession, data_dir: str, *, draws: int = 200, seed: int = 42) -> DataFrame:
-    """A repeatable sample of customer rows, drawn with replacement, with the default address for blank ones."""
+    """A repeatable sample of customer rows, drawn with replacement, with the default address for blank ones.
+
+    The same seed and rows always give the same sample, which makes it fit for spot checks and test exports.
+    """
     drawn = draw_with_replacement(read_feed(spark, data_dir, "master_customers"), "row_id", draws, seed)
     address = F.when(non_blank("address_json").isNull(), json.dumps(DEFAULT_ADDRESS)).otherwise(F.col("address_json"))
     return drawn.select("draw_no", "row_id", "customer_id", "email", address.alias("address_json"))

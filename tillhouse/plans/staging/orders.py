@@ -35,7 +35,10 @@ def shop_order_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 def cap_orders_per_buyer(
     spark: SparkSession, data_dir: str, *, shop_limit: int = 14, market_limit: int = 4
 ) -> DataFrame:
-    """Each buyer's earliest orders up to the channel's limit, with the number that the buyer placed in all."""
+    """Each buyer's earliest orders up to the channel's limit, with the number that the buyer placed in all.
+
+    The capped orders suit analyses and test data in which a single reseller should not outweigh everyone else.
+    """
     lines = labelled_union({"DTC": shop_lines(spark, data_dir), "AMZ": market_lines(spark, data_dir)}, "channel_code")
     buyer = ["channel_code", "customer_id"]
     orders = checkpoint(
@@ -48,7 +51,11 @@ def cap_orders_per_buyer(
 
 
 def buyer_name_by_flag(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Marketplace orders with buyer details, named after the company or the person as the order's flag says."""
+    """Marketplace orders with buyer details, named after the company or the person as the order's flag says.
+
+    The raw load prefers the company's name wherever there is one. This view is for ids that are both a person and an
+    account, where only the order says who bought.
+    """
     pulls = assess_pulls(read_for_parsing(spark, data_dir, "market_order_pulls"))
     records = order_records(pulls, ["order_id", "customer_id", "is_b2b"])
     orders = records.select("order_id", "customer_id", parse_flag("is_b2b").alias("is_b2b")).distinct()
@@ -58,7 +65,11 @@ def buyer_name_by_flag(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def normalize_order_status(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every wholesale and online order with its source's status and the shared one that it maps to."""
+    """Every wholesale and online order with its source's status and the shared one that it maps to.
+
+    A status that the mapping lacks shows as ``Unmapped`` rather than losing its order. That includes the marketplace's
+    ``Dispatched``.
+    """
 
     def online(lines: DataFrame, status: str) -> DataFrame:
         return lines.select("order_id").distinct().withColumn("raw_status", F.lit(status))

@@ -31,7 +31,11 @@ def sellable_products(
 
 
 def flatten_product_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One typed row per value in each product's latest attribute JSON, without any field being declared."""
+    """One typed row per value in each product's latest attribute JSON, without any field being declared.
+
+    Attributes differ by product and new ones appear without notice, so they become rows with a path rather than
+    columns.
+    """
     products = identified_products(read_feed(spark, data_dir, "market_catalog_rows"))
     leaves = json_leaves(last_per_key(products, ["product_id"], CATALOG_ORDER), "product_id", "attributes_json")
     return leaves.withColumnRenamed("path", "attribute_path")

@@ -14,6 +14,9 @@ _WRITE_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 
+# On a mounted disk, Hadoop would otherwise write a hidden checksum file beside every file. Other stores are unaffected.
+_NO_CHECKSUM_FILES = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
+
 
 def write_folder(
     rows: DataFrame,
@@ -25,14 +28,15 @@ def write_folder(
 ) -> None:
     """Write ``rows`` to a folder that must not exist yet, with each file ordered by ``sort_by``.
 
-    Rebalancing gives a small partition a single file and splits a large one over as many tasks as its size calls for.
+    Rebalancing gives a small day or month to a single task and splits a large one over as many as its size calls for.
     """
     if partition_by:
-        rows = rows.hint("rebalance", *partition_by)
+        rows = rows.hint("rebalance", partition_by[0])
     if sort_by:
         rows = rows.sortWithinPartitions(*partition_by, *sort_by)
+    writer = rows.write.format(file_format).options(**_NO_CHECKSUM_FILES, **(options or {})).partitionBy(*partition_by)
     with scoped_settings(rows.sparkSession, _WRITE_SETTINGS):
-        rows.write.save(path, file_format, "errorifexists", list(partition_by) or None, **(options or {}))
+        writer.mode("errorifexists").save(path)
 
 
 def read_folders(
