@@ -9,7 +9,7 @@ from tillhouse.operators.frames import labelled_union
 from tillhouse.plans.semantic.dimensions import UNMAPPED_REGION, describe_buyers
 from tillhouse.plans.semantic.facts import all_orders
 from tillhouse.session import checkpoint
-from tillhouse.sources.feeds import read_feed
+from tillhouse.sources.feeds import read_buyer_lookups
 from tillhouse.sources.lake import Lake, Layer
 
 
@@ -27,7 +27,7 @@ def region_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Store sales and unknown buyers count under ``Unmapped``, so each level adds up to the next.
     """
-    customers, accounts = (read_feed(spark, data_dir, name) for name in ("master_customers", "master_accounts"))
+    customers, accounts = read_buyer_lookups(spark, data_dir)
     return roll_up_regions(all_orders(spark, data_dir), describe_buyers(customers, accounts))
 
 

@@ -15,7 +15,7 @@ from tillhouse.plans.ingest.market_payloads import ORDER_FIELDS, assess_pulls, o
 from tillhouse.plans.period import CLOSING_TIME
 from tillhouse.session import checkpoint
 from tillhouse.sources.catalog import marketplace
-from tillhouse.sources.feeds import read_feed, read_for_parsing
+from tillhouse.sources.feeds import read_buyer_lookups, read_for_parsing
 from tillhouse.sources.formats import JSON_LINES
 from tillhouse.sources.lake import Lake
 from tillhouse.sources.table import Table
@@ -40,7 +40,7 @@ def ingest_market_orders(
     Returns the whole table.
     """
     pulls = read_for_parsing(spark, data_dir, "market_order_pulls")
-    customers, accounts = (read_feed(spark, data_dir, name) for name in ("master_customers", "master_accounts"))
+    customers, accounts = read_buyer_lookups(spark, data_dir)
     return load_market_orders(pulls, customers, accounts, Lake(spark, lake_dir), run, load_at).read_all()
 
 

@@ -14,7 +14,7 @@ from tillhouse.operators.joins import lookup
 from tillhouse.plans.harmonized.order_lines import all_order_lines
 from tillhouse.plans.staging.customers import current_records
 from tillhouse.plans.staging.products import CATALOG_ORDER, identified_products
-from tillhouse.sources.feeds import read_feed
+from tillhouse.sources.feeds import read_buyer_lookups, read_feed
 from tillhouse.sources.lake import Lake, Layer
 from tillhouse.sources.seeds import COUNTRY_REGION, SALES_CHANNEL
 
@@ -45,13 +45,13 @@ def dim_buyer(spark: SparkSession, data_dir: str, *, lake_dir: str | None = None
 
     Orders of all channels name their buyer from one range of ids, so both lookups make up one dimension.
     """
-    customers, accounts = (read_feed(spark, data_dir, name) for name in ("master_customers", "master_accounts"))
+    customers, accounts = read_buyer_lookups(spark, data_dir)
     return Lake(spark, lake_dir).store(Layer.SEMANTIC, "dim_buyer", describe_buyers(customers, accounts))
 
 
 def dim_country(spark: SparkSession, data_dir: str, *, lake_dir: str | None = None) -> DataFrame:
     """Store every listed country and every other code that a buyer has, so that gaps in the region list show."""
-    customers, accounts = (read_feed(spark, data_dir, name) for name in ("master_customers", "master_accounts"))
+    customers, accounts = read_buyer_lookups(spark, data_dir)
     in_use = describe_buyers(customers, accounts).dropna(subset=["country_code"]).groupBy("country_code").count()
     countries = in_use.join(COUNTRY_REGION.read(spark), "country_code", "full").select(
         surrogate_key("country_code").alias("country_key"),

@@ -137,3 +137,8 @@ def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame
 def read_latest(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The current version of every record of a typed feed."""
     return latest_versions(read_feed(spark, data_dir, name), TYPED_FEEDS[name].key)
+
+
+def read_buyer_lookups(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """All rows of the lists of private customers and of business accounts."""
+    return read_feed(spark, data_dir, "master_customers"), read_feed(spark, data_dir, "master_accounts")
