@@ -1,6 +1,6 @@
 """The learned jobs are measured on periods that they have not seen, and must not be able to see them."""
 
-from datetime import date
+from datetime import date, timedelta
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -8,9 +8,10 @@ import pytest
 
 from tests.support import assert_matches_sql, at, rows_of, run_sql
 from tillhouse.functions.sql import parse_time
+from tillhouse.operators.frames import literal_rows
 from tillhouse.plans.learning import sql
 from tillhouse.plans.learning.features import customer_feature_table
-from tillhouse.plans.learning.forecast import store_demand_forecast
+from tillhouse.plans.learning.forecast import forecast_errors, forecast_receipts, store_demand_forecast
 from tillhouse.plans.learning.predictions import predict_customer_value, predict_repeat_purchase
 from tillhouse.plans.learning.segments import customer_segments
 from tillhouse.session import scoped_settings
@@ -112,3 +113,16 @@ def test_the_forecast_beats_repeating_last_week_and_ignores_later_receipts(spark
     pq.write_table(run_sql(changed, data_dir), feed_path(str(tmp_path), "pos_receipts"))
     again = store_demand_forecast(spark, str(tmp_path))
     assert rows_of(again.drop("actual_receipts")) == rows_of(forecast.drop("actual_receipts"))
+
+
+@pytest.mark.parametrize("busiest", [3, 3000])
+def test_the_forecast_follows_a_change_of_season_but_not_a_one_off_rush(spark, busiest):
+    chance, rows = np.random.default_rng(4), []
+    for offset in range(140):
+        day = date(2025, 1, 1) + timedelta(days=offset)
+        demand = busiest * (1.25 if offset > 95 else 1) * (1.6 if day.weekday() == 5 else 1)
+        demand *= 60 if offset == 100 else 1
+        rows += [(f"store {size}", day, int(chance.poisson(demand / size))) for size in range(1, 9)]
+    counted = literal_rows(spark, "store_id string, day date, receipts bigint", rows)
+    errors = forecast_errors(forecast_receipts(counted, date(2025, 5, 7), days=14)).first()
+    assert errors["forecast_rmse"] < errors["naive_rmse"]

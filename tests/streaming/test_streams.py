@@ -10,7 +10,7 @@ from functools import partial
 
 import pytest
 
-from tests.support import assert_matches_sql, at, rows_of, stopped_before_commit, values_of
+from tests.support import assert_matches_sql, at, executed_plan, rows_of, stopped_before_commit, values_of
 from tillhouse.errors import CheckFailedError, ConcurrentWriteError
 from tillhouse.sources.feeds import feed_path, feed_schema
 from tillhouse.sources.lake import Lake, Layer
@@ -20,6 +20,7 @@ from tillhouse.streaming.enrichment import stream_enrich_orders
 from tillhouse.streaming.hourly_orders import total_orders_by_hour
 from tillhouse.streaming.payment_dedup import dedup_payments
 from tillhouse.streaming.payment_matching import stream_order_payment_match
+from tillhouse.streaming.runner import first_sightings, run_stream, stream_feed
 from tillhouse.streaming.stock_levels import stream_stock_levels
 
 
@@ -27,6 +28,19 @@ def remembered(lake, stream, column):
     return values_of(lake.spark.read.format("statestore").load(lake.stream_progress(stream)), f"key.{column}")
 
 
+def test_the_batches_of_a_stateful_stream_are_still_planned_adaptively(spark, feeds, lake):
+    copies = stream_feed(spark, feeds(payment_tx=[{}] * 50), "payment_tx").select("source_ts")
+    seen = []
+
+    def apply_batch(batch):
+        seen.append((batch.rows.count(), executed_plan(batch.rows.distinct())))
+
+    run_stream(first_sightings(copies.withWatermark("source_ts", "1 day")), "probe", lake, apply_batch)
+    ((row_count, plan),) = seen
+    assert row_count == 1
+    assert plan.startswith("AdaptiveSparkPlan")
+
+
 def test_each_customer_file_is_ingested_once(spark, tmp_path, lake):
     landing = tmp_path / "landing"
     landing.mkdir()

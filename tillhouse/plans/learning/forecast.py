@@ -1,7 +1,8 @@
-"""Daily receipts per store, forecast from the store's recent level and the rhythm of the week."""
+"""Daily receipts per store, forecast from the store's usual week and from how busy the whole chain has lately been."""
 
 from datetime import date, timedelta
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -12,10 +13,12 @@ from tillhouse.session import checkpoint
 from tillhouse.sources.feeds import read_latest
 from tillhouse.sources.lake import Lake, Layer
 
-# A day of history counts half as much after this many days.
+# For the usual week, a day of history counts half as much after this many days.
 _HALF_LIFE_DAYS = 42
 # The whole chain's weekly rhythm weighs as much as this many weeks of a store's own.
 _CHAIN_WEEKS = 4
+# The half-lives, in days, that are tried for the chain's current pace.
+_PACE_HALF_LIVES = (2, 4, 7, 14, 28, 56)
 
 
 def store_demand_forecast(
@@ -32,11 +35,18 @@ def store_demand_forecast(
     """
     receipts = read_latest(spark, data_dir, "pos_receipts").select("store_id", F.col("business_date").alias("day"))
     counted = checkpoint(receipts.dropna().groupBy("store_id", "day").agg(F.count("*").alias("receipts")))
-    rates = weekday_rates(counted.where(F.col("day") < first_day), first_day)
+    forecast = checkpoint(forecast_receipts(counted, first_day, days))
+    Lake(spark, lake_dir).table(Layer.REPORTS, "store_demand_forecast").replace_all(forecast_errors(forecast))
+    return forecast
+
 
-    coming = each_day(F.lit(first_day), F.lit(first_day + timedelta(days=days - 1)))
-    forecast = checkpoint(
-        rates.withColumn("day", coming)
+def forecast_receipts(counted: DataFrame, first_day: date, days: int) -> DataFrame:
+    """Forecast from the ``receipts`` per store and ``day`` before ``first_day``. Later ones are only set beside it."""
+    history = checkpoint(_open_days(counted, first_day))
+    usual_week = checkpoint(_usual_week(history))
+    pace = _chain_pace(history.join(usual_week, ["store_id", "weekday"]), days)
+    return (
+        usual_week.withColumn("day", each_day(F.lit(first_day), F.lit(first_day + timedelta(days=days - 1))))
         .where(F.weekday("day") == F.col("weekday"))
         .join(counted, ["store_id", "day"], "left")
         .select(
@@ -44,43 +54,74 @@ def store_demand_forecast(
             F.col("day").alias("forecast_date"),
             or_zero("receipts").alias("actual_receipts"),
             "naive_receipts",
-            "forecast_receipts",
+            F.round(F.col("usual") * pace, LEARNED_DECIMALS).alias("forecast_receipts"),
         )
     )
-    errors = [
-        F.sqrt(F.avg((F.col(f"{method}_receipts") - F.col("actual_receipts")) ** 2)).alias(f"{method}_rmse")
-        for method in ("forecast", "naive")
-    ]
-    Lake(spark, lake_dir).table(Layer.REPORTS, "store_demand_forecast").replace_all(forecast.agg(*errors))
-    return forecast
 
 
-def weekday_rates(history: DataFrame, first_day: date) -> DataFrame:
-    """Expected receipts for each store and weekday, from its ``receipts`` per ``day`` before ``first_day``.
+def forecast_errors(forecast: DataFrame) -> DataFrame:
+    """One row with the root mean squared errors of the forecast and of the naive one."""
+    return forecast.selectExpr(
+        "sqrt(avg(pow(forecast_receipts - actual_receipts, 2))) AS forecast_rmse",
+        "sqrt(avg(pow(naive_receipts - actual_receipts, 2))) AS naive_rmse",
+    )
 
-    A store's own weighted mean for the weekday is drawn towards its overall level times the chain's factor for that
-    weekday, which steadies small and new stores. Days without receipts count as zero from the store's first day on, or
-    over the last week if it is younger than that.
+
+def _open_days(counted: DataFrame, first_day: date) -> DataFrame:
+    """Every day from a store's first, and at least the last week, with zero where it had no receipts.
+
+    ``demand`` is what is learned from: the receipts, or the weekday's median on a one-off day far beyond the busy ones.
     """
+    busy_day = F.percentile("receipts", 0.9).over(Window.partitionBy("store_id"))
+    median = F.median("receipts").over(Window.partitionBy("store_id", F.weekday("day")))
+    demand = F.when(F.col("receipts") > 2 * (busy_day + 1), median).otherwise(F.col("receipts"))
     opened = F.least(F.min("day"), F.lit(first_day - timedelta(days=7)))
-    open_days = history.groupBy("store_id").agg(opened.alias("opened"))
-    open_days = open_days.select("store_id", each_day("opened", F.lit(first_day - timedelta(days=1))).alias("day"))
-    age = F.date_diff(F.lit(first_day), "day")
-    weight, receipts = F.pow(0.5, age / _HALF_LIFE_DAYS), or_zero("receipts")
-    weekdays = (
-        open_days.join(history, ["store_id", "day"], "left")
-        .groupBy("store_id", F.weekday("day").alias("weekday"))
-        .agg(
-            F.sum(weight * receipts).alias("seen"),
-            F.sum(weight).alias("weeks"),
-            F.min_by(receipts, age).alias("naive_receipts"),
-        )
+    return (
+        counted.where(F.col("day") < first_day)
+        .groupBy("store_id")
+        .agg(each_day(opened, F.lit(first_day - timedelta(days=1))).alias("day"))
+        .join(counted, ["store_id", "day"], "left")
+        .fillna({"receipts": 0})
+        .withColumns({"demand": demand, "weekday": F.weekday("day"), "age": F.date_diff(F.lit(first_day), "day")})
+    )
+
+
+def _usual_week(history: DataFrame) -> DataFrame:
+    """The ``usual`` receipts of each store and weekday, and those of its last week.
+
+    A store's own weighted mean for the weekday is drawn towards its overall level times the chain's factor for that
+    weekday, which steadies small and new stores.
+    """
+    weight = F.pow(0.5, F.col("age") / _HALF_LIFE_DAYS)
+    weekdays = history.groupBy("store_id", "weekday").agg(
+        F.sum(weight * F.col("demand")).alias("seen"),
+        F.sum(weight).alias("weeks"),
+        F.min_by("receipts", "age").alias("naive_receipts"),
     )
     store = Window.partitionBy("store_id")
-    weekdays = checkpoint(weekdays.withColumn("level", F.sum("seen").over(store) / F.sum("weeks").over(store)))
+    weekdays = weekdays.withColumn("level", F.sum("seen").over(store) / F.sum("weeks").over(store))
     factor = or_zero(F.try_divide(F.sum("seen"), F.sum(F.col("level") * F.col("weeks"))))
     rhythm = weekdays.groupBy("weekday").agg(factor.alias("factor"))
-    rate = (F.col("seen") + _CHAIN_WEEKS * F.col("level") * F.col("factor")) / (F.col("weeks") + _CHAIN_WEEKS)
-    return weekdays.join(F.broadcast(rhythm), "weekday").select(
-        "store_id", "weekday", "naive_receipts", F.round(rate, LEARNED_DECIMALS).alias("forecast_receipts")
-    )
+    usual = (F.col("seen") + _CHAIN_WEEKS * F.col("level") * F.col("factor")) / (F.col("weeks") + _CHAIN_WEEKS)
+    with_rhythm = weekdays.join(F.broadcast(rhythm), "weekday")
+    return with_rhythm.select("store_id", "weekday", "naive_receipts", usual.alias("usual"))
+
+
+def _chain_pace(history: DataFrame, days: int) -> float:
+    """The chain's recent receipts as a multiple of its usual ones, from one total per calendar day.
+
+    A large chain shows a real change within days, while a small one mostly shows chance. What counts as recent is
+    therefore the half-life that would have forecast the chain's own history best.
+    """
+    totals = history.groupBy("day").agg(F.sum("demand").alias("demand"), F.sum("usual").alias("usual"))
+    chain = totals.toPandas().sort_values("day")
+    if chain.empty:
+        return 1.0
+
+    def pace_with(half_life: int) -> pd.Series:
+        return chain.demand.ewm(halflife=half_life).mean() / chain.usual.ewm(halflife=half_life).mean()
+
+    def squared_error(pace: pd.Series) -> float:
+        return sum(((chain.demand - pace.shift(ahead) * chain.usual) ** 2).sum() for ahead in range(1, days + 1))
+
+    return float(min(map(pace_with, _PACE_HALF_LIVES), key=squared_error).fillna(1.0).iloc[-1])
