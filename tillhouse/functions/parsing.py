@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions import ColumnOrName, as_column
 from tillhouse.functions.money import MONEY
-from tillhouse.functions.text import trimmed
+from tillhouse.functions.text import is_word, padded
 
 Parser = Callable[[ColumnOrName], Column]
 
@@ -40,8 +40,7 @@ def parse_amount(text: ColumnOrName) -> Column:
 
 def parse_flag(text: ColumnOrName) -> Column:
     """The words ``true`` and ``false``, in any case."""
-    word = F.lower(trimmed(text))
-    return F.when(word == "false", False).when(word == "true", True)
+    return F.when(is_word(text, "false"), False).when(is_word(text, "true"), True)
 
 
 def is_malformed(text: ColumnOrName, parser: Parser) -> Column:
@@ -51,4 +50,4 @@ def is_malformed(text: ColumnOrName, parser: Parser) -> Column:
 
 def _well_formed(text: ColumnOrName, pattern: str) -> Column:
     """The group of ``pattern`` if the text matches apart from padding, or else empty text, which no cast accepts."""
-    return F.regexp_extract(text, rf"\A\p{{IsWhite_Space}}*+{pattern}\p{{IsWhite_Space}}*+\z", 1)
+    return F.regexp_extract(text, padded(pattern), 1)

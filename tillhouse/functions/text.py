@@ -18,6 +18,11 @@ MISSING_MARKERS = ("", "nan", "none")
 YES_WORDS = ("true", "1", "yes", "y", "t")
 
 
+def padded(pattern: str) -> str:
+    """A regular expression for a whole text that matches ``pattern`` once it is trimmed."""
+    return rf"\A\p{{IsWhite_Space}}*+(?:{pattern})\p{{IsWhite_Space}}*+\z"
+
+
 def trimmed(text: ColumnOrName) -> Column:
     """The text without white space of any kind at either end."""
     text = as_column(text)
@@ -58,10 +63,14 @@ def currency_or_unknown(text: ColumnOrName) -> Column:
     return F.coalesce(upper_code(text), F.lit("UNKNOWN"))
 
 
+def is_word(text: ColumnOrName, *words: str) -> Column:
+    """Whether the text is one of some plain words, whatever its case and padding."""
+    return as_column(text).rlike("(?i)" + padded("|".join(words)))
+
+
 def is_verified(text: ColumnOrName) -> Column:
     """Read a verification field, which holds either a yes/no word or the verified address itself. Never null."""
-    word = F.lower(trimmed(text))
-    return F.coalesce(word.isin(*YES_WORDS) | word.contains("@"), F.lit(False))
+    return F.coalesce(is_word(text, *YES_WORDS) | as_column(text).contains("@"), F.lit(False))
 
 
 def full_name(first_name: ColumnOrName, last_name: ColumnOrName) -> Column:

@@ -1,6 +1,6 @@
 """Flattening JSON of unknown shape into one row per leaf."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.documents import parse_document, text_fields
@@ -37,7 +37,7 @@ def json_leaves(rows: DataFrame, key: str, document: str) -> DataFrame:
 
 
 def _open_one_level(nodes: DataFrame, key: str) -> DataFrame:
-    def child(path, value):
+    def child(path: Column, value: Column) -> Column:
         return F.struct(path.alias("path"), value.alias("value"))
 
     fields = F.map_entries(F.try_variant_get("value", "$", "map<string, variant>"))
@@ -51,12 +51,11 @@ def _open_one_level(nodes: DataFrame, key: str) -> DataFrame:
 
 
 def _typed(leaves: DataFrame, key: str) -> DataFrame:
-    kind = F.col("kind")
-    is_text = kind.isin("STRING", "BOOLEAN")
-    return leaves.select(
+    return leaves.selectExpr(
         key,
         "path",
-        F.when(is_text, F.lower(kind)).when(kind == "VOID", "null").otherwise("number").alias("value_type"),
-        F.when(is_text, F.try_variant_get("value", "$", "string")).alias("text_value"),
-        F.when(~is_text, F.try_variant_get("value", "$", "double")).alias("number_value"),
+        """CASE kind WHEN 'STRING' THEN 'string' WHEN 'BOOLEAN' THEN 'boolean' WHEN 'VOID' THEN 'null' ELSE 'number' END
+            AS value_type""",
+        "if(kind IN ('STRING', 'BOOLEAN'), try_cast(value AS string), NULL) AS text_value",
+        "if(kind IN ('STRING', 'BOOLEAN'), NULL, try_cast(value AS double)) AS number_value",
     )

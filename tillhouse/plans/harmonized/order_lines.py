@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.keys import surrogate_key
 from tillhouse.functions.money import line_amount
-from tillhouse.functions.text import lower_word
+from tillhouse.functions.text import is_word
 from tillhouse.operators.frames import union_all
 from tillhouse.plans.staging.order_lines import market_lines, shop_lines
 from tillhouse.sources.feeds import read_latest
@@ -78,7 +78,7 @@ def _in_store(receipts: DataFrame) -> DataFrame:
 
 
 def _wholesale(orders: DataFrame) -> DataFrame:
-    orders = orders.withColumn("is_cancelled", lower_word("status").eqNullSafe("cancelled"))
+    orders = orders.withColumn("is_cancelled", is_word("status", "cancelled").eqNullSafe(True))
     return _priced_lines(orders, "order_lines").selectExpr(
         "'WS' AS channel_code",
         "order_id",

@@ -27,23 +27,26 @@ logger = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class RawLoad:
-    """How one dataset reaches its raw table."""
+    """How one dataset reaches its raw table. ``path`` names a run, with patterns for its UTC time in braces."""
 
     contract: TableContract
-    dataset: str
     file_format: TextFormat
-    hourly: bool = True
+    path: str
 
     @property
     def folder(self) -> str:
         """The dataset's folder within a delivery."""
-        return f"datasets/source/{self.dataset}"
+        return self.path.partition("/dt=")[0]
+
+    @property
+    def hourly(self) -> bool:
+        """Whether runs have a folder per hour, rather than one per day."""
+        return "/hr=" in self.path
 
     def source_file(self, run: Column) -> Column:
-        """The name under which a run is known. Its rows are the part files in the folder of that name."""
-        hour, clock = ("'/hr='HH", "'T'HHmmss") if self.hourly else ("", "")
-        name = f"'/{self.dataset}_'yyyyMMdd{clock}'.{self.file_format.name}'"
-        return utc_format(run, f"'{self.folder}/dt='yyyy-MM-dd{hour}{name}")
+        """The name under which a run is known. Its rows are the part files in the folder that the name lies in."""
+        quoted_except_patterns = "'" + self.path.replace("{", "'").replace("}", "'") + "'"
+        return utc_format(run, quoted_except_patterns)
 
 
 class Prepared(NamedTuple):

@@ -22,7 +22,12 @@ from tillhouse.sources.table import Table
 
 logger = logging.getLogger(__name__)
 
-LOAD = RawLoad(marketplace.CATALOG, "amazon_catalog", JSON_LINES, hourly=False)
+# Load ids are hashes of the path, so changing it changes them.
+LOAD = RawLoad(
+    marketplace.CATALOG,
+    JSON_LINES,
+    "datasets/source/amazon_catalog/dt={yyyy-MM-dd}/amazon_catalog_{yyyyMMdd}.json",
+)
 
 # The fields of a product in the marketplace's list.
 PRODUCT_FIELDS = (

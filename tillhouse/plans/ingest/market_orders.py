@@ -20,7 +20,12 @@ from tillhouse.sources.formats import JSON_LINES
 from tillhouse.sources.lake import Lake
 from tillhouse.sources.table import Table
 
-LOAD = RawLoad(marketplace.ORDER, "amazon_orders", JSON_LINES)
+# Load ids are hashes of the path, so changing it changes them.
+LOAD = RawLoad(
+    marketplace.ORDER,
+    JSON_LINES,
+    "datasets/source/amazon_orders/dt={yyyy-MM-dd}/hr={HH}/amazon_orders_{yyyyMMdd}T{HHmmss}.json",
+)
 
 # The API only lists dispatched orders of one storefront that the marketplace ships itself.
 FIXED_VALUES = {"order_status": "Dispatched", "fulfillment_channel": "AFN", "sales_channel": "Amazon.de"}

@@ -16,7 +16,12 @@ from tillhouse.sources.lake import Lake
 from tillhouse.sources.schemas import select_required
 from tillhouse.sources.table import Table
 
-LOAD = RawLoad(web_shop.CUSTOMER, "shopify_customers", CSV)
+# Load ids are hashes of the path, so changing it changes them.
+LOAD = RawLoad(
+    web_shop.CUSTOMER,
+    CSV,
+    "datasets/source/shopify_customers/dt={yyyy-MM-dd}/hr={HH}/shopify_customers_{yyyyMMdd}T{HHmmss}.csv",
+)
 
 # The header of a complete export. The exporter's own load columns must be there, although they are replaced.
 EXPORT_COLUMNS = (

@@ -20,7 +20,12 @@ from tillhouse.sources.lake import Lake
 from tillhouse.sources.schemas import select_required
 from tillhouse.sources.table import Table
 
-LOAD = RawLoad(web_shop.ORDER, "shopify_orders", CSV)
+# Load ids are hashes of the path, so changing it changes them.
+LOAD = RawLoad(
+    web_shop.ORDER,
+    CSV,
+    "datasets/source/shopify_orders/dt={yyyy-MM-dd}/hr={HH}/shopify_orders_{yyyyMMdd}T{HHmmss}.csv",
+)
 
 ORDER_COLUMNS = ("order_id", "created_at", "processed_at", "currency", "customer_id", "is_b2b")
 EXPORT_COLUMNS = (*ORDER_COLUMNS, "quantity", "total_price")
