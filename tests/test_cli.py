@@ -1,4 +1,5 @@
 from datetime import date, datetime
+from pathlib import Path
 
 import pytest
 
@@ -13,6 +14,11 @@ def test_every_job_says_what_it_does():
     assert "know_your_customer" in build_parser().format_help()
 
 
+def test_the_readme_names_every_job():
+    readme = (Path(__file__).parent.parent / "README.md").read_text()
+    assert [name for name in find_jobs() if f"`{name}`" not in readme] == []
+
+
 def test_options_are_typed_from_the_job_signature():
     parse = build_parser().parse_args
     assert parse(["ingest_shop_orders", "data", "--run", "2025-03-01T05:00"]).run == datetime(2025, 3, 1, 5)

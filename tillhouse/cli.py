@@ -22,14 +22,12 @@ Job = Callable[..., DataFrame]
 
 
 def find_jobs() -> dict[str, Job]:
-    """Every public function of the job packages whose first parameters are a session and a folder."""
+    """Every public function of the job packages that takes a session, a folder and options, and returns rows."""
     jobs = {}
     for package in (plans, streaming):
         for found in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
-            for name, function in inspect.getmembers(importlib.import_module(found.name), inspect.isfunction):
-                first, second, *_ = [*inspect.signature(function).parameters, "", ""]
-                is_own = function.__module__ == found.name and not name.startswith("_")
-                if is_own and first == "spark" and second.endswith("_dir"):
+            for name, function in inspect.getmembers(importlib.import_module(found.name), _is_job):
+                if function.__module__ == found.name and not name.startswith("_"):
                     jobs[name] = function
     return jobs
 
@@ -68,6 +66,13 @@ def main(arguments: Sequence[str] | None = None) -> None:
         result.show(truncate=40)
 
 
+def _is_job(member: object) -> bool:
+    if not inspect.isfunction(member) or member.__annotations__.get("return") is not DataFrame:
+        return False
+    positional = inspect.getfullargspec(member).args
+    return len(positional) == 2 and positional[0] == "spark" and positional[1].endswith("_dir")
+
+
 def _add_option(command: argparse.ArgumentParser, option: inspect.Parameter) -> None:
     kind = next((member for member in get_args(option.annotation) if member is not NoneType), option.annotation)
     is_required = option.default is inspect.Parameter.empty
