@@ -41,6 +41,7 @@ def _same_hash(rows: DataFrame, table: DataFrame, partners: Mapping[str, str]) -
     hashed = [own for own in partners if types.get(own) == types[partners[own]] and "collate" not in types[own]]
 
     def hash_of(keys: Iterable[str]) -> str:
-        return f"xxhash64({', '.join([str(seed), *(f'`{key}`' for key in keys)])})"
+        arguments = [str(seed), *(f"`{key}`" for key in keys)]
+        return f"xxhash64({', '.join(arguments)})"
 
     return f"{hash_of(hashed)} = {hash_of(partners[own] for own in hashed)}"

@@ -140,8 +140,11 @@ def build_warehouse(
     that made it. Running a build again keeps the models that it has finished; a new ``as_of`` day or ``revision`` is a
     new build. If a model fails, those that need it are skipped, the rest are built, and then the failure is raised.
     """
-    inputs, lake, build = Inputs(spark, data_dir, as_of), Lake(spark, lake_dir), f"{as_of}.{revision}"
-    row_counts, unusable, failures = {}, set(), []
+    inputs, lake = Inputs(spark, data_dir, as_of), Lake(spark, lake_dir)
+    build = f"{as_of}.{revision}"
+    row_counts: dict[str, int] = {}
+    unusable: set[str] = set()
+    failures: list[Exception] = []
 
     def attempt(model: Model) -> None:
         if unusable.intersection(model.needs):

@@ -99,7 +99,8 @@ def run_stream(
     rows: DataFrame, name: str, lake: Lake, apply_batch: Callable[[Batch], None], every: str | None = None
 ) -> None:
     """Apply every batch of a stream. With ``every``, such as ``"5 minutes"``, go on waiting for new files."""
-    spark, refusals = rows.sparkSession, []
+    spark = rows.sparkSession
+    refusals: list[TillhouseError] = []
 
     def handle(batch_rows: DataFrame, number: int) -> None:
         stream_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
