@@ -49,14 +49,23 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
-def publish_text(spark: SparkSession, path: str, text: str) -> None:
-    """Create a small file that appears whole or not at all. Raises ``FileExistsError`` if the name is taken."""
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a small file under a name that must be new."""
     file_system, location = _locate(spark, path)
-    _, draft = _locate(spark, f"{path.rpartition('/')[0]}/_draft-{uuid4().hex}")
-    stream = file_system.create(draft, False)
+    stream = file_system.create(location, False)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
-    if file_system.exists(location) or not file_system.rename(draft, location):
+
+
+def publish_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small file that appears whole or not at all. Raises ``FileExistsError`` if the name is taken.
+
+    Two writers that publish in the same instant are told apart only where a rename refuses to overwrite, as on HDFS.
+    """
+    file_system, location = _locate(spark, path)
+    draft = f"{path.rpartition('/')[0]}/_draft-{uuid4().hex}"
+    write_bytes(spark, draft, text.encode())
+    if file_system.exists(location) or not file_system.rename(_locate(spark, draft)[1], location):
         raise FileExistsError(path)
