@@ -35,21 +35,24 @@ def minus(left: ColumnOrName, right: ColumnOrName) -> Column:
 
 
 def line_amount(quantity: ColumnOrName, unit_price: ColumnOrName) -> Column:
-    """Quantity (below 10^12) times unit price (below 10^16), rounded once, to cents."""
-    return cents(as_column(quantity).cast("decimal(12,0)") * as_column(unit_price).cast("decimal(25,9)"))
+    """Any whole quantity times a unit price, rounded once, to cents.
+
+    The full product does not fit a decimal, so the whole and the fractional part of the price are multiplied apart.
+    """
+    units, (whole, fraction) = as_column(quantity).cast("decimal(19,0)"), _parts(unit_price)
+    return cents(plus(units * whole, units * fraction))
 
 
 def at_rate(amount: ColumnOrName, rate: ColumnOrName) -> Column:
-    """An amount (below 10^20) times an exchange or tax rate (below 10^8), rounded once, to cents.
+    """An amount times an exchange or tax rate, rounded once, to cents.
 
-    The full product does not fit a decimal, so the whole and the fractional part of the amount are multiplied apart.
-    Cutting the second product after nine places cannot move the total across a half cent.
+    Whole and fractional parts are multiplied apart. Only the product of the two fractions has more than nine places,
+    and cutting it there cannot move the total across a half cent.
     """
-    amount, factor = as_column(amount), as_column(rate).cast("decimal(17,9)")
-    fraction = (amount % 1).cast("decimal(9,9)")
-    whole = minus(amount, fraction).cast("decimal(20,0)")
-    small = fraction * factor
-    return cents(plus(whole * factor, F.when(small < 0, F.ceil(small, 9)).otherwise(F.floor(small, 9))))
+    (whole, fraction), (whole_rate, fraction_rate) = _parts(amount), _parts(rate)
+    small = fraction * fraction_rate
+    cut = F.when(small < 0, F.ceil(small, 9)).otherwise(F.floor(small, 9))
+    return cents(plus(plus(whole * whole_rate, whole * fraction_rate), plus(fraction * whole_rate, cut)))
 
 
 def or_zero(amount: ColumnOrName) -> Column:
@@ -65,3 +68,9 @@ def total(amount: ColumnOrName) -> Column:
 def ratio(dividend: ColumnOrName, divisor: ColumnOrName) -> Column:
     """An unrounded quotient, null if the divisor is zero."""
     return F.try_divide(as_column(dividend).cast("double"), as_column(divisor).cast("double"))
+
+
+def _parts(amount: ColumnOrName) -> tuple[Column, Column]:
+    """The whole and the fractional part, both with the sign of the amount."""
+    fraction = (as_column(amount) % 1).cast("decimal(9,9)")
+    return minus(amount, fraction).cast("decimal(28,0)"), fraction
