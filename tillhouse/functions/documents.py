@@ -1,14 +1,24 @@
 """Strict parsing of JSON that is carried in text columns."""
 
 from collections.abc import Iterable
+from uuid import uuid4
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tillhouse.functions import ColumnOrName
+from tillhouse.functions import ColumnOrName, as_column
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "broken"}
 
+# No text can know this name, so none can close the frame around it and forge another.
+_SEAL = f"seal_{uuid4().hex}"
+
+_INEXACT_NUMBER = r"[-.eE][-+]?\d++\s*+[,\]}]"
+_STRING_OR_NUMBER = (
+    r'"((?:[^"\\]++|\\.)*+)"'
+    r"|(?<![-+.\w])(-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][-+]?\d++)?)(?=\s*+[,\]}])"
+)
+
 
 def text_fields(names: Iterable[str]) -> str:
     """The type of a JSON object whose named fields are read as text, whatever they hold."""
@@ -19,14 +29,15 @@ def parse_document(text: ColumnOrName, shape: str) -> Column:
     """The value of a text that is exactly one complete JSON document of type ``shape``, otherwise null.
 
     On its own, ``from_json`` returns what it could read of a damaged document and ignores whatever follows a whole
-    one. The text is therefore parsed inside a frame that is only read to its end if the text was well-formed.
+    one. The text is therefore parsed inside a frame, and counts only if the frame's seal is the very next thing read.
+    Numbers read exactly as they were written.
     """
-    framed = F.concat(F.lit('{"documents": ['), text, F.lit('], "closed": true}'))
-    parsed = F.from_json(framed, f"documents array<{shape}>, closed boolean, broken string", _STRICT)
+    framed = F.concat(F.lit(f'{{"{_SEAL}": {{"document": '), _with_exact_numbers(text), F.lit(f', "{_SEAL}": null}}}}'))
+    parsed = F.from_json(framed, f"{_SEAL} map<string, {shape}>, broken string", _STRICT)
 
     def sole_document(frame: Column) -> Column:
-        is_whole = frame["closed"] & frame["broken"].isNull() & (F.size(frame["documents"]) == 1)
-        return F.when(is_whole, F.get(frame["documents"], 0))
+        is_whole = frame["broken"].isNull() & (F.map_keys(frame[_SEAL]) == F.lit(["document", _SEAL]))
+        return F.when(is_whole, frame[_SEAL]["document"])
 
     # Binding the frame to a lambda variable parses the text once, however often the frame is looked at.
     return F.get(F.transform(F.array(parsed), sole_document), 0)
@@ -35,3 +46,9 @@ def parse_document(text: ColumnOrName, shape: str) -> Column:
 def document_field(text: ColumnOrName, name: str) -> Column:
     """One field of a complete JSON object, as text."""
     return parse_document(text, text_fields([name]))[name]
+
+
+def _with_exact_numbers(text: ColumnOrName) -> Column:
+    """Quote the numbers of a text that has any which Spark would pass through a double. Its validity is unchanged."""
+    text = as_column(text)
+    return F.when(text.rlike(_INEXACT_NUMBER), F.regexp_replace(text, _STRING_OR_NUMBER, '"$1$2"')).otherwise(text)

@@ -9,20 +9,23 @@ from tillhouse.functions.documents import parse_document, text_fields
 from tillhouse.functions.parsing import is_malformed, parse_amount, parse_time
 from tillhouse.operators.frames import compute_once
 from tillhouse.session import checkpoint
-from tillhouse.sources.feeds import read_for_parsing
+from tillhouse.sources.feeds import read_feed
 from tillhouse.sources.lake import Lake, Layer
 from tillhouse.sources.payloads import ACCEPTED, accepted_records, open_envelopes
 
 # The fields that every usable response has.
 ORDER_FIELDS = ("order_id", "customer_id", "created_at", "processed_at", "currency", "total_price", "is_b2b")
 
+_DOUBTFUL_FLAG = r'"is_b2b"\s*+:\s*+(?!true|false|null)'
+_ESCAPED_ASCII = r"\\u00[0-7]"
+
 
 def payload_validation(spark: SparkSession, data_dir: str, *, lake_dir: str | None = None) -> DataFrame:
     """Give each marketplace response a verdict and compare its contents with its own summary.
 
     Refused responses are kept whole in the quarantine, so that they can be examined or replayed.
     """
-    assessed = assess_pulls(read_for_parsing(spark, data_dir, "market_order_pulls"))
+    assessed = assess_pulls(read_feed(spark, data_dir, "market_order_pulls"))
     order_ids = F.transform("records", lambda record: record["order_id"])
     counted = checkpoint(
         assessed.select(
@@ -49,9 +52,10 @@ def assess_pulls(pulls: DataFrame) -> DataFrame:
 
     The text of a response is kept, as ``refused_payload``, only if it is refused.
     """
-    # As text, the boolean true and the string "true" look alike, so the flags are read again with their JSON types.
+    # As text, the boolean true and the string "true" look alike, so doubtful flags are read again with their types.
     flags = F.from_json("payload", "data array<struct<is_b2b: variant>>")["data"]["is_b2b"]
-    has_bad_flag = F.exists(flags, lambda flag: ~F.schema_of_variant(flag).isin("BOOLEAN", "VOID"))
+    is_mistyped = F.exists(flags, lambda flag: ~F.schema_of_variant(flag).isin("BOOLEAN", "VOID"))
+    has_bad_flag = F.when(F.col("payload").rlike(_DOUBTFUL_FLAG) | F.col("payload").rlike(_ESCAPED_ASCII), is_mistyped)
     has_bad_value = (F.col("verdict") == ACCEPTED) & (F.exists("records", _is_unloadable) | has_bad_flag)
     verdict = F.when(has_bad_value, "bad_value").otherwise(F.col("verdict"))
     assessed = compute_once(open_envelopes(pulls, ORDER_FIELDS), verdict=verdict)
