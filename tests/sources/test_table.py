@@ -107,3 +107,12 @@ def test_sql_views_prune_partitions(spark, lake, table):
     query = spark.sql("SELECT id FROM l0_raw_sales WHERE dt = DATE '2025-03-02'")
     assert values_of(query, "id") == [3]
     assert "PartitionFilters: [isnotnull(dt" in executed_plan(query)
+
+
+def test_merging_keeps_the_number_of_files_far_below_that_of_appends(spark, tmp_path):
+    table = Table(spark, str(tmp_path / "log"))
+    for number in range(17):
+        table.append(spark.range(number, number + 1, 1, 1))
+        table.merge_small_writes()
+    assert table.file_counts() == {None: 3}
+    assert rows_of(Table(spark, table.path).read_all()) == [(number,) for number in range(17)]

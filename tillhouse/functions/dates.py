@@ -32,9 +32,19 @@ def days_between(first: date, last: date) -> list[date]:
     return [first + timedelta(days=offset) for offset in range((last - first).days + 1)]
 
 
+def days_later(day: date, days: int) -> date:
+    """The day so many days later or earlier, stopping at the ends of the calendar."""
+    return date.fromordinal(min(max(day.toordinal() + days, 1), date.max.toordinal()))
+
+
 def next_month(day: date) -> date:
     """The first day of the month after that of ``day``."""
-    return (day.replace(day=1) + timedelta(days=31)).replace(day=1)
+    return days_later(day.replace(day=1), 31).replace(day=1)
+
+
+def previous_month(day: date) -> date:
+    """The first day of the month before that of ``day``."""
+    return days_later(day.replace(day=1), -1).replace(day=1)
 
 
 def utc_day(moment: ColumnOrName) -> Column:

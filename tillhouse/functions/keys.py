@@ -30,3 +30,9 @@ def key_text(*parts: ColumnOrName) -> Column:
     """A readable composite key with ``|`` between its parts, null if any part is."""
     first, *others = [as_column(part).cast("string") for part in parts]
     return F.concat(first, *(F.concat(F.lit("|"), text) for text in others))
+
+
+def rows_digest(*columns: ColumnOrName) -> Column:
+    """Aggregate: a number that changes if any row comes, goes or changes, and not with their order."""
+    # Spark's hashes skip nulls, so a value that moves into a null column would otherwise go unnoticed.
+    return F.sum(F.xxhash64(*columns, *map(F.isnull, columns)).cast("decimal(20,0)"))

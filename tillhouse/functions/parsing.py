@@ -17,6 +17,7 @@ Parser = Callable[[ColumnOrName], Column]
 
 # The group of each pattern is the part to convert. A time's Z is left out of it, so that only real offsets remain.
 _TIME = r"((?!0000)\d{4}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(?:[+-]\d\d:\d\d(?!Z))?)Z?"
+_DATE = r"((?!0000)\d{4}-\d\d-\d\d)"
 _QUANTITY = r"(-?\d{1,9})"
 _AMOUNT = r"(-?\d{1,12}(?:\.\d{1,6})?)"
 
@@ -28,6 +29,11 @@ def parse_time(text: ColumnOrName) -> Column:
     return F.substring(in_utc, 1, len("yyyy-MM-ddTHH:mm:ss+HH:MM")).try_cast("timestamp")
 
 
+def parse_date(text: ColumnOrName) -> Column:
+    """A real day written as yyyy-MM-dd."""
+    return _well_formed(text, _DATE).try_cast("date")
+
+
 def parse_quantity(text: ColumnOrName) -> Column:
     """A whole number of up to nine digits."""
     return _well_formed(text, _QUANTITY).try_cast("bigint")

@@ -35,6 +35,10 @@ def parse_time(text: str) -> str:
         WHEN regexp_full_match({trimmed(text)}, '{clock}') THEN {trimmed(text)} || 'Z' END AS TIMESTAMPTZ)"""
 
 
+def parse_date(text: str) -> str:
+    return rf"TRY_CAST(regexp_extract({trimmed(text)}, '^\d{{4}}-\d\d-\d\d$') AS DATE)"
+
+
 def parse_quantity(text: str) -> str:
     return rf"TRY_CAST(regexp_extract({trimmed(text)}, '^-?\d{{1,9}}$') AS BIGINT)"
 

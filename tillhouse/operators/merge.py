@@ -1,11 +1,14 @@
 """Changing a stored table by key, so that applying the same rows twice changes nothing."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
 
+from tillhouse.functions.keys import rows_digest
 from tillhouse.operators.frames import union_all
-from tillhouse.sources.table import Notes, Table
+from tillhouse.session import checkpoint
+from tillhouse.sources.table import Audit, Notes, Partition, Table
 
 
 def append_new(table: Table, rows: DataFrame, identity: Sequence[str], notes: Notes | None = None) -> DataFrame:
@@ -20,6 +23,11 @@ def append_new(table: Table, rows: DataFrame, identity: Sequence[str], notes: No
     return table.append(fresh, notes)
 
 
+def not_stored(table: Table, rows: DataFrame) -> DataFrame:
+    """The distinct rows that the table does not hold, with nulls equal. Only their own partitions are searched."""
+    return rows.distinct().subtract(table.read_partitions(table.partitions_of(rows)))
+
+
 def upsert(
     table: Table,
     rows: DataFrame,
@@ -36,3 +44,24 @@ def upsert(
     replaced = table.read_all().join(rows.select(*key).distinct(), list(key), "left_semi")
     touched = table.partitions_of(union_all([rows, replaced]))
     table.replace_partitions(resolve(union_all([table.read_partitions(touched), rows])), touched, notes)
+
+
+def replace_changed(table: Table, rows: DataFrame, notes: Notes, audit: Audit) -> None:
+    """Make ``rows`` the table's contents if they pass the audit. Partitions with the same rows keep their files."""
+    if not table.exists() or table.partitions() <= {None} or table.read_partitions([]).dtypes != rows.dtypes:
+        table.replace_all(rows, notes, audit)
+        return
+
+    def digests(contents: DataFrame) -> set[Row]:
+        return set(contents.groupBy(table.partition_value()).agg(rows_digest(*contents.columns)).collect())
+
+    rows = checkpoint(rows)
+    audit(rows)
+    changed = {partition for partition, _ in digests(rows) ^ digests(table.read_all())}
+    table.replace_partitions(within_partitions(table, rows, changed), changed, notes)
+
+
+def within_partitions(table: Table, rows: DataFrame, partitions: Collection[Partition]) -> DataFrame:
+    """The rows that the table would store under one of the given partitions."""
+    value = table.partition_value()
+    return rows.where(value.isin(list(set(partitions) - {None})) | (value.isNull() & F.lit(None in partitions)))

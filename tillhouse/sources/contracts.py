@@ -1,7 +1,9 @@
 """What a raw table promises: its columns, keys, physical layout and freshness."""
 
+import re
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
+from typing import Self
 
 from pyspark.sql.types import StructType
 
@@ -11,6 +13,8 @@ from tillhouse.sources.table import Layout, Notes
 # The lineage columns that every raw row carries.
 LOAD_COLUMNS = "load_at timestamp, load_id string, source_file string, source_ts timestamp, ingestion_uuid string"
 
+_TOP_LEVEL_COMMA = re.compile(r", (?![^<]*>)")
+
 
 @dataclass(frozen=True)
 class TableContract:
@@ -37,6 +41,16 @@ class TableContract:
         lineage = [column for column in parse_schema(LOAD_COLUMNS) if column.name not in declared.names]
         return StructType([*declared, *lineage])
 
+    @property
+    def declared_types(self) -> dict[str, str]:
+        """The declared columns with the names of their types."""
+        return dict(column.split(" ", 1) for column in _TOP_LEVEL_COMMA.split(" ".join(self.columns.split())))
+
+    def without(self, column: str) -> Self:
+        """The contract as it was before it gained a column."""
+        columns = ", ".join(f"{name} {kind}" for name, kind in self.declared_types.items() if name != column)
+        return replace(self, columns=columns, required=tuple(name for name in self.required if name != column))
+
     @property
     def layout(self) -> Layout:
         """How the table lies on disk."""

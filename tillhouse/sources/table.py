@@ -7,7 +7,7 @@ A table takes one writer at a time: one that others have written since it first
 """
 
 import json
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Callable, Collection, Mapping
 from dataclasses import asdict, dataclass, field, replace
 from datetime import date
@@ -24,28 +24,43 @@ from tillhouse.sources import files
 from tillhouse.sources.folders import read_folders, write_folder
 from tillhouse.sources.schemas import require_same_schema, widen
 
-Partition = date | None
+Partition = date | int | None
 Notes = Mapping[str, Any]
 Audit = Callable[[DataFrame], None]
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_WRITES_PER_MERGE = 8
 
 
 @dataclass(frozen=True)
 class Layout:
-    """Folders by the UTC day or month of one column, and the order of rows within each file."""
+    """Folders by the UTC day or month of one column, and the order of rows within each file.
+
+    With ``buckets``, the folders go by a hash of the column instead, for tables that are looked up by key.
+    """
 
     partition_by: str | None = None
     monthly: bool = False
     cluster_by: Collection[str] = ()
+    buckets: int | None = None
 
     def partition_value(self, schema: StructType) -> Column:
-        """The day, or the first day of the month, under which a row is stored."""
-        day = F.col(self.partition_by) if self._is_date(schema) else utc_day(self.partition_by)
+        """The bucket, the day or the first day of the month under which a row is stored.
+
+        A sentinel time beyond the years 1 to 9999 is stored under the nearest day within them.
+        """
+        if self.buckets:
+            return F.pmod(F.xxhash64(self.partition_by), F.lit(self.buckets)).cast("int")
+        day = F.col(self.partition_by)
+        if not self._is_date(schema):
+            first, last = (F.lit(str(end)).cast("date") for end in (date.min, date.max))
+            day = F.when(day.isNotNull(), F.greatest(first, F.least(last, utc_day(day))))
         return F.trunc(day, "month") if self.monthly else day
 
     def folder_column(self, schema: StructType) -> str:
         """The name that partition folders carry."""
+        if self.buckets:
+            return "bucket"
         if self.monthly:
             return "month"
         return self.partition_by if self._is_date(schema) else "dt"
@@ -64,7 +79,13 @@ class _Commit:
 
 def _partition_of(folder: str) -> Partition:
     value = folder.partition("/")[2].partition("=")[2]
-    return None if value in ("", _NULL_PARTITION) else date.fromisoformat(value)
+    if value in ("", _NULL_PARTITION):
+        return None
+    return int(value) if value.isdigit() else date.fromisoformat(value)
+
+
+def _merges_behind(folder: str) -> int:
+    return int(folder.partition("/")[0].partition("-merged")[2] or 0)
 
 
 class Table:
@@ -79,6 +100,7 @@ class Table:
         self.path = path.rstrip("/")
         self._first_layout = layout or Layout()
         self._seen_commit: int | None = None
+        self._newest_commit = 0
 
     def exists(self) -> bool:
         """Whether the table has been created or written."""
@@ -93,13 +115,17 @@ class Table:
         """The partitions that hold rows; rows without a date lie under ``None``."""
         return {_partition_of(folder) for folder in self._current().folders}
 
+    def partition_versions(self) -> dict[Partition, str]:
+        """For each partition, a name that changes whenever it is written."""
+        return {_partition_of(folder): folder.partition("/")[0] for folder in self._current().folders}
+
     def partition_value(self) -> Column:
         """The expression that assigns a row to its partition."""
         commit = self._current()
         return commit.layout.partition_value(commit.schema) if commit.layout.partition_by else F.lit(None).cast("date")
 
     def partitions_of(self, rows: DataFrame) -> set[Partition]:
-        """The partitions into which ``rows`` fall: at most one per calendar day."""
+        """The partitions into which ``rows`` fall: at most one per calendar day or bucket."""
         return {row[0] for row in rows.select(self.partition_value()).distinct().collect()}
 
     def file_counts(self, partitions: Collection[Partition] | None = None) -> dict[Partition, int]:
@@ -137,8 +163,14 @@ class Table:
             self._commit(_Commit(schema, self._first_layout), [], notes)
         return self
 
-    def append(self, rows: DataFrame, notes: Notes | None = None, add_columns: bool = False) -> DataFrame:
-        """Add rows and return them as stored.
+    def append(
+        self,
+        rows: DataFrame,
+        notes: Notes | None = None,
+        add_columns: bool = False,
+        instead_of: Collection[Partition] = (),
+    ) -> DataFrame:
+        """Add rows and return them as stored. The same commit drops the earlier rows of ``instead_of``.
 
         With ``add_columns``, columns match by name: new ones join the table, and any that a file lacks reads as null.
         """
@@ -148,9 +180,23 @@ class Table:
         else:
             require_same_schema(base.schema, rows.schema, f"The delivery to {self.path}")
         written = self._write(base, rows)
-        self._commit(base, base.folders + written, notes)
+        kept = [folder for folder in base.folders if _partition_of(folder) not in instead_of]
+        self._commit(base, kept + written, notes)
         return self._scan(base, written)
 
+    def merge_small_writes(self) -> None:
+        """Rewrite every eight like writes to a partition as one, so ``n`` appends leave about log ``n`` folders."""
+        base, alike = self._current(), defaultdict(list)
+        for folder in base.folders:
+            alike[_merges_behind(folder), _partition_of(folder)].append(folder)
+        due = [folder for folders in alike.values() if len(folders) >= _WRITES_PER_MERGE for folder in folders]
+        if due:
+            merges = min(map(_merges_behind, due))
+            due = {folder for folder in due if _merges_behind(folder) == merges}
+            rows = self._scan(base, sorted(due)).hint("rebalance")
+            written = self._write(base, rows, suffix=f"-merged{merges + 1}")
+            self._commit(base, [folder for folder in base.folders if folder not in due] + written, None)
+
     def replace_all(self, rows: DataFrame, notes: Notes | None = None, audit: Audit | None = None) -> None:
         """Make ``rows`` the table's contents and their schema its schema."""
         base = replace(self._base_for(rows), schema=rows.schema)
@@ -171,8 +217,8 @@ class Table:
         kept = [folder for folder in base.folders if _partition_of(folder) not in replaced]
         self._commit(base, kept + written, notes)
 
-    def _write(self, base: _Commit, rows: DataFrame, audit: Audit | None = None) -> list[str]:
-        layout, name = base.layout, f"write={uuid4().hex}"
+    def _write(self, base: _Commit, rows: DataFrame, audit: Audit | None = None, suffix: str = "") -> list[str]:
+        layout, name = base.layout, f"write={uuid4().hex}{suffix}"
         target, order = f"{self.path}/{name}", list(layout.cluster_by)
         if layout.partition_by:
             column = layout.folder_column(base.schema)
@@ -190,7 +236,7 @@ class Table:
         schema = StructType([*commit.schema]).add("write", "string")
         hidden = ["write"]
         if commit.layout.partition_by and (column := commit.layout.folder_column(commit.schema)) not in schema.names:
-            schema.add(column, "date")
+            schema.add(column, "integer" if commit.layout.buckets else "date")
             hidden += [] if with_folder_column else [column]
         paths = [f"{self.path}/{folder}" for folder in folders]
         rows = read_folders(self.spark, paths, "parquet", schema, {"basePath": self.path})
@@ -207,13 +253,22 @@ class Table:
             raise MissingInputError(f"There is no table at {self.path}")
         return commit
 
+    def _commit_path(self, number: int) -> str:
+        return f"{self.path}/_commits/{number:010d}.json"
+
     def _last_commit(self) -> _Commit | None:
-        names = files.list_names(self.spark, f"{self.path}/_commits")
+        """Commits are numbered without gaps, so strides that double and halve find the last without a listing."""
+        stride = 1
+        while stride:
+            if files.exists(self.spark, self._commit_path(self._newest_commit + stride)):
+                self._newest_commit, stride = self._newest_commit + stride, stride * 2
+            else:
+                stride //= 2
         if self._seen_commit is None:
-            self._seen_commit = int(names[-1].removesuffix(".json")) if names else 0
-        if not names:
+            self._seen_commit = self._newest_commit
+        if not self._newest_commit:
             return None
-        record = json.loads(files.read_text(self.spark, f"{self.path}/_commits/{names[-1]}"))
+        record = json.loads(files.read_text(self.spark, self._commit_path(self._newest_commit)))
         schema, layout = StructType.fromJson(record["schema"]), Layout(**record["layout"])
         return _Commit(schema, layout, record["folders"], record["notes"])
 
@@ -226,7 +281,7 @@ class Table:
         }
         number = self._seen_commit + 1
         try:
-            files.publish_text(self.spark, f"{self.path}/_commits/{number:010d}.json", json.dumps(record))
+            files.publish_text(self.spark, self._commit_path(number), json.dumps(record))
         except FileExistsError as error:
             raise ConcurrentWriteError(f"{self.path} was changed by another writer") from error
         self._seen_commit = number
