@@ -2,6 +2,7 @@
 
 import hashlib
 import json
+from dataclasses import replace
 from datetime import date
 from decimal import Decimal
 from pathlib import Path
@@ -10,7 +11,7 @@ import pytest
 
 from tests.support import at, file_stamps, rows_of, stopped_before_commit, values_of
 from tillhouse.errors import CheckFailedError, MissingInputError, SchemaError
-from tillhouse.plans.ingest import dropped_files
+from tillhouse.plans.ingest import dropped_files, shop_orders
 from tillhouse.plans.ingest.loader import require_rows_on
 from tillhouse.plans.ingest.lookups import load_lookup_files, load_seeds
 from tillhouse.plans.ingest.market_catalog import PRODUCT_FIELDS, refresh_market_catalog
@@ -83,6 +84,35 @@ def test_single_runs_restarts_and_reruns_repeat_no_row(spark, feeds, lake):
     assert values_of(lake.table(Layer.QUARANTINE, "raw_shopify_customer").read_all(), "interval_start") == [NIGHT]
 
 
+def test_a_run_that_lands_in_two_parts_ends_like_a_clean_load(spark, feeds, lake):
+    def land(modified, *orders):
+        return feeds(
+            shop_order_lines=[line(MORNING, order_id=order, file_modified_at=modified) for order in orders],
+            shop_customer_rows=[{"id": order} for order in orders],
+            market_order_pulls=[{"payload": response({"order_id": order})} for order in orders],
+        )
+
+    loads = {ingest_shop_orders: "id", ingest_shop_customers: "id", ingest_market_orders: "amazon_order_id"}
+    feeds(shop_order_lines=[line(NOON, order_id="other run")])
+    for modified, orders in [(MORNING, "ab"), (NOON, "bc")]:
+        data = land(modified, *orders)
+        loaded = [values_of(load(spark, data, lake_dir=lake.root), key) for load, key in loads.items()]
+    assert loaded == [["b", "c", "other run"], ["a", "b", "b", "c"], ["a", "b", "c"]]
+
+
+def test_a_contract_may_gain_a_column_but_not_change_a_type(spark, feeds, lake):
+    lines = read_feed(spark, feeds(shop_order_lines=[line(MORNING), line(NOON)]), "shop_order_lines")
+    load_shop_orders(lines, lake, MORNING, NIGHT, shop_orders.LOAD.under(web_shop.ORDER.without("total_items")))
+    earlier = lake.raw_table(web_shop.ORDER).read_all().inputFiles()
+    stored = load_shop_orders(lines, lake, None, NIGHT).read_all()
+    assert rows_of(stored, "ingested_at", "total_items") == [(MORNING, None), (NOON, 1)]
+    assert set(earlier) < set(stored.inputFiles())
+
+    retyped = replace(web_shop.ORDER, columns=web_shop.ORDER.columns.replace("currency string", "currency int"))
+    with pytest.raises(SchemaError, match="currency"):
+        load_shop_orders(lines, lake, None, NIGHT, shop_orders.LOAD.under(retyped))
+
+
 def test_a_load_fails_on_missing_columns_or_rows(spark, feeds, lake):
     lines = read_feed(spark, feeds(shop_order_lines=[line(MORNING)]), "shop_order_lines")
     with pytest.raises(SchemaError, match="currency, quantity"):
@@ -115,6 +145,11 @@ def test_each_payload_gets_the_first_verdict_that_applies(spark, feeds, lake):
         response({"total_price": "1,5"}).replace("currency", "Currency"): ("missing_field", 1, 1, False),
         '{"data": [{}, 1]}': ("not_list", None, None, False),
         '{"data": null}': ("empty", None, None, False),
+        response({"total_price": 12345678.5}, {"total_price": 0.0005}): ("ok", 2, 1, False),
+        response({"total_price": 7777}).replace("7777", "1e3"): ("bad_value", 1, 1, False),
+        response({}) + '], "x": [1': ("invalid_json", None, None, False),
+        response({}) + ', "x": null': ("invalid_json", None, None, False),
+        response({}) + '}, "x": {"y": null': ("invalid_json", None, None, False),
         response({}) + " trailing": ("invalid_json", None, None, False),
         None: ("invalid_json", None, None, False),
     }

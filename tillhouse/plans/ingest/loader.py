@@ -2,25 +2,26 @@
 
 import logging
 from collections.abc import Callable, Collection
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date, datetime
-from typing import NamedTuple
+from typing import NamedTuple, Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.errors import CheckFailedError
-from tillhouse.functions.dates import in_utc, instant, utc_day, utc_format, utc_hour
-from tillhouse.functions.keys import stable_uuid
-from tillhouse.operators.frames import require_rows
+from tillhouse.functions.dates import instant, utc_day, utc_format, utc_hour
+from tillhouse.functions.keys import rows_digest, stable_uuid
+from tillhouse.operators.frames import require_rows, union_all
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.merge import append_new
+from tillhouse.session import checkpoint
 from tillhouse.sources import files
 from tillhouse.sources.contracts import TableContract
 from tillhouse.sources.formats import TextFormat
 from tillhouse.sources.lake import Lake, Layer
-from tillhouse.sources.schemas import conform
-from tillhouse.sources.table import Table
+from tillhouse.sources.schemas import conform, require_same_types
+from tillhouse.sources.table import Layout, Table
 
 logger = logging.getLogger(__name__)
 
@@ -43,6 +44,10 @@ class RawLoad:
         """Whether runs have a folder per hour, rather than one per day."""
         return "/hr=" in self.path
 
+    def under(self, contract: TableContract) -> Self:
+        """The same load into a table of another contract."""
+        return replace(self, contract=contract)
+
     def source_file(self, run: Column) -> Column:
         """The name under which a run is known. Its rows are the part files in the folder that the name lies in."""
         quoted_except_patterns = "'" + self.path.replace("{", "'").replace("}", "'") + "'"
@@ -117,25 +122,46 @@ def load_runs(
     run: datetime | None,
     load_at: datetime,
 ) -> Table:
-    """Append one run of ``source``, or all its runs at once, to the raw table.
+    """Bring one run of ``source``, or all its runs at once, into the raw table.
 
-    Runs that the table already holds are skipped, and the append is a single commit, so neither a rerun nor a restart
-    repeats a row. Whatever is refused is recorded in the quarantine table of the same name.
+    A report table keeps a digest of what each run was loaded from. A run is skipped while its input is the same, and
+    its rows are replaced in a single commit once that changes, so reruns, restarts and late files all end as a clean
+    load would. The contract may have gained columns since earlier runs, but none may have changed its type. Whatever is
+    refused is recorded in the quarantine table of the same name.
     """
-    table = lake.raw_table(load.contract)
+    name, table = load.contract.name, lake.raw_table(load.contract)
+    require_same_types(table.read_partitions([]).schema, load.contract.schema, f"The contract of {name}")
     if run:
         source = source.where(F.col("interval_start") == instant(run))
-    require_rows(source, f"The input of {load.contract.name}")
-    if table.partitions():
-        loaded = table.read_partitions([in_utc(run).date()]) if run else table.read_all()
-        source = lookup(source, loaded.select("ingested_at").distinct(), {"interval_start": "ingested_at"}, "left_anti")
+    require_rows(source, f"The input of {name}")
+    runs = source.groupBy("interval_start").agg(rows_digest(*source.columns).alias("input_digest"))
+    ledger = lake.table(Layer.REPORTS, f"{name}_runs", Layout("interval_start", monthly=True))
+    recorded = runs.limit(0)
+    if ledger.exists():
+        runs = checkpoint(runs)
+        recorded = ledger.read_partitions(ledger.partitions_of(runs))
+        runs = runs.exceptAll(recorded)
+        if runs.isEmpty():
+            return table
+        source = lookup(source, runs, ["interval_start"], "left_semi")
 
     prepared = prepare(source)
-    quarantine = lake.table(Layer.QUARANTINE, load.contract.name)
+    quarantine = lake.table(Layer.QUARANTINE, name)
     if refusals := append_new(quarantine, prepared.refused, prepared.by).count():
-        logger.warning("%s: %d refused, see %s", load.contract.name, refusals, quarantine.path)
+        logger.warning("%s: %d refused, see %s", name, refusals, quarantine.path)
 
-    landed = land(stamp(prepared.rows, load, load_at), load, lake)
-    if landed.days:
-        require_rows_on(landed.days, table, table.append(landed.rows))
+    _replace_runs(table, runs, land(stamp(prepared.rows, load, load_at), load, lake))
+    # The digests are recorded last. After a stop before this, the runs count as changed and are replaced once more.
+    ledger.replace_partitions(recorded.join(runs, "interval_start", "left_anti").unionByName(runs))
     return table
+
+
+def _replace_runs(table: Table, runs: DataFrame, landed: Landed) -> None:
+    """Commit the landed rows in place of any that the runs had. Only days with such rows are rewritten."""
+    runs, rows, outdated_days = runs.select(F.col("interval_start").alias("ingested_at")), landed.rows, set()
+    if table.partitions():
+        stored = table.read_partitions(table.partitions_of(runs))
+        outdated_days = table.partitions_of(lookup(stored, runs, ["ingested_at"], "left_semi"))
+        rows = union_all([rows, lookup(table.read_partitions(outdated_days), runs, ["ingested_at"], "left_anti")])
+    if landed.days or outdated_days:
+        require_rows_on(landed.days, table, table.append(rows, add_columns=True, instead_of=outdated_days))

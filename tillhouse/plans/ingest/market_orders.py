@@ -15,7 +15,7 @@ from tillhouse.plans.ingest.market_payloads import ORDER_FIELDS, assess_pulls, o
 from tillhouse.plans.period import CLOSING_TIME
 from tillhouse.session import checkpoint
 from tillhouse.sources.catalog import marketplace
-from tillhouse.sources.feeds import read_buyer_lookups, read_for_parsing
+from tillhouse.sources.feeds import read_buyer_lookups, read_feed
 from tillhouse.sources.formats import JSON_LINES
 from tillhouse.sources.lake import Lake
 from tillhouse.sources.table import Table
@@ -44,20 +44,27 @@ def ingest_market_orders(
     An order gets one row per distinct line total; ``market_order_grain_audit`` shows what that does to revenue.
     Returns the whole table.
     """
-    pulls = read_for_parsing(spark, data_dir, "market_order_pulls")
+    pulls = read_feed(spark, data_dir, "market_order_pulls")
     customers, accounts = read_buyer_lookups(spark, data_dir)
     return load_market_orders(pulls, customers, accounts, Lake(spark, lake_dir), run, load_at).read_all()
 
 
 def load_market_orders(
-    pulls: DataFrame, customers: DataFrame, accounts: DataFrame, lake: Lake, run: datetime | None, load_at: datetime
+    pulls: DataFrame,
+    customers: DataFrame,
+    accounts: DataFrame,
+    lake: Lake,
+    run: datetime | None,
+    load_at: datetime,
+    load: RawLoad = LOAD,
 ) -> Table:
     """Load responses that carry their run and a ``pull_id``."""
-    return load_runs(pulls, partial(_prepare_orders, customers=customers, accounts=accounts), LOAD, lake, run, load_at)
+    return load_runs(pulls, partial(_prepare_orders, customers=customers, accounts=accounts), load, lake, run, load_at)
 
 
 def _prepare_orders(pulls: DataFrame, customers: DataFrame, accounts: DataFrame) -> Prepared:
-    assessed = checkpoint(assess_pulls(pulls))
+    needed = F.transform("records", lambda record: F.struct(*(record[name].alias(name) for name in ORDER_FIELDS)))
+    assessed = checkpoint(assess_pulls(pulls).withColumn("records", needed).drop("metadata"))
     distinct = order_records(assessed, ORDER_FIELDS).select("interval_start", *ORDER_FIELDS).distinct()
     orders = with_buyer_details(distinct, customers, accounts, nulls_match=True).select(
         F.col("interval_start").alias("ingested_at"),

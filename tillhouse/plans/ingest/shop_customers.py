@@ -54,10 +54,12 @@ def ingest_shop_customers(
     return load_shop_customers(exported, Lake(spark, lake_dir), run, load_at).read_all()
 
 
-def load_shop_customers(exported: DataFrame, lake: Lake, run: datetime | None, load_at: datetime) -> Table:
+def load_shop_customers(
+    exported: DataFrame, lake: Lake, run: datetime | None, load_at: datetime, load: RawLoad = LOAD
+) -> Table:
     """Load export rows that carry their run and a ``row_id``."""
     exported = select_required(exported, ["row_id", "interval_start", *EXPORT_COLUMNS], "The customer export")
-    return load_runs(exported, _prepare_customers, LOAD, lake, run, load_at)
+    return load_runs(exported, _prepare_customers, load, lake, run, load_at)
 
 
 def clean_customers(exported: DataFrame) -> DataFrame:

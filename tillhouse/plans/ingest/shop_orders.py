@@ -57,10 +57,12 @@ def ingest_shop_orders(
     return load_shop_orders(lines, Lake(spark, lake_dir), run, load_at).read_all()
 
 
-def load_shop_orders(lines: DataFrame, lake: Lake, run: datetime | None, load_at: datetime) -> Table:
+def load_shop_orders(
+    lines: DataFrame, lake: Lake, run: datetime | None, load_at: datetime, load: RawLoad = LOAD
+) -> Table:
     """Load export lines that carry their run and the name and time of their file."""
     required = ["interval_start", "file_name", "file_modified_at", *EXPORT_COLUMNS]
-    return load_runs(select_required(lines, required, "The order export"), prepare_orders, LOAD, lake, run, load_at)
+    return load_runs(select_required(lines, required, "The order export"), prepare_orders, load, lake, run, load_at)
 
 
 def prepare_orders(lines: DataFrame) -> Prepared:
