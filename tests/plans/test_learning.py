@@ -35,6 +35,15 @@ def area_under_roc(scores, outcomes):
     return (scores.rank()[outcomes].sum() - positives * (positives + 1) / 2) / positives / negatives
 
 
+def test_four_weeks_of_history_are_enough_to_rank_customers(spark, data_root, tmp_path):
+    statement = f"SELECT * FROM shop_order_lines WHERE {parse_time('created_at')} >= '2025-05-03 00:00:00+00'"
+    pq.write_table(run_sql(statement, str(data_root / "sf0.1")), feed_path(str(tmp_path), "shop_order_lines"))
+    scored = predict_repeat_purchase(spark, str(tmp_path)).toPandas()
+    outcomes = scored["bought_again"]
+    assert area_under_roc(scored["probability"], outcomes) >= area_under_roc(-scored["recency_days"], outcomes) - 0.05
+    assert scored["probability"].mean() == pytest.approx(outcomes.mean(), abs=0.12)
+
+
 def test_a_late_correction_does_not_change_earlier_features(spark, feeds):
     lines = [
         {**LINE, "interval_start": at("2025-01-31T23:00")},

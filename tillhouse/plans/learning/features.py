@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from datetime import date, timedelta
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from tillhouse.operators.dedup import last_per_key
 from tillhouse.plans.finance.currency import EURO
 from tillhouse.plans.staging.order_lines import ESSENTIAL_COLUMNS, parse_details, parse_essentials
 from tillhouse.session import checkpoint
-from tillhouse.sources.feeds import read_for_parsing
+from tillhouse.sources.feeds import read_feed
 from tillhouse.sources.lake import Lake, Layer
 from tillhouse.sources.table import Layout
 
@@ -20,7 +21,6 @@ MONTHLY_CUTOFFS = tuple(date(2025, month, 1) for month in range(2, 8))
 HORIZON_DAYS = 30
 FEATURES = ("recency_days", "tenure_days", "order_count", "orders_30d", "orders_90d", "product_count", "spend_eur")
 
-_TRAINING_PERIODS = 2
 _SUBJECT = ["cutoff_date", "customer_id"]
 
 
@@ -32,7 +32,7 @@ def customer_feature_table(
     Late rows and corrections never change an earlier cutoff, so the table is safe to train on. Cutoffs that are not
     named keep their partitions.
     """
-    versions = checkpoint(line_versions(read_for_parsing(spark, data_dir, "shop_order_lines"), cutoffs))
+    versions = checkpoint(line_versions(read_feed(spark, data_dir, "shop_order_lines"), cutoffs))
     # Lines are reduced to orders and to products before they are repeated for each cutoff.
     purchases = versions.groupBy("customer_id", "order_id", "day", "known_from", "replaced_from")
     purchases = _at_each(purchases.agg(F.sum("spend").alias("spend")), cutoffs).where(_counts_at(F.col("cutoff_date")))
@@ -94,18 +94,35 @@ def purchase_features(purchases: DataFrame) -> DataFrame:
     )
 
 
-def training_and_scoring_rows(staged: DataFrame, cutoff: date) -> tuple[DataFrame, DataFrame]:
-    """Features with the outcomes of the next thirty days, ``bought_again`` and ``next_spend``.
+class Examples(NamedTuple):
+    """Features with the outcomes ``bought_again`` and ``next_spend``, at earlier cutoffs and at the one to predict for.
 
-    The training rows stand at earlier cutoffs whose outcomes are over before ``cutoff``; the scoring rows stand at it.
+    Outcomes cover thirty days in ``scoring``, and ``training_days`` in ``training``.
+    """
+
+    training: DataFrame
+    scoring: DataFrame
+    training_days: int
+
+
+def training_and_scoring_rows(staged: DataFrame, cutoff: date) -> Examples:
+    """Training examples stand at the end of every earlier period with purchases, and say how many ``periods_ago``.
+
+    A period has thirty days, or half of the days with purchases while there are fewer than sixty of those.
     """
-    cutoffs = [cutoff - timedelta(days=HORIZON_DAYS * periods) for periods in range(_TRAINING_PERIODS + 1)]
     purchases = checkpoint(daily_purchases(staged))
-    upcoming = _at_each(purchases, cutoffs).where(F.date_diff("day", "cutoff_date").between(0, HORIZON_DAYS - 1))
+    days = purchases.where(F.col("day") < cutoff).select(F.date_diff(F.lit(cutoff), "day")).distinct()
+    ages = [age for (age,) in days.collect()]
+    span = min(max(len(ages) // 2, 1), HORIZON_DAYS)
+    cutoffs = [cutoff - timedelta(days=start) for start in {0, *((age - 1) // span * span for age in ages)}]
+
+    horizon = F.when(F.col("cutoff_date") == cutoff, HORIZON_DAYS).otherwise(span)
+    upcoming = _at_each(purchases, cutoffs).where(F.date_diff("day", "cutoff_date").between(0, horizon - 1))
     outcomes = upcoming.groupBy(*_SUBJECT).agg(F.lit(True).alias("bought_again"), total("spend").alias("next_spend"))
     examples = purchase_features(before_cutoffs(purchases, cutoffs)).join(outcomes, _SUBJECT, "left")
+    examples = examples.withColumn("periods_ago", F.date_diff(F.lit(cutoff), "cutoff_date") / span)
     examples = checkpoint(examples.fillna({"bought_again": False, "next_spend": 0}))
-    return examples.where(F.col("cutoff_date") < cutoff), examples.where(F.col("cutoff_date") == cutoff)
+    return Examples(examples.where("periods_ago > 0"), examples.where("periods_ago = 0"), span)
 
 
 def _purchase_columns() -> list[Column | str]:

@@ -1,10 +1,9 @@
 """Whether each web shop customer will order in the next thirty days, and for how much.
 
 Both models use rates rather than totals. Totals only ever grow, so a model trained at earlier cutoffs would take every
-customer for more active than they are.
+customer for more active than they are. Every past period is trained on, and weighs less the longer ago it was.
 """
 
-import math
 from datetime import date
 
 from pyspark.ml.classification import LogisticRegression
@@ -13,14 +12,24 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.operators.frames import literal_rows, union_all
 from tillhouse.plans.learning.features import HORIZON_DAYS, training_and_scoring_rows
-from tillhouse.plans.learning.linear_model import LEARNED_DECIMALS, LinearModel
+from tillhouse.plans.learning.linear_model import LinearModel
 from tillhouse.plans.period import LAST_MONTH
 from tillhouse.plans.staging.order_lines import shop_lines
 from tillhouse.sources.lake import Lake, Layer
 
-# With fewer examples of an outcome than this, only the overall level is learned.
-_MIN_EXAMPLES = 10
+# What is believed before any evidence, as examples that weigh a customer or two: recent, frequent buyers come back more
+# often than lapsed ones, and people spend what they usually do. With them the same models can be fitted to any history.
+_PRIOR_COLUMNS = """recency_days int, tenure_days int, order_count bigint, spend_eur int, bought_again boolean,
+    next_spend int, relevance double"""
+_PRIOR_RETURNS = [
+    (5, 30, 3, 0, True, 0, 0.7),
+    (5, 30, 3, 0, False, 0, 0.3),
+    (30, 30, 1, 0, True, 0, 0.3),
+    (30, 30, 1, 0, False, 0, 0.7),
+]
+_PRIOR_SPEND = [(5, 30, 3, 0, True, 1, 1.0)]
 # No customer is written off entirely.
 _MIN_FACTOR = 0.05
 
@@ -32,9 +41,10 @@ def predict_repeat_purchase(
 
     The model's weights and its quality on the period after the cutoff are stored in the analytics layer.
     """
-    training, customers = training_and_scoring_rows(shop_lines(spark, data_dir), cutoff)
+    training, customers, training_days = training_and_scoring_rows(shop_lines(spark, data_dir), cutoff)
     model = fit_repeat_purchase(training)
-    probability = 1 / (1 + F.exp(-model.apply(_activity_terms())))
+    # Where customers differ in pace, the odds of an order grow in proportion to the length of the period.
+    probability = 1 / (1 + F.exp(-model.apply(_activity_terms())) * training_days / HORIZON_DAYS)
     scored = customers.select("customer_id", "recency_days", "bought_again", probability.alias("probability"))
 
     labelled = scored.withColumn("label", F.col("bought_again").cast("double"))
@@ -57,8 +67,8 @@ def predict_customer_value(
 
     The model's weights and its quality on the period after the cutoff are stored in the analytics layer.
     """
-    training, customers = training_and_scoring_rows(shop_lines(spark, data_dir), cutoff)
-    model = fit_customer_value(training)
+    training, customers, training_days = training_and_scoring_rows(shop_lines(spark, data_dir), cutoff)
+    model = fit_customer_value(training.withColumn("next_spend", F.col("next_spend") * (HORIZON_DAYS / training_days)))
     scored = customers.select(
         "customer_id",
         F.col("spend_eur").alias("past_spend"),
@@ -79,12 +89,10 @@ def predict_customer_value(
 
 def fit_repeat_purchase(training: DataFrame) -> LinearModel:
     """A logistic regression of ordering again on how recently and how often a customer ordered."""
-    bought = F.col("bought_again")
-    buyers, others = training.agg(F.count_if(bought), F.count_if(~bought)).first()
-    if min(buyers, others) < _MIN_EXAMPLES:
-        return LinearModel(math.log((buyers + 1) / (others + 1)))
-    estimator = LogisticRegression(regParam=0.01, maxIter=30)
-    return LinearModel.fit(estimator, training, _activity_terms(), label=bought.cast("double"))
+    estimator = LogisticRegression(weightCol="weight", regParam=0.01, maxIter=30)
+    label = F.col("bought_again").cast("double")
+    examples = _with_prior(training, _PRIOR_RETURNS)
+    return LinearModel.fit(estimator, examples, _activity_terms(), label=label, weight=F.col("relevance"))
 
 
 def fit_customer_value(training: DataFrame) -> LinearModel:
@@ -93,12 +101,14 @@ def fit_customer_value(training: DataFrame) -> LinearModel:
     Each customer weighs as much as they usually spend, so the predictions add up to the total that was trained on. The
     terms lie between 0 and 1, so that one very large reseller cannot bend the model for everyone else.
     """
-    spend = _not_negative("next_spend")
-    spenders, spent, usual = training.agg(F.count_if(spend > 0), F.sum(spend), F.sum(_usual_spend())).first()
-    if spenders < _MIN_EXAMPLES:
-        return LinearModel(round(spent / usual, LEARNED_DECIMALS) if usual else 1.0)
-    estimator = LinearRegression(weightCol="weight", solver="normal", regParam=0.01)
-    return LinearModel.fit(estimator, training, _value_terms(), label=spend / _usual_spend(), weight=_usual_spend())
+    estimator = LinearRegression(weightCol="weight", solver="normal", regParam=0.001, standardization=False)
+    label, weight = _not_negative("next_spend") / _usual_spend(), F.col("relevance") * _usual_spend()
+    return LinearModel.fit(estimator, _with_prior(training, _PRIOR_SPEND), _value_terms(), label=label, weight=weight)
+
+
+def _with_prior(training: DataFrame, examples: list[tuple]) -> DataFrame:
+    prior = literal_rows(training.sparkSession, _PRIOR_COLUMNS, examples)
+    return union_all([training.withColumn("relevance", F.col("periods_ago") ** -2), prior])
 
 
 def _per_period(amount: Column) -> Column:
