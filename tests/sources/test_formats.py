@@ -51,6 +51,14 @@ def test_json_lines_ignore_unknown_fields_but_fail_on_a_broken_record(spark, tmp
         JSON_LINES.read(spark, str(tmp_path), parse_schema("id int")).collect()
 
 
+@pytest.mark.parametrize("ending", ["\n", "\r\n"])
+def test_line_breaks_inside_values_survive_either_line_ending(spark, tmp_path, ending):
+    lines = ["first,last", '"x\r\ny","x\ry\nz"', "plain, padded ", "empty,", "", ""]
+    (tmp_path / "in.csv").write_bytes(ending.join(lines).encode())
+    read = read_csv_by_name(spark, str(tmp_path / "in.csv"), parse_schema("first string, last string"))
+    assert rows_of(read) == [("empty", None), ("plain", " padded "), ("x\r\ny", "x\ry\nz")]
+
+
 def test_csv_columns_are_taken_by_name(spark, tmp_path):
     (tmp_path / "in.csv").write_bytes(b'\xef\xbb\xbfZIP,extra,id\r\n01050,x,1\r\n" a,""b"" ",y,2\r\n')
     read = read_csv_by_name(spark, str(tmp_path / "in.csv"), parse_schema("id int, zip string"))

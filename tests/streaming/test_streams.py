@@ -11,10 +11,10 @@ from functools import partial
 import pytest
 
 from tests.support import assert_matches_sql, at, executed_plan, rows_of, stopped_before_commit, values_of
-from tillhouse.errors import CheckFailedError, ConcurrentWriteError
+from tillhouse.errors import ConcurrentWriteError
 from tillhouse.sources.feeds import feed_path, feed_schema
 from tillhouse.sources.lake import Lake, Layer
-from tillhouse.streaming import sql
+from tillhouse.streaming import runner, sql
 from tillhouse.streaming.customer_files import ingest_customer_files
 from tillhouse.streaming.enrichment import stream_enrich_orders
 from tillhouse.streaming.hourly_orders import total_orders_by_hour
@@ -52,14 +52,14 @@ def test_each_customer_file_is_ingested_once(spark, tmp_path, lake):
             writer.writerows({"interval_start": "2025-03-01T05:00:00Z", **row} for row in rows)
 
     run = partial(ingest_customer_files, spark, str(landing), lake_dir=lake.root)
-    land("first.csv", {"row_id": 1, "id": " a ", "addresses_json": '{"street":\n"x"}'}, {"row_id": 2, "id": "nan"})
+    land("first.csv", {"row_id": 1, "id": " a ", "addresses_json": '{"street":\r\n"x"\n}'}, {"row_id": 2, "id": "nan"})
     with stopped_before_commit("l0_raw/streamed_customers", after=1):
         run()
     run()
     land("first.csv", {"row_id": 9, "id": "would show if the file were read again"})
     land("second.csv", {"row_id": 3, "id": "b"})
     customers = run()
-    assert rows_of(customers, "row_id", "id", "addresses_json") == [(1, "a", '{"street":\n"x"}'), (3, "b", None)]
+    assert rows_of(customers, "row_id", "id", "addresses_json") == [(1, "a", '{"street":\r\n"x"\n}'), (3, "b", None)]
     assert [path.rpartition("/")[2] for path in values_of(customers, "source_file")] == ["first.csv", "second.csv"]
     assert values_of(lake.table(Layer.QUARANTINE, "streamed_customers").read_all(), "id") == ["nan"]
 
@@ -107,9 +107,8 @@ def test_payments_are_remembered_exactly_as_long_as_a_repeat_can_be_in_time(spar
     assert values_of(lake.table(Layer.QUARANTINE, "late_payments").read_all(), "payment_tx_id") == ["late", "late"]
     assert remembered(lake, "payment_dedup", "payment_tx_id") == ["ahead"]
 
-    land("2025-03-02", out_of_order="2025-03-02")
-    with pytest.raises(CheckFailedError, match="out of order"):
-        run()
+    land("2025-03-02", straggler="2025-03-02", repeated="2025-03-01")
+    assert values_of(run(), "payment_tx_id") == ["ahead", "fresh", "just_in_time", "repeated", "straggler"]
 
 
 def test_hours_take_late_lines_count_orders_once_and_are_then_forgotten(spark, feeds, lake):
@@ -137,6 +136,38 @@ def test_hours_take_late_lines_count_orders_once_and_are_then_forgotten(spark, f
     assert rows_of(refused, "refused_as", "row_count") == [("too_late", 1), ("unusable", 1)]
     assert remembered(lake, "hourly_orders", "order_id") == ["ahead"]
 
+    land("2025-03-01T11:00", split="2025-03-01T10:00:00", straggler="2025-03-01T10:00:00")
+    assert rows_of(run())[0] == (at("2025-03-01T10:00"), "UNKNOWN", 5, 3, 10, 0)
+
+
+def test_a_backlog_is_cut_into_batches(spark, feeds, lake, monkeypatch):
+    monkeypatch.setattr(runner, "_BYTES_PER_CORE_AND_BATCH", 1)
+    for day in ("2025-05-01", "2025-03-01"):
+        data = feeds(payment_tx=[{"ingested_at": at(day)}])
+    assert dedup_payments(spark, feed_path(data, "payment_tx"), lake_dir=lake.root, state_partitions=2).count() == 2
+    assert lake.table(Layer.STAGING, "payment_messages").notes()["last_batch"] == 1
+
+
+def test_a_time_beyond_the_year_9999_stalls_no_stream(spark, feeds):
+    data = feeds(shop_order_lines=[{"order_id": "o1", "created_at": "9999-12-31T23:59:59-05:00"}])
+    assert total_orders_by_hour(spark, feed_path(data, "shop_order_lines")).count() == 1
+    assert stream_order_payment_match(spark, data).count() == 1
+
+
+def test_a_batch_of_one_row_rewrites_only_its_own_partitions(spark, feeds, lake):
+    def versions_after(data):
+        stream_stock_levels(spark, data, lake_dir=lake.root)
+        stream_order_payment_match(spark, data, lake_dir=lake.root)
+        names = ("stock_levels", "order_payment_matches")
+        return [lake.table(Layer.HARMONIZED, name).partition_versions().items() for name in names]
+
+    move = {"location_id": "w", "quantity": 1, "tx_type": "receipt", "tx_date": date(2025, 3, 1)}
+    moves = [{**move, "product_id": str(number)} for number in range(40)]
+    lines = [{"order_id": "o", "created_at": f"2025-03-{day}T00:00:00"} for day in range(10, 30)]
+    before = versions_after(feeds(stock_moves=moves, shop_order_lines=lines))
+    after = versions_after(feeds(stock_moves=moves[:1], shop_order_lines=lines[:1]))
+    assert all(len(old) >= 15 and len(new - old) == 1 for old, new in zip(before, after, strict=True))
+
 
 def test_stock_levels_follow_corrections_that_arrive_in_any_order(spark, feeds, lake):
     chance = random.Random(5)

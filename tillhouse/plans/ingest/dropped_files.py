@@ -32,8 +32,9 @@ def ingest_shop_customer_export(
 ) -> DataFrame:
     """Load the newest customer CSV of a folder as one run, and return the run's rows."""
     exported = _newest_export(spark, export_dir, shop_customers.EXPORT_COLUMNS)
-    # A file with quoted line breaks is read from top to bottom by one task, so these numbers are its row positions.
-    exported = exported.withColumns({"row_id": F.monotonically_increasing_id(), "interval_start": instant(run)})
+    # The rows are numbered once and for all, so that every later step and retry sees the same numbers.
+    exported = checkpoint(exported.withColumn("row_id", F.monotonically_increasing_id()))
+    exported = exported.withColumn("interval_start", instant(run))
     return _rows_of(run, shop_customers.load_shop_customers(exported, Lake(spark, lake_dir), run, load_at))
 
 

@@ -3,11 +3,13 @@
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType, StringType, StructField, StructType
+from pyspark.sql.types import DecimalType, StringType, StructField, StructType, TimestampType
 
-from tillhouse.errors import MissingInputError
+from tillhouse.errors import MissingInputError, SchemaError
+from tillhouse.operators.joins import lookup
+from tillhouse.session import checkpoint
 from tillhouse.sources import files
 from tillhouse.sources.folders import read_folders, write_folder
 from tillhouse.sources.schemas import require_columns
@@ -20,8 +22,12 @@ _CSV_DIALECT = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
-# For CSV files made elsewhere: any line ending is recognised, and empty text is null whether quoted or not.
-FOREIGN_CSV_OPTIONS = {**_CSV_DIALECT, **_TIMES, "multiLine": "true", "enforceSchema": "false", "mode": "FAILFAST"}
+# The reader only leaves line breaks inside values alone if it is told that lines end in a line feed.
+_CSV_READING = {**_CSV_DIALECT, **_TIMES, "multiLine": "true", "lineSep": "\n", "mode": "FAILFAST"}
+
+# For CSV files made elsewhere, whose lines may end in CR LF. They are read as text and passed to ``typed_csv_values``.
+# Empty text is null whether quoted or not, and a line that is just a carriage return is skipped like an empty one.
+FOREIGN_CSV_OPTIONS = {**_CSV_READING, "header": "false", "comment": "\r"}
 
 
 @dataclass(frozen=True)
@@ -49,12 +55,11 @@ JSON_LINES = TextFormat(
     read_options={**_TIMES, "mode": "FAILFAST"},
 )
 
-# Null is written as nothing and empty text as "". The reader only tells them apart if its null marker is neither,
-# and only leaves carriage returns inside values alone if it is told the line ending.
+# Null is written as nothing and empty text as "". The reader only tells them apart if its null marker is neither.
 CSV = TextFormat(
     "csv",
     write_options={**_CSV_DIALECT, **_TIMES, "lineSep": "\n"},
-    read_options={**FOREIGN_CSV_OPTIONS, "lineSep": "\n", "nullValue": "\uffffnull\uffff"},
+    read_options={**_CSV_READING, "enforceSchema": "false", "nullValue": "\uffffnull\uffff"},
 )
 
 
@@ -66,16 +71,42 @@ def read_csv_by_name(spark: SparkSession, path: str, schema: StructType) -> Data
     """
     if not files.exists(spark, path) or files.size_in_bytes(spark, path) == 0:
         raise MissingInputError(f"{path} is missing or empty")
-    header = spark.read.options(**FOREIGN_CSV_OPTIONS).csv(path).columns
+    header = [name.removesuffix("\r") for name in spark.read.options(**_CSV_READING).csv(path).columns]
     declared = {field.name.lower(): field for field in schema}
     as_in_file = StructType([declared.get(name.lower(), StructField(name, StringType())) for name in header])
     require_columns(as_in_file.names, schema.names, path)
-    rows = read_folders(spark, [path], "csv", as_in_file, FOREIGN_CSV_OPTIONS).select(*schema.names)
+    lines = read_folders(spark, [path], "csv", as_text(as_in_file), FOREIGN_CSV_OPTIONS)
+    lines = lines.withColumn("landed_file", F.col("_metadata.file_path"))
+    rows = typed_csv_values(lines, as_in_file).select(*schema.names)
     if not rows.take(1):
         raise MissingInputError(f"{path} has no rows")
     return rows
 
 
+def as_text(schema: StructType) -> StructType:
+    """The same columns, all as text."""
+    return StructType([StructField(name, StringType()) for name in schema.names])
+
+
+def typed_csv_values(lines: DataFrame, schema: StructType) -> DataFrame:
+    """The lines of foreign CSV files, each naming its ``landed_file``, as typed rows without the headers.
+
+    Every file must have the header of ``schema``. That line also shows whether the file's lines end in CR LF, in which
+    case the last value of each loses one carriage return.
+    """
+    *others, last = (F.col(f"`{name}`") for name in schema.names)
+    bare_last = F.nullif(F.regexp_replace(last, r"\r\z", ""), F.lit(""))
+    is_header = F.array(*map(F.lower, [*others, bare_last])) == F.lit([name.lower() for name in schema.names])
+    has_crlf = F.bool_or(F.when(is_header, last.endswith("\r")))
+    endings = checkpoint(lines.groupBy("landed_file").agg(has_crlf.alias("_has_crlf")))
+    if headless := endings.where("_has_crlf IS NULL").first():
+        raise SchemaError(f"{headless.landed_file} does not have the header {','.join(schema.names)}")
+
+    rows = lookup(lines.where(~is_header), endings, ["landed_file"])
+    rows = rows.withColumn(schema.names[-1], F.when(F.col("_has_crlf"), bare_last).otherwise(last)).drop("_has_crlf")
+    return rows.withColumns({field.name: _converted(field) for field in schema})
+
+
 def with_origin(rows: DataFrame) -> DataFrame:
     """Add the name and the modification time of the file that each row was read from."""
     return rows.select(
@@ -92,3 +123,12 @@ def newest_file(spark: SparkSession, folder: str, pattern: str = "*") -> str:
     if newest is None:
         raise MissingInputError(f"{folder} has no file that matches {pattern}")
     return newest
+
+
+def _converted(field: StructField) -> Column:
+    """A text column under its declared type. A value that does not fit is an error, whatever the session's mode."""
+    text = F.col(f"`{field.name}`")
+    is_time = isinstance(field.dataType, TimestampType)
+    value = F.try_to_timestamp(text, F.lit(_TIMES["timestampFormat"])) if is_time else text.try_cast(field.dataType)
+    complaint = F.concat(text, F.lit(f" is no {field.dataType.simpleString()}"))
+    return F.coalesce(value, F.when(text.isNotNull(), F.raise_error(complaint)))

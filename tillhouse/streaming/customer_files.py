@@ -2,11 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillhouse.functions.text import cleaned
 from tillhouse.plans.ingest.shop_customers import clean_customers
-from tillhouse.sources.formats import FOREIGN_CSV_OPTIONS
+from tillhouse.sources.feeds import feed_schema
+from tillhouse.sources.formats import FOREIGN_CSV_OPTIONS, as_text, typed_csv_values
 from tillhouse.sources.lake import Lake, Layer
+from tillhouse.sources.schemas import conform
 from tillhouse.sources.table import Layout
 from tillhouse.streaming.runner import Batch, read_landing, run_stream
 
@@ -19,16 +22,19 @@ def ingest_customer_files(
     Rows without an id go to the quarantine as they were written, and do not hold up the others.
     """
     lake = Lake(spark, lake_dir)
-    exported = read_landing(spark, landing_dir, "shop_customer_rows", "csv", **FOREIGN_CSV_OPTIONS)
-    exported = exported.withColumn("landed_file", F.col("_metadata.file_path"))
+    schema = feed_schema("shop_customer_rows")
+    lines = read_landing(spark, landing_dir, as_text(schema), "csv", **FOREIGN_CSV_OPTIONS)
+    lines = lines.withColumn("landed_file", F.col("_metadata.file_path"))
+    exported = conform(lines, StructType([*schema]).add("landed_file", "string"))
     customers = lake.table(Layer.RAW, "streamed_customers", Layout("ingested_at")).create(_accepted(exported).schema)
     quarantine = lake.table(Layer.QUARANTINE, "streamed_customers").create(exported.schema)
 
     def apply_batch(batch: Batch) -> None:
-        batch.append_to(quarantine, batch.rows.where(cleaned("id").isNull()))
-        batch.append_to(customers, _accepted(batch.rows))
+        rows = typed_csv_values(batch.rows, schema)
+        batch.append_to(quarantine, rows.where(cleaned("id").isNull()))
+        batch.append_to(customers, _accepted(rows))
 
-    run_stream(exported, "customer_files", lake, apply_batch, every)
+    run_stream(lines, "customer_files", lake, apply_batch, every)
     return customers.read_all()
 
 

@@ -10,12 +10,15 @@ from tillhouse.functions.money import total
 from tillhouse.functions.parsing import parse_amount, parse_quantity, parse_time
 from tillhouse.functions.text import currency_or_unknown, non_blank
 from tillhouse.operators.frames import compute_once, union_all
+from tillhouse.operators.merge import not_stored
+from tillhouse.sources.feeds import feed_schema
 from tillhouse.sources.lake import Lake, Layer
 from tillhouse.sources.schemas import parse_schema
 from tillhouse.sources.table import Layout
-from tillhouse.streaming.runner import Batch, first_sightings, read_landing_in_order, run_stream
+from tillhouse.streaming.runner import Batch, Horizon, first_sightings, read_landing, run_stream
 
 _GROUP = ("hour_start", "currency")
+_ORDER = (*_GROUP, "order_id")
 _MEASURES = ("line_count", "order_count", "total_quantity", "total_price")
 _TOTALS = """hour_start timestamp, currency string, line_count bigint, order_count bigint, total_quantity bigint,
     total_price decimal(38,9)"""
@@ -28,34 +31,45 @@ def total_orders_by_hour(
     lake_dir: str | None = None,
     late_hours: int = 48,
     every: str | None = None,
+    state_partitions: int | None = None,
 ) -> DataFrame:
-    """Add each batch of order lines to the stored hourly totals, and return them. Files must land in run order.
+    """Add each batch of order lines to the stored hourly totals, and return them.
 
     The stream's state holds only which orders each open hour has seen, so that an order counts once, and the watermark
     forgets an hour when no line can be in time for it. Totals are stored at once rather than when their hour closes.
-    Rows that are unusable or more than ``late_hours`` late are counted per run in a report.
+    Rows that are unusable or more than ``late_hours`` late are counted per run in a report. Counted orders are also
+    logged in a table, which is read only for files that land out of order.
     """
     lake = Lake(spark, lake_dir)
     totals = lake.table(Layer.ANALYTICS, "hourly_orders", Layout("hour_start", monthly=True))
     totals.create(parse_schema(_TOTALS))
     report = lake.table(Layer.REPORTS, "hourly_orders")
 
-    lines = _assessed_lines(read_landing_in_order(spark, landing_dir, "shop_order_lines"), timedelta(hours=late_hours))
+    exported = read_landing(spark, landing_dir, feed_schema("shop_order_lines"))
+    lines = _assessed_lines(exported, timedelta(hours=late_hours))
+    log = lake.table(Layer.STAGING, "counted_orders", Layout("hour_start", monthly=True, cluster_by=("hour_start",)))
+    log.create(lines.select(*_ORDER).schema)
     # An hour begins up to one hour before its lines. The watermark on run time holds back the one on hours, so that a
     # line dated in the future cannot close hours that are still open.
-    delay = f"{late_hours + 1} hours"
-    orders = lines.where(F.isnull("refused_as")).select(*_GROUP, "order_id").withWatermark("hour_start", delay)
-    first_seen = first_sightings(orders).select(*_GROUP, F.lit(1).alias("order_count"))
-    increments = union_all([lines.withWatermark("interval_start", delay).drop("order_id"), first_seen])
+    horizon = Horizon(log, timedelta(hours=late_hours + 1))
+    orders = lines.where(F.isnull("refused_as")).select(*_ORDER).withWatermark("hour_start", horizon.watermark_delay)
+    delivered = lines.withWatermark("interval_start", horizon.watermark_delay)
 
     def apply_batch(batch: Batch) -> None:
         refused = batch.rows.dropna(subset=["refused_as"]).groupBy("interval_start", "refused_as")
         batch.append_to(report, refused.agg(F.count("*").alias("row_count")))
-        counted = batch.rows.where(F.isnull("refused_as"))
-        touched = union_all([totals.read_partitions(totals.partitions_of(counted)), counted])
+        counted = batch.rows.where(F.isnotnull("interval_start") & F.isnull("refused_as"))
+        forgotten = horizon.excludes("hour_start")
+        sighted = batch.rows.where(F.isnull("interval_start") & ~forgotten).select(*_ORDER)
+        new_orders = sighted.union(not_stored(log, counted.where(forgotten).select(*_ORDER)))
+        stored = totals.read_partitions(totals.partitions_of(counted))
+        touched = union_all([stored, counted, new_orders.withColumn("order_count", F.lit(1))])
         batch.replace_in(totals, touched.groupBy(*_GROUP).agg(*(total(name).alias(name) for name in _MEASURES)))
+        # The log is committed last, so a batch that is handed over again finds the same new orders.
+        batch.append_to(log, new_orders, horizon.advanced_by(batch.rows, "interval_start"))
 
-    run_stream(increments, "hourly_orders", lake, apply_batch, every)
+    increments = union_all([delivered, first_sightings(orders)])
+    run_stream(increments, "hourly_orders", lake, apply_batch, every, state_partitions)
     return totals.read_all()
 
 

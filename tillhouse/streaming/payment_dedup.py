@@ -7,38 +7,52 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import is_later_than
 from tillhouse.operators.frames import union_all
+from tillhouse.operators.merge import not_stored
+from tillhouse.sources.feeds import feed_schema
 from tillhouse.sources.lake import Lake, Layer
 from tillhouse.sources.table import Layout
-from tillhouse.streaming.runner import Batch, first_sightings, read_landing_in_order, run_stream
+from tillhouse.streaming.runner import Batch, Horizon, first_sightings, read_landing, run_stream
 
 # Rows that agree in these columns are the same message. A correction differs in one of them.
 MESSAGE_COLUMNS = ["payment_tx_id", "source_ts", "channel_code", "order_id", "tx_type", "amount"]
 
 
 def dedup_payments(
-    spark: SparkSession, landing_dir: str, *, lake_dir: str | None = None, late_days: int = 7, every: str | None = None
+    spark: SparkSession,
+    landing_dir: str,
+    *,
+    lake_dir: str | None = None,
+    late_days: int = 7,
+    every: str | None = None,
+    state_partitions: int | None = None,
 ) -> DataFrame:
-    """Append each payment message once, and return the table. Files must land in the order of ``ingested_at``.
+    """Append each payment message once, and return the table.
 
     A row that is ingested more than ``late_days`` after it was sent goes to the quarantine instead. A message can
-    therefore be forgotten once ingestion has moved that far past its ``source_ts``. Late rows carry a watermark on
-    ingestion time, which holds back the one on ``source_ts`` if a sender's clock runs ahead.
+    therefore be forgotten once ingestion has moved that far past its ``source_ts``. A second watermark, on ingestion
+    time, holds back the first if a sender's clock runs ahead. Messages of a file that lands out of order are checked
+    against the table, so none is lost or repeated.
     """
     lake = Lake(spark, lake_dir)
-    payments = read_landing_in_order(spark, landing_dir, "payment_tx")
+    payments = read_landing(spark, landing_dir, feed_schema("payment_tx"))
     by_month_sent = Layout("source_ts", monthly=True, cluster_by=("source_ts",))
     table = lake.table(Layer.STAGING, "payment_messages", by_month_sent).create(payments.select(MESSAGE_COLUMNS).schema)
     quarantine = lake.table(Layer.QUARANTINE, "late_payments").create(payments.schema)
 
     is_late = is_later_than("ingested_at", "source_ts", timedelta(days=late_days))
     # Spark drops a row that lies exactly on the watermark, but such a row is still in time.
-    delay = f"{late_days} days 1 second"
-    messages = first_sightings(payments.where(~is_late).select(MESSAGE_COLUMNS).withWatermark("source_ts", delay))
-    late_rows = payments.withWatermark("ingested_at", delay).where(is_late).select(F.struct("*").alias("late_row"))
+    horizon = Horizon(table, timedelta(days=late_days, seconds=1))
+    in_time = payments.where(~is_late).select(MESSAGE_COLUMNS)
+    messages = first_sightings(in_time.withWatermark("source_ts", horizon.watermark_delay))
+    deliveries = payments.withWatermark("ingested_at", horizon.watermark_delay).select(F.struct("*").alias("delivered"))
 
     def apply_batch(batch: Batch) -> None:
-        batch.append_to(quarantine, batch.rows.where(F.isnotnull("late_row")).select("late_row.*"))
-        batch.append_to(table, batch.rows.where(F.isnull("late_row")).select(MESSAGE_COLUMNS))
-
-    run_stream(union_all([messages, late_rows]), "payment_dedup", lake, apply_batch, every)
+        delivered = batch.rows.where(F.isnotnull("delivered")).select("delivered.*")
+        batch.append_to(quarantine, delivered.where(is_late))
+        forgotten = horizon.excludes("source_ts")
+        sighted = batch.rows.where(F.isnull("delivered") & ~forgotten).select(MESSAGE_COLUMNS)
+        stragglers = not_stored(table, delivered.where(~is_late & forgotten).select(MESSAGE_COLUMNS))
+        batch.append_to(table, sighted.union(stragglers), horizon.advanced_by(delivered, "ingested_at"))
+
+    run_stream(union_all([messages, deliveries]), "payment_dedup", lake, apply_batch, every, state_partitions)
     return table.read_all()

@@ -1,7 +1,7 @@
 """Matching the streams of web shop orders and payments.
 
 A stream-to-stream join would need a watermark, and so drop late rows and hold unpaid orders back. Here both sides are
-stored by time, and each batch matches again just the periods that it touches.
+stored by day, and each batch matches again just its own order ids on the days that it touches.
 """
 
 from datetime import timedelta
@@ -9,10 +9,11 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.dates import next_month
+from tillhouse.functions.dates import days_later
 from tillhouse.functions.parsing import parse_time
 from tillhouse.functions.text import non_blank
 from tillhouse.operators.frames import compute_once, union_all
+from tillhouse.operators.joins import lookup
 from tillhouse.operators.running import accumulate, running_min, running_sum
 from tillhouse.sources.lake import Lake, Layer
 from tillhouse.sources.schemas import parse_schema
@@ -36,8 +37,8 @@ def stream_order_payment_match(
     payments = stream_feed(spark, data_dir, "payment_tx").where("channel_code = 'DTC' AND tx_type = 'payment'")
     payments = payments.select("order_id", "payment_tx_id", "tx_ts").dropna()
 
-    received = lake.table(Layer.STAGING, "shop_payments", Layout("tx_ts", monthly=True)).create(payments.schema)
-    matches = lake.table(Layer.HARMONIZED, "order_payment_matches", Layout("created_at", monthly=True))
+    received = lake.table(Layer.STAGING, "shop_payments", Layout("tx_ts")).create(payments.schema)
+    matches = lake.table(Layer.HARMONIZED, "order_payment_matches", Layout("created_at"))
     matches.create(parse_schema(_MATCHES))
 
     def apply_batch(batch: Batch) -> None:
@@ -45,10 +46,13 @@ def stream_order_payment_match(
         batch.append_to(received, new_payments.distinct())
         earliest_order = F.timestamp_micros(F.unix_micros("tx_ts") - _GRACE_MICROS)
         affected = batch.rows.select(F.explode(F.array("created_at", "tx_ts", earliest_order)).alias("created_at"))
-        months = matches.partitions_of(affected.dropna())
-        known_orders = union_all([matches.read_partitions(months).select(orders.columns), new_orders]).distinct()
-        candidates = received.read_partitions({*months, *map(next_month, months)})
-        batch.replace_in(matches, match_payments(known_orders, candidates))
+        days, order_ids = matches.partitions_of(affected.dropna()), batch.rows.select("order_id").distinct()
+        stored = matches.read_partitions(days)
+        known_orders = lookup(stored, order_ids, ["order_id"], "left_semi").select(orders.columns)
+        candidates = received.read_partitions({days_later(day, later) for day in days for later in (0, 1)})
+        candidates = lookup(candidates, order_ids, ["order_id"], "left_semi")
+        matched = match_payments(known_orders.union(new_orders).distinct(), candidates)
+        batch.replace_in(matches, matched.union(lookup(stored, order_ids, ["order_id"], "left_anti")), days)
 
     run_stream(union_all([orders, payments]), "order_payment_match", lake, apply_batch, every)
     return matches.read_all()

@@ -2,20 +2,20 @@
 
 from collections.abc import Callable, Collection
 from dataclasses import dataclass
+from datetime import timedelta
 
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
-from tillhouse.errors import CheckFailedError, ConcurrentWriteError, TillhouseError
+from tillhouse.errors import ConcurrentWriteError, TillhouseError
 from tillhouse.session import scoped_settings
 from tillhouse.sources.feeds import feed_path, feed_schema
 from tillhouse.sources.lake import Lake
 from tillhouse.sources.table import Notes, Partition, Table
 
 _BYTES_PER_CORE_AND_BATCH = 128 * 1024 * 1024
-_SECONDS_BETWEEN_CHECKS = 30
 
 _STATE_SETTINGS = {
     # State is kept on disk rather than on the heap, since days of it need not fit in memory.
@@ -42,10 +42,11 @@ class Batch:
     number: int
     rows: DataFrame
 
-    def append_to(self, table: Table, rows: DataFrame) -> None:
-        """Append rows on behalf of this batch."""
+    def append_to(self, table: Table, rows: DataFrame, notes: Notes | None = None) -> None:
+        """Append rows on behalf of this batch, and keep the table from piling up small writes."""
         if self._is_new_to(table):
-            table.append(rows, self._notes)
+            table.append(rows, {**self._notes, **(notes or {})})
+            table.merge_small_writes()
 
     def replace_in(self, table: Table, rows: DataFrame, partitions: Collection[Partition] = ()) -> None:
         """Replace partitions, or all of an unpartitioned table, on behalf of this batch."""
@@ -63,25 +64,46 @@ class Batch:
         return notes.get("last_batch", -1) < self.number
 
 
+@dataclass(frozen=True)
+class Horizon:
+    """How far back a stream's state is sure to reach, going by the newest load that ``table`` has taken in.
+
+    Files may land in any order. A row from beyond the horizon may have been forgotten or ignored by the state, so it is
+    looked up in the table instead.
+    """
+
+    table: Table
+    delay: timedelta
+
+    def excludes(self, event_time: str) -> Column:
+        """Whether the state may know nothing about rows of that time."""
+        newest = self.table.notes().get("newest_load")
+        if newest is None:
+            return F.lit(False)
+        return F.unix_micros(event_time) <= newest - self.delay // timedelta(microseconds=1)
+
+    def advanced_by(self, rows: DataFrame, loaded_at: str) -> Notes:
+        """The note to commit to the table together with a batch."""
+        known = F.lit(self.table.notes().get("newest_load"))
+        return {"newest_load": rows.agg(F.greatest(F.max(F.unix_micros(loaded_at)), known)).first()[0]}
+
+    @property
+    def watermark_delay(self) -> str:
+        """The delay as ``withWatermark`` takes it."""
+        return f"{self.delay // timedelta(seconds=1)} seconds"
+
+
 def read_landing(
-    spark: SparkSession, folder: str, feed: str, file_format: str = "parquet", **options: str
+    spark: SparkSession, folder: str, schema: StructType, file_format: str = "parquet", **options: str
 ) -> DataFrame:
     """The files of a feed as they appear in ``folder``, with a backlog cut into batches that suit the cluster."""
     batch_bytes = spark.sparkContext.defaultParallelism * _BYTES_PER_CORE_AND_BATCH
-    return spark.readStream.load(folder, file_format, feed_schema(feed), maxBytesPerTrigger=batch_bytes, **options)
-
-
-def read_landing_in_order(spark: SparkSession, folder: str, feed: str) -> DataFrame:
-    """Like ``read_landing``, for Parquet deliveries that follow one another in time and feed a watermark.
-
-    Everything that has landed makes one batch, because the files within a delivery are in no particular order.
-    """
-    return spark.readStream.load(folder, "parquet", feed_schema(feed))
+    return spark.readStream.load(folder, file_format, schema, maxBytesPerTrigger=batch_bytes, **options)
 
 
 def stream_feed(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:
     """A feed of a data folder as a stream. Given as a pattern, its path may be a single file as well as a folder."""
-    return read_landing(spark, feed_path(data_dir, f"{{{feed}}}"), feed)
+    return read_landing(spark, feed_path(data_dir, f"{{{feed}}}"), feed_schema(feed))
 
 
 def first_sightings(rows: DataFrame) -> DataFrame:
@@ -96,9 +118,18 @@ def first_sightings(rows: DataFrame) -> DataFrame:
 
 
 def run_stream(
-    rows: DataFrame, name: str, lake: Lake, apply_batch: Callable[[Batch], None], every: str | None = None
+    rows: DataFrame,
+    name: str,
+    lake: Lake,
+    apply_batch: Callable[[Batch], None],
+    every: str | None = None,
+    state_partitions: int | None = None,
 ) -> None:
-    """Apply every batch of a stream. With ``every``, such as ``"5 minutes"``, go on waiting for new files."""
+    """Apply every batch of a stream. With ``every``, such as ``"5 minutes"``, go on waiting for new files.
+
+    The first start fixes ``state_partitions`` for good. It defaults to one per core, so name more if the cluster will
+    grow.
+    """
     spark = rows.sparkSession
     refusals: list[TillhouseError] = []
 
@@ -118,14 +149,11 @@ def run_stream(
 
     writer = rows.writeStream.outputMode("update").foreachBatch(handle)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    # Batches are sized by the cores, so one state partition per core is enough. The first start fixes their number.
-    partitions = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+    partitions = {"spark.sql.shuffle.partitions": str(state_partitions or spark.sparkContext.defaultParallelism)}
     with scoped_settings(spark, _STATE_SETTINGS | partitions):
         query = writer.start(checkpointLocation=lake.stream_progress(name))
     try:
-        while not query.awaitTermination(_SECONDS_BETWEEN_CHECKS):
-            _require_nothing_dropped(query, name)
-        _require_nothing_dropped(query, name)
+        query.awaitTermination()
     except StreamingQueryException:
         # Spark hands back only the text of an error in a batch.
         if refusals:
@@ -133,10 +161,3 @@ def run_stream(
         raise
     finally:
         query.stop()
-
-
-def _require_nothing_dropped(query: StreamingQuery, name: str) -> None:
-    """The jobs set late rows aside themselves, so a row behind the watermark means that files landed out of order."""
-    states = (state for progress in query.recentProgress for state in progress.stateOperators)
-    if any(state.numRowsDroppedByWatermark for state in states):
-        raise CheckFailedError(f"Files of the stream {name} landed out of order, and some of their rows were dropped")

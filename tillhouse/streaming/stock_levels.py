@@ -1,7 +1,8 @@
 """Current stock levels from a stream of moves and their corrections.
 
 A correction may come at any time, so no watermark could bound the state. It is kept in tables instead: the accepted
-versions of each move, the net change per position and day, and the levels that those add up to.
+versions of each move, the net change per position and day, and the levels that those add up to. All three are
+stored in hash buckets, and a batch reads and rewrites only the buckets that it touches.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,36 +17,42 @@ from tillhouse.sources.schemas import parse_schema
 from tillhouse.sources.table import Layout
 from tillhouse.streaming.runner import Batch, run_stream, stream_feed
 
-_DAILY_CHANGES = "product_id string, location_id string, tx_date date, quantity bigint, move_count bigint"
-_LEVELS = "product_id string, location_id string, on_hand bigint, move_count bigint, last_move_date date"
+_PLACE = ("position", *POSITION)
+_PLACE_COLUMNS = "position bigint, product_id string, location_id string"
+_DAILY_CHANGES = f"{_PLACE_COLUMNS}, tx_date date, quantity bigint, move_count bigint"
+_LEVELS = f"{_PLACE_COLUMNS}, on_hand bigint, move_count bigint, last_move_date date"
 
 
 def stream_stock_levels(
-    spark: SparkSession, data_dir: str, *, lake_dir: str | None = None, every: str | None = None
+    spark: SparkSession, data_dir: str, *, lake_dir: str | None = None, every: str | None = None, buckets: int = 32
 ) -> DataFrame:
     """Update the stored level of each product and location after every batch, and return the levels.
 
     A newer version of a move takes back the one before, even if it names another product or location. Copies and older
-    versions change nothing, in whatever order they arrive.
+    versions change nothing, in whatever order they arrive. The first start fixes ``buckets``; it should be well above
+    the number of moves in a usual batch.
     """
     lake = Lake(spark, lake_dir)
     moves = stream_feed(spark, data_dir, "stock_moves").select(*LEDGER_COLUMNS, "tx_type", *VERSION_ORDER)
-    accepted = lake.table(Layer.STAGING, "accepted_stock_moves", Layout(cluster_by=("tx_id",))).create(moves.schema)
-    daily = lake.table(Layer.HARMONIZED, "daily_stock_changes", Layout("tx_date", monthly=True, cluster_by=POSITION))
-    daily.create(parse_schema(_DAILY_CHANGES))
-    levels = lake.table(Layer.HARMONIZED, "stock_levels", Layout(cluster_by=POSITION)).create(parse_schema(_LEVELS))
+    by_move = Layout("tx_id", cluster_by=("tx_id",), buckets=buckets)
+    by_position = Layout("position", cluster_by=POSITION, buckets=buckets)
+    accepted = lake.table(Layer.STAGING, "accepted_stock_moves", by_move).create(moves.schema)
+    daily = lake.table(Layer.HARMONIZED, "daily_stock_changes", by_position).create(parse_schema(_DAILY_CHANGES))
+    levels = lake.table(Layer.HARMONIZED, "stock_levels", by_position).create(parse_schema(_LEVELS))
 
     def apply_batch(batch: Batch) -> None:
-        replacements = checkpoint(_replacements(batch.rows, accepted.read_all()))
+        rivals = accepted.read_partitions(accepted.partitions_of(batch.rows))
+        replacements = checkpoint(_replacements(batch.rows, rivals))
         changes = union_all([_signed(replacements.select("new.*"), 1), _signed(replacements.select("old.*"), -1)])
-        months = daily.partitions_of(changes)
-        batch.replace_in(daily, _net_per_day(union_all([daily.read_partitions(months), changes])), months)
-        batch.replace_in(levels, _refreshed(levels.read_all(), daily.read_all(), changes.select(*POSITION).distinct()))
+        touched, positions = daily.partitions_of(changes), changes.select(*POSITION).distinct()
+        batch.replace_in(daily, _net_per_day(union_all([daily.read_partitions(touched), changes])), touched)
+        refreshed = _refreshed(levels.read_partitions(touched), daily.read_partitions(touched), positions)
+        batch.replace_in(levels, refreshed, touched)
         # The versions are committed last, so a batch that is handed over again finds the same replacements.
         batch.append_to(accepted, replacements.select("new.*"))
 
     run_stream(moves, "stock_levels", lake, apply_batch, every)
-    return levels.read_all()
+    return levels.read_all().drop("position")
 
 
 def _replacements(arrived: DataFrame, accepted: DataFrame) -> DataFrame:
@@ -62,20 +69,21 @@ def _replacements(arrived: DataFrame, accepted: DataFrame) -> DataFrame:
 
 
 def _signed(versions: DataFrame, sign: int) -> DataFrame:
-    return only_moves(versions).withColumns({"quantity": F.col("quantity") * sign, "move_count": F.lit(sign)})
+    signed = {"position": F.xxhash64(*POSITION), "quantity": F.col("quantity") * sign, "move_count": F.lit(sign)}
+    return only_moves(versions).withColumns(signed)
 
 
 def _net_per_day(changes: DataFrame) -> DataFrame:
     sums = (F.sum(name).alias(name) for name in ("quantity", "move_count"))
-    return changes.groupBy(*POSITION, "tx_date").agg(*sums).where(F.col("move_count") > 0)
+    return changes.groupBy(*_PLACE, "tx_date").agg(*sums).where(F.col("move_count") > 0)
 
 
 def _refreshed(levels: DataFrame, daily: DataFrame, touched: DataFrame) -> DataFrame:
     """The levels, with those of the touched positions summed anew from their days."""
-    recounted = daily.join(touched, list(POSITION), "left_semi").groupBy(*POSITION)
+    recounted = daily.join(touched, list(POSITION), "left_semi").groupBy(*_PLACE)
     recounted = recounted.agg(
         F.sum("quantity").alias("on_hand"),
         F.sum("move_count").alias("move_count"),
         F.max("tx_date").alias("last_move_date"),
     )
-    return union_all([levels.join(touched, list(POSITION), "left_anti"), recounted])
+    return union_all([recounted, levels.join(touched, list(POSITION), "left_anti")])
