@@ -12,12 +12,14 @@ from tillhouse.plans.finance.currency import payments_in_euro
 from tillhouse.plans.finance.pricing import contract_price_as_of, tax_by_jurisdiction
 from tillhouse.plans.finance.receivables import credit_limit_exposure, fact_order_to_cash, receivables_ageing
 from tillhouse.plans.finance.revenue import net_sales
+from tillhouse.plans.harmonized import identity
 from tillhouse.plans.harmonized.history import customer_history_scd2
 from tillhouse.plans.harmonized.identity import customer_identity_clusters, near_duplicate_customers
 from tillhouse.plans.inventory.ledger import stock_count_variance, stock_running_balance
 from tillhouse.plans.inventory.positions import inventory_ageing
 from tillhouse.plans.period import LAST_DAY
 from tillhouse.plans.quality.loads import load_volume_anomalies
+from tillhouse.plans.semantic.facts import fact_orders
 
 
 def march(day):
@@ -181,3 +183,17 @@ def test_after_a_steady_fortnight_any_other_volume_stands_out(spark, feeds):
     data = feeds(payment_tx=[{"ingested_at": at(f"2025-03-{day:02d}")} for day in days])
     verdicts = rows_of(load_volume_anomalies(spark, data), "load_date", "verdict")
     assert verdicts == [(march(15), "normal"), (march(16), "low"), (march(17), "normal"), (march(18), "high")]
+
+
+def test_a_barcode_scanned_as_a_quantity_reaches_the_order_fact_exactly(spark, feeds):
+    data = feeds(pos_receipts=[{"receipt_lines": [{"quantity": 4006381333931, "unit_price": Decimal("1.99")}]}])
+    assert rows_of(fact_orders(spark, data), "amount", "amount_eur") == [(Decimal("7972698854522.69"),) * 2]
+
+
+def test_a_common_name_is_paired_once_across_its_tiles(spark, feeds, monkeypatch):
+    monkeypatch.setattr(identity, "_BEARERS_PER_TILE", 3)
+    person = {"last_name": "Oak", "address_json": '{"zip_code": "1"}'}
+    names = ["Ada"] * 10 + ["Ida"] * 5
+    customers = [{**person, "customer_id": f"c{number}", "first_name": name} for number, name in enumerate(names)]
+    pairs = rows_of(near_duplicate_customers(spark, feeds(master_customers=customers)), "left_id", "right_id")
+    assert len(set(pairs)) == len(pairs) == 15 * 14 // 2

@@ -3,6 +3,7 @@
 import json
 from bisect import bisect_left, bisect_right
 from collections import Counter
+from decimal import Decimal
 
 import pytest
 
@@ -66,6 +67,12 @@ def test_quantiles_are_totals_that_occur_near_the_right_rank(spark, data_root):
             assert first - slack <= share * count <= last + slack
 
 
+def test_a_quantile_keeps_more_digits_than_a_double_has(spark, feeds):
+    amount = Decimal("123456789.123456789")
+    data = feeds(pos_receipts=[{"total_amount": amount}])
+    assert rows_of(approx_receipt_quantiles(spark, data), "p50") == [(amount,)] * 2
+
+
 def assert_profile_is_close(profile, columns):
     assert [name for name, *_ in profile] == sorted(columns)
     for name, row_count, nulls, blanks, distinct, top_value, top_count in profile:

@@ -29,6 +29,7 @@ _HOT_COLUMNS = {
     "payment_tx": [("order_id",)],
     "stock_moves": [("product_id", "location_id", "tx_date")],
     "price_list": [("product_id",)],
+    "stock_snapshots": [("product_id", "location_id")],
 }
 
 _PADDINGS = [" ", "\t", "\u00a0", "\u2003 ", "\r\n", "\u3000", "\u200b"]
@@ -53,7 +54,7 @@ def write_rough_copy(data_dir: str, target: Path, seed: int = 7) -> str:
     for feed in FEEDS:
         table = pq.read_table(feed_path(data_dir, feed))
         rows = table.to_pylist()
-        fixed = {table.column_names[0], *_ALWAYS_FILLED, *(_LINEAGE if feed in TYPED_FEEDS else ())}
+        fixed = {table.column_names[0], *_ALWAYS_FILLED, *(_LINEAGE if "load_at" in table.column_names else ())}
         for row in rows:
             identity = row["ingestion_uuid" if feed in TYPED_FEEDS else table.column_names[0]]
             chance = random.Random(f"{seed} {feed} {identity}")

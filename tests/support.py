@@ -39,10 +39,11 @@ def feed_rows(feed: str, rows: Sequence[Mapping[str, object]]) -> pa.Table:
             "file_name": "export.csv",
             "pull_date": date(2025, 3, 1),
         }
-        if feed in TYPED_FEEDS:
+        if "load_at" in feed_schema(feed).names:
             defaults |= dict.fromkeys(("ingested_at", "load_at", "source_ts"), row.get("ingested_at", start))
-            defaults |= dict.fromkeys((TYPED_FEEDS[feed].key, "ingestion_uuid"), f"{number:08d}")
-            defaults |= {"load_id": "load", "source_file": "file", "channel_code": "DTC"}
+            defaults |= {"load_id": "load", "source_file": "file", "ingestion_uuid": f"{number:08d}"}
+        if feed in TYPED_FEEDS:
+            defaults |= {TYPED_FEEDS[feed].key: f"{number:08d}", "channel_code": "DTC"}
         complete.append({**defaults, **row})
     return pa.Table.from_pylist(complete, to_arrow_schema(feed_schema(feed)))
 
@@ -68,11 +69,10 @@ def values_of(rows: DataFrame, column: str) -> list:
 
 
 def run_sql(statement: str, data_dir: str) -> pa.Table:
-    """Run DuckDB SQL with the feeds of a data folder as views."""
+    """Run DuckDB SQL with the tables of a data folder as views."""
     with duckdb.connect() as connection:
-        for feed in FEEDS:
-            path = Path(feed_path(data_dir, feed))
-            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(feed)
+        for path in Path(data_dir).glob("*.parquet"):
+            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
         return connection.sql(statement).to_arrow_table()
 
 

@@ -11,7 +11,7 @@ from tillhouse.functions.dates import utc_day
 from tillhouse.functions.money import total
 from tillhouse.functions.text import non_blank
 from tillhouse.operators.frames import labelled_union
-from tillhouse.sources.feeds import read_for_parsing
+from tillhouse.sources.feeds import read_feed
 from tillhouse.sources.lake import Lake, Layer
 
 # 2^14 hashes take 128 KiB and give a standard error of 0.8%.
@@ -23,7 +23,7 @@ def approx_distinct_orders(spark: SparkSession, data_dir: str, *, lake_dir: str
 
     Distinct counts of days cannot be added up, but their summaries can be combined without reading the lines again.
     """
-    summaries = summarize_days(read_for_parsing(spark, data_dir, "shop_order_lines"))
+    summaries = summarize_days(read_feed(spark, data_dir, "shop_order_lines"))
     return estimate_periods(Lake(spark, lake_dir).store(Layer.ANALYTICS, "daily_order_sketches", summaries))
 
 

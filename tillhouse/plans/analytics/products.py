@@ -15,7 +15,7 @@ from tillhouse.operators.running import accumulate, running_count, running_sum
 from tillhouse.plans.harmonized.order_lines import all_order_lines
 from tillhouse.plans.semantic.dimensions import describe_products
 from tillhouse.session import checkpoint
-from tillhouse.sources.feeds import read_feed, read_for_parsing, read_latest
+from tillhouse.sources.feeds import read_feed, read_latest
 
 # A product is in a class while those ranked before it hold less than this percentage of all revenue.
 _CLASS_LIMITS = {"A": 80, "B": 95}
@@ -61,7 +61,7 @@ def basket_affinity(spark: SparkSession, data_dir: str, *, min_orders: int = 3)
     Confidence is the share of the first product's orders that also hold the second. A lift above 1 means that the two
     sell together more often than by chance.
     """
-    lines = read_for_parsing(spark, data_dir, "shop_order_lines")
+    lines = read_feed(spark, data_dir, "shop_order_lines")
     items = compute_once(lines, basket=non_blank("order_id"), item=non_blank("product_id"))
     items = checkpoint(items.select("basket", "item").dropna().distinct())
     basket_count = items.agg(F.count_distinct("basket")).scalar()

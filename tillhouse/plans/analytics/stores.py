@@ -39,10 +39,18 @@ def approx_receipt_quantiles(spark: SparkSession, data_dir: str, *, accuracy: in
     Each estimate is a total that occurs, at a rank that is off by at most one in ``accuracy`` receipts.
     """
     receipts = read_latest(spark, data_dir, "pos_receipts").dropna(subset=["total_amount"])
-    quantiles = F.percentile_approx("total_amount", list(_QUANTILES.values()), accuracy)
-    measures = [F.count("*").alias("receipt_count"), *(quantiles[i].alias(name) for i, name in enumerate(_QUANTILES))]
-    per_store = receipts.groupBy("store_id").agg(*measures)
-    return labelled_union({"store": per_store, "all": receipts.agg(*measures)}, "grain")
+    totals = checkpoint(receipts.select("store_id", "total_amount"))
+    totals = labelled_union({"store": totals, "all": totals.drop("store_id")}, "grain")
+    group, rounded = ["grain", "store_id"], F.col("total_amount").cast("double")
+    quantiles = F.percentile_approx(rounded, list(_QUANTILES.values()), accuracy)
+    estimates = totals.groupBy(*group).agg(quantiles.alias("at"))
+    # The sketch works on doubles, so each estimate is traced back to a total that rounds to it.
+    exact = (
+        F.min(F.when(rounded == F.col("at")[position], F.col("total_amount"))).alias(name)
+        for position, name in enumerate(_QUANTILES)
+    )
+    estimated = lookup(totals, estimates, group, nulls_match=True)
+    return estimated.groupBy(*group).agg(F.count("*").alias("receipt_count"), *exact)
 
 
 def promotion_window_sales(spark: SparkSession, data_dir: str) -> DataFrame:

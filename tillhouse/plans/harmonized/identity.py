@@ -19,6 +19,7 @@ _CONTACT_COLUMNS = {
     "customer": ("master_customers", "customer_id", "email", "phone"),
     "account": ("master_accounts", "account_id", "company_email", "company_phone"),
 }
+_BEARERS_PER_TILE = 1000
 _MIN_PHONE_DIGITS = 7
 
 
@@ -70,9 +71,8 @@ def near_duplicate_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     names = people.groupBy("zip_code", "name").count()
     shared = names.where(F.col("count") > 1).selectExpr("zip_code", "name AS text_a", "name AS text_b", "0 AS distance")
     alike = union_all([similar_texts(names.drop("count"), "zip_code", "name"), shared])
-    pairs = lookup(alike, people.toDF("id_a", "zip_code", "text_a"), ["zip_code", "text_a"], "inner")
-    pairs = lookup(pairs, people.toDF("id_b", "zip_code", "text_b"), ["zip_code", "text_b"], "inner")
-    return pairs.where("distance > 0 OR id_a < id_b").select(
+    pairs = _bearers(alike, people, names).where("distance > 0 OR id_a < id_b")
+    return pairs.select(
         F.least("id_a", "id_b").alias("left_id"), F.greatest("id_a", "id_b").alias("right_id"), "zip_code", "distance"
     )
 
@@ -107,3 +107,20 @@ def cluster_buyers(contacts: DataFrame) -> DataFrame:
     buyers = contacts.select("buyer_id").distinct().join(leaders, F.col("buyer_id") == F.col("node"), "left")
     clustered = buyers.select("buyer_id", F.coalesce("parent", "buyer_id").alias("cluster_id"))
     return lookup(clustered, sizes, ["cluster_id"]).fillna({"cluster_size": 1})
+
+
+def _bearers(alike: DataFrame, people: DataFrame, names: DataFrame) -> DataFrame:
+    """Every two customers who bear a pair of names. A common name is cut into tiles, so that many tasks share it."""
+    tiled = names.select("zip_code", "name", F.ceil(F.col("count") / _BEARERS_PER_TILE).alias("tiles"))
+    for side in "ab":
+        alike = lookup(alike, tiled.toDF("zip_code", f"text_{side}", f"tiles_{side}"), ["zip_code", f"text_{side}"])
+    alike, tile = checkpoint(alike), ["zip_code", "text_a", "text_b", "distance", "tile_a", "tile_b"]
+    tasks = int(alike.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def bearers_of(own: str, other: str) -> DataFrame:
+        found = lookup(alike, people.toDF(f"id_{own}", "zip_code", f"text_{own}"), ["zip_code", f"text_{own}"], "inner")
+        found = found.withColumn(f"tile_{own}", F.pmod(F.xxhash64(f"id_{own}"), f"tiles_{own}"))
+        found = found.withColumn(f"tile_{other}", F.explode(F.sequence(F.lit(0), F.col(f"tiles_{other}") - 1)))
+        return found.select(*tile, f"id_{own}").repartition(tasks, *tile)
+
+    return bearers_of("a", "b").join(bearers_of("b", "a"), tile)

@@ -11,7 +11,7 @@ from tillhouse.functions.text import currency_or_unknown
 from tillhouse.operators.frames import compute_once
 from tillhouse.plans.ingest.shop_orders import prepare_orders
 from tillhouse.plans.staging.order_lines import market_lines, shop_lines
-from tillhouse.sources.feeds import read_feed, read_for_parsing, read_latest
+from tillhouse.sources.feeds import read_feed, read_latest
 
 
 def line_total_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,7 +21,7 @@ def line_total_check(spark: SparkSession, data_dir: str) -> DataFrame:
     number are left to ``quarantine_shop_lines``.
     """
     totals = compute_once(
-        read_for_parsing(spark, data_dir, "shop_order_lines"),
+        read_feed(spark, data_dir, "shop_order_lines"),
         expected_total=line_amount(parse_quantity("quantity"), parse_amount("price")),
         stated_total=parse_amount("total_price"),
     )

@@ -10,7 +10,7 @@ from tillhouse.functions.keys import short_hash
 from tillhouse.functions.parsing import Parser, is_malformed, parse_amount, parse_flag, parse_quantity, parse_time
 from tillhouse.functions.text import cleaned
 from tillhouse.operators.frames import labelled_union
-from tillhouse.sources.feeds import read_feed, read_for_parsing
+from tillhouse.sources.feeds import read_feed
 
 # The columns of the landed feeds that are text as exported but mean something else.
 TYPED_COLUMNS = {
@@ -33,7 +33,7 @@ def type_conversion_report(spark: SparkSession, data_dir: str) -> DataFrame:
     Later jobs read a malformed value as null or refuse its run, so this shows how much each column loses.
     """
     reports = {
-        feed: count_conversions(read_for_parsing(spark, data_dir, feed), parsers)
+        feed: count_conversions(read_feed(spark, data_dir, feed), parsers)
         for feed, parsers in TYPED_COLUMNS.items()
     }
     return labelled_union(reports, "table_name")

@@ -106,17 +106,19 @@ def load_audit_ledger(spark: SparkSession, data_dir: str, *, late_after_hours: i
     )
     load = ["table_name", "load_id"]
     is_late = is_later_than("load_at", "source_ts", timedelta(hours=late_after_hours))
-    counts = rows.groupBy(*load).agg(
+    # Rows with one ingestion id are copies, so after this single pass over the feeds each record is one row.
+    records = checkpoint(rows.groupBy(*rows.columns).agg(F.count("*").alias("copies")))
+    counts = records.groupBy(*load).agg(
         F.min("ingested_at").alias("ingested_at"),
         F.max("load_at").alias("load_at"),
-        F.count("*").alias("row_count"),
-        F.count_distinct("ingestion_uuid").alias("record_count"),
+        F.sum("copies").alias("row_count"),
+        F.count("*").alias("record_count"),
         F.count_distinct("key").alias("key_count"),
-        F.count_distinct(F.when(is_late, F.col("ingestion_uuid"))).alias("late_records"),
+        F.count_if(is_late).alias("late_records"),
     )
     # The least of a text can only be found by sorting, so it is taken from the few distinct file names.
-    sources = first_per_key(rows.select(*load, "source_file").distinct(), load, ["source_file"])
-    first_loads = first_per_key(rows, ["table_name", "key"], VERSION_ORDER)
+    sources = first_per_key(records.select(*load, "source_file").distinct(), load, ["source_file"])
+    first_loads = first_per_key(records, ["table_name", "key"], VERSION_ORDER)
     new_keys = first_loads.groupBy(*load).agg(F.count("*").alias("new_key_count"))
     ledger = sources.join(counts, load).join(new_keys, load, "left").fillna({"new_key_count": 0})
     return ledger.select(*ledger.drop("late_records").columns, "late_records")

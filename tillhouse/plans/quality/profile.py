@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.text import trimmed
 from tillhouse.operators.frames import literal_rows
-from tillhouse.sources.feeds import read_for_parsing
+from tillhouse.sources.feeds import read_feed
 
 # 2^14 registers give a standard error of 0.8%; 2,000 counters are off by less than 0.2% of the rows.
 _DISTINCT_SKETCH_BITS = 14
@@ -19,7 +19,7 @@ def approx_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
     It is the first thing to look at when an export changes, and shows which keys are skewed.
     """
-    lines = read_for_parsing(spark, data_dir, "shop_order_lines")
+    lines = read_feed(spark, data_dir, "shop_order_lines")
     return profile_text_columns(lines, lines.columns[lines.columns.index("order_id") :])
 
 

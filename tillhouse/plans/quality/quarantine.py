@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillhouse.operators.frames import union_all
 from tillhouse.plans.staging.order_lines import ESSENTIAL_COLUMNS, parse_details, parse_essentials
 from tillhouse.session import checkpoint
-from tillhouse.sources.feeds import read_for_parsing
+from tillhouse.sources.feeds import read_feed
 from tillhouse.sources.lake import Lake, Layer
 from tillhouse.sources.table import Layout
 
@@ -19,7 +19,7 @@ def quarantine_shop_lines(spark: SparkSession, data_dir: str, *, lake_dir: str |
     Both counts per run are stored as a report.
     """
     lake, by_run = Lake(spark, lake_dir), Layout("interval_start", monthly=True, cluster_by=("interval_start",))
-    accepted, rejected = split_lines(read_for_parsing(spark, data_dir, "shop_order_lines"))
+    accepted, rejected = split_lines(read_feed(spark, data_dir, "shop_order_lines"))
     accepted = lake.store(Layer.STAGING, "accepted_shop_lines", accepted, by_run)
     rejected = lake.store(Layer.QUARANTINE, "shop_order_lines", rejected, by_run)
 

@@ -11,7 +11,7 @@ from tillhouse.operators.dedup import last_per_key
 from tillhouse.operators.frames import compute_once
 from tillhouse.plans.ingest.market_payloads import assess_pulls, order_records
 from tillhouse.session import checkpoint
-from tillhouse.sources.feeds import read_for_parsing
+from tillhouse.sources.feeds import read_feed
 from tillhouse.sources.lake import Lake, Layer
 
 LINE_PARSERS = {
@@ -31,30 +31,30 @@ LINE_PARSERS = {
 # A line is usable if all of these can be read.
 ESSENTIAL_COLUMNS = ("order_item_id", "order_id", "created_at", "quantity", "price", "total_price")
 
-_SHOP_ARRIVAL = ("row_id",)
-_MARKET_ARRIVAL = ("pull_id", "position")
+SHOP_ARRIVAL = ("row_id",)
+MARKET_ARRIVAL = ("pull_id", "position")
 
 
 def stage_shop_lines(spark: SparkSession, data_dir: str, *, lake_dir: str | None = None) -> DataFrame:
     """The last usable version of each web shop line. How many rows were unusable or replaced is stored as a report."""
-    parsed = parse_essentials(read_for_parsing(spark, data_dir, "shop_order_lines"))
-    return _stage_and_report(parsed, _SHOP_ARRIVAL, Lake(spark, lake_dir), "stage_shop_lines")
+    parsed = parse_essentials(read_feed(spark, data_dir, "shop_order_lines"))
+    return _stage_and_report(parsed, SHOP_ARRIVAL, Lake(spark, lake_dir), "stage_shop_lines")
 
 
 def stage_market_lines(spark: SparkSession, data_dir: str, *, lake_dir: str | None = None) -> DataFrame:
     """The last usable version of each marketplace line, with the same report as for the web shop."""
-    parsed = _parse_market_lines(read_for_parsing(spark, data_dir, "market_order_pulls"))
-    return _stage_and_report(parsed, _MARKET_ARRIVAL, Lake(spark, lake_dir), "stage_market_lines")
+    parsed = parse_market_lines(read_feed(spark, data_dir, "market_order_pulls"))
+    return _stage_and_report(parsed, MARKET_ARRIVAL, Lake(spark, lake_dir), "stage_market_lines")
 
 
 def shop_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of ``stage_shop_lines`` as a plan for other jobs to build on; nothing is stored."""
-    return last_usable(parse_essentials(read_for_parsing(spark, data_dir, "shop_order_lines")), _SHOP_ARRIVAL)
+    return last_usable(parse_essentials(read_feed(spark, data_dir, "shop_order_lines")), SHOP_ARRIVAL)
 
 
 def market_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of ``stage_market_lines`` as a plan for other jobs to build on; nothing is stored."""
-    return last_usable(_parse_market_lines(read_for_parsing(spark, data_dir, "market_order_pulls")), _MARKET_ARRIVAL)
+    return last_usable(parse_market_lines(read_feed(spark, data_dir, "market_order_pulls")), MARKET_ARRIVAL)
 
 
 def parse_essentials(lines: DataFrame) -> DataFrame:
@@ -68,10 +68,10 @@ def parse_details(parsed: DataFrame) -> DataFrame:
     return parsed.withColumns(details)
 
 
-def last_usable(parsed: DataFrame, arrival: Sequence[str]) -> DataFrame:
-    """For each line, the usable row that arrived last. An unusable later row does not hide it."""
+def last_usable(parsed: DataFrame, arrival: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
+    """For each line, the usable row that arrived last, plus the columns in ``keep``. Unusable rows hide nothing."""
     last = last_per_key(parsed.dropna(subset=ESSENTIAL_COLUMNS), ["order_item_id"], arrival)
-    return parse_details(last).select(*LINE_PARSERS, F.col("interval_start").alias("ingested_at"))
+    return parse_details(last).select(*LINE_PARSERS, F.col("interval_start").alias("ingested_at"), *keep)
 
 
 def staging_losses(parsed: DataFrame) -> DataFrame:
@@ -86,7 +86,8 @@ def staging_losses(parsed: DataFrame) -> DataFrame:
     ).fillna(0)
 
 
-def _parse_market_lines(pulls: DataFrame) -> DataFrame:
+def parse_market_lines(pulls: DataFrame) -> DataFrame:
+    """The lines of all accepted responses, with their essential columns typed."""
     return parse_essentials(order_records(assess_pulls(pulls), list(LINE_PARSERS)))
 
 

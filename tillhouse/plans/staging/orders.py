@@ -13,7 +13,7 @@ from tillhouse.plans.ingest.buyers import with_buyer_details
 from tillhouse.plans.ingest.market_payloads import assess_pulls, order_records
 from tillhouse.plans.staging.order_lines import market_lines, shop_lines
 from tillhouse.session import checkpoint
-from tillhouse.sources.feeds import read_buyer_lookups, read_for_parsing, read_latest
+from tillhouse.sources.feeds import read_buyer_lookups, read_feed, read_latest
 from tillhouse.sources.seeds import ORDER_STATUS_MAPPING, SOURCE_SYSTEMS
 
 
@@ -56,7 +56,7 @@ def buyer_name_by_flag(spark: SparkSession, data_dir: str) -> DataFrame:
     The raw load prefers the company's name wherever there is one. This view is for ids that are both a person and an
     account, where only the order says who bought.
     """
-    pulls = assess_pulls(read_for_parsing(spark, data_dir, "market_order_pulls"))
+    pulls = assess_pulls(read_feed(spark, data_dir, "market_order_pulls"))
     records = order_records(pulls, ["order_id", "customer_id", "is_b2b"])
     orders = records.select("order_id", "customer_id", parse_flag("is_b2b").alias("is_b2b")).distinct()
     customers, accounts = read_buyer_lookups(spark, data_dir)

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tillhouse.functions.keys import rows_digest
 from tillhouse.operators.dedup import latest_versions
-from tillhouse.sources import files
-from tillhouse.sources.contracts import TableContract
+from tillhouse.sources.contracts import LOAD_COLUMNS, TableContract
 from tillhouse.sources.schemas import parse_schema, require_same_types
 
 # Exports, API responses and hand-kept files, with their text as it was written. The first column numbers the rows.
@@ -28,6 +28,9 @@ LANDED_FEEDS = {
     "dated_rules": """rule_id bigint, rule_kind string, from_currency string, to_currency string, jurisdiction string,
         tax_category string, rate decimal(38,9), valid_from date, valid_to date, promo_code string,
         discount_type string, discount_value bigint, start_ts timestamp, end_ts timestamp""",
+    "stock_snapshots": f"""row_id bigint, channel_code string, snapshot_date date, location_id string,
+        product_id string, quantity bigint, ingested_at timestamp, {LOAD_COLUMNS}""",
+    "source_records": f"row_id bigint, raw_table string, record string, ingested_at timestamp, {LOAD_COLUMNS}",
 }
 
 _RECEIPT_ELEMENT_IDS = ("receipt_lines.receipt_line_id", "tenders.tender_id", "return_lines.return_id")
@@ -94,8 +97,6 @@ PRICE_LIST = TableContract(
 # Typed, append-only feeds. A key comes again whenever its record is corrected or delivered twice.
 TYPED_FEEDS = {feed.name: feed for feed in (POS_RECEIPTS, WHOLESALE_ORDERS, PAYMENT_TX, STOCK_MOVES, PRICE_LIST)}
 
-_ROW_GROUP_BYTES = 128 * 1024 * 1024
-
 
 def feed_path(data_dir: str, name: str) -> str:
     """Where a feed lies in a data folder."""
@@ -112,6 +113,12 @@ def read_feed(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(feed_schema(name)).parquet(feed_path(data_dir, name))
 
 
+def feed_digest(spark: SparkSession, data_dir: str, name: str) -> str:
+    """Changes whenever a file of the feed comes, goes or is written again. No file is opened for it."""
+    listing = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(feed_path(data_dir, name))
+    return str(listing.agg(rows_digest("path", "length", "modificationTime")).first()[0])
+
+
 def read_as_delivered(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """All rows of a feed with the columns that its files have, for loads that must notice drift.
 
@@ -122,18 +129,6 @@ def read_as_delivered(spark: SparkSession, data_dir: str, name: str) -> DataFram
     return rows
 
 
-def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """All rows of a landed feed whose text is about to be parsed.
-
-    A feed that fits one Parquet row group would be parsed by a single task, so it is dealt out to all cores first.
-    Larger feeds are parsed where they are read.
-    """
-    rows = read_feed(spark, data_dir, name)
-    if files.size_in_bytes(spark, feed_path(data_dir, name)) > _ROW_GROUP_BYTES:
-        return rows
-    return rows.repartition(spark.sparkContext.defaultParallelism, rows.columns[0])
-
-
 def read_latest(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The current version of every record of a typed feed."""
     return latest_versions(read_feed(spark, data_dir, name), TYPED_FEEDS[name].key)
