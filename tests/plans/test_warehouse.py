@@ -1,8 +1,9 @@
 from dataclasses import replace
+from datetime import date
 
 import pytest
 
-from tests.support import assert_matches_sql, file_stamps, stopped_before_commit, values_of
+from tests.support import assert_matches_sql, at, file_stamps, stopped_before_commit, values_of
 from tillhouse.errors import CheckFailedError
 from tillhouse.plans import warehouse
 from tillhouse.plans.sql import BUILD_WAREHOUSE, MODEL_STATEMENTS
@@ -24,14 +25,14 @@ def test_a_stopped_build_resumes_and_ends_with_the_right_models(spark, tiny_dir,
         assert_matches_sql(spark.table(f"{layer}_{name}").drop("month"), statement, tiny_dir)
 
 
-def test_only_a_new_revision_rebuilds_and_a_failed_key_test_keeps_the_old_table(spark, feeds, lake, monkeypatch):
+def test_new_input_rebuilds_and_a_failed_key_test_keeps_the_old_table(spark, feeds, lake, monkeypatch):
     def buyers_after_build(customer_id, revision):
         data = feeds(master_customers=[{"customer_id": customer_id}])
         built = build_warehouse(spark, data, lake_dir=lake.root, select=["dim_buyer"], revision=revision)
         return values_of(built, "row_count")
 
     assert buyers_after_build("a", revision=0) == [1]
-    assert buyers_after_build("b", revision=0) == [1]
+    assert buyers_after_build("b", revision=0) == [2]
     assert buyers_after_build("c", revision=1) == [3]
 
     monkeypatch.setattr(warehouse, "MODELS", [replace(model, key=("is_b2b",)) for model in warehouse.MODELS])
@@ -41,6 +42,21 @@ def test_only_a_new_revision_rebuilds_and_a_failed_key_test_keeps_the_old_table(
     assert lake.table(Layer.SEMANTIC, "dim_buyer").read_all().count() == 3
 
 
+def test_partial_builds_in_any_order_end_current_and_keep_untouched_months(spark, feeds, lake):
+    def orders_after(data, *select):
+        build_warehouse(spark, data, lake_dir=lake.root, select=select)
+        return lake.table(Layer.SEMANTIC, "fact_orders").partition_versions()
+
+    def land(day):
+        return feeds(pos_receipts=[{"transaction_ts": at(day), "receipt_lines": [{"quantity": 1}]}])
+
+    first = orders_after(land("2025-01-05"), "conformed_order_lines", "fact_orders")
+    data = land("2025-02-05")
+    assert orders_after(data, "fact_orders") == first
+    last = orders_after(data, "conformed_order_lines", "fact_orders")
+    assert set(last) == {date(2025, 1, 1), date(2025, 2, 1)} and first.items() < last.items()
+
+
 def test_models_are_selected_by_name_by_layer_and_downstream():
     def selected(*selection):
         return [model.name for model in select_models(selection)]

@@ -2,14 +2,16 @@
 
 import logging
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import date
+from hashlib import sha256
 from itertools import groupby
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.operators.checks import require_key
 from tillhouse.operators.frames import literal_rows
+from tillhouse.operators.merge import replace_changed
 from tillhouse.plans.analytics.channels import channel_months
 from tillhouse.plans.analytics.customers import monthly_base, score_buyers
 from tillhouse.plans.harmonized.history import customer_versions
@@ -18,8 +20,8 @@ from tillhouse.plans.period import CLOSING_DAY
 from tillhouse.plans.semantic.dimensions import business_calendar, describe_buyers, describe_products
 from tillhouse.plans.semantic.facts import ORDERS_LAYOUT, orders_from_lines
 from tillhouse.plans.staging.order_lines import market_lines, shop_lines
-from tillhouse.session import side_by_side
-from tillhouse.sources.feeds import read_feed, read_latest
+from tillhouse.session import checkpoint, side_by_side
+from tillhouse.sources.feeds import feed_digest, read_feed, read_latest
 from tillhouse.sources.lake import Lake, Layer
 from tillhouse.sources.table import Layout
 
@@ -45,13 +47,18 @@ class Inputs:
 
 @dataclass(frozen=True)
 class Model:
-    """A view or table of the warehouse. ``define`` is given the inputs and then the rows of the models in ``needs``."""
+    """A view or table of the warehouse. ``define`` is given the inputs and then the rows of the models in ``needs``.
+
+    ``feeds`` and ``is_dated`` declare which of the inputs it reads, and so when it must be built again.
+    """
 
     name: str
     layer: Layer
     key: tuple[str, ...]
     define: Callable[..., DataFrame]
     needs: tuple[str, ...] = ()
+    feeds: tuple[str, ...] = ()
+    is_dated: bool = False
     key_is_unique: bool = True
     layout: Layout | None = None
 
@@ -62,14 +69,27 @@ class Model:
 
 # In layer order. A model needs only models of earlier layers, so those of one layer can be built side by side.
 MODELS = (
-    Model("stage_shop_lines", Layer.STAGING, ("order_item_id",), lambda on: shop_lines(on.spark, on.data_dir)),
-    Model("stage_market_lines", Layer.STAGING, ("order_item_id",), lambda on: market_lines(on.spark, on.data_dir)),
+    Model(
+        "stage_shop_lines",
+        Layer.STAGING,
+        ("order_item_id",),
+        lambda on: shop_lines(on.spark, on.data_dir),
+        feeds=("shop_order_lines",),
+    ),
+    Model(
+        "stage_market_lines",
+        Layer.STAGING,
+        ("order_item_id",),
+        lambda on: market_lines(on.spark, on.data_dir),
+        feeds=("market_order_pulls",),
+    ),
     Model(
         "conformed_order_lines",
         Layer.HARMONIZED,
         ("order_key",),
         lambda on, *staged: conform_order_lines(*staged, on.latest("pos_receipts"), on.latest("wholesale_orders")),
         needs=("stage_shop_lines", "stage_market_lines"),
+        feeds=("pos_receipts", "wholesale_orders"),
         key_is_unique=False,
         layout=ORDER_LINES_LAYOUT,
     ),
@@ -78,19 +98,28 @@ MODELS = (
         Layer.HARMONIZED,
         ("customer_id", "version_no"),
         lambda on: customer_versions(on.feed("shop_customer_rows")),
+        feeds=("shop_customer_rows",),
     ),
     Model(
         "dim_date",
         Layer.SEMANTIC,
         ("calendar_date",),
         lambda on: business_calendar(on.feed("pos_receipts"), on.feed("wholesale_orders"), on.feed("payment_tx")),
+        feeds=("pos_receipts", "wholesale_orders", "payment_tx"),
+    ),
+    Model(
+        "dim_product",
+        Layer.SEMANTIC,
+        ("product_id",),
+        lambda on: describe_products(on.feed("market_catalog_rows")),
+        feeds=("market_catalog_rows",),
     ),
-    Model("dim_product", Layer.SEMANTIC, ("product_id",), lambda on: describe_products(on.feed("market_catalog_rows"))),
     Model(
         "dim_buyer",
         Layer.SEMANTIC,
         ("buyer_id",),
         lambda on: describe_buyers(on.feed("master_customers"), on.feed("master_accounts")),
+        feeds=("master_customers", "master_accounts"),
     ),
     Model(
         "fact_orders",
@@ -98,6 +127,7 @@ MODELS = (
         ("channel_code", "order_id"),
         lambda on, lines: orders_from_lines(lines, on.feed("dated_rules")),
         needs=("conformed_order_lines",),
+        feeds=("dated_rules",),
         layout=ORDERS_LAYOUT,
     ),
     Model(
@@ -106,6 +136,7 @@ MODELS = (
         ("buyer_id",),
         lambda on, orders: score_buyers(orders, on.as_of),
         needs=("fact_orders",),
+        is_dated=True,
     ),
     Model(
         "know_your_base",
@@ -113,6 +144,7 @@ MODELS = (
         ("order_month", "segment"),
         lambda on, orders: monthly_base(orders, on.feed("master_accounts")),
         needs=("fact_orders",),
+        feeds=("master_accounts",),
     ),
     Model(
         "know_your_sales_channel",
@@ -136,12 +168,13 @@ def build_warehouse(
 ) -> DataFrame:
     """Build all models, or the models and layers in ``select``, and return each one's row count.
 
-    Staging models become views. The others are written, tested and only then published, each with a note of the build
-    that made it. Running a build again keeps the models that it has finished; a new ``as_of`` day or ``revision`` is a
-    new build. If a model fails, those that need it are skipped, the rest are built, and then the failure is raised.
+    Staging models become views. The others are written, tested and only then published, each with a digest of the files
+    and models that it was made from. A model is kept while that digest and ``revision`` stay the same, which is how
+    a stopped build resumes, and months that come out unchanged keep their files. If a model fails, those that need it
+    are skipped, the rest are built, and then the failure is raised.
     """
-    inputs, lake = Inputs(spark, data_dir, as_of), Lake(spark, lake_dir)
-    build = f"{as_of}.{revision}"
+    models = select_models(select)
+    build = _Build(Inputs(spark, data_dir, as_of), Lake(spark, lake_dir), revision)
     row_counts: dict[str, int] = {}
     unusable: set[str] = set()
     failures: list[Exception] = []
@@ -152,13 +185,12 @@ def build_warehouse(
             unusable.add(model.name)
             return
         try:
-            row_counts[model.name] = _build(model, inputs, lake, build)
+            row_counts[model.name] = build.make(model)
         except Exception as failure:
             failure.add_note(f"while building {model.name}")
             failures.append(failure)
             unusable.add(model.name)
 
-    models = select_models(select)
     for _, models_of_layer in groupby(models, key=lambda model: model.layer):
         side_by_side(spark, attempt, models_of_layer)
     if failures:
@@ -181,22 +213,46 @@ def select_models(selection: Sequence[str]) -> list[Model]:
     return selected
 
 
-def _build(model: Model, inputs: Inputs, lake: Lake, build: str) -> int:
-    if model.layer is Layer.STAGING:
-        view = f"{model.layer}_{model.name}"
-        _define(model, inputs, lake).createOrReplaceTempView(view)
-        return model.test(lake.spark.table(view))
-    table = lake.table(model.layer, model.name, model.layout)
-    if table.notes().get("build") == build:
-        logger.info("Keeping %s, which build %s has already made", model.name, build)
-    else:
-        table.replace_all(_define(model, inputs, lake), {"build": build}, audit=model.test)
-    return table.read_all().count()
+@dataclass(frozen=True)
+class _Build:
+    inputs: Inputs
+    lake: Lake
+    revision: int
+    staged: dict[str, DataFrame] = field(default_factory=dict)
+    feed_digests: dict[str, str] = field(default_factory=dict)
+
+    def make(self, model: Model) -> int:
+        """Bring one model up to date and return its number of rows."""
+        # The digest is taken before anything is read, so a file that lands meanwhile shows as a change next time.
+        digest = self._digest_of_inputs(model)
+        if model.layer is Layer.STAGING:
+            view = self._define(model)
+            view.createOrReplaceTempView(f"{model.layer}_{model.name}")
+            self.staged[model.name] = checkpoint(view)
+            return model.test(self.staged[model.name])
+        table = self.lake.table(model.layer, model.name, model.layout)
+        if table.notes().get("inputs") == digest:
+            logger.info("Keeping %s, whose inputs are unchanged", model.name)
+        else:
+            replace_changed(table, self._define(model), {"inputs": digest}, model.test)
+        return table.read_all().count()
+
+    def _define(self, model: Model) -> DataFrame:
+        return model.define(self.inputs, *(self._rows_of(_MODELS_BY_NAME[name]) for name in model.needs))
 
+    def _rows_of(self, model: Model) -> DataFrame:
+        if model.layer is not Layer.STAGING:
+            return self.lake.table(model.layer, model.name).read_all()
+        return self.staged[model.name] if model.name in self.staged else self._define(model)
 
-def _define(model: Model, inputs: Inputs, lake: Lake) -> DataFrame:
-    def rows_of(needed: Model) -> DataFrame:
-        is_view = needed.layer is Layer.STAGING
-        return _define(needed, inputs, lake) if is_view else lake.table(needed.layer, needed.name).read_all()
+    def _digest_of_inputs(self, model: Model) -> str:
+        for name in set(model.feeds) - set(self.feed_digests):
+            self.feed_digests[name] = feed_digest(self.inputs.spark, self.inputs.data_dir, name)
+        feeds = [self.feed_digests[name] for name in model.feeds]
+        parents = [self._version_of(_MODELS_BY_NAME[name]) for name in model.needs]
+        return sha256(repr((self.revision, model.is_dated and self.inputs.as_of, feeds, parents)).encode()).hexdigest()
 
-    return model.define(inputs, *(rows_of(_MODELS_BY_NAME[name]) for name in model.needs))
+    def _version_of(self, model: Model) -> str:
+        if model.layer is Layer.STAGING:
+            return self._digest_of_inputs(model)
+        return repr(self.lake.table(model.layer, model.name).partition_versions())
