@@ -1,3 +1,4 @@
+import json
 from datetime import date
 
 import pyarrow.parquet as pq
@@ -5,12 +6,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import at, feed_rows, file_stamps, rows_of, stopped_before_commit, values_of
-from tillhouse.errors import SchemaError
+from tillhouse.errors import SchemaError, TillhouseError
 from tillhouse.plans.quality.loads import raw_layer_freshness
 from tillhouse.plans.raw.compaction import compact_receipts
 from tillhouse.plans.raw.complete_layer import create_all_raw_tables
 from tillhouse.plans.raw.current_state import current_orders_table, merge_order_versions, upsert_wholesale_orders
 from tillhouse.plans.raw.deliveries import append_each_record_once, append_with_new_columns
+from tillhouse.plans.raw.landed import promote_landed_table
 from tillhouse.plans.raw.promotion import promote, promote_raw_layer, read_partition_range
 from tillhouse.sources.feeds import POS_RECEIPTS, TYPED_FEEDS, feed_path
 from tillhouse.sources.lake import Layer
@@ -50,6 +52,26 @@ def test_a_range_read_opens_no_other_file(spark, feeds):
     assert sorted(path.split("/")[-2] for path in march.inputFiles()) == ["dt=2025-03-01", "dt=2025-03-31"]
 
 
+def test_any_table_is_promoted_from_its_landing_folder_by_range(spark, feeds, lake):
+    def land(*days):
+        records = [{"record": json.dumps({"receipt_id": day, "business_date": day, "unknown": []})} for day in days]
+        return f"{feeds(source_records=records)}/source_records.parquet"
+
+    def promote_days(folder, first, last):
+        days = {"first_day": date(2025, 3, first), "last_day": date(2025, 3, last)}
+        promote_landed_table(spark, folder, table="raw_pos_receipt", lake_dir=lake.root, **days)
+        return values_of(lake.table(Layer.RAW, "raw_pos_receipt").read_all(), "receipt_id")
+
+    folder = land("2025-03-01", "2025-03-02", "2025-03-03", "soon", None)
+    assert promote_days(folder, 1, 2) == ["2025-03-01", "2025-03-02"]
+    assert promote_days(land("2025-03-01"), 2, 3) == ["2025-03-01", "2025-03-02", "2025-03-03"]
+    refused = lake.table(Layer.QUARANTINE, "raw_pos_receipt_records").read_all()
+    assert values_of(refused, "reason") == ["no day", "unreadable"]
+    for table, first_day in [("raw_nothing", date.min), ("raw_brand", None)]:
+        with pytest.raises(TillhouseError, match=table):
+            promote_landed_table(spark, land(), table=table, first_day=first_day, last_day=date.max)
+
+
 def test_the_complete_layer_is_created_filled_and_tested(spark, feeds, lake):
     lines = [{"receipt_line_id": "l1", "product_id": "p1"}, {"receipt_line_id": "l1"}]
     data = feeds(
@@ -58,8 +80,11 @@ def test_the_complete_layer_is_created_filled_and_tested(spark, feeds, lake):
         payment_tx=[
             {"channel_code": "WS", "order_id": "w1", "invoice_id": "i2"},
             {"channel_code": "AMZ", "tx_ts": at("2025-03-02T00:30")},
-            {"channel_code": "DTC", "tx_type": "refund"},
+            {"channel_code": "DTC", "tx_type": "refund", "order_id": "o1"},
         ],
+        shop_order_lines=[{"order_item_id": "l1", "order_id": "o1", "quantity": "many"}],
+        stock_snapshots=[{"channel_code": "POS", "product_id": "p2"}],
+        source_records=[{"raw_table": "raw_pos_product", "record": '{"product_id": "p2", "category_id": 1}'}],
     )
     layer = create_all_raw_tables(spark, data, lake_dir=lake.root)
     outcome = {name: tuple(rest) for name, *rest in rows_of(layer, "table_name", "row_count", "failed_tests")}
@@ -71,10 +96,13 @@ def test_the_complete_layer_is_created_filled_and_tested(spark, feeds, lake):
     assert outcome["raw_wholesale_payment_tx"] == (1, "relationships(invoice_id)")
     assert outcome["raw_wholesale_invoice"] == outcome["raw_shopify_refunds"] == (1, "")
     assert outcome["raw_brand"] == (0, "")
+    assert outcome["raw_pos_product"] == outcome["raw_pos_inventory_daily"] == (1, "")
+    assert outcome["raw_shopify_order_line"] == (1, "")
+    assert values_of(layer.where("table_name = 'raw_shopify_refunds'"), "unloaded_parents") == ["raw_shopify_order"]
     assert values_of(lake.table(Layer.RAW, "raw_amazon_settlement_tx").read_all(), "posted_date") == [date(2025, 3, 2)]
 
     freshness = raw_layer_freshness(spark, lake.root, checked_at=at("2025-03-02"))
-    assert values_of(freshness.where("verdict = 'pass'"), "table_name") == ["raw_shopify_refunds"]
+    assert values_of(freshness.where("verdict = 'pass'"), "table_name") == ["raw_pos_product", "raw_shopify_refunds"]
 
 
 def test_each_record_is_stored_once_through_overlaps_and_a_stop(spark, lake):

@@ -1,18 +1,27 @@
-"""The complete raw layer: every table of the catalog, filled where the typed feeds carry its rows."""
+"""The complete raw layer: every table of the catalog, filled from the feed or load that carries its rows."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.operators.checks import run_checks
+from tillhouse.operators.checks import Check, run_checks
 from tillhouse.operators.frames import literal_rows
+from tillhouse.plans.ingest.market_catalog import refresh_market_catalog
+from tillhouse.plans.ingest.market_orders import ingest_market_orders
+from tillhouse.plans.ingest.shop_customers import ingest_shop_customers
+from tillhouse.plans.ingest.shop_orders import ingest_shop_orders
 from tillhouse.plans.quality.declared import column_checks, foreign_key_checks
+from tillhouse.plans.raw.landed import land_records, promote_records, read_landed
+from tillhouse.plans.raw.order_lines import promote_market_items, promote_shop_lines
 from tillhouse.plans.raw.promotion import promote, verified_feeds
-from tillhouse.session import side_by_side
+from tillhouse.session import checkpoint, side_by_side
 from tillhouse.sources.catalog import CONTRACTS_BY_SOURCE, RAW_CONTRACTS, marketplace, stores, web_shop, wholesale
 from tillhouse.sources.contracts import TableContract
+from tillhouse.sources.feeds import read_as_delivered, read_feed
 from tillhouse.sources.lake import Lake, Layer
+from tillhouse.sources.records import RECORD_TABLES
 from tillhouse.sources.schemas import conform
 
 
@@ -69,39 +78,82 @@ ORIGINS = (
         where="channel_code = 'DTC' AND tx_type = 'refund'",
         columns={"id": "payment_tx_id", "created_at": "tx_ts"},
     ),
+    Origin(
+        web_shop.INVENTORY_DAILY,
+        "stock_snapshots",
+        where="channel_code = 'DTC'",
+        columns={"inventory_item_id": "product_id", "available": "quantity"},
+    ),
+    Origin(
+        stores.INVENTORY_DAILY,
+        "stock_snapshots",
+        where="channel_code = 'POS'",
+        columns={"store_id": "location_id", "on_hand": "quantity"},
+    ),
 )
 _ORIGIN_BY_TABLE = {origin.contract.name: origin for origin in ORIGINS}
 
+# The tables that a load of their own fills, with the feed that it reads. All the rest come as landed records.
+_LOADS = {
+    marketplace.ORDER.name: ("market_order_pulls", ingest_market_orders),
+    marketplace.ORDER_ITEM.name: ("market_order_pulls", promote_market_items),
+    marketplace.CATALOG.name: ("market_catalog_rows", refresh_market_catalog),
+    web_shop.ORDER.name: ("shop_order_lines", ingest_shop_orders),
+    web_shop.ORDER_LINE.name: ("shop_order_lines", promote_shop_lines),
+    web_shop.CUSTOMER.name: ("shop_customer_rows", ingest_shop_customers),
+}
+
 
 def create_all_raw_tables(spark: SparkSession, data_dir: str, *, lake_dir: str | None = None) -> DataFrame:
     """Create every raw table, promote what the feeds hold for it, and run all its declared tests.
 
     Returns one row per table with its declaration, its rows and its failed tests. Each single test result is stored as
-    a report. A table that no feed fills stays empty and ready for its first load.
+    a report. A foreign key whose parent has no rows at all cannot tell orphans, so it is listed in ``unloaded_parents``
+    and does not count as failed.
     """
     lake, feeds = Lake(spark, lake_dir), verified_feeds(spark, data_dir)
+    feeds["stock_snapshots"] = read_as_delivered(spark, data_dir, "stock_snapshots")
+    landing = land_records(spark, data_dir, lake)
 
     def create_and_fill(contract: TableContract) -> DataFrame:
-        origin = _ORIGIN_BY_TABLE.get(contract.name)
-        table = promote(origin.rows(feeds[origin.feed]), contract, lake) if origin else lake.raw_table(contract)
-        return table.read_all()
+        if origin := _ORIGIN_BY_TABLE.get(contract.name):
+            promote(origin.rows(feeds[origin.feed]), contract, lake)
+        elif contract.name in _LOADS:
+            feed, load = _LOADS[contract.name]
+            if not read_feed(spark, data_dir, feed).isEmpty():
+                load(spark, data_dir, lake_dir=lake.root)
+        else:
+            promote_records(read_landed(spark, landing[contract.name]), contract, lake)
+        return lake.raw_table(contract).read_all()
 
     stored = dict(zip(RAW_CONTRACTS, side_by_side(spark, create_and_fill, RAW_CONTRACTS.values()), strict=True))
     checks = [check for table in RAW_CONTRACTS.values() for check in column_checks(table) + foreign_key_checks(table)]
-    results = lake.store(Layer.REPORTS, "raw_layer_tests", run_checks(stored, checks))
+    results = lake.store(Layer.REPORTS, "raw_layer_tests", _mark_unloaded_parents(run_checks(stored, checks), checks))
 
-    failed = F.when(~F.col("passed"), F.concat("check_name", F.lit("("), "column_name", F.lit(")")))
+    is_failure = ~F.col("passed") & F.isnull("unloaded_parent")
+    failed = F.when(is_failure, F.concat("check_name", F.lit("("), "column_name", F.lit(")")))
     outcomes = results.groupBy("table_name").agg(
         F.max("total_rows").alias("row_count"),
         F.count("*").alias("test_count"),
         F.count(failed).alias("failed_count"),
         F.array_join(F.sort_array(F.collect_list(failed)), ", ").alias("failed_tests"),
+        F.array_join(F.sort_array(F.collect_set("unloaded_parent")), ", ").alias("unloaded_parents"),
     )
     return _declarations(spark).join(outcomes, "table_name")
 
 
+def _mark_unloaded_parents(results: DataFrame, checks: Sequence[Check]) -> DataFrame:
+    results = checkpoint(results)
+    references = [(test.table, test.column, test.name, test.parent.split(".")[0]) for test in checks if test.parent]
+    columns = "table_name string, column_name string, check_name string, unloaded_parent string"
+    empty = results.where("total_rows = 0").select(F.col("table_name").alias("unloaded_parent"))
+    unloaded = literal_rows(results.sparkSession, columns, references).join(empty, "unloaded_parent", "left_semi")
+    return results.join(unloaded, ["table_name", "column_name", "check_name"], "left")
+
+
 def _declarations(spark: SparkSession) -> DataFrame:
     filled_from = {origin.contract.name: origin.feed for origin in ORIGINS}
+    filled_from |= {name: feed for name, (feed, _) in _LOADS.items()} | dict.fromkeys(RECORD_TABLES, "source_records")
     return literal_rows(
         spark,
         """table_name string, source string, filled_from string, column_count int, primary_key string,
@@ -110,7 +162,7 @@ def _declarations(spark: SparkSession) -> DataFrame:
             (
                 contract.name,
                 source,
-                filled_from.get(contract.name),
+                filled_from[contract.name],
                 len(contract.schema),
                 contract.key,
                 ", ".join(f"{column} -> {parent}" for column, parent in contract.references.items()),

@@ -1,6 +1,7 @@
 """What the raw layer's jobs must return, in DuckDB SQL over the feeds."""
 
 from tillhouse.functions import sql
+from tillhouse.sources.records import RECORD_TABLES, record_fields
 
 _PARTITION_DAYS = {
     "pos_receipts": "business_date",
@@ -32,3 +33,51 @@ SELECT order_id, org_account_id, order_ts, status, invoice_id, amount_due, inges
     first_ingested_at
 FROM {sql.latest("wholesale_orders")}
 JOIN (SELECT order_id, min(ingested_at) AS first_ingested_at FROM wholesale_orders GROUP BY ALL) USING (order_id)"""
+
+_PARSERS = {
+    "string": str,
+    "bigint": sql.parse_quantity,
+    "decimal(38,9)": sql.parse_amount,
+    "double": lambda text: f"{sql.parse_amount(text)}::DOUBLE",
+    "timestamp": sql.parse_time,
+    "date": sql.parse_date,
+    "boolean": lambda text: f"CASE {sql.trimmed(text)} WHEN 'true' THEN true WHEN 'false' THEN false END",
+}
+
+
+def records(table: str) -> str:
+    values = {name: _PARSERS[kind](f"(doc ->> '{name}')") for name, kind in record_fields(RECORD_TABLES[table]).items()}
+    fits = (
+        f"""CASE coalesce(json_type(doc -> '{name}'), 'NULL')
+            WHEN 'NULL' THEN true WHEN 'OBJECT' THEN false WHEN 'ARRAY' THEN false ELSE {value} IS NOT NULL END"""
+        for name, value in values.items()
+    )
+    return f"""(
+    SELECT row_id, ingested_at, {", ".join(f'{value} AS "{name}"' for name, value in values.items())}
+    FROM (SELECT *, {sql.json_of_type("record", "OBJECT")} AS doc FROM source_records WHERE raw_table = '{table}')
+    WHERE doc IS NOT NULL AND {" AND ".join(fits)})"""
+
+
+def latest_records(table: str, key: str) -> str:
+    return sql.last_rows(f"{records(table)} WHERE {key} IS NOT NULL", key, "ingested_at", "row_id")
+
+
+def _column_profile(name: str, kind: str) -> str:
+    value = f'"{name}"'
+    amount = {"string": f"length({value})", "bigint": value, "decimal(38,9)": value, "boolean": f"{value}::INT"}
+    day = {"date": value, "timestamp": sql.utc_day(value)}.get(kind, "NULL::DATE")
+    return f"""SELECT '{name}' AS column_name, count(*) AS row_count, count({value}) AS filled_count,
+        count(DISTINCT {value}) AS distinct_count,
+        {f"coalesce(sum({amount[kind]}), 0)" if kind in amount else "NULL"}::{sql.MONEY} AS value_total,
+        min({day}) AS first_day, max({day}) AS last_day FROM promoted"""
+
+
+PROMOTE_LANDED_TABLES = " UNION ALL ".join(
+    f"""SELECT '{table}' AS table_name, * FROM (
+    WITH promoted AS MATERIALIZED (
+        SELECT * FROM {records(table)}
+        WHERE {sql.utc_day("ingested_at") if contract.partition_by == "ingested_at" else contract.partition_by}
+            BETWEEN DATE '2025-01-01' AND DATE '2025-06-30')
+    {" UNION ALL ".join(_column_profile(name, kind) for name, kind in record_fields(contract).items())})"""
+    for table, contract in RECORD_TABLES.items()
+)
