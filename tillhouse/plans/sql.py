@@ -23,3 +23,26 @@ BUILD_WAREHOUSE = " UNION ALL ".join(
     f"SELECT '{name}' AS model_name, '{layer}' AS layer, count(*) AS row_count FROM ({statement})"
     for (layer, name), statement in MODEL_STATEMENTS.items()
 )
+
+_LOAD_TIMES = {
+    "shop_order_lines": "interval_start",
+    "market_order_pulls": "interval_start",
+    "pos_receipts": "ingested_at",
+    "wholesale_orders": "ingested_at",
+}
+_EARLIER_FEEDS = ", ".join(
+    f"{feed} AS (FROM main.{feed} WHERE {loaded_at} < TIMESTAMPTZ '2025-06-16 00:00:00+00')"
+    for feed, loaded_at in _LOAD_TIMES.items()
+)
+_ORDER_STATES = f"""
+SELECT channel_code, order_id,
+    struct_pack(order_date, buyer_id, currency, line_count, units, amount, amount_eur) AS state
+FROM ({semantic.FACT_ORDERS})"""
+
+REFRESH_WAREHOUSE_FROM_RAW = f"""
+SELECT channel_code, order_id,
+    CASE WHEN earlier.state IS NULL THEN 'inserted' WHEN later.state IS NULL THEN 'deleted'
+        WHEN earlier.state IS DISTINCT FROM later.state THEN 'updated' ELSE 'unchanged' END AS change_kind,
+    unnest(coalesce(later.state, earlier.state))
+FROM (WITH {_EARLIER_FEEDS} {_ORDER_STATES}) earlier
+FULL JOIN ({_ORDER_STATES}) later USING (channel_code, order_id)"""
