@@ -2,6 +2,7 @@
 
 from tillhouse.functions import sql
 from tillhouse.plans.harmonized.sql import CONFORMED_ORDER_LINES
+from tillhouse.plans.raw.sql import latest_records
 from tillhouse.plans.semantic.sql import DIM_BUYER, DIM_PRODUCT, FACT_ORDERS
 
 
@@ -126,3 +127,18 @@ FROM (
     LEFT JOIN {sql.latest("pos_receipts")}
         ON start_ts <= transaction_ts AND (end_ts IS NULL OR transaction_ts <= end_ts))
 GROUP BY ALL"""
+
+QUOTE_CONVERSION = f"""
+WITH ordered AS (
+    SELECT org_account_id, item.product_id, order_id, order_ts, {sql.utc_day("order_ts")} AS order_day,
+        coalesce(sum(item.quantity), 0)::BIGINT AS units
+    FROM {sql.elements(sql.latest("wholesale_orders"), "order_lines")}
+    WHERE lower({sql.trimmed("status")}) IS DISTINCT FROM 'cancelled' GROUP BY ALL
+)
+SELECT quote_id, q.org_account_id, q.product_id, quote_date,
+    count(order_id) OVER (PARTITION BY quote_id) AS order_count,
+    order_id, (order_day - quote_date)::INT AS days_to_order, units AS ordered_units
+FROM {latest_records("raw_wholesale_quotes", "quote_id")} q
+LEFT JOIN ordered o ON o.org_account_id = q.org_account_id AND o.product_id = q.product_id
+    AND order_day BETWEEN quote_date AND coalesce(expiration_date, order_day)
+QUALIFY row_number() OVER (PARTITION BY quote_id ORDER BY order_ts, order_id) = 1"""

@@ -115,3 +115,16 @@ SELECT interval_start AS ingested_at, {sql.trimmed("order_id")} AS id, {sql.pars
 FROM (
     SELECT *, {_source_file("shopify_orders", "csv")} AS path, {sql.surrogate_key(*_ORDER_COLUMNS)} AS row_key
     FROM grouped)"""
+
+_IS_LATER = "ingested_at >= TIMESTAMPTZ '2025-04-01 00:00:00+00'"
+
+EVOLVE_HOURLY_LOADS = f"""
+SELECT 'ingest_market_orders' AS load_name, ingested_at, amazon_order_id AS record_id, load_id,
+    if({_IS_LATER}, is_b2b, NULL) AS is_b2b, NULL::VARCHAR AS session_id, NULL::{sql.MONEY} AS total_items
+FROM ({INGEST_MARKET_ORDERS})
+UNION ALL
+SELECT 'ingest_shop_customers', ingested_at, id, load_id, NULL, if({_IS_LATER}, session_id, NULL), NULL
+FROM ({INGEST_SHOP_CUSTOMERS})
+UNION ALL
+SELECT 'ingest_shop_orders', ingested_at, id, load_id, NULL, NULL, if({_IS_LATER}, total_items, NULL)
+FROM ({INGEST_SHOP_ORDERS})"""

@@ -13,6 +13,7 @@ from tillhouse.functions.text import non_blank
 from tillhouse.operators.calendar import each_day
 from tillhouse.operators.dedup import last_per_key
 from tillhouse.operators.frames import union_all
+from tillhouse.operators.joins import lookup
 from tillhouse.plans.inventory.ledger import LEDGER_COLUMNS, POSITION, daily_flows, only_moves
 from tillhouse.plans.period import LAST_DAY, LAST_MONTH
 from tillhouse.plans.staging.products import newest_pull
@@ -61,22 +62,30 @@ def inventory_ageing(spark: SparkSession, data_dir: str, *, as_of: date = LAST_D
 def conformed_inventory(
     spark: SparkSession, data_dir: str, *, lake_dir: str | None = None, as_of: date = LAST_DAY
 ) -> DataFrame:
-    """Store one stock position per product and location, over the own warehouses and the marketplace.
+    """Store one stock position per channel, product and location, as it stood at the end of ``as_of``.
 
-    The warehouses, which supply wholesale, the web shop and the stores, are summed from their ledger and show their
-    last count. The marketplace's stock is what its newest catalog pull reports.
+    Wholesale stock is summed from the warehouses' ledger and shows their last count. The marketplace's is what its
+    newest catalog pull reports. A store or web shop depot has the products of its own newest snapshot, so a silent
+    location keeps its stock and a product that it no longer lists is gone.
     """
+    return Lake(spark, lake_dir).store(Layer.HARMONIZED, "conformed_inventory", all_positions(spark, data_dir, as_of))
+
+
+def all_positions(spark: SparkSession, data_dir: str, as_of: date) -> DataFrame:
+    """The rows of ``conformed_inventory`` as a plan for other jobs to build on; nothing is stored."""
     transactions = read_latest(spark, data_dir, "stock_moves").where(F.col("tx_date") <= as_of)
     listed = newest_pull(read_feed(spark, data_dir, "market_catalog_rows").where(F.col("pull_date") <= as_of)).select(
+        F.lit("AMZ").alias("channel_code"),
         "product_id",
         F.lit(MARKETPLACE_LOCATION).alias("location_id"),
-        parse_quantity("quantity").alias("on_hand"),
-        F.col("pull_date").alias("position_date"),
-        F.col("row_id").alias("arrival"),
+        parse_quantity("quantity").alias("quantity"),
+        F.col("pull_date").alias("snapshot_date"),
+        "row_id",
     )
-    positions = union_all([booked_positions(transactions, "warehouse"), reported_positions(listed, "marketplace")])
-    keyed = positions.select(surrogate_key("stock_source", *POSITION).alias("inventory_key"), "*")
-    return Lake(spark, lake_dir).store(Layer.HARMONIZED, "conformed_inventory", keyed)
+    snapshots = read_feed(spark, data_dir, "stock_snapshots").where(F.col("snapshot_date") <= as_of)
+    snapshots = newest_snapshots(snapshots.where(F.col("channel_code").isin("POS", "DTC")))
+    positions = union_all([booked_positions(transactions, "WS"), reported_positions(union_all([listed, snapshots]))])
+    return positions.select(surrogate_key("channel_code", *POSITION).alias("inventory_key"), "*")
 
 
 def daily_snapshots(moves: DataFrame, first_day: date, last_day: date) -> DataFrame:
@@ -103,12 +112,12 @@ def daily_snapshots(moves: DataFrame, first_day: date, last_day: date) -> DataFr
     return days.select(*POSITION, "snapshot_date", "on_hand", *flows)
 
 
-def booked_positions(transactions: DataFrame, source: str) -> DataFrame:
+def booked_positions(transactions: DataFrame, channel: str) -> DataFrame:
     """Positions of a source that keeps a ledger: the sum of its moves, beside the last count."""
     is_count = F.col("tx_type") == "count"
     return (
         _identified(transactions.dropna(subset=[*LEDGER_COLUMNS, "tx_type"]))
-        .groupBy(F.lit(source).alias("stock_source"), *POSITION)
+        .groupBy(F.lit(channel).alias("channel_code"), *POSITION)
         .agg(
             total(F.when(~is_count, F.col("quantity"))).alias("on_hand"),
             F.max("tx_date").alias("position_date"),
@@ -118,10 +127,17 @@ def booked_positions(transactions: DataFrame, source: str) -> DataFrame:
     )
 
 
-def reported_positions(reports: DataFrame, source: str) -> DataFrame:
-    """Positions of a source that sends snapshots: the last ``on_hand`` by ``position_date``, then ``arrival``."""
-    last = last_per_key(_identified(reports), POSITION, ["position_date", "arrival"])
-    return last.select(F.lit(source).alias("stock_source"), *POSITION, "on_hand", "position_date")
+def newest_snapshots(snapshots: DataFrame) -> DataFrame:
+    """The rows of each location's newest ``snapshot_date``."""
+    snapshots = _identified(snapshots)
+    newest = snapshots.groupBy("channel_code", "location_id").agg(F.max("snapshot_date").alias("snapshot_date"))
+    return lookup(snapshots, newest, newest.columns, "left_semi")
+
+
+def reported_positions(reports: DataFrame) -> DataFrame:
+    """Positions of sources that report their stock. A recount replaces the rows that landed before it."""
+    last = last_per_key(_identified(reports), ["channel_code", *POSITION], ["ingested_at", "row_id"])
+    return last.selectExpr("channel_code", *POSITION, "quantity AS on_hand", "snapshot_date AS position_date")
 
 
 def age_bucket(days: Column) -> Column:

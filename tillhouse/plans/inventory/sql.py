@@ -1,6 +1,7 @@
 """What the stock jobs must return, in DuckDB SQL over the feeds."""
 
 from tillhouse.functions import sql
+from tillhouse.plans.harmonized.sql import CONFORMED_ORDER_LINES
 from tillhouse.plans.staging.sql import IDENTIFIED_PRODUCTS
 
 _TRANSACTIONS = f"""(
@@ -46,16 +47,41 @@ SELECT product_id, location_id,
     sum(remaining)::BIGINT AS units, min(tx_date) AS oldest_date
 FROM lots WHERE remaining > 0 GROUP BY ALL"""
 
+_NEWEST_SNAPSHOTS = f"""(
+SELECT * FROM (
+    SELECT * REPLACE ({sql.non_blank("product_id")} AS product_id, {sql.non_blank("location_id")} AS location_id)
+    FROM stock_snapshots WHERE channel_code IN ('POS', 'DTC') AND snapshot_date <= DATE '2025-06-30')
+WHERE product_id IS NOT NULL
+QUALIFY snapshot_date = max(snapshot_date) OVER (PARTITION BY channel_code, location_id))"""
+
 CONFORMED_INVENTORY = f"""
-SELECT {sql.surrogate_key("stock_source", "product_id", "location_id")} AS inventory_key, * FROM (
-    SELECT 'warehouse' AS stock_source, {sql.non_blank("product_id")} AS product_id,
+SELECT {sql.surrogate_key("channel_code", "product_id", "location_id")} AS inventory_key, * FROM (
+    SELECT 'WS' AS channel_code, {sql.non_blank("product_id")} AS product_id,
         {sql.non_blank("location_id")} AS location_id,
         coalesce(sum(quantity) FILTER (NOT is_count), 0)::BIGINT AS on_hand,
         max(tx_date) AS position_date, last(quantity ORDER BY tx_date, tx_id) FILTER (is_count) AS last_counted,
         max(tx_date) FILTER (is_count) AS last_count_date
     FROM {_TRANSACTIONS} WHERE tx_date <= DATE '2025-06-30' GROUP BY 2, 3
     UNION ALL
-    SELECT 'marketplace', product_id, 'MARKETPLACE', {sql.parse_quantity("quantity")}, pull_date, NULL, NULL
+    SELECT 'AMZ', product_id, 'MARKETPLACE', {sql.parse_quantity("quantity")}, pull_date, NULL, NULL
     FROM {sql.last_rows(f"({IDENTIFIED_PRODUCTS})", "pull_date, product_id", "row_id")}
-    WHERE pull_date = (SELECT max(pull_date) FROM market_catalog_rows WHERE pull_date <= DATE '2025-06-30'))
+    WHERE pull_date = (SELECT max(pull_date) FROM market_catalog_rows WHERE pull_date <= DATE '2025-06-30')
+    UNION ALL
+    SELECT channel_code, product_id, location_id, quantity, snapshot_date, NULL, NULL
+    FROM {sql.last_rows(_NEWEST_SNAPSHOTS, "channel_code, product_id, location_id", "ingested_at", "row_id")})
 WHERE product_id IS NOT NULL AND location_id IS NOT NULL"""
+
+STOCK_COVER = f"""
+WITH stock AS (
+    SELECT channel_code, product_id, count(*) AS locations, sum(on_hand)::BIGINT AS on_hand
+    FROM ({CONFORMED_INVENTORY}) GROUP BY ALL
+), sales AS (
+    SELECT channel_code, product_id, sum(quantity) FILTER (sold_on >= DATE '2025-06-01') AS units,
+        max(sold_on) AS last_sold_date
+    FROM (SELECT *, {sql.utc_day("ordered_at")} AS sold_on FROM ({CONFORMED_ORDER_LINES}))
+    WHERE NOT is_cancelled AND product_id IS NOT NULL AND quantity > 0 AND sold_on <= DATE '2025-06-30' GROUP BY ALL
+)
+SELECT channel_code, product_id, coalesce(locations, 0) AS location_count, on_hand,
+    coalesce(units, 0)::BIGINT AS units_sold, last_sold_date,
+    {sql.ratio("if(on_hand < 0, 0, on_hand) * 30", "units")} AS days_of_cover
+FROM stock FULL JOIN sales USING (channel_code, product_id)"""

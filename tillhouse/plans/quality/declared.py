@@ -1,4 +1,7 @@
-"""Which tests apply to which table. This module only declares them; ``operators.checks`` runs them."""
+"""Which tests apply to which table. This module only declares them; other modules run them."""
+
+from collections.abc import Mapping
+from typing import NamedTuple
 
 from tillhouse.operators.checks import Check, accepted_values, not_null, relationships, unique
 from tillhouse.sources.contracts import LOAD_COLUMNS, TableContract
@@ -42,6 +45,29 @@ SEED_CHECKS = (
 )
 
 
+class Relationship(NamedTuple):
+    """Every row of the child model must have a row of the parent. ``columns`` maps the child's to the parent's."""
+
+    child: str
+    parent: str
+    columns: Mapping[str, str]
+
+
+_BY_PRODUCT = {"product_id": "product_id"}
+_BY_ORDER = {"channel_code": "channel_code", "order_id": "order_id"}
+
+MODEL_RELATIONSHIPS = (
+    Relationship("stage_shop_lines", "customer_history_scd2", {"customer_id": "customer_id"}),
+    Relationship("conformed_order_lines", "dim_product", _BY_PRODUCT),
+    Relationship("conformed_returns", "dim_product", _BY_PRODUCT),
+    Relationship("conformed_returns", "fact_orders", _BY_ORDER),
+    Relationship("fact_inventory_daily", "dim_product", _BY_PRODUCT),
+    Relationship("fact_orders", "dim_buyer", {"buyer_id": "buyer_id"}),
+    Relationship("fact_orders", "dim_date", {"order_date": "calendar_date"}),
+    Relationship("fact_payments", "fact_orders", _BY_ORDER),
+)
+
+
 def column_checks(contract: TableContract) -> list[Check]:
     """The tests that a raw contract implies: its key is filled and unique, and its lineage is complete."""
     key = [contract.key] if contract.key else []

@@ -1,7 +1,11 @@
 """What the tests, monitors and reconciliations must return, in DuckDB SQL over the feeds."""
 
 from tillhouse.functions import sql
+from tillhouse.plans.harmonized import sql as harmonized
 from tillhouse.plans.ingest.sql import INGEST_SHOP_ORDERS
+from tillhouse.plans.inventory.sql import FACT_INVENTORY_DAILY
+from tillhouse.plans.quality.declared import MODEL_RELATIONSHIPS
+from tillhouse.plans.semantic import sql as semantic
 from tillhouse.plans.staging.sql import STAGE_MARKET_LINES, STAGE_SHOP_LINES
 
 
@@ -225,3 +229,32 @@ FROM (
         {sql.cleaned("load_id")} AS l, {sql.cleaned("session_id")} AS s
     FROM shop_customer_rows)
 GROUP BY load_date"""
+
+_TESTED_MODELS = {
+    "stage_shop_lines": STAGE_SHOP_LINES,
+    "customer_history_scd2": harmonized.CUSTOMER_HISTORY_SCD2,
+    "conformed_order_lines": harmonized.CONFORMED_ORDER_LINES,
+    "conformed_returns": harmonized.CONFORMED_RETURNS,
+    "dim_product": semantic.DIM_PRODUCT,
+    "dim_buyer": semantic.DIM_BUYER,
+    "dim_date": semantic.DIM_DATE,
+    "fact_orders": semantic.FACT_ORDERS,
+    "fact_payments": semantic.FACT_PAYMENTS,
+    "fact_inventory_daily": FACT_INVENTORY_DAILY,
+}
+
+_RELATIONSHIP_TESTS = " UNION ALL ".join(
+    f"""SELECT '{child}' AS child_model, '{parent}' AS parent_model, count(*) AS total_rows,
+        count(*) FILTER (has_null) AS null_rows, count(*) FILTER (NOT has_null AND NOT has_parent) AS orphan_rows,
+        count(DISTINCT tested) FILTER (NOT has_null AND NOT has_parent) AS orphan_values, orphan_rows = 0 AS passed
+    FROM (
+        SELECT row({", ".join(columns)}) AS tested, {" OR ".join(f"{name} IS NULL" for name in columns)} AS has_null,
+            EXISTS (FROM {parent} p WHERE {" AND ".join(f"c.{own} = p.{other}" for own, other in columns.items())})
+                AS has_parent
+        FROM {child} c)"""
+    for child, parent, columns in MODEL_RELATIONSHIPS
+)
+
+CROSS_LAYER_TESTS = f"""
+WITH {", ".join(f"{name} AS MATERIALIZED ({statement})" for name, statement in _TESTED_MODELS.items())}
+{_RELATIONSHIP_TESTS}"""

@@ -2,7 +2,8 @@
 
 from tillhouse.functions import sql
 from tillhouse.plans.harmonized.sql import CONFORMED_ORDER_LINES, CONFORMED_RETURNS
-from tillhouse.plans.staging.sql import IDENTIFIED_PRODUCTS
+from tillhouse.plans.raw.sql import latest_records
+from tillhouse.plans.staging.sql import IDENTIFIED_PRODUCTS, ONLINE_LINES
 from tillhouse.sources.seeds import COUNTRY_REGION, SALES_CHANNEL
 
 
@@ -89,3 +90,35 @@ SELECT {sql.surrogate_key("channel_code")} AS channel_key, channel_code, channel
     min({sql.utc_day("ordered_at")}) AS first_order_date, max({sql.utc_day("ordered_at")}) AS last_order_date
 FROM (VALUES {", ".join(map(str, SALES_CHANNEL.rows))}) listed(channel_code, channel_name)
 LEFT JOIN ({CONFORMED_ORDER_LINES}) USING (channel_code) GROUP BY ALL"""
+
+FACT_FULFILLMENT = f"""
+WITH orders AS (
+    SELECT channel_code, order_id, {sql.utc_day("min(created_at)")} AS order_date FROM ({ONLINE_LINES}) GROUP BY ALL
+), shipments AS (
+    SELECT 'AMZ' AS channel_code, amazon_order_id AS order_id, shipment_item_id AS id, ship_date, delivery_date
+    FROM {latest_records("raw_amazon_shipment_item", "shipment_item_id")}
+    UNION ALL
+    SELECT 'DTC', order_id, id, {sql.utc_day("created_at")}, NULL
+    FROM {latest_records("raw_shopify_fulfillment", "id")} WHERE lower({sql.trimmed("status")}) = 'success'
+)
+SELECT *, (last_ship_date - order_date)::INT AS days_to_ship, (delivered_date - order_date)::INT AS days_to_deliver
+FROM (
+    SELECT channel_code, order_id, order_date, count(id) AS shipment_count, min(ship_date) AS first_ship_date,
+        max(ship_date) AS last_ship_date,
+        if(bool_and(delivery_date IS NOT NULL), max(delivery_date), NULL) AS delivered_date
+    FROM orders LEFT JOIN shipments USING (channel_code, order_id) GROUP BY ALL)"""
+
+FACT_PURCHASE_ORDERS = f"""
+WITH purchases AS (
+    SELECT 'POS' AS channel_code, order_id, supplier_id, product_id, order_date, quantity, delivery_date,
+        if(delivery_date IS NULL, 'Pending', 'Completed') AS standard_status
+    FROM {latest_records("raw_pos_purchase_orders", "order_id")}
+    UNION ALL
+    SELECT 'WS', po_id, supplier_id, product_id, order_date, quantity, {sql.parse_date("expected_delivery")},
+        CASE lower({sql.trimmed("status")}) WHEN 'open' THEN 'Pending' WHEN 'closed' THEN 'Completed'
+            WHEN 'cancelled' THEN 'Cancelled' ELSE 'Unmapped' END
+    FROM {latest_records("raw_wholesale_purchase_orders", "po_id")}
+)
+SELECT channel_code, order_id AS purchase_order_id, supplier_id, supplier_name, product_id, order_date, quantity,
+    delivery_date, standard_status, (delivery_date - order_date)::INT AS lead_days
+FROM purchases LEFT JOIN {latest_records("raw_supplier", "supplier_id")} USING (supplier_id)"""
