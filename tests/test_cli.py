@@ -21,7 +21,8 @@ def test_the_readme_names_every_job():
 
 def test_options_are_typed_from_the_job_signature():
     parse = build_parser().parse_args
-    assert parse(["ingest_shop_orders", "data", "--run", "2025-03-01T05:00"]).run == datetime(2025, 3, 1, 5)
+    times = ["--run", "2025-03-01T05:00", "--load-at", "2025-03-01T06:05"]
+    assert parse(["ingest_shop_orders", "data", *times]).run == datetime(2025, 3, 1, 5)
     assert parse(["customer_feature_table", "data", "--cutoffs", "2025-03-01"]).cutoffs == [date(2025, 3, 1)]
     assert parse(["sample_customers", "data", "--draws", "7"]).draws == 7
     assert parse(["sample_customers", "data"]).draws == 200
@@ -29,6 +30,11 @@ def test_options_are_typed_from_the_job_signature():
         parse(["ingest_shop_order_export", "exports"])
 
 
+def test_days_and_times_must_be_given():
+    with pytest.raises(SystemExit):
+        build_parser().parse_args(["source_freshness", "data"])
+
+
 def test_a_job_runs_and_writes_its_result(spark, feeds, tmp_path):
     data = feeds(master_customers=[{"customer_id": "c1"}])
     main(["sample_customers", data, "--draws", "2", "--output", str(tmp_path / "out")])

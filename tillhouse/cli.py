@@ -75,7 +75,8 @@ def _is_job(member: object) -> bool:
 
 def _add_option(command: argparse.ArgumentParser, option: inspect.Parameter) -> None:
     kind = next((member for member in get_args(option.annotation) if member is not NoneType), option.annotation)
-    is_required = option.default is inspect.Parameter.empty
+    # A fixed day is a handy default in a notebook, but a scheduled job would go on using it unnoticed.
+    is_required = option.default is inspect.Parameter.empty or isinstance(option.default, date)
     command.add_argument(
         f"--{option.name.replace('_', '-')}",
         type=partial(_from_iso_text, kind) if kind in (date, datetime) else kind,
