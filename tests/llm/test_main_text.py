@@ -20,6 +20,8 @@ LAYOUTS = {
     "long comments": f"<div class=b>{STORY}</div><div class=c>" + f"<div class=d><p>{NOISE * 3}</p></div>" * 9,
     "nested comments": f"<article>{STORY}<section><article><p>{NOISE * 9}</p></article></section></article>",
     "inner advert": f"<main>{STORY.replace('<h2>', f'<div class=ad-slot><p>{NOISE}</div><h2>')}{MENU}</main>",
+    "unnamed boxes inside": f"<div class=b>{STORY.replace('<h2>', '<div class=x>Buy it now!</div><h2>')}<div class=c>"
+    + "<div class=d><p>I liked it, thanks.</p></div>" * 4,
     "sections": f"<article><header><h1>Title</h1></header><section><p>{FIRST}</section>"
     f"<section><h2>More</h2><div><p>{SECOND}</div></section><ul><li>End</ul></article>",
     "separate title": f"<div class=p><h1>Title</h1><div class=t>{STORY[14:]}</div></div><div class=f>{NOISE}</div>",

@@ -51,6 +51,7 @@ class _Path:
     link_chars: float = 0.0
     marks: int = 0
     places: set[Element] = field(default_factory=set)
+    positions: list[int] = field(default_factory=list)
 
     def fused_ratio(self) -> float:
         """Text and punctuation per container that has this path. Teasers and comments are spread over many."""
@@ -77,8 +78,9 @@ def main_text(html: str) -> str:
     blocks, elements = read_blocks(html)
     path_of, place_of = _trace_paths(elements, _wrappers(blocks, elements))
     blocks = [block for block in blocks if not path_of[block.element].is_furniture]
-    for block in blocks:
+    for position, block in enumerate(blocks):
         path = path_of[block.element]
+        path.positions.append(position)
         path.chars += len(block.text)
         path.link_chars += len(block.text) * block.link_share * (path.tag != "h1")
         path.marks += sum(map(block.text.count, _PUNCTUATION))
@@ -91,34 +93,40 @@ def main_text(html: str) -> str:
 def _smoothed_scores(paths: list[_Path]) -> dict[_Path, float]:
     """The score of each path that has text other than links. ``paths`` lists parents before their children.
 
-    The best path lends its score to its whole region, a little less with each further container. Paths outside the
-    region keep only a small part of their own.
+    The best path lends its score to the paths of its region. Those outside keep only a small part of their own.
     """
     prose = [path for path in paths if path.link_chars < _MOST_LINK_SHARE * path.chars]
     declared = [path for path in prose if path.article]
     if not prose:
         return {}
     headline = next((path for path in (*declared, *prose) if path.tag == "h1"), None)
-    expected = _inside(_headline_region(headline, prose), paths) if headline else dict.fromkeys(declared)
-    trusted = headline is not None and headline.article is not None
-
-    def prior_score(path: _Path) -> float:
-        return path.fused_ratio() * (1 if path in expected else 0 if trusted else _WEIGHT_OUTSIDE_ARTICLE)
+    expected = _inside(_headline_region(headline, prose), paths) if headline else set(declared)
+    elsewhere = 0 if headline and headline.article else _WEIGHT_OUTSIDE_ARTICLE
+    best = max(prose, key=lambda path: path.fused_ratio() * (1 if path in expected else elsewhere))
 
-    best = max(prose, key=prior_score)
     region = best.article or best.container
     if headline and (shared := _common_container(headline, best)).parent and region in _inside(shared, paths):
         region = shared
-    depths = _inside(region, paths)
-    scores, top = {}, best.fused_ratio()
-    for path in prose:
-        if path is headline and (path in depths or not best.article) or depths.get(path) == 0:
-            scores[path] = top
-        elif path in depths and region.parent:
-            scores[path] = min(top, path.fused_ratio() + top * _SHARE_LENT_INWARDS ** depths[path])
-        else:
-            scores[path] = min(top, path.fused_ratio()) * _WEIGHT_OUTSIDE_ARTICLE
-    return scores
+    depths, top = _inside(region, paths), best.fused_ratio()
+
+    def smoothed(path: _Path) -> float:
+        if depths.get(path) == 0 or path is headline and (path in depths or not best.article):
+            return top
+        if path in depths and region.parent:
+            return min(top, path.fused_ratio() + top * _share_lent(best, path, depths[path] - depths[best]))
+        return min(top, path.fused_ratio()) * _WEIGHT_OUTSIDE_ARTICLE
+
+    return {path: smoothed(path) for path in prose}
+
+
+def _share_lent(best: _Path, path: _Path, deeper_by: int) -> float:
+    """Less is lent with each further container, little to a list of boxes after the article and none to a bare box."""
+    if path.container is best.container:
+        return 1
+    if path.container is path:
+        return 0
+    trails = path.positions[0] > best.positions[-1] and path.container.tag != "section"
+    return _SHARE_LENT_INWARDS ** max(deeper_by, 0) / (len(path.places) ** 2 if trails else 1)
 
 
 def _headline_region(headline: _Path, prose: list[_Path]) -> _Path:
