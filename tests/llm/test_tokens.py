@@ -77,6 +77,12 @@ def test_the_queries_agree_with_the_tokenizers(spark, tiny_dir):
     assert position == sum(len(own) + 1 for own in ids.values())
 
 
+def test_bytes_that_are_no_text_count_as_replacement_characters(spark):
+    # These bytes are corrupted on purpose for the test.
+    counted = count_tokens(spark.sql("SELECT CAST(X'6120FF' AS string) AS text"), Vocabulary.load(COUNTING_TOKENIZER))
+    assert rows_of(counted, "n_tokens") == [(len(plain_ids(COUNTING_TOKENIZER, ["a \ufffd"])[0]),)]
+
+
 def test_no_documents(spark):
     assert count_tokens(documents(spark, []), Vocabulary.load(COUNTING_TOKENIZER)).count() == 0
     assert pack(documents(spark, []), Vocabulary.load(PACKING_TOKENIZER), 1).count() == 0

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tillhouse.llm.frames import stored, uniform_draw
 from tillhouse.llm.ngrams import word_ngrams
 from tillhouse.llm.texts import Texts, in_chunks
-from tillhouse.llm.workers import over_texts, ship_library
+from tillhouse.llm.workers import over_texts, ship_library, valid_text
 from tillhouse.operators.running import accumulate, running_count
 
 BUCKET_BITS = 14
@@ -33,7 +33,7 @@ def count_ngrams(docs: DataFrame) -> np.ndarray:
         yield pa.record_batch({"bucket": seen, "occurrences": counts[seen]})
 
     ship_library(docs.sparkSession)
-    partial = docs.select("text").mapInArrow(count_partition, "bucket long, occurrences long")
+    partial = docs.select(valid_text()).mapInArrow(count_partition, "bucket long, occurrences long")
     totals = partial.groupBy("bucket").agg(F.sum("occurrences").alias("occurrences")).toArrow()
     return np.bincount(totals["bucket"].to_numpy(), totals["occurrences"].to_numpy(), 1 << BUCKET_BITS)
 

@@ -26,7 +26,7 @@ def word_ngrams(texts: Texts, bits: int) -> Occurrences:
 
 def character_ngrams(texts: Texts, bits: int) -> Occurrences:
     """Every three neighbouring characters, white space included."""
-    codes = np.frombuffer(texts.data.tobytes().decode(errors="replace").encode("utf-32-le"), "<u4").astype(np.uint64)
+    codes = np.frombuffer(texts.data.tobytes().decode().encode("utf-32-le"), "<u4").astype(np.uint64)
     sizes = np.diff(texts.offsets) - texts.count(CONTINUATION_BYTES)
     owners = np.repeat(np.arange(len(texts)), sizes)
     firsts = np.flatnonzero(owners[:-2] == owners[2:])

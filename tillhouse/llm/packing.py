@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tillhouse.llm.frames import stored
 from tillhouse.llm.texts import boundaries, in_chunks
 from tillhouse.llm.tokenizing import Vocabulary, worker_encoder
-from tillhouse.llm.workers import ship_library
+from tillhouse.llm.workers import ship_library, valid_text
 
 _ID_BYTES = 4
 
@@ -95,4 +95,4 @@ def _encode_partitions(docs: DataFrame, vocabulary: Vocabulary, separator_id: in
 
     ship_library(docs.sparkSession)
     columns = "doc_id long, part long, local_offset long, doc_tokens long, ids binary"
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(encode, columns)
+    return docs.select(F.col("doc_id").cast("long"), valid_text()).mapInArrow(encode, columns)

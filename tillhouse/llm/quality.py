@@ -16,7 +16,7 @@ from tillhouse.llm.frames import bounded_sample, stored, with_fields
 from tillhouse.llm.ngrams import character_ngrams, word_ngrams
 from tillhouse.llm.text_measures import MEASURES, measure
 from tillhouse.llm.texts import Texts, in_chunks, lists, records
-from tillhouse.llm.workers import over_texts, ship_library
+from tillhouse.llm.workers import over_texts, ship_library, valid_text
 
 _BUCKET_BITS = 15
 _FAMILIES = (word_ngrams, character_ngrams)
@@ -120,7 +120,7 @@ def _as_vectors(labelled: DataFrame) -> DataFrame:
             yield pa.record_batch({"label": batch["label"], "held_out": batch["held_out"], "features": vectors})
 
     ship_library(labelled.sparkSession)
-    folded = labelled.select("text", "label", (F.pmod(F.xxhash64("text"), F.lit(_FOLDS)) == 0).alias("held_out"))
+    folded = labelled.select(valid_text(), "label", (F.pmod(F.xxhash64("text"), F.lit(_FOLDS)) == 0).alias("held_out"))
     columns = StructType.fromDDL("label double, held_out boolean").add("features", VectorUDT())
     return folded.mapInArrow(featurize, columns)
 

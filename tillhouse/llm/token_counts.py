@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm.texts import Texts, in_chunks
 from tillhouse.llm.tokenizing import CachingEncoder, Vocabulary, slots_of, worker_encoder
-from tillhouse.llm.workers import over_texts, ship_library
+from tillhouse.llm.workers import over_texts, ship_library, valid_text
 
 # A slot of the table. Key 0 marks an empty one.
 _SLOT = np.dtype([("key", "<u8"), ("votes", "<f4"), ("length", "<i4")])
@@ -43,7 +43,7 @@ def frequent_lengths(docs: DataFrame, vocabulary: Vocabulary, slot_bits: int = 1
         yield _as_row(merged)
 
     ship_library(docs.sparkSession)
-    tables = docs.select("text").mapInArrow(vote_in_partition, "slots binary")
+    tables = docs.select(valid_text()).mapInArrow(vote_in_partition, "slots binary")
     remaining = tables.rdd.getNumPartitions()
     while remaining > 1:
         remaining = math.ceil(remaining / _TABLES_PER_MERGE)

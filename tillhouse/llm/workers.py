@@ -26,7 +26,12 @@ def over_texts(spark: SparkSession, kernel: Callable[[Texts], pa.Array], returns
         return pa.concat_arrays([kernel(chunk) for chunk in in_chunks(texts)])
 
     ship_library(spark)
-    return F.arrow_udf(over_batch, returns)(F.col("text").cast("string"))
+    return F.arrow_udf(over_batch, returns)(valid_text())
+
+
+def valid_text() -> Column:
+    """The ``text`` column as kernels need it. Spark lets bytes through that are no UTF-8; they become U+FFFD."""
+    return F.make_valid_utf8(F.col("text").cast("string")).alias("text")
 
 
 def ship_library(spark: SparkSession) -> None:
