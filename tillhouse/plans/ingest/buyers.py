@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from tillhouse.functions.text import full_name
 from tillhouse.operators.joins import lookup
 
+_SALTS_OF_NULL = 64
+
 
 def with_buyer_details(
     orders: DataFrame, customers: DataFrame, accounts: DataFrame, nulls_match: bool, name_by_flag: bool = False
@@ -21,8 +23,7 @@ def with_buyer_details(
     companies = accounts.select(
         "account_id", F.col("row_id").alias("account_row_id"), "company_name", "company_email", "company_address"
     )
-    matched = lookup(orders, people, ["customer_id"], nulls_match=nulls_match)
-    matched = lookup(matched, companies, {"customer_id": "account_id"}, nulls_match=nulls_match)
+    matched = _look_up(_look_up(orders, people, "customer_id", nulls_match), companies, "account_id", nulls_match)
 
     person = full_name("first_name", "last_name")
     if name_by_flag:
@@ -37,3 +38,13 @@ def with_buyer_details(
         F.coalesce("email", "company_email").alias("buyer_email"),
         F.coalesce("address_json", "company_address").alias("shipping_address_json"),
     )
+
+
+def _look_up(orders: DataFrame, buyers: DataFrame, key: str, nulls_match: bool) -> DataFrame:
+    """Where nulls match, every order without a buyer meets every buyer without an id, so those orders are salted."""
+    if not nulls_match:
+        return lookup(orders, buyers, {"customer_id": key})
+    own_salt = F.when(F.isnull("customer_id"), F.pmod(F.hash(*orders.columns), F.lit(_SALTS_OF_NULL))).otherwise(0)
+    salts = F.sequence(F.lit(0), F.when(F.isnull(key), _SALTS_OF_NULL - 1).otherwise(0))
+    orders, buyers = orders.withColumn("salt", own_salt), buyers.withColumn("salt", F.explode(salts))
+    return lookup(orders, buyers, {"customer_id": key, "salt": "salt"}, nulls_match=True).drop("salt")
