@@ -21,6 +21,7 @@ def test_a_stopped_build_resumes_and_ends_with_the_right_models(spark, tiny_dir,
     assert_matches_sql(build_warehouse(spark, tiny_dir, lake_dir=lake.root), BUILD_WAREHOUSE, tiny_dir)
     assert file_stamps(f"{lake.root}/{Layer.HARMONIZED}") == finished
     lake.register_views()
+    assert "dim_buyer" in values_of(spark.table("reports_cross_layer_orphans"), "parent_model")
     for (layer, name), statement in MODEL_STATEMENTS.items():
         assert_matches_sql(spark.table(f"{layer}_{name}").drop("month"), statement, tiny_dir)
 

@@ -1,5 +1,6 @@
 """Relationship tests between the staging, harmonized and semantic layers."""
 
+from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,11 +30,15 @@ def cross_layer_tests(spark: SparkSession, data_dir: str, *, lake_dir: str | Non
     Rows with a null in a tested column pass. The values without a parent are stored as a report, with their numbers of
     rows, so that they can be followed up.
     """
-    models = _tested_models(spark, data_dir)
-    values = union_all(side_by_side(spark, partial(_tested_values, models), MODEL_RELATIONSHIPS))
+    return run_relationship_tests(_tested_models(spark, data_dir), MODEL_RELATIONSHIPS, Lake(spark, lake_dir))
+
+
+def run_relationship_tests(models: Mapping[str, DataFrame], tests: Sequence[Relationship], lake: Lake) -> DataFrame:
+    """One row per test, after storing the orphan values of all of them."""
+    values = union_all(side_by_side(lake.spark, partial(_tested_values, models), tests))
     is_orphan = ~F.col("has_null") & F.isnull("has_parent")
     orphans = values.where(is_orphan).select("child_model", "parent_model", "value", "child_rows")
-    Lake(spark, lake_dir).table(Layer.REPORTS, "cross_layer_orphans").replace_all(orphans)
+    lake.table(Layer.REPORTS, "cross_layer_orphans").replace_all(orphans)
     return values.groupBy("child_model", "parent_model").agg(
         total("child_rows").alias("total_rows"),
         total(F.when(F.col("has_null"), F.col("child_rows"))).alias("null_rows"),
@@ -62,7 +67,7 @@ def _tested_models(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     }
 
 
-def _tested_values(models: dict[str, DataFrame], test: Relationship) -> DataFrame:
+def _tested_values(models: Mapping[str, DataFrame], test: Relationship) -> DataFrame:
     """One row per distinct child value, counted before the shuffle, and an empty one so that no test goes missing."""
     children = models[test.child].groupBy(*test.columns).agg(F.count("*").alias("child_rows"))
     parents = models[test.parent].select(*test.columns.values()).distinct().withColumn("has_parent", F.lit(True))

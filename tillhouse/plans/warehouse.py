@@ -17,6 +17,8 @@ from tillhouse.plans.analytics.customers import monthly_base, score_buyers
 from tillhouse.plans.harmonized.history import customer_versions
 from tillhouse.plans.harmonized.order_lines import ORDER_LINES_LAYOUT, conform_order_lines
 from tillhouse.plans.period import CLOSING_DAY
+from tillhouse.plans.quality.declared import MODEL_RELATIONSHIPS
+from tillhouse.plans.quality.layers import run_relationship_tests
 from tillhouse.plans.semantic.dimensions import business_calendar, describe_buyers, describe_products
 from tillhouse.plans.semantic.facts import ORDERS_LAYOUT, orders_from_lines
 from tillhouse.plans.staging.order_lines import market_lines, shop_lines
@@ -171,7 +173,8 @@ def build_warehouse(
     Staging models become views. The others are written, tested and only then published, each with a digest of the files
     and models that it was made from. A model is kept while that digest and ``revision`` stay the same, which is how
     a stopped build resumes, and months that come out unchanged keep their files. If a model fails, those that need it
-    are skipped, the rest are built, and then the failure is raised.
+    are skipped, the rest are built, and then the failure is raised. Last, facts are held against their dimensions, and
+    their orphans are stored as a report.
     """
     models = select_models(select)
     build = _Build(Inputs(spark, data_dir, as_of), Lake(spark, lake_dir), revision)
@@ -195,6 +198,7 @@ def build_warehouse(
         side_by_side(spark, attempt, models_of_layer)
     if failures:
         raise ExceptionGroup(f"These models were not built: {', '.join(sorted(unusable))}", failures)
+    build.report_orphans(models)
     built = [(model.name, model.layer, row_counts[model.name]) for model in models]
     return literal_rows(spark, "model_name string, layer string, row_count bigint", built)
 
@@ -237,6 +241,13 @@ class _Build:
             replace_changed(table, self._define(model), {"inputs": digest}, model.test)
         return table.read_all().count()
 
+    def report_orphans(self, models: Sequence[Model]) -> None:
+        """Run the relationship tests among the models. Orphans are usual while a dimension lags, so they only warn."""
+        rows = {model.name: self._rows_of(model) for model in models}
+        if tests := [test for test in MODEL_RELATIONSHIPS if test.child in rows and test.parent in rows]:
+            for test in run_relationship_tests(rows, tests, self.lake).where("NOT passed").collect():
+                logger.warning("%d rows of %s are not in %s", test.orphan_rows, test.child_model, test.parent_model)
+
     def _define(self, model: Model) -> DataFrame:
         return model.define(self.inputs, *(self._rows_of(_MODELS_BY_NAME[name]) for name in model.needs))
 
