@@ -103,7 +103,8 @@ def test_a_large_day_is_written_by_several_tasks(spark, lake):
 
 
 def test_sql_views_prune_partitions(spark, lake, table):
-    assert lake.register_views() == ["l0_raw_sales"]
+    assert lake.register_views() == []
+    assert lake.register_views((date(2025, 3, 1), date(2025, 3, 31))) == ["l0_raw_sales"]
     query = spark.sql("SELECT id FROM l0_raw_sales WHERE dt = DATE '2025-03-02'")
     assert values_of(query, "id") == [3]
     assert "PartitionFilters: [isnotnull(dt" in executed_plan(query)

@@ -1,6 +1,7 @@
 """The folder tree that holds all stored tables, one folder per layer."""
 
 import logging
+from datetime import date
 from enum import StrEnum
 from uuid import uuid4
 
@@ -58,13 +59,17 @@ class Lake:
         """Where a streaming job keeps its checkpoint."""
         return f"{self.root}/streams/{stream}"
 
-    def register_views(self) -> list[str]:
-        """Make every table available to ``spark.sql`` as ``<layer>_<table>`` and return those names."""
+    def register_views(self, raw_days: tuple[date, date] | None = None) -> list[str]:
+        """Make the tables available to ``spark.sql`` as ``<layer>_<table>`` and return those names.
+
+        Raw tables are too large to scan by accident, so they only get a view of ``raw_days``, a first and a last day.
+        """
         views = []
         for layer in Layer:
             for name in files.list_names(self.spark, f"{self.root}/{layer}"):
                 table = self.table(layer, name)
-                if table.exists():
+                if table.exists() and (raw_days or layer is not Layer.RAW):
                     views.append(f"{layer}_{name}")
-                    table.read_all(with_folder_column=True).createOrReplaceTempView(views[-1])
+                    rows = table.read(*raw_days) if layer is Layer.RAW else table.read_all(with_folder_column=True)
+                    rows.createOrReplaceTempView(views[-1])
         return views
