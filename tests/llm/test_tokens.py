@@ -56,13 +56,19 @@ def test_the_broadcast_table_holds_the_frequent_pre_tokens(spark):
 def test_packed_sequences_are_the_documents_in_a_row(spark):
     docs = documents(spark, ODD_ROWS, "ids", "part", "offset")
     pieces = pack(docs, Vocabulary.load(PACKING_TOKENIZER), 1, 500)
-    sequences = assemble_sequences(pieces).orderBy("sequence_id").collect()
+    sequences = assemble_sequences(pieces, 500, padding_id=7).orderBy("sequence_id").collect()
     expected = [token for own in plain_ids(PACKING_TOKENIZER, [text for _, text in ODD_ROWS]) for token in [*own, 1]]
-    assert np.frombuffer(b"".join(row.ids for row in sequences), "<u4").tolist() == expected
-    assert {len(row.ids) for row in sequences[:-1]} == {4 * 500}
+    padding = [7] * (-len(expected) % 500)
+    assert np.frombuffer(b"".join(row.ids for row in sequences), "<u4").tolist() == expected + padding
+    assert {row.n_tokens for row in sequences[:-1]} == {500}
     assert [tuple(part) for part in sequences[0].boundaries[:2]] == [(0, 1, 901, 0), (1, 1, 902, 0)]
 
 
+def test_a_sequence_whose_length_is_a_power_of_two_is_not_padded(spark):
+    pieces = pack(documents(spark, [(1, ""), (2, None)]), Vocabulary.load(PACKING_TOKENIZER), 1)
+    assert rows_of(assemble_sequences(pieces), "ids") == [(np.array([1, 1], "<u4").tobytes(),)]
+
+
 def test_the_queries_agree_with_the_tokenizers(spark, tiny_dir):
     doc_ids, texts = zip(*rows_of(read_table(spark, tiny_dir, "documents"), "doc_id", "text"))
     counts = [(own, len(ids), len(ids) > 4096) for own, ids in zip(doc_ids, plain_ids(COUNTING_TOKENIZER, texts))]

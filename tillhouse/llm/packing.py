@@ -59,14 +59,19 @@ def pack(docs: DataFrame, vocabulary: Vocabulary, separator_id: int, sequence_le
     return placed.select("doc_id", F.inline(F.transform(sequences, piece_in)))
 
 
-def assemble_sequences(pieces: DataFrame) -> DataFrame:
-    """Join the pieces of ``pack`` into ``sequence_id``, ``ids`` and ``boundaries``, where each document's part lies.
+def assemble_sequences(pieces: DataFrame, sequence_length: int = 2048, padding_id: int = 0) -> DataFrame:
+    """Join the pieces of ``pack`` into ``sequence_id``, ``ids``, ``n_tokens`` and each document's ``boundaries``.
 
-    The sequence length bounds each group. The last sequence is not padded.
+    A short sequence is padded to ``sequence_length`` unless its own length is a power of two. The sequence length
+    bounds each group.
     """
     parts = F.array_sort(F.collect_list(F.struct("offset", "length", "doc_id", "start", "ids")))
+    n_tokens = F.sum("length")
+    ids = F.aggregate(parts.getField("ids"), F.lit(b""), lambda joined, part: F.concat(joined, part))
+    padded = F.rpad(ids, sequence_length * _ID_BYTES, F.lit(padding_id.to_bytes(_ID_BYTES, "little")))
     return pieces.groupBy("sequence_id").agg(
-        F.aggregate(parts.getField("ids"), F.lit(b""), lambda joined, ids: F.concat(joined, ids)).alias("ids"),
+        F.when(F.bit_count(n_tokens) == 1, ids).otherwise(padded).alias("ids"),
+        n_tokens.alias("n_tokens"),
         F.transform(parts, lambda part: part.dropFields("ids")).alias("boundaries"),
     )
 
