@@ -22,6 +22,9 @@ LAYOUTS = {
     "inner advert": f"<main>{STORY.replace('<h2>', f'<div class=ad-slot><p>{NOISE}</div><h2>')}{MENU}</main>",
     "unnamed boxes inside": f"<div class=b>{STORY.replace('<h2>', '<div class=x>Buy it now!</div><h2>')}<div class=c>"
     + "<div class=d><p>I liked it, thanks.</p></div>" * 4,
+    "anonymous": f"<div><div><h1><a href='/'>Site</a></h1>{MENU}</div><div><p>{NOISE}</div><div>{STORY}</div>",
+    "sidebar in main": f"<main><div class=b>{STORY}</div><div class=c><p>{NOISE}</div></main>",
+    "split in parts": f"<div><h1>Title</h1><div><p>{FIRST}<h2>More</h2></div><div><p>{SECOND}<p>End</div></div>",
     "sections": f"<article><header><h1>Title</h1></header><section><p>{FIRST}</section>"
     f"<section><h2>More</h2><div><p>{SECOND}</div></section><ul><li>End</ul></article>",
     "separate title": f"<div class=p><h1>Title</h1><div class=t>{STORY[14:]}</div></div><div class=f>{NOISE}</div>",

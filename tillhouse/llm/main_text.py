@@ -34,7 +34,7 @@ _PUNCTUATION = ".,;:!?…。，、；：！？،؛؟।"
 
 _KEPT_SHARE_OF_BEST = 0.5
 _SHARE_LENT_INWARDS = 0.9
-_WEIGHT_OUTSIDE_ARTICLE = 0.1
+_WEIGHT_ELSEWHERE = 0.1
 _MOST_LINK_SHARE = 0.7
 
 
@@ -82,7 +82,8 @@ def main_text(html: str) -> str:
         path = path_of[block.element]
         path.positions.append(position)
         path.chars += len(block.text)
-        path.link_chars += len(block.text) * block.link_share * (path.tag != "h1")
+        # An article's title often links to the article itself.
+        path.link_chars += 0 if path.tag == "h1" and path.article else len(block.text) * block.link_share
         path.marks += sum(map(block.text.count, _PUNCTUATION))
         path.places.add(place_of[block.element])
     scores = _smoothed_scores(list(dict.fromkeys(path_of.values())))
@@ -96,29 +97,44 @@ def _smoothed_scores(paths: list[_Path]) -> dict[_Path, float]:
     The best path lends its score to the paths of its region. Those outside keep only a small part of their own.
     """
     prose = [path for path in paths if path.link_chars < _MOST_LINK_SHARE * path.chars]
-    declared = [path for path in prose if path.article]
     if not prose:
         return {}
+    declared = [path for path in prose if path.article]
     headline = next((path for path in (*declared, *prose) if path.tag == "h1"), None)
-    expected = _inside(_headline_region(headline, prose), paths) if headline else set(declared)
-    elsewhere = 0 if headline and headline.article else _WEIGHT_OUTSIDE_ARTICLE
-    best = max(prose, key=lambda path: path.fused_ratio() * (1 if path in expected else elsewhere))
-
-    region = best.article or best.container
-    if headline and (shared := _common_container(headline, best)).parent and region in _inside(shared, paths):
-        region = shared
+    expected = _inside(_headline_region(headline, prose), paths) if headline else {}
+    best = max(declared or prose, key=lambda path: path.fused_ratio() * (1 if path in expected else _WEIGHT_ELSEWHERE))
+    region = _region_of(best)
+    if headline and region in _opened_by(headline, paths):
+        region = headline.container
     depths, top = _inside(region, paths), best.fused_ratio()
 
     def smoothed(path: _Path) -> float:
-        if depths.get(path) == 0 or path is headline and (path in depths or not best.article):
+        opens_article = headline and path.container is headline.container and path.positions < best.positions
+        if depths.get(path) == 0 or opens_article and path.positions >= headline.positions:
             return top
         if path in depths and region.parent:
             return min(top, path.fused_ratio() + top * _share_lent(best, path, depths[path] - depths[best]))
-        return min(top, path.fused_ratio()) * _WEIGHT_OUTSIDE_ARTICLE
+        return min(top, path.fused_ratio()) * _WEIGHT_ELSEWHERE
 
     return {path: smoothed(path) for path in prose}
 
 
+def _region_of(best: _Path) -> _Path:
+    """The article that the path lies in, or else its nearest container that is not one of several or a mere section."""
+    if best.article and best.article.tag == "article":
+        return best.article
+    region, places = best.container, best.places
+    while (len(places) > 1 or region.tag == "section") and region.parent.container.parent:
+        region, places = region.parent.container, {place.parent for place in places}
+    return region
+
+
+def _opened_by(headline: _Path, paths: list[_Path]) -> dict[_Path, int]:
+    """The paths of the headline's container, if that is not the whole body and has no text before the headline."""
+    inside = _inside(headline.container, paths) if headline.container.parent else {}
+    return {} if any(path.positions and path.positions < headline.positions for path in inside) else inside
+
+
 def _share_lent(best: _Path, path: _Path, deeper_by: int) -> float:
     """Less is lent with each further container, little to a list of boxes after the article and none to a bare box."""
     if path.container is best.container:
@@ -171,17 +187,21 @@ def _wrappers(blocks: list[Block], elements: list[Element]) -> set[Element]:
 def _trace_paths(
     elements: list[Element], wrappers: set[Element]
 ) -> tuple[dict[Element, _Path], dict[Element, Element]]:
-    """The path of each element, and the container that it lies in. A container's class is part of the path."""
+    """The path of each element, and the container that it lies in.
+
+    A container's class is part of the path. A ``div`` with several children and no class has a path of its own.
+    """
     body, root = elements[0], _Path("body")
     root.container = root
     path_of, place_of, known = {body: root}, {body: body}, {}
-    layout_cells = {element.parent for element in elements[1:] if element.parent.tag == "td"}
+    children = Counter(element.parent for element in elements)
     for element in elements[1:]:
         parent, tag = path_of[element.parent], element.tag
         label = _DIGITS.sub("", " ".join(element.attributes.get(name, "") for name in ("class", "id", "role")))
-        is_container = tag in CONTAINER_TAGS or element in layout_cells
+        is_container = tag in CONTAINER_TAGS or tag == "td" and children[element] > 0
         is_furniture = parent.is_furniture or element not in wrappers and _is_furniture(tag, label, parent)
-        key = parent, tag, label if is_container else "", is_container, is_furniture
+        is_unique = tag == "div" and children[element] > 1 and not label.strip()
+        key = element if is_unique else (parent, tag, label if is_container else "", is_container, is_furniture)
         if key not in known:
             path = known[key] = _Path(tag, parent, parent.container, parent.article, is_furniture)
             if is_container:
