@@ -53,7 +53,8 @@ def test_unseen_random_keys_are_found_and_unseen_identifiers_are_not(spark, mode
     keys = ["".join(draw.choices(alphabet, k=32)) for alphabet in alphabets for _ in range(100)]
     names = """getElementsByTagName AbstractSingletonProxyFactoryBean MAXIMUM_RETRY_ATTEMPTS internationalization
         src/main/resources/templates XMLHttpRequestUpload parse_iso8601_datetime Donaudampfschifffahrt 4000123412341234
-        background-color-hover convertUtf8ToUtf16 quarterly_report_2024-06""".split()
+        background-color-hover convertUtf8ToUtf16 quarterly_report_2024-06 ------------------------
+        __dataclass_fields__ //////////////////////// +----+-----+------+----+""".split()
     scanned = scan_secrets(documents(spark, enumerate(f"é {token}." for token in keys + names)), model)
     found = {row.text[span.start : span.end] for row in scanned.collect() for span in row.secrets}
     assert len(found & set(keys)) >= 0.97 * len(keys)

@@ -177,7 +177,7 @@ def _log_probabilities(counts: Mapping[tuple[str, str], int]) -> dict[tuple[str,
 
 
 def _identifiers(phrase: Column) -> Column:
-    """A phrase in each naming style, and a plain number such as ids and timestamps are."""
+    """A phrase in each naming style and amid rulers, and a plain number such as ids and timestamps are."""
 
     def joined(words: Column, separator: str) -> Column:
         return F.replace(words, F.lit(" "), F.lit(separator))
@@ -190,6 +190,8 @@ def _identifiers(phrase: Column) -> Column:
         F.concat(joined(F.initcap(phrase), ""), F.right(number, F.lit(2))),
         F.replace(F.initcap(phrase), F.lit(" "), F.right(number, F.lit(1))),
         F.concat_ws("-", joined(phrase, "_"), F.left(number, F.lit(4)), F.right(number, F.lit(2))),
+        F.concat(F.lit("+--+-"), joined(phrase, "__"), F.lit("//")),
+        joined(F.initcap(phrase), "+"),
         number,
     )
 
