@@ -117,3 +117,10 @@ def test_merging_keeps_the_number_of_files_far_below_that_of_appends(spark, tmp_
         table.merge_small_writes()
     assert table.file_counts() == {None: 3}
     assert rows_of(Table(spark, table.path).read_all()) == [(number,) for number in range(17)]
+
+
+def test_a_day_beyond_the_calendar_is_kept_under_its_last_month(spark, tmp_path):
+    table = Table(spark, str(tmp_path / "facts"), Layout("day", monthly=True))
+    table.append(spark.sql("SELECT date_add(DATE '9999-12-31', 1) AS day"))
+    assert table.partitions() == {date(9999, 12, 1)}
+    assert values_of(table.read_all().select(F.year("day").alias("year")), "year") == [10_000]

@@ -51,10 +51,11 @@ class Layout:
         """
         if self.buckets:
             return F.pmod(F.xxhash64(self.partition_by), F.lit(self.buckets)).cast("int")
-        day = F.col(self.partition_by)
-        if not self._is_date(schema):
-            first, last = (F.lit(str(end)).cast("date") for end in (date.min, date.max))
-            day = F.when(day.isNotNull(), F.greatest(first, F.least(last, utc_day(day))))
+        if self.folder_column(schema) == self.partition_by:
+            return F.col(self.partition_by)
+        day = F.col(self.partition_by) if self._is_date(schema) else utc_day(self.partition_by)
+        first, last = (F.lit(str(end)).cast("date") for end in (date.min, date.max))
+        day = F.when(F.isnotnull(self.partition_by), F.greatest(first, F.least(last, day)))
         return F.trunc(day, "month") if self.monthly else day
 
     def folder_column(self, schema: StructType) -> str:
