@@ -4,6 +4,8 @@ Each stage takes the session, the documents that the stage before kept, and the
 ``DOCUMENT_COLUMNS`` and drop any other column. No rows give no rows, and ids, languages and sources may be null.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,11 +13,12 @@ from tillhouse.llm.frames import stored
 from tillhouse.llm.line_dedup import dedup_lines
 from tillhouse.llm.mixing import apply_mix, cycle_weights, plan_mix, repeat_and_shuffle, source_targets
 from tillhouse.llm.near_dedup import drop_near_duplicates
-from tillhouse.llm.packing import pack
+from tillhouse.llm.packing import assemble_sequences, pack
 from tillhouse.llm.quality import apply_quality_rules, train_quality_model
 from tillhouse.llm.queries import PACKING_TOKENIZER, SEPARATOR_ID, SOURCE_WEIGHTS, read_table
 from tillhouse.llm.text_measures import with_size_and_quality
 from tillhouse.llm.tokenizing import Vocabulary
+from tillhouse.session import build_session
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
@@ -79,3 +82,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main() -> None:
+    """Write the training sequences of the corpus that the command line names."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into packed training sequences.")
+    parser.add_argument("data_dir", help="the folder that holds documents.parquet and labels.parquet")
+    parser.add_argument("output", help="a new folder for the sequences")
+    parser.add_argument("--master", help="such as local[*]; leave it out under spark-submit")
+    options = parser.parse_args()
+    assemble_sequences(run(build_session(options.master), options.data_dir)).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
