@@ -4,8 +4,8 @@ import numpy as np
 import pytest
 
 from tests.llm.samples import ODD_ROWS, documents, prose, run_sql
-from tests.support import rows_of, values_of
-from tillhouse.llm.importance import resample
+from tests.support import executed_plan, rows_of, values_of
+from tillhouse.llm.importance import labelled_good, resample
 from tillhouse.llm.quality import apply_quality_rules, platt_scaling, train_quality_model
 from tillhouse.llm.queries import importance_sample, quality_verdicts, read_table
 from tillhouse.llm.sql import TEXT_MEASURES
@@ -63,6 +63,13 @@ def test_resampling_prefers_what_resembles_a_separate_target(spark):
     assert rows_of(resample(documents(spark, MIXED_ROWS).repartition(5), target, 0.5)) == rows_of(sample)
 
 
+def test_the_target_is_a_bounded_choice_of_the_good_documents(spark):
+    known = labels(spark, [(seed, seed % 2) for seed in range(100)])
+    target = labelled_good(documents(spark, MIXED_ROWS), known, max_examples=30)
+    assert [doc_id % 2 for doc_id in values_of(target, "doc_id")] == [1] * 30
+    assert "BroadcastHashJoin" in executed_plan(target)
+
+
 def test_resampling_odd_rows_without_a_target(spark):
     nothing = documents(spark, [])
     sample = resample(documents(spark, ODD_ROWS, "rank", "log_weight"), nothing, 0.3)

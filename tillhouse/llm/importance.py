@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.frames import stored, uniform_draw
+from tillhouse.llm.frames import bounded_sample, stored, uniform_draw
 from tillhouse.llm.ngrams import word_ngrams
 from tillhouse.llm.texts import Texts, in_chunks
 from tillhouse.llm.workers import over_texts, ship_library, valid_text
@@ -21,6 +21,15 @@ from tillhouse.operators.running import accumulate, running_count
 BUCKET_BITS = 14
 
 
+def labelled_good(docs: DataFrame, labels: DataFrame, max_examples: int = 250_000) -> DataFrame:
+    """A target corpus: the documents whose ``quality`` label is 1, or ``max_examples`` of them chosen by a hash.
+
+    The bound lets their ids be broadcast, so no text is shuffled to find them.
+    """
+    good = labels.where("quality = 1").select("doc_id")
+    return docs.select("doc_id", "text").join(bounded_sample(good, max_examples), "doc_id", "semi")
+
+
 def count_ngrams(docs: DataFrame) -> np.ndarray:
     """How often each bucket occurs in all texts. Each task sums its own, so one row per bucket leaves it."""
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm.embedding_dedup import link_embeddings
 from tillhouse.llm.frames import stored
-from tillhouse.llm.importance import resample
+from tillhouse.llm.importance import labelled_good, resample
 from tillhouse.llm.line_dedup import dedup_lines
 from tillhouse.llm.main_text import extract_main_text
 from tillhouse.llm.mixing import apply_mix, cycle_weights, plan_mix, source_targets
@@ -34,8 +34,7 @@ def importance_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Resample the documents towards those labelled good, keeping as large a share as the labels call good."""
     docs, labels = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels")
     (share,) = labels.where(F.col("quality").isin(0, 1)).agg(F.coalesce(F.avg("quality"), F.lit(1.0))).first()
-    target = docs.select("doc_id", "text").join(labels.where("quality = 1").select("doc_id"), "doc_id", "semi")
-    return resample(docs, target, share)
+    return resample(docs, labelled_good(docs, labels), share)
 
 
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
