@@ -38,6 +38,15 @@ def test_nulls_and_ties(spark):
     assert mixed(sized(spark, [])).count() == 0
 
 
+def test_a_row_that_fills_its_source_is_taken_only_as_often_as_it_fits(spark):
+    rows = [(1, "a", 10, 1.0)] * 300 + [(None, None, 10, None)] * 400
+    docs = sized(spark, rows).withColumns({name: F.lit("other") for name in ("row", "number", "odd.name")})
+    result = mixed(docs)
+    totals = result.groupBy("source", "target").agg(F.count("*"), F.sum(F.col("size") * F.col("copies")))
+    assert set(rows_of(totals)) == {("a", 5000, 300, 5000), (None, 2000, 400, 2000)}
+    assert result.columns == [*docs.columns, "source_size", "target", "copies"]
+
+
 def test_sizes_and_copies_of_odd_rows(spark):
     docs = with_size_and_quality(documents(spark, ODD_ROWS, "size"))
     assert values_of(docs.where("doc_id IN (901, 903, 904, 908)"), "size") == [0, 0, 1, 120_000]

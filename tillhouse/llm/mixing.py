@@ -50,16 +50,18 @@ def plan_mix(docs: DataFrame, targets: DataFrame, seed: int = 0) -> DataFrame:
     """Add to ``targets`` the complete ``epochs`` and the ``cutoff``, the last key that is taken once more.
 
     ``docs`` has ``doc_id``, ``source``, ``size`` and ``quality``. The document at the end of the budget is taken if at
-    least half of it fits, so a source misses its target by at most half a document.
+    least half of it fits, so a source misses its target by at most half a document. Where several rows have the
+    cutoff as their key, ``surplus`` counts those that do not fit.
     """
     epochs = F.coalesce(F.floor(F.try_divide("target", "source_size")), F.lit(0))
     budgets = targets.withColumns({"epochs": epochs, "rest": F.col("target") - epochs * F.col("source_size")})
-    keyed = docs.where(_size() > 0).groupBy("source", _key(seed).alias("key")).agg(F.sum("size").alias("size"))
+    by_key = docs.where(_size() > 0).groupBy("source", _key(seed).alias("key"))
+    keyed = by_key.agg(F.sum("size").alias("size"), F.count("*").alias("rows"))
     summed = accumulate(keyed, ["source"], ["key"], {"reached": running_sum("size")})
-    fitting = lookup(summed, budgets.select("source", "rest"), ["source"], "inner", nulls_match=True).where(
-        F.col("reached") - F.col("size") / 2 <= F.col("rest")
-    )
-    cutoffs = fitting.groupBy("source").agg(F.max("key").alias("cutoff"))
+    summed = lookup(summed, budgets.select("source", "rest"), ["source"], "inner", nulls_match=True)
+    surplus = F.greatest(F.ceil((F.col("reached") - F.col("rest")) * F.col("rows") / F.col("size") - 0.5), F.lit(0))
+    fitting = summed.where(surplus < F.col("rows"))
+    cutoffs = fitting.groupBy("source").agg(F.max("key").alias("cutoff"), F.max(surplus).alias("surplus"))
     return stored(lookup(budgets.drop("rest"), cutoffs, ["source"], nulls_match=True), "mix-plan")
 
 
@@ -67,16 +69,20 @@ def apply_mix(docs: DataFrame, plan: DataFrame, seed: int = 0) -> DataFrame:
     """Add ``source_size``, ``target`` and ``copies``, the number of times that the mix takes each document.
 
     ``seed`` must be that of the plan. Null is a source like any other. A document of null or no size is not taken, and
-    one of null or no quality comes last in its source. Rows with equal keys, as repeated rows have, are taken or left
-    together.
+    one of null or no quality comes last in its source. Of rows with equal keys, as repeated rows have, as many are
+    taken as fit.
     """
     entry = spare_name(docs, "plan")
-    entries = plan.select("source", F.struct("source_size", "target", "epochs", "cutoff").alias(entry))
+    entries = plan.select("source", F.struct("source_size", "target", "epochs", "cutoff", "surplus").alias(entry))
     own = F.col(entry)
     once_more = F.coalesce(_key(seed) <= own.cutoff, F.lit(False)).cast("long")
     copies = F.when(_size() > 0, F.coalesce(own.epochs, F.lit(0)) + once_more).otherwise(0)
     planned = lookup(docs, entries, ["source"], nulls_match=True)
-    return planned.withColumns({"source_size": own.source_size, "target": own.target, "copies": copies}).drop(entry)
+    mixed = planned.withColumns({"source_size": own.source_size, "target": own.target, "copies": copies})
+    if not plan.where("surplus > 0").isEmpty():
+        is_tied = F.coalesce((own.surplus > 0) & (_key(seed) == own.cutoff), F.lit(False))
+        mixed = mixed.where(~is_tied).union(_less_surplus(mixed.where(is_tied), own.surplus))
+    return mixed.drop(entry)
 
 
 def repeat_and_shuffle(mixed: DataFrame, seed: int = 0) -> DataFrame:
@@ -87,6 +93,16 @@ def repeat_and_shuffle(mixed: DataFrame, seed: int = 0) -> DataFrame:
     return repeated.repartition(place).sortWithinPartitions(place).drop(epoch)
 
 
+def _less_surplus(tied: DataFrame, surplus: Column) -> DataFrame:
+    """Take one copy from ``surplus`` rows of each source. A serial number lets equal rows spread over the slices."""
+    rows = tied.select("source", F.struct("*").alias("row"), F.monotonically_increasing_id().alias("serial"))
+    rows = stored(rows.withColumn("content", F.xxhash64(F.col("row").cast("string"))), "tied-rows")
+    numbered = accumulate(rows, ["source"], ["content", "serial"], {"number": running_count()})
+    number = spare_name(tied, "number")
+    numbered = numbered.select("row.*", F.col("number").alias(number))
+    return numbered.withColumn("copies", F.col("copies") - (F.col(number) <= surplus).cast("long")).drop(number)
+
+
 def _size() -> Column:
     return F.greatest(F.col("size").cast("long"), F.lit(0))
 
