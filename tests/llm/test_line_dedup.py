@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.samples import ODD_ROWS, documents, prose
 from tests.support import executed_plan, rows_of
-from tillhouse.llm.edit_join import may_be_within, reduced_tallies, segment_keys, sketch, within_edits
+from tillhouse.llm.edit_join import may_be_within, projections, segment_keys, sketch, within_edits
 from tillhouse.llm.line_dedup import dedup_lines
 
 
@@ -36,16 +36,30 @@ def test_the_automaton_is_exact_and_no_filter_loses_a_match(spark, max_edits):
     passes = (
         F.arrays_overlap(indexed, segment_keys(other, F.length(other), max_edits))
         & may_be_within(sketch(one), sketch(other), max_edits)
-        & F.arrays_overlap(reduced_tallies(F.col("own"), max_edits), reduced_tallies(F.col("rival"), max_edits))
+        & F.arrays_overlap(projections(one, max_edits), projections(other, max_edits))
     )
     rows = spark.createDataFrame(pairs, "one string, other string")
-    rows = rows.withColumns({"own": sketch(one), "rival": sketch(other)})
     verdicts = rows.select(one, other, within_edits(one, other, max_edits), passes)
     for left, right, within, candidate in verdicts.collect():
         assert within == (distance(left, right) <= max_edits), (left, right)
         assert candidate or not within, (left, right)
 
 
+def test_projections_survive_any_replacements_and_part_the_lines_of_a_template(spark):
+    draw = random.Random(3)
+
+    def replaced(text: str) -> str:
+        place = draw.randrange(len(text))
+        return text[:place] + chr(draw.randint(33, 0x4FF)) + text[place + 1 :]
+
+    lines = [f"Your request has been logged under the reference {draw.getrandbits(128):x}" for _ in range(2000)]
+    rows = spark.createDataFrame([(line, replaced(replaced(line))) for line in lines], "one string, other string")
+    rows = rows.select(*(projections(F.col(name), 2).alias(name) for name in rows.columns)).collect()
+    assert all(set(one) & set(other) for one, other in rows)
+    cells = Counter(cell for one, _ in rows for cell in one)
+    assert sum(size * (size - 1) // 2 for size in cells.values()) < len(lines)
+
+
 @pytest.mark.parametrize("crowd", [3, 4096])
 def test_lines_go_exactly_where_brute_force_finds_an_earlier_match(spark, crowd):
     draw = random.Random(1)

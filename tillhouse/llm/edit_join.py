@@ -5,8 +5,9 @@ segment is left untouched.
 """
 
 import operator
+import string
 from functools import reduce
-from itertools import combinations_with_replacement
+from itertools import combinations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -16,7 +17,8 @@ from tillhouse.llm.frames import let
 # The automaton of ``within_edits`` must fit into 64 bits.
 MOST_EDITS = 4
 
-_TALLY_WEIGHTS = [1 << 5 * group for group in range(8)]
+_SYMBOLS = string.digits + string.ascii_letters
+_GROUPS_KEPT = 3
 
 
 def segment_keys(text: Column, length: Column, max_edits: int) -> Column:
@@ -42,8 +44,7 @@ def segment_keys(text: Column, length: Column, max_edits: int) -> Column:
 def sketch(text: Column) -> Column:
     """What a string is made of, in a form that each edit changes only a little.
 
-    ``singles`` and ``pairs`` hold the parity of the counts of its hashed characters and character pairs. ``tally`` is a
-    sum with one weight for each of eight groups of characters.
+    ``singles`` and ``pairs`` hold the parity of the counts of its hashed characters and character pairs.
     """
 
     def parity(values: Column) -> Column:
@@ -51,13 +52,10 @@ def sketch(text: Column) -> Column:
 
     def describe(codes: Column) -> Column:
         pairs = F.transform(codes, lambda code, index: F.hash(code, F.get(codes, index + 1)))
-        weights = F.lit(_TALLY_WEIGHTS)
-        tally = F.aggregate(codes, _long(0), lambda total, code: total + weights[code % len(_TALLY_WEIGHTS)])
         return F.struct(
             F.size(codes).alias("size"),
             parity(codes).alias("singles"),
             parity(pairs).alias("pairs"),
-            tally.alias("tally"),
         )
 
     return let(_code_points(text), describe)
@@ -73,10 +71,21 @@ def may_be_within(one: Column, other: Column, max_edits: int) -> Column:
     )
 
 
-def reduced_tallies(of_sketch: Column, max_edits: int) -> Column:
-    """The tallies left by deleting up to ``max_edits`` characters. Strings within that many edits share one."""
-    deletions = combinations_with_replacement([0, *_TALLY_WEIGHTS], max_edits)
-    return F.array(*(of_sketch.tally - sum(deleted) for deleted in deletions))
+def projections(text: Column, max_edits: int) -> Column:
+    """Hashes of what is left of a string in parts of the alphabet. Strings within ``max_edits`` share one.
+
+    The alphabet is dealt into groups, of which an edit touches at most two. Three groups stay untouched, and both
+    strings read the same in those. Unrelated strings agree exponentially less often the more characters they differ in,
+    wherever those lie and however much else they have in common.
+    """
+    count = 2 * max_edits + _GROUPS_KEPT
+    parts = ["".join(kept) for kept in combinations((_SYMBOLS[first::count] for first in range(count)), _GROUPS_KEPT)]
+
+    def hashes(folded: Column) -> Column:
+        return F.array(*(F.xxhash64(F.lit(part), F.regexp_replace(folded, f"[^{part}]+", "")) for part in parts))
+
+    symbols = F.transform(_code_points(text), lambda code: F.split(F.lit(_SYMBOLS), "")[code % len(_SYMBOLS)])
+    return let(F.array_join(symbols, ""), hashes)
 
 
 def within_edits(one: Column, other: Column, max_edits: int) -> Column:

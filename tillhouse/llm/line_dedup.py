@@ -8,7 +8,7 @@ never produces pairs.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.edit_join import MOST_EDITS, may_be_within, reduced_tallies, segment_keys, sketch, within_edits
+from tillhouse.llm.edit_join import MOST_EDITS, may_be_within, projections, segment_keys, sketch, within_edits
 from tillhouse.llm.frames import let, row_hash, spare_name, stored, with_fields
 from tillhouse.operators.dedup import first_per_key
 from tillhouse.operators.joins import lookup
@@ -30,14 +30,15 @@ def dedup_lines(
     Every row is returned. A null text stays null and has no lines, like an empty one. Rows that are equal in id and
     text are one document and keep the same lines; other rows with one id are ordered by a hash of their text.
 
-    ``crowd`` changes no result. A segment that more lines share is split further by the counts of their characters.
+    ``crowd`` changes no result. A segment that more lines share, as those of one template do, is split further by
+    ``edit_join.projections``.
     """
     if not 0 <= max_edits <= MOST_EDITS:
         raise ValueError(f"max_edits must lie between 0 and {MOST_EDITS}, not {max_edits}")
     texts = docs.select("doc_id", row_hash().alias("row_hash"), "text")
     firsts = stored(_first_occurrences(texts, max_edits, min_chars, min_fuzzy_chars), "first-lines")
     hits = stored(_shared_segments(firsts, max_edits, crowd), "segment-hits")
-    suspects = stored(_with_line_text(hits, texts), "suspect-lines")
+    suspects = stored(_with_line_text(hits, texts, max_edits), "suspect-lines")
     staying = firsts.select(*_DOCUMENT, F.col("line_no").alias("first")).unionByName(
         _near_repeats(suspects, max_edits).select(*_DOCUMENT, F.col("line_no").alias("near")), allowMissingColumns=True
     )
@@ -84,24 +85,37 @@ def _shared_segments(firsts: DataFrame, max_edits: int, crowd: int) -> DataFrame
     return hits.groupBy(*_DOCUMENT).agg(F.collect_list(F.struct("line_no", "hits")).alias("wanted"))
 
 
-def _with_line_text(hits: DataFrame, texts: DataFrame) -> DataFrame:
+def _with_line_text(hits: DataFrame, texts: DataFrame, max_edits: int) -> DataFrame:
+    """Each wanted line with its text and sketch, and with its projections if one of its segments is crowded."""
+
     def fetched(lines: Column) -> Column:
         return F.transform("wanted", lambda wanted: wanted.withField("line", _trimmed(lines[wanted.line_no])))
 
     found = lookup(texts, hits, _DOCUMENT, "inner", nulls_match=True)
     found = found.select(*_DOCUMENT, F.inline(let(_lines(), fetched)))
-    return first_per_key(found, _PLACE, ["line_no"]).withColumn("sketch", sketch(F.col("line")))
+    projected = F.when(F.array_contains("hits.crowded", True), projections(F.col("line"), max_edits))
+    described = {"sketch": sketch(F.col("line")), "projections": projected}
+    return first_per_key(found, _PLACE, ["line_no"]).withColumns(described)
+
+
+def _search_entries(suspects: DataFrame) -> DataFrame:
+    """Each line under its uncrowded segments, and under those of its projections that another line has too."""
+    lines = suspects.withColumn("place", F.struct(*_PLACE))
+    ordinary = lines.select("place", "line", "sketch", F.inline("hits")).where("NOT crowded").drop("crowded")
+    crowd = lines.where("projections IS NOT NULL")
+    keys = crowd.select(*_PLACE, F.explode("projections").alias("key"))
+    shared = lookup(keys, keys.groupBy("key").count().where("count > 1"), ["key"], "semi")
+    split = lookup(shared, crowd, _PLACE, "inner", nulls_match=True).withColumn("indexed", F.lit(True))
+    return ordinary.union(split.select(*ordinary.columns))
 
 
 def _near_repeats(suspects: DataFrame, max_edits: int) -> DataFrame:
     """The places of the lines that are within ``max_edits`` of an earlier one, each at least once."""
-    entries = suspects.select(F.struct(*_PLACE).alias("place"), "line", "sketch", F.inline("hits"))
-    cells = F.when(F.col("crowded"), reduced_tallies(F.col("sketch"), max_edits)).otherwise(F.array(F.lit(0)))
-    entries = entries.withColumn("cell", F.explode(cells))
+    entries = _search_entries(suspects)
     index = entries.where("indexed").toDF(*(f"index_{name}" for name in entries.columns))
     plausible = may_be_within(F.col("sketch"), F.col("index_sketch"), max_edits) & F.expr("index_place < place")
     matches = F.when(plausible, within_edits(F.col("index_line"), F.col("line"), max_edits))
-    return entries.join(index, F.expr("key = index_key AND cell = index_cell") & matches, "semi").select("place.*")
+    return entries.join(index, F.expr("key = index_key") & matches, "semi").select("place.*")
 
 
 def _rewritten(kept: Column, min_chars: int) -> Column:
