@@ -1,5 +1,5 @@
 import random
-from collections import Counter
+from collections import Counter, defaultdict
 from itertools import combinations
 
 import pyarrow as pa
@@ -9,6 +9,7 @@ from tests.llm.samples import ODD_ROWS, documents, prose
 from tests.support import rows_of, values_of
 from tillhouse.llm.bag_minhash import Bags, signatures
 from tillhouse.llm.near_dedup import Similarity, drop_near_duplicates, near_duplicate_classes
+from tillhouse.llm.prefix_filter import rare_shingle_keys
 from tillhouse.llm.texts import Texts
 
 
@@ -34,8 +35,32 @@ def test_a_signature_does_not_depend_on_the_texts_around_it():
     assert (signatures(alone, 64)[0] == signatures(among, 64)[1]).all()
 
 
-@pytest.mark.parametrize("block_shingles", [1500, 400_000])
-def test_classes_equal_brute_force_however_groups_are_split(spark, block_shingles):
+def pairs_in_reach(spark, texts: list[str], width: int) -> set[tuple[int, int]]:
+    rows = [(node, bag(text, width).total(), text) for node, text in enumerate(texts)]
+    keys = rare_shingle_keys(spark.createDataFrame(rows, "node long, shingles long, text string"), 0.8, width)
+    holders = defaultdict(list)
+    for row in sorted(keys.collect()):
+        holders[row.key].append(row)
+    pairs = (pair for sharing in holders.values() for pair in combinations(sharing, 2))
+    return {(one.node, two.node) for one, two in pairs if one.shingles <= two.reach and two.shingles <= one.reach}
+
+
+def test_rare_shingles_lose_no_similar_pair_even_at_the_threshold(spark):
+    draw = random.Random(4)
+    texts = [" ".join(draw.choices("abcdef", range(1, 7), k=draw.randint(1, 15))) for _ in range(300)]
+    bags = [bag(text, 1) for text in texts]
+    scores = {(one, other): jaccard(bags[one], bags[other]) for one, other in combinations(range(len(bags)), 2)}
+    assert 0.8 in scores.values()
+    assert {pair for pair, score in scores.items() if score >= 0.8} <= pairs_in_reach(spark, texts, 1)
+
+
+def test_rare_shingles_part_the_pages_of_a_template(spark):
+    pages = [f"{prose(0, 200)} {prose(seed, 30 + seed % 40)}" for seed in range(1, 200)]
+    assert pairs_in_reach(spark, [*pages, f"{pages[7]} postscript"], 5) == {(7, len(pages))}
+
+
+@pytest.mark.parametrize(("block_shingles", "crowd_blocks"), [(1500, 1), (1500, 8), (1500, 1000), (400_000, 8)])
+def test_classes_equal_brute_force_however_groups_are_split(spark, block_shingles, crowd_blocks):
     draw = random.Random(2)
     texts = [prose(seed, 100) for seed in range(6)] + ["ho " * 100, "ho " * 85, "ho " * 50]
     for _ in range(160):
@@ -49,7 +74,8 @@ def test_classes_equal_brute_force_however_groups_are_split(spark, block_shingle
         if jaccard(bags[one], bags[other]) >= 0.8:
             least, greatest = sorted((classes[one], classes[other]))
             classes = [least if found == greatest else found for found in classes]
-    result = near_duplicate_classes(documents(spark, enumerate(texts)), Similarity(block_shingles=block_shingles))
+    similarity = Similarity(block_shingles=block_shingles, crowd_blocks=crowd_blocks)
+    result = near_duplicate_classes(documents(spark, enumerate(texts)), similarity)
     assert rows_of(result) == [(own, found, classes.count(found), own == found) for own, found in enumerate(classes)]
 
 

@@ -7,6 +7,8 @@ candidates within a tile of one or two blocks:
 1. Each block is compared with itself and a few visitors from the next blocks of its neighbourhood. That connects a
    group of close copies, however large, in linear work.
 2. Two blocks meet only where a band still holds documents of both that are not connected. That loses no link.
+3. Pages made from one template share bands without being linked, and all their blocks would meet. A band that spans
+   many blocks is therefore split by its documents' rarest shingles, which loses no link either.
 """
 
 from dataclasses import dataclass
@@ -19,6 +21,7 @@ from pyspark.sql import functions as F
 from tillhouse.llm.bag_minhash import Bags, band_keys
 from tillhouse.llm.forest import Forest
 from tillhouse.llm.frames import row_hash, spare_name, stored, with_fields
+from tillhouse.llm.prefix_filter import rare_shingle_keys, reach
 from tillhouse.llm.texts import Texts, boundaries, lists, ranges, records
 from tillhouse.llm.workers import over_texts
 from tillhouse.operators.components import connected_components
@@ -37,7 +40,8 @@ class Similarity:
     """What counts as a near duplicate, and how it is searched for.
 
     A pair of similarity ``s`` shares a band with probability ``1 - (1 - s ** rows) ** bands``. With the defaults, one
-    pair in 16,000 is missed at 0.8, and one in four million at 0.85. ``block_shingles`` changes no result.
+    pair in 16,000 is missed at 0.8, and one in four million at 0.85. Neither ``block_shingles`` nor
+    ``crowd_blocks``, the number of blocks beyond which a band is split, changes any result.
     """
 
     threshold: float = 0.8
@@ -45,6 +49,11 @@ class Similarity:
     bands: int = 32
     rows: int = 6
     block_shingles: int = 400_000
+    crowd_blocks: int = 8
+
+    def __post_init__(self) -> None:
+        if not 0 < self.threshold <= 1:
+            raise ValueError(f"threshold must be above 0 and at most 1, not {self.threshold}")
 
 
 def near_duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -79,7 +88,8 @@ def _classify(docs: DataFrame, similarity: Similarity) -> DataFrame:
 
     within = connected_components(_verify(_own_tiles(candidates), similarity))
     standing = stored(_relabel(blocks.select("node", "block", F.col("node").alias("component")), within), "standing")
-    across = connected_components(_verify(_open_tiles(memberships, standing, candidates), similarity))
+    keys = stored(_open_keys(memberships, standing, candidates, similarity), "open-keys")
+    across = connected_components(_verify(_open_tiles(keys, candidates), similarity))
 
     nodes = distinct.select(*_FINGERPRINT, F.col("node").alias("component"))
     members = lookup(signed.select(*_DOCUMENT, *_FINGERPRINT), _relabel(_relabel(nodes, within), across), _FINGERPRINT)
@@ -127,17 +137,43 @@ def _own_tiles(candidates: DataFrame) -> DataFrame:
     return candidates.select(tile, F.col("node").alias("component"), F.col("node").alias("side"), "bands", "text")
 
 
-def _open_tiles(memberships: DataFrame, standing: DataFrame, candidates: DataFrame) -> DataFrame:
-    """Send each node to meet every other block in which it shares a band with a node of another component."""
-    placed = lookup(memberships.select("node", "band"), standing, ["node"], "inner")
-    present = placed.groupBy("band", F.col("block").alias("other")).agg(
-        F.min("component").alias("least"), F.max("component").alias("greatest")
+def _open_keys(memberships: DataFrame, standing: DataFrame, candidates: DataFrame, similarity: Similarity) -> DataFrame:
+    """The keys under which a node may still find a link: its unsettled bands, or rare shingles for crowded ones."""
+    placed = lookup(memberships.select("node", "shingles", F.col("band").alias("key")), standing, ["node"], "inner")
+    is_mixed = F.min("component") < F.max("component")
+    spread = placed.groupBy("key").agg(F.count_distinct("block").alias("blocks"), is_mixed.alias("is_mixed"))
+    unsettled = stored(lookup(placed, spread.where("blocks > 1 AND is_mixed"), ["key"], "inner"), "open-bands")
+    is_crowded = F.col("blocks") > similarity.crowd_blocks
+    crowd = lookup(candidates, unsettled.where(is_crowded).select("node", "shingles").distinct(), ["node"], "inner")
+    rare = lookup(rare_shingle_keys(crowd, similarity.threshold, similarity.shingle_words), standing, ["node"], "inner")
+    size = F.col("shingles")
+    bands = unsettled.where(~is_crowded).withColumn("reach", reach(size, size, similarity.threshold))
+    return rare.union(bands.select(*rare.columns))
+
+
+def _open_tiles(keys: DataFrame, candidates: DataFrame) -> DataFrame:
+    """Send each node to meet every other block in which it shares a key with a node in reach and not yet connected.
+
+    A key's smallest node is in reach of the most others. Its component is summed up apart from the rest of a block, so
+    that a few large strays do not draw that whole component to their block.
+    """
+    extremes = keys.groupBy("key").agg(
+        F.min(F.struct("shingles", "component")).alias("smallest"), F.max("reach").alias("farthest")
+    )
+    hopeful = lookup(keys, extremes, ["key"], "inner").where("smallest.shingles <= reach AND shingles <= farthest")
+    hopeful = hopeful.withColumn("with_smallest", F.expr("component = smallest.component"))
+    present = hopeful.groupBy("key", F.col("block").alias("other"), "with_smallest").agg(
+        F.min("component").alias("least"),
+        F.max("component").alias("greatest"),
+        F.min("shingles").alias("fewest"),
+        F.max("reach").alias("farthest"),
     )
-    spread = present.groupBy("band").agg(((F.count("*") > 1) & (F.min("least") < F.max("greatest"))).alias("open"))
-    present = lookup(present, spread.where("open").select("band"), ["band"], "semi")
+    is_open = (F.min("other") < F.max("other")) & (F.min("least") < F.max("greatest"))
+    present = lookup(present, present.groupBy("key").agg(is_open.alias("open")).where("open"), ["key"], "semi")
     unsettled = F.expr("block != other AND NOT (component = least AND component = greatest)")
+    in_reach = F.expr("fewest <= reach AND shingles <= farthest")
     tile = F.xxhash64(F.least("block", "other"), F.greatest("block", "other"))
-    meetings = lookup(placed, present, ["band"], "inner", where=unsettled)
+    meetings = lookup(hopeful.select(*keys.columns), present, ["key"], "inner", where=unsettled & in_reach)
     meetings = meetings.select("node", "component", tile.alias("tile")).distinct()
     return lookup(meetings, candidates.select("node", F.col("block").alias("side"), "bands", "text"), ["node"], "inner")
 
@@ -150,11 +186,14 @@ def _verify(tiles: DataFrame, similarity: Similarity) -> DataFrame:
         bands = tile["bands"].combine_chunks().flatten().to_numpy().reshape(len(tile), -1)
         components, component_of = np.unique(tile["component"].to_numpy(), return_inverse=True)
         sides, sizes, widths = tile["side"].to_numpy(), bags.sizes(), np.diff(bags.bounds)
-        vocabulary, shingles = np.unique(bags.shingles, return_inverse=True)
-        own_counts, forest = np.zeros(len(vocabulary), np.int64), Forest(len(components))
+        _, shingles, holders = np.unique(bags.shingles, return_inverse=True, return_counts=True)
+        shareable = np.diff(boundaries(bags.counts * (holders[shingles] > 1))[bags.bounds])
+        reaches = reach(sizes, shareable, similarity.threshold)
+        own_counts, forest = np.zeros(len(holders), np.int64), Forest(len(components))
         for row in range(1, len(tile)):
             roots = forest.roots[component_of]
-            others = np.flatnonzero((roots[:row] != roots[row]) & (sides[:row] != sides[row]))
+            in_reach = (sizes[:row] <= reaches[row]) & (sizes[row] <= reaches[:row])
+            others = np.flatnonzero(in_reach & (roots[:row] != roots[row]) & (sides[:row] != sides[row]))
             others = others[(bands[others] == bands[row]).any(axis=1)]
             own = slice(bags.bounds[row], bags.bounds[row + 1])
             own_counts[shingles[own]] = bags.counts[own]
