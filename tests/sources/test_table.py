@@ -1,3 +1,4 @@
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 
 import pyarrow.parquet as pq
@@ -14,6 +15,7 @@ from tillhouse.errors import (
 )
 from tillhouse.operators.frames import literal_rows
 from tillhouse.session import scoped_settings
+from tillhouse.sources import files
 from tillhouse.sources.lake import Layer
 from tillhouse.sources.table import Layout, Table
 
@@ -85,6 +87,15 @@ def test_a_writer_cannot_commit_after_another_got_in_between(spark, table, sales
     assert values_of(table.read_all(), "id") == [1, 2, 3, 4, 9]
 
 
+def test_of_writers_that_publish_at_once_exactly_one_succeeds(spark, tmp_path):
+    with ThreadPoolExecutor(8) as pool:
+        for attempt in range(40):
+            path = f"{tmp_path}/odd name 100%/{attempt}.json"
+            writers = {name: pool.submit(files.publish_text, spark, path, name) for name in "abcdefgh"}
+            winners = [name for name, writer in writers.items() if not isinstance(writer.exception(), FileExistsError)]
+            assert winners == [files.read_text(spark, path)]
+
+
 def test_appends_must_keep_the_schema_unless_columns_may_be_added(table, sales):
     noted = sales((5, None)).select(F.lit("gift").alias("note"), "sold_at", "id")
     with pytest.raises(SchemaError):

@@ -1,10 +1,18 @@
-"""Small metadata operations on whichever file system Spark is configured for. Nothing here deletes or overwrites."""
+"""Small metadata operations on whichever file system Spark is configured for.
 
+Nothing here overwrites a file, or deletes any but its own draft.
+"""
+
+import errno
+import os
 from uuid import uuid4
 
 from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
 
+# How file systems say that they have no hard links.
+_NO_LINKS = (errno.EPERM, errno.ENOTSUP, errno.ENOSYS)
+
 
 def _java(spark: SparkSession, name: str) -> JavaClass:
     return getattr(spark._jvm, name)
@@ -68,10 +76,27 @@ def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
 def publish_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small file that appears whole or not at all. Raises ``FileExistsError`` if the name is taken.
 
-    Two writers that publish in the same instant are told apart only where a rename refuses to overwrite, as on HDFS.
+    Two writers that publish in the same instant are told apart on local and mounted disks that have hard links, and
+    where a rename refuses to overwrite, as on HDFS. Object stores promise neither.
     """
     file_system, location = _locate(spark, path)
     draft = f"{path.rpartition('/')[0]}/_draft-{uuid4().hex}"
     write_bytes(spark, draft, text.encode())
-    if file_system.exists(location) or not file_system.rename(_locate(spark, draft)[1], location):
+    ends = _locate(spark, draft)[1], location
+    is_mounted = file_system.getUri().getScheme() == "file"
+    if is_mounted and _move_by_link(*(file_system.makeQualified(end).toUri().getPath() for end in ends)):
+        return
+    if file_system.exists(location) or not file_system.rename(*ends):
         raise FileExistsError(path)
+
+
+def _move_by_link(draft: str, path: str) -> bool:
+    """A local rename would overwrite, but a link to a name that is taken fails. Returns whether the disk has links."""
+    try:
+        os.link(draft, path)
+    except OSError as error:
+        if error.errno in _NO_LINKS:
+            return False
+        raise
+    os.unlink(draft)
+    return True
