@@ -4,6 +4,7 @@ import logging
 from collections.abc import Callable, Collection
 from dataclasses import dataclass, replace
 from datetime import date, datetime
+from operator import call
 from typing import NamedTuple, Self
 
 from pyspark.sql import Column, DataFrame
@@ -15,7 +16,7 @@ from tillhouse.functions.keys import rows_digest, stable_uuid
 from tillhouse.operators.frames import require_rows, union_all
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.merge import append_new
-from tillhouse.session import checkpoint
+from tillhouse.session import checkpoint, side_by_side
 from tillhouse.sources import files
 from tillhouse.sources.contracts import TableContract
 from tillhouse.sources.formats import TextFormat
@@ -146,16 +147,23 @@ def load_runs(
         source = lookup(source, runs, ["interval_start"], "left_semi")
 
     prepared = prepare(source)
-    quarantine = lake.table(Layer.QUARANTINE, name)
-    if refusals := append_new(quarantine, prepared.refused, prepared.by).count():
-        logger.warning("%s: %d refused, see %s", name, refusals, quarantine.path)
-
-    _replace_runs(table, runs, land(stamp(prepared.rows, load, load_at), load, lake))
+    steps = (
+        lambda: land(stamp(prepared.rows, load, load_at), load, lake),
+        lambda: checkpoint(runs),
+        lambda: _quarantine(prepared, lake.table(Layer.QUARANTINE, name)),
+    )
+    landed, runs, _ = side_by_side(lake.spark, call, steps)
+    _replace_runs(table, runs, landed)
     # The digests are recorded last. After a stop before this, the runs count as changed and are replaced once more.
     ledger.replace_partitions(recorded.join(runs, "interval_start", "left_anti").unionByName(runs))
     return table
 
 
+def _quarantine(prepared: Prepared, quarantine: Table) -> None:
+    if refusals := append_new(quarantine, prepared.refused, prepared.by).count():
+        logger.warning("%d refused, see %s", refusals, quarantine.path)
+
+
 def _replace_runs(table: Table, runs: DataFrame, landed: Landed) -> None:
     """Commit the landed rows in place of any that the runs had. Only days with such rows are rewritten."""
     runs, rows, outdated_days = runs.select(F.col("interval_start").alias("ingested_at")), landed.rows, set()
