@@ -6,11 +6,17 @@ import pytest
 from tests.support import assert_matches_sql, at, file_stamps, stopped_before_commit, values_of
 from tillhouse.errors import CheckFailedError
 from tillhouse.plans import warehouse
+from tillhouse.plans.analytics.customers import know_your_customer
+from tillhouse.plans.semantic.facts import current_orders, fact_orders
 from tillhouse.plans.sql import BUILD_WAREHOUSE, MODEL_STATEMENTS
 from tillhouse.plans.warehouse import build_warehouse, select_models
 from tillhouse.sources.lake import Layer
 
 
+def marts_read_stored_fact(lake, data_dir: str) -> bool:
+    return {"/fact_orders/" in path for path in current_orders(lake, data_dir).inputFiles()} == {True}
+
+
 def test_a_stopped_build_resumes_and_ends_with_the_right_models(spark, tiny_dir, lake):
     with stopped_before_commit("l3_semantic/fact_orders"):
         build_warehouse(spark, tiny_dir, lake_dir=lake.root)
@@ -54,8 +60,29 @@ def test_partial_builds_in_any_order_end_current_and_keep_untouched_months(spark
     first = orders_after(land("2025-01-05"), "conformed_order_lines", "fact_orders")
     data = land("2025-02-05")
     assert orders_after(data, "fact_orders") == first
+    assert not marts_read_stored_fact(lake, data)
     last = orders_after(data, "conformed_order_lines", "fact_orders")
     assert set(last) == {date(2025, 1, 1), date(2025, 2, 1)} and first.items() < last.items()
+    assert marts_read_stored_fact(lake, data)
+
+
+def test_marts_read_the_stored_fact_until_a_feed_changes(spark, feeds, lake):
+    receipt = {"transaction_ts": at("2025-01-05"), "receipt_lines": [{"quantity": 1}]}
+    data = feeds(pos_receipts=[receipt])
+    fact_orders(spark, data, lake_dir=lake.root)
+    assert marts_read_stored_fact(lake, data)
+    assert current_orders(lake, feeds(pos_receipts=[receipt])).count() == 2
+
+
+def test_a_model_that_another_job_has_overwritten_is_built_again(spark, tiny_dir, lake):
+    def buyers_after_build():
+        built = build_warehouse(spark, tiny_dir, lake_dir=lake.root, select=["know_your_customer"])
+        return values_of(built, "row_count")
+
+    fact_orders(spark, tiny_dir, lake_dir=lake.root)
+    expected = buyers_after_build()
+    assert know_your_customer(spark, tiny_dir, lake_dir=lake.root, as_of=date(2000, 1, 1)).isEmpty()
+    assert buyers_after_build() == expected != [0]
 
 
 def test_models_are_selected_by_name_by_layer_and_downstream():

@@ -7,7 +7,7 @@ from tillhouse.functions.dates import month_number
 from tillhouse.functions.money import ratio, total
 from tillhouse.operators.frames import labelled_union
 from tillhouse.plans.semantic.dimensions import UNMAPPED_REGION, describe_buyers
-from tillhouse.plans.semantic.facts import all_orders
+from tillhouse.plans.semantic.facts import all_orders, current_orders
 from tillhouse.session import checkpoint
 from tillhouse.sources.feeds import read_buyer_lookups
 from tillhouse.sources.lake import Lake, Layer
@@ -18,8 +18,8 @@ def know_your_sales_channel(spark: SparkSession, data_dir: str, *, lake_dir: str
 
     The trend compares with the calendar month before, and is null if the channel had no orders then.
     """
-    months = channel_months(all_orders(spark, data_dir))
-    return Lake(spark, lake_dir).store(Layer.ANALYTICS, "know_your_sales_channel", months)
+    lake = Lake(spark, lake_dir)
+    return lake.store(Layer.ANALYTICS, "know_your_sales_channel", channel_months(current_orders(lake, data_dir)))
 
 
 def region_rollup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from tillhouse.functions.text import non_blank
 from tillhouse.operators.calendar import each_month
 from tillhouse.operators.ranking import with_quantile_scores
 from tillhouse.plans.period import CLOSING_DAY
-from tillhouse.plans.semantic.facts import all_orders
+from tillhouse.plans.semantic.facts import all_orders, current_orders
 from tillhouse.session import checkpoint
 from tillhouse.sources.feeds import read_feed
 from tillhouse.sources.lake import Lake, Layer
@@ -27,8 +27,8 @@ def know_your_customer(
     Scores rank buyers against each other, so that campaigns can address the best or the slipping fifth. Store sales
     have no buyer and do not count.
     """
-    scored = score_buyers(all_orders(spark, data_dir), as_of)
-    return Lake(spark, lake_dir).store(Layer.ANALYTICS, "know_your_customer", scored)
+    lake = Lake(spark, lake_dir)
+    return lake.store(Layer.ANALYTICS, "know_your_customer", score_buyers(current_orders(lake, data_dir), as_of))
 
 
 def know_your_base(spark: SparkSession, data_dir: str, *, lake_dir: str | None = None) -> DataFrame:
@@ -37,8 +37,9 @@ def know_your_base(spark: SparkSession, data_dir: str, *, lake_dir: str | None =
     It shows whether the base grows by winning buyers or by keeping them. A buyer is lapsed in the month after their
     last active one.
     """
-    base = monthly_base(all_orders(spark, data_dir), read_feed(spark, data_dir, "master_accounts"))
-    return Lake(spark, lake_dir).store(Layer.ANALYTICS, "know_your_base", base)
+    lake = Lake(spark, lake_dir)
+    base = monthly_base(current_orders(lake, data_dir), read_feed(spark, data_dir, "master_accounts"))
+    return lake.store(Layer.ANALYTICS, "know_your_base", base)
 
 
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:

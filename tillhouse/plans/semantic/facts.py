@@ -11,22 +11,27 @@ from tillhouse.operators.frames import union_all
 from tillhouse.plans.finance.currency import with_euro_amount
 from tillhouse.plans.harmonized.order_lines import STORE_CURRENCY, all_order_lines, order_key
 from tillhouse.plans.harmonized.returns import conform_returns, online_refunds
-from tillhouse.sources.feeds import read_feed, read_latest
+from tillhouse.sources.feeds import feed_digest, read_feed, read_latest
 from tillhouse.sources.lake import Lake, Layer
-from tillhouse.sources.table import Layout
+from tillhouse.sources.table import MADE_FROM, Layout
 
 ORDERS_LAYOUT = Layout("order_date", monthly=True, cluster_by=("order_date", "channel_code"))
 PAYMENTS_LAYOUT = Layout("paid_at", monthly=True, cluster_by=("paid_at",))
 RETURNS_LAYOUT = Layout("return_date", monthly=True, cluster_by=("return_date",))
 
+_ORDER_FEEDS = ("shop_order_lines", "market_order_pulls", "pos_receipts", "wholesale_orders", "dated_rules")
+
 
 def fact_orders(spark: SparkSession, data_dir: str, *, lake_dir: str | None = None) -> DataFrame:
     """Store one row per order of any channel that was not cancelled, in its own currency and in euros.
 
     An order is dated by its earliest line. If no exchange rate covers that day, ``amount_eur`` is null rather than a
-    guess.
+    guess. In a named lake, the marts read this table for as long as the feeds stay the same.
     """
-    return Lake(spark, lake_dir).store(Layer.SEMANTIC, "fact_orders", all_orders(spark, data_dir), ORDERS_LAYOUT)
+    table = Lake(spark, lake_dir).table(Layer.SEMANTIC, "fact_orders", ORDERS_LAYOUT)
+    notes = {MADE_FROM: {"feeds": _order_feed_digests(spark, data_dir)}} if lake_dir else None
+    table.replace_all(all_orders(spark, data_dir), notes)
+    return table.read_all()
 
 
 def fact_payments(spark: SparkSession, data_dir: str, *, lake_dir: str | None = None) -> DataFrame:
@@ -57,6 +62,15 @@ def all_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return orders_from_lines(all_order_lines(spark, data_dir), read_feed(spark, data_dir, "dated_rules"))
 
 
+def current_orders(lake: Lake, data_dir: str) -> DataFrame:
+    """The lake's order fact if it was made from the feeds as they are now, and otherwise ``all_orders``."""
+    table = lake.table(Layer.SEMANTIC, "fact_orders")
+    feeds = table.made_from().get("feeds")
+    if feeds and feeds == _order_feed_digests(lake.spark, data_dir):
+        return table.read_all()
+    return all_orders(lake.spark, data_dir)
+
+
 def orders_from_lines(lines: DataFrame, rules: DataFrame) -> DataFrame:
     """Roll conformed lines up to orders and convert each at the rate of its day."""
     converted = with_euro_amount(roll_up_lines(lines), rules, "order_date").drop("rule_id", "rate")
@@ -104,3 +118,7 @@ def signed_payments(transactions: DataFrame, receipts: DataFrame) -> DataFrame:
     )
     payments = union_all([transferred, tendered]).withColumn("fee_amount", or_zero("fee_amount"))
     return payments.withColumn("net_amount", minus("signed_amount", "fee_amount"))
+
+
+def _order_feed_digests(spark: SparkSession, data_dir: str) -> dict[str, str]:
+    return {name: feed_digest(spark, data_dir, name) for name in _ORDER_FEEDS}

@@ -25,7 +25,7 @@ from tillhouse.plans.staging.order_lines import market_lines, shop_lines
 from tillhouse.session import checkpoint, side_by_side
 from tillhouse.sources.feeds import feed_digest, read_feed, read_latest
 from tillhouse.sources.lake import Lake, Layer
-from tillhouse.sources.table import Layout
+from tillhouse.sources.table import MADE_FROM, Layout
 
 logger = logging.getLogger(__name__)
 
@@ -235,10 +235,11 @@ class _Build:
             self.staged[model.name] = checkpoint(view)
             return model.test(self.staged[model.name])
         table = self.lake.table(model.layer, model.name, model.layout)
-        if table.notes().get("inputs") == digest:
+        if table.made_from().get("inputs") == digest:
             logger.info("Keeping %s, whose inputs are unchanged", model.name)
         else:
-            replace_changed(table, self._define(model), {"inputs": digest}, model.test)
+            made_from = {"inputs": digest, "feeds": self._feeds_behind(model)}
+            replace_changed(table, self._define(model), {MADE_FROM: made_from}, model.test)
         return table.read_all().count()
 
     def report_orphans(self, models: Sequence[Model]) -> None:
@@ -263,6 +264,16 @@ class _Build:
         parents = [self._version_of(_MODELS_BY_NAME[name]) for name in model.needs]
         return sha256(repr((self.revision, model.is_dated and self.inputs.as_of, feeds, parents)).encode()).hexdigest()
 
+    def _feeds_behind(self, model: Model) -> dict[str, str]:
+        """The digest of each feed that reaches the model. A stored parent passes on those that it was made from."""
+        feeds = {name: self.feed_digests[name] for name in model.feeds}
+        for parent in (_MODELS_BY_NAME[name] for name in model.needs):
+            if parent.layer is Layer.STAGING:
+                feeds |= self._feeds_behind(parent)
+            else:
+                feeds |= self.lake.table(parent.layer, parent.name).made_from().get("feeds", {})
+        return feeds
+
     def _version_of(self, model: Model) -> str:
         if model.layer is Layer.STAGING:
             return self._digest_of_inputs(model)

@@ -28,6 +28,9 @@ Partition = date | int | None
 Notes = Mapping[str, Any]
 Audit = Callable[[DataFrame], None]
 
+# The note on what a table's rows were made from. Unlike other notes, it lapses with the next change.
+MADE_FROM = "made_from"
+
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _WRITES_PER_MERGE = 8
 
@@ -112,6 +115,10 @@ class Table:
         commit = self._last_commit()
         return commit.notes if commit else {}
 
+    def made_from(self) -> Notes:
+        """What the last writer said that the rows were made from; empty if it did not say."""
+        return self.notes().get(MADE_FROM, {})
+
     def partitions(self) -> set[Partition]:
         """The partitions that hold rows; rows without a date lie under ``None``."""
         return {_partition_of(folder) for folder in self._current().folders}
@@ -274,11 +281,12 @@ class Table:
         return _Commit(schema, layout, record["folders"], record["notes"])
 
     def _commit(self, base: _Commit, folders: list[str], notes: Notes | None) -> None:
+        lasting = {name: note for name, note in base.notes.items() if name != MADE_FROM}
         record = {
             "schema": base.schema.jsonValue(),
             "layout": asdict(base.layout),
             "folders": folders,
-            "notes": {**base.notes, **(notes or {})},
+            "notes": {**lasting, **(notes or {})},
         }
         number = self._seen_commit + 1
         try:
