@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.llm.frames import stored
-from tillhouse.llm.line_dedup import dedup_lines
+from tillhouse.llm.line_dedup import dedup_lines, has_content
 from tillhouse.llm.mixing import apply_mix, cycle_weights, plan_mix, repeat_and_shuffle, source_targets
 from tillhouse.llm.near_dedup import drop_near_duplicates
 from tillhouse.llm.packing import assemble_sequences, pack
@@ -33,12 +33,12 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove lines that repeat earlier ones, and documents that this leaves without a word.
+    """Remove lines that repeat earlier ones, and documents that this leaves with only white space and punctuation.
 
     A document that loses no line, as a null or empty one, is passed on unchanged; the others get a new ``n_chars``.
     """
     cleaned, untouched = dedup_lines(docs.select(*DOCUMENT_COLUMNS)), F.col("n_removed") == 0
-    remaining = cleaned.where(untouched | F.col("text").rlike(r"\S"))
+    remaining = cleaned.where(untouched | has_content(F.col("text")))
     n_chars = F.when(untouched, F.col("n_chars")).otherwise(F.length("text"))
     return remaining.withColumn("n_chars", n_chars).select(*DOCUMENT_COLUMNS)
 

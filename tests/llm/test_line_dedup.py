@@ -73,7 +73,7 @@ def test_lines_go_exactly_where_brute_force_finds_an_earlier_match(spark, crowd)
         kept = []
         for line in text.split("\n"):
             near = (other for other in seen if min(len(line), len(other)) >= 30 and abs(len(line) - len(other)) <= 2)
-            if len(line) < 10 or line not in seen and all(distance(line, other) > 2 for other in near):
+            if not line or line not in seen and all(distance(line, other) > 2 for other in near):
                 kept.append(line)
             seen.append(line)
         expected.append((doc_id, "\n".join(kept), 4 - len(kept)))
@@ -81,11 +81,18 @@ def test_lines_go_exactly_where_brute_force_finds_an_earlier_match(spark, crowd)
     assert rows_of(result, "doc_id", "text", "n_removed") == expected
 
 
+def test_short_repeats_go_but_blank_lines_and_brackets_stay(spark):
+    layout, footers = "\n \t\n});\n* * *\n\u2026", "Top.\n7\n\u9801\n\U0001f600\n------------"
+    rows = [(1, f"{layout}\n{footers}\n Top.\r"), (2, f"Hello\n{layout}\n{footers}\n")]
+    expected = [(1, f"{layout}\n{footers}", 1), (2, f"Hello\n{layout}\n", 5)]
+    assert rows_of(dedup_lines(documents(spark, rows)), "doc_id", "text", "n_removed") == expected
+
+
 def test_odd_rows_and_clashing_columns(spark):
     notice = "All rights are reserved by the authors."
     rows = [*ODD_ROWS, (1, f"{notice}\n\nYes.\n{notice}"), (2, f"  {notice}\r\nYes.\n"), (3, notice.replace(".", "!"))]
     result = dedup_lines(documents(spark, rows, "n_lines", "row_hash", "line", "_row_hash_0"))
-    expected = [*ODD_ROWS, (1, f"{notice}\n\nYes."), (2, "Yes.\n"), (3, "")]
+    expected = [*ODD_ROWS, (1, f"{notice}\n\nYes."), (2, ""), (3, "")]
     assert Counter(rows_of(result, "doc_id", "text")) == Counter(expected)
     counts = rows_of(result.where("doc_id IN (1, 901)"), "n_lines", "n_removed", "line")
     assert counts == [(0, 0, "other"), (4, 1, "other")]

@@ -31,6 +31,12 @@ def test_each_stage_takes_effect(spark, tmp_path):
     assert rows_of(docs.where("doc_id = 4"), "text", "n_chars") == [(prose(4), len(prose(4)))]
 
 
+def test_an_exact_copy_with_short_lines_leaves_no_stub(spark, tmp_path):
+    signed, divided = f"{prose(1, 200)}\nThe end.", f"{prose(2, 200)}\n* * *\n{prose(3, 200)}"
+    docs = corpus(spark, [(1, signed), (2, signed), (3, divided), (4, divided)])
+    assert set(values_of(run(spark, folder_of(spark, docs, tmp_path)), "doc_id")) == {1, 3}
+
+
 def test_each_stage_copes_with_odd_rows(spark, tmp_path):
     docs = corpus(spark, ODD_ROWS)
     folder = folder_of(spark, docs, tmp_path)

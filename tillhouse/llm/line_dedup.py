@@ -18,14 +18,16 @@ _PLACE = (*_DOCUMENT, "line_no")
 
 
 def dedup_lines(
-    docs: DataFrame, max_edits: int = 2, min_chars: int = 10, min_fuzzy_chars: int = 30, crowd: int = 4096
+    docs: DataFrame, max_edits: int = 2, min_punctuation_chars: int = 10, min_fuzzy_chars: int = 30, crowd: int = 4096
 ) -> DataFrame:
     """Remove from ``text`` each line that an earlier line matches, and add ``n_lines`` and ``n_removed``.
 
     Lines end at line feeds and are compared without the ASCII white space around them. They are ordered by ``doc_id``,
-    null first, and then by position; an earlier line counts whether or not it stays itself. Lines shorter than
-    ``min_chars``, such as blank ones and closing brackets, always stay. Lines match if they are equal, or if both have
-    ``min_fuzzy_chars`` characters and are within ``max_edits`` edits.
+    null first, and then by position; an earlier line counts whether or not it stays itself. Blank lines always
+    stay, as do those of punctuation alone that are shorter than ``min_punctuation_chars``, such as closing brackets.
+
+    Lines match if they are equal, however short, or if both have ``min_fuzzy_chars`` characters and are within
+    ``max_edits`` edits.
 
     Every row is returned. A null text stays null and has no lines, like an empty one. Rows that are equal in id and
     text are one document and keep the same lines; other rows with one id are ordered by a hash of their text.
@@ -36,7 +38,7 @@ def dedup_lines(
     if not 0 <= max_edits <= MOST_EDITS:
         raise ValueError(f"max_edits must lie between 0 and {MOST_EDITS}, not {max_edits}")
     texts = docs.select("doc_id", row_hash().alias("row_hash"), "text")
-    firsts = stored(_first_occurrences(texts, max_edits, min_chars, min_fuzzy_chars), "first-lines")
+    firsts = stored(_first_occurrences(texts, max_edits, min_punctuation_chars, min_fuzzy_chars), "first-lines")
     hits = stored(_shared_segments(firsts, max_edits, crowd), "segment-hits")
     suspects = stored(_with_line_text(hits, texts, max_edits), "suspect-lines")
     staying = firsts.select(*_DOCUMENT, F.col("line_no").alias("first")).unionByName(
@@ -50,7 +52,12 @@ def dedup_lines(
         {"doc_id": "doc_id", own_hash: "row_hash"},
         nulls_match=True,
     )
-    return with_fields(joined, _rewritten(F.coalesce(kept, F.array()), min_chars)).drop(own_hash, kept)
+    return with_fields(joined, _rewritten(F.coalesce(kept, F.array()), min_punctuation_chars)).drop(own_hash, kept)
+
+
+def has_content(text: Column) -> Column:
+    """Whether a text holds anything but white space and punctuation, in any script."""
+    return text.rlike(r"[^\s\p{Z}\p{P}\p{Punct}]")
 
 
 def _lines() -> Column:
@@ -63,10 +70,11 @@ def _trimmed(line: Column) -> Column:
     return F.when(padded, F.btrim(line, F.lit(" \t\v\f\r"))).otherwise(line)
 
 
-def _first_occurrences(texts: DataFrame, max_edits: int, min_chars: int, min_fuzzy_chars: int) -> DataFrame:
+def _first_occurrences(texts: DataFrame, max_edits: int, min_punctuation_chars: int, min_fuzzy_chars: int) -> DataFrame:
     """The place where each distinct line first comes, and its segment keys."""
     lines = texts.select(*_DOCUMENT, F.posexplode(F.transform(_lines(), _trimmed)).alias("line_no", "line"))
-    lines = with_fields(lines, F.struct(F.length("line").alias("length"))).where(F.col("length") >= min_chars)
+    lines = with_fields(lines, F.struct(F.length("line").alias("length")))
+    lines = lines.where((F.col("length") >= min_punctuation_chars) | has_content(F.col("line")))
     keys = F.when(F.col("length") >= min_fuzzy_chars, segment_keys(F.col("line"), F.col("length"), max_edits))
     hashed = lines.select(
         *_PLACE, F.xxhash64("line").alias("high"), F.xxhash64("length", "line").alias("low"), keys.alias("keys")
@@ -118,7 +126,7 @@ def _near_repeats(suspects: DataFrame, max_edits: int) -> DataFrame:
     return entries.join(index, F.expr("key = index_key") & matches, "semi").select("place.*")
 
 
-def _rewritten(kept: Column, min_chars: int) -> Column:
+def _rewritten(kept: Column, min_punctuation_chars: int) -> Column:
     def from_lines(lines: Column) -> Column:
         def result(numbers: Column) -> Column:
             removed = (F.size(lines) - F.size(numbers)).cast("long")
@@ -129,9 +137,10 @@ def _rewritten(kept: Column, min_chars: int) -> Column:
                 removed.alias("n_removed"),
             )
 
-        def number_if_short(line: Column, number: Column) -> Column:
-            return F.when(F.length(F.substring(_trimmed(line), 1, min_chars)) < min_chars, number)
+        def number_if_exempt(line: Column, number: Column) -> Column:
+            short = F.length(F.substring(_trimmed(line), 1, min_punctuation_chars)) < min_punctuation_chars
+            return F.when(short & ~has_content(line), number)
 
-        return let(F.sort_array(F.concat(kept, F.array_compact(F.transform(lines, number_if_short)))), result)
+        return let(F.sort_array(F.concat(kept, F.array_compact(F.transform(lines, number_if_exempt)))), result)
 
     return let(_lines(), from_lines)
