@@ -19,6 +19,11 @@ def distance(one: str, other: str) -> int:
     return row[-1]
 
 
+def alike(one: str, other: str, max_edits: int = 2) -> bool:
+    allowed = min(max_edits, len(one) // 10, len(other) // 10)
+    return abs(len(one) - len(other)) <= allowed and distance(one, other) <= allowed
+
+
 def edited(draw: random.Random, text: str, edits: int) -> str:
     for _ in range(edits):
         place = draw.randint(0, len(text))
@@ -72,8 +77,7 @@ def test_lines_go_exactly_where_brute_force_finds_an_earlier_match(spark, crowd)
     for doc_id, text in rows:
         kept = []
         for line in text.split("\n"):
-            near = (other for other in seen if min(len(line), len(other)) >= 30 and abs(len(line) - len(other)) <= 2)
-            if not line or line not in seen and all(distance(line, other) > 2 for other in near):
+            if not line or not any(alike(line, other) for other in seen):
                 kept.append(line)
             seen.append(line)
         expected.append((doc_id, "\n".join(kept), 4 - len(kept)))
@@ -88,6 +92,22 @@ def test_short_repeats_go_but_blank_lines_and_brackets_stay(spark):
     assert rows_of(dedup_lines(documents(spark, rows)), "doc_id", "text", "n_removed") == expected
 
 
+def test_mid_length_variants_go_but_short_look_alikes_stay(spark):
+    first, unrelated = "All rights reserved.\nBack to top\nOpen the door\nYes.", "Open the book\nYet."
+    rows = [(1, first), (2, f"All rights reserved!\nall rights reserved?\nBack to top.\n{unrelated}")]
+    assert rows_of(dedup_lines(documents(spark, rows)), "doc_id", "text") == [(1, first), (2, unrelated)]
+
+
+@pytest.mark.parametrize(("max_edits", "crowd"), [(0, 4096), (2, 1), (2, 4096), (4, 4096)])
+def test_no_match_is_lost_where_the_allowance_changes(spark, max_edits, crowd):
+    draw = random.Random(2)
+    lines = ["".join(draw.choices("abcdefghé", k=length)) for length in range(8, 43) for _ in range(30)]
+    pairs = [draw.sample([line, edited(draw, line, draw.randint(1, len(line) // 10 + 1))], 2) for line in lines]
+    result = dedup_lines(documents(spark, enumerate(map("\n".join, pairs))), max_edits, crowd=crowd)
+    expected = [(doc_id, int(alike(*pair, max_edits))) for doc_id, pair in enumerate(pairs)]
+    assert rows_of(result, "doc_id", "n_removed") == expected
+
+
 def test_odd_rows_and_clashing_columns(spark):
     notice = "All rights are reserved by the authors."
     rows = [*ODD_ROWS, (1, f"{notice}\n\nYes.\n{notice}"), (2, f"  {notice}\r\nYes.\n"), (3, notice.replace(".", "!"))]

@@ -5,6 +5,8 @@ segment with another line have their text fetched. The edit join is a semi join:
 never produces pairs.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,7 +20,7 @@ _PLACE = (*_DOCUMENT, "line_no")
 
 
 def dedup_lines(
-    docs: DataFrame, max_edits: int = 2, min_punctuation_chars: int = 10, min_fuzzy_chars: int = 30, crowd: int = 4096
+    docs: DataFrame, max_edits: int = 2, min_punctuation_chars: int = 10, chars_per_edit: int = 10, crowd: int = 4096
 ) -> DataFrame:
     """Remove from ``text`` each line that an earlier line matches, and add ``n_lines`` and ``n_removed``.
 
@@ -26,8 +28,8 @@ def dedup_lines(
     null first, and then by position; an earlier line counts whether or not it stays itself. Blank lines always
     stay, as do those of punctuation alone that are shorter than ``min_punctuation_chars``, such as closing brackets.
 
-    Lines match if they are equal, however short, or if both have ``min_fuzzy_chars`` characters and are within
-    ``max_edits`` edits.
+    Lines match if they are equal, however short, or within one edit for every full ``chars_per_edit`` characters of the
+    shorter one, up to ``max_edits``. A fixed allowance would take unrelated short words for variants of one another.
 
     Every row is returned. A null text stays null and has no lines, like an empty one. Rows that are equal in id and
     text are one document and keep the same lines; other rows with one id are ordered by a hash of their text.
@@ -37,12 +39,15 @@ def dedup_lines(
     """
     if not 0 <= max_edits <= MOST_EDITS:
         raise ValueError(f"max_edits must lie between 0 and {MOST_EDITS}, not {max_edits}")
+    if chars_per_edit < 1:
+        raise ValueError(f"chars_per_edit must be at least 1, not {chars_per_edit}")
     texts = docs.select("doc_id", row_hash().alias("row_hash"), "text")
-    firsts = stored(_first_occurrences(texts, max_edits, min_punctuation_chars, min_fuzzy_chars), "first-lines")
-    hits = stored(_shared_segments(firsts, max_edits, crowd), "segment-hits")
+    firsts = stored(_first_occurrences(texts, max_edits, min_punctuation_chars, chars_per_edit), "first-lines")
+    hits = stored(_shared_segments(firsts, crowd), "segment-hits")
     suspects = stored(_with_line_text(hits, texts, max_edits), "suspect-lines")
+    near = _near_repeats(suspects, max_edits, chars_per_edit)
     staying = firsts.select(*_DOCUMENT, F.col("line_no").alias("first")).unionByName(
-        _near_repeats(suspects, max_edits).select(*_DOCUMENT, F.col("line_no").alias("near")), allowMissingColumns=True
+        near.select(*_DOCUMENT, F.col("line_no").alias("near")), allowMissingColumns=True
     )
     own_hash, kept = spare_name(docs, "row_hash"), spare_name(docs, "kept_lines")
     kept_numbers = F.array_except(F.collect_list("first"), F.collect_set("near"))
@@ -70,22 +75,46 @@ def _trimmed(line: Column) -> Column:
     return F.when(padded, F.btrim(line, F.lit(" \t\v\f\r"))).otherwise(line)
 
 
-def _first_occurrences(texts: DataFrame, max_edits: int, min_punctuation_chars: int, min_fuzzy_chars: int) -> DataFrame:
-    """The place where each distinct line first comes, and its segment keys."""
+def _allowance(length: Column, max_edits: int, chars_per_edit: int) -> Column:
+    return F.least(F.floor(length / chars_per_edit).cast("int"), F.lit(max_edits))
+
+
+def _for_allowance(allowance: Column, max_edits: int, build: Callable[[int], Column]) -> Column:
+    """The expression that ``build`` makes for a row's number of allowed edits."""
+    return F.coalesce(*(F.when(allowance == edits, build(edits)) for edits in range(max_edits + 1)))
+
+
+def _keys(line: Column, length: Column, max_edits: int, chars_per_edit: int) -> Column:
+    """The segment keys for a line's own allowance, then those for any other that a line of similar length has."""
+
+    def keys_for(allowance: Column) -> Column:
+        return _for_allowance(allowance, max_edits, lambda edits: segment_keys(line, length, edits))
+
+    changes = sorted(range(-max_edits, max_edits + 1), key=abs)
+    allowances = F.array(*(_allowance(length + change, max_edits, chars_per_edit) for change in changes))
+    keys = F.flatten(F.array_compact(F.transform(F.array_distinct(allowances), keys_for)))
+    return F.when(length >= chars_per_edit, keys)
+
+
+def _first_occurrences(texts: DataFrame, max_edits: int, min_punctuation_chars: int, chars_per_edit: int) -> DataFrame:
+    """The place where each distinct line first comes, the edits it is allowed, and its segment keys."""
     lines = texts.select(*_DOCUMENT, F.posexplode(F.transform(_lines(), _trimmed)).alias("line_no", "line"))
     lines = with_fields(lines, F.struct(F.length("line").alias("length")))
     lines = lines.where((F.col("length") >= min_punctuation_chars) | has_content(F.col("line")))
-    keys = F.when(F.col("length") >= min_fuzzy_chars, segment_keys(F.col("line"), F.col("length"), max_edits))
     hashed = lines.select(
-        *_PLACE, F.xxhash64("line").alias("high"), F.xxhash64("length", "line").alias("low"), keys.alias("keys")
+        *_PLACE,
+        F.xxhash64("line").alias("high"),
+        F.xxhash64("length", "line").alias("low"),
+        _allowance(F.col("length"), max_edits, chars_per_edit).alias("allowance"),
+        _keys(F.col("line"), F.col("length"), max_edits, chars_per_edit).alias("keys"),
     )
     return first_per_key(hashed, ["high", "low"], _PLACE).drop("high", "low")
 
 
-def _shared_segments(firsts: DataFrame, max_edits: int, crowd: int) -> DataFrame:
+def _shared_segments(firsts: DataFrame, crowd: int) -> DataFrame:
     """For each document, the lines that may have a match, each with the keys under which to look for it."""
-    entries = firsts.select(*_PLACE, F.posexplode("keys").alias("number", "key"))
-    entries = entries.select(*_PLACE, "key", (F.col("number") <= max_edits).alias("indexed"))
+    entries = firsts.select(*_PLACE, "allowance", F.posexplode("keys").alias("number", "key"))
+    entries = entries.select(*_PLACE, "key", (F.col("number") <= F.col("allowance")).alias("indexed"))
     usage = entries.groupBy("key").agg(F.count("*").alias("lines"), F.bool_or("indexed").alias("any_indexed"))
     shared = usage.where("lines > 1 AND any_indexed").select("key", (F.col("lines") > crowd).alias("crowded"))
     by_line = lookup(entries, shared, ["key"], "inner").groupBy(*_PLACE)
@@ -117,12 +146,14 @@ def _search_entries(suspects: DataFrame) -> DataFrame:
     return ordinary.union(split.select(*ordinary.columns))
 
 
-def _near_repeats(suspects: DataFrame, max_edits: int) -> DataFrame:
-    """The places of the lines that are within ``max_edits`` of an earlier one, each at least once."""
+def _near_repeats(suspects: DataFrame, max_edits: int, chars_per_edit: int) -> DataFrame:
+    """The places of the lines that are within the allowed edits of an earlier one, each at least once."""
     entries = _search_entries(suspects)
     index = entries.where("indexed").toDF(*(f"index_{name}" for name in entries.columns))
     plausible = may_be_within(F.col("sketch"), F.col("index_sketch"), max_edits) & F.expr("index_place < place")
-    matches = F.when(plausible, within_edits(F.col("index_line"), F.col("line"), max_edits))
+    allowance = _allowance(F.least("sketch.size", "index_sketch.size"), max_edits, chars_per_edit)
+    close = _for_allowance(allowance, max_edits, lambda edits: within_edits(F.col("index_line"), F.col("line"), edits))
+    matches = F.when(plausible, close)
     return entries.join(index, F.expr("key = index_key") & matches, "semi").select("place.*")
 
 
