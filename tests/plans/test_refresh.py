@@ -5,7 +5,7 @@ from functools import partial
 
 import pytest
 
-from tests.support import assert_matches_sql, at, rows_of, stopped_before_commit
+from tests.support import assert_matches_sql, at, bytes_shuffled, rows_of, shop_line_rows, stopped_before_commit
 from tillhouse.errors import PartitionFilterError
 from tillhouse.plans.refresh import refresh_warehouse, store_order_feeds
 from tillhouse.plans.sql import MODEL_STATEMENTS
@@ -54,3 +54,16 @@ def test_late_corrections_reach_old_orders_and_leave_other_months_alone(spark, f
         assert_matches_sql(lake.table(*table).read_all(), MODEL_STATEMENTS[table], data)
     with pytest.raises(PartitionFilterError):
         refresh(first_day=None, last_day=second)
+
+
+def test_lines_that_nothing_competes_with_are_not_shuffled(spark, feeds, lake):
+    lines = shop_line_rows(20_000)
+    data = feeds(shop_order_lines=[*lines, {**lines[0], "quantity": "2", "interval_start": at("2025-03-02")}])
+    store_order_feeds(spark, data, lake_dir=lake.root)
+    bytes_of_line_ids = sum(len(row["order_item_id"]) for row in lines)
+
+    for day in (date(2025, 3, 1), date(2025, 3, 2)):
+        refresh = partial(refresh_warehouse, spark, data, lake_dir=lake.root, first_day=day, last_day=day)
+        assert 0 < bytes_shuffled(spark, refresh) < bytes_of_line_ids
+    for table in TABLES:
+        assert_matches_sql(lake.table(*table).read_all(), MODEL_STATEMENTS[table], data)

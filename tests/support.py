@@ -1,9 +1,10 @@
 """Building small feeds and comparing results."""
 
 import math
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import UTC, date, datetime
+from hashlib import sha256
 from itertools import count
 from pathlib import Path
 from unittest import mock
@@ -12,7 +13,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from tillhouse.sources import files
@@ -91,6 +92,33 @@ def executed_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
 
 
+def bytes_shuffled(spark: SparkSession, job: Callable[[], object]) -> int:
+    """Run a job and return how many bytes its tasks wrote to shuffles."""
+    context = spark.sparkContext._jsc.sc()
+
+    def so_far() -> int:
+        context.listenerBus().waitUntilEmpty()
+        return context.statusStore().executorSummary("driver").totalShuffleWrite()
+
+    before = so_far()
+    job()
+    return so_far() - before
+
+
+def hex_id(*parts: object) -> str:
+    """A made-up id of 64 hex digits, as hard to compress as a real one."""
+    return sha256(repr(parts).encode()).hexdigest()
+
+
+def shop_line_rows(line_count: int) -> list[dict[str, str]]:
+    """Made-up web shop lines with ids of their own, fifty to an order."""
+    same = {"created_at": "2025-03-01T00:00:00", "quantity": "1", "price": "5", "total_price": "5", "currency": "EUR"}
+    return [
+        {"order_item_id": hex_id("line", n), "product_id": hex_id("product", n), "order_id": str(n // 50), **same}
+        for n in range(line_count)
+    ]
+
+
 def file_stamps(folder: str) -> dict[Path, int]:
     """Every Parquet file below a folder, with the time of its last change."""
     return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*.parquet")}

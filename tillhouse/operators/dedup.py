@@ -4,7 +4,7 @@ Spark applies a bound on ``row_number`` inside every task before the shuffle (``
 key with a billion rows sends only its few best candidates per task.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -14,6 +14,9 @@ from tillhouse.functions import ColumnOrName
 # Versions of a raw record follow one another in this order; rows that agree in both columns are copies.
 VERSION_ORDER = ("ingested_at", "ingestion_uuid")
 
+# ``last_per_key``, or another way to compute the same rows.
+LastPerKey = Callable[[DataFrame, Sequence[str], Sequence[str]], DataFrame]
+
 
 def cap_per_key(
     rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], limit: int, position: str
@@ -33,6 +36,6 @@ def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     return first_per_key(rows, keys, [F.desc(name) for name in order])
 
 
-def latest_versions(rows: DataFrame, key: str) -> DataFrame:
+def latest_versions(rows: DataFrame, key: str, pick: LastPerKey = last_per_key) -> DataFrame:
     """The current version of each record of a raw table, whatever came late or twice."""
-    return last_per_key(rows, [key], VERSION_ORDER)
+    return pick(rows, [key], VERSION_ORDER)

@@ -12,11 +12,19 @@ from tillhouse.sources.feeds import read_latest
 from tillhouse.sources.lake import Lake, Layer
 from tillhouse.sources.table import Layout
 
-ORDER_LINES_LAYOUT = Layout("ordered_at", monthly=True, cluster_by=("channel_code", "ordered_at", "order_id"))
-
 STORE_CURRENCY = "EUR"
 
 
+def order_key() -> Column:
+    """The surrogate key of an order. Order ids are only unique within their channel."""
+    return surrogate_key("channel_code", "order_id")
+
+
+ORDER_LINES_LAYOUT = Layout(
+    "ordered_at", monthly=True, cluster_by=("channel_code", "ordered_at", "order_id"), derived={"order_key": order_key}
+)
+
+
 def conformed_order_lines(spark: SparkSession, data_dir: str, *, lake_dir: str | None = None) -> DataFrame:
     """Store the order lines of the web shop, the marketplace, the stores and wholesale as one table.
 
@@ -43,11 +51,6 @@ def conform_order_lines(shop: DataFrame, market: DataFrame, receipts: DataFrame,
     return lines.select(order_key().alias("order_key"), "*")
 
 
-def order_key() -> Column:
-    """The surrogate key of an order. Order ids are only unique within their channel."""
-    return surrogate_key("channel_code", "order_id")
-
-
 def _online(staged: DataFrame, channel: str) -> DataFrame:
     return staged.selectExpr(
         f"'{channel}' AS channel_code",

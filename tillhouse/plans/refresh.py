@@ -2,6 +2,9 @@
 
 The staging layer remembers the current version of every online line, receipt and wholesale order. A range's rows that
 are newer than those say which months of lines change, and so which orders, and so which months of the mart.
+
+Rows come from files of one load day or one month, and only those that compete for a key are shuffled. The others go
+straight from file to file.
 """
 
 from collections.abc import Callable, Collection, Sequence
@@ -12,18 +15,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.errors import ConcurrentWriteError, PartitionFilterError
-from tillhouse.functions.dates import days_later, next_month, previous_month
+from tillhouse.functions.dates import days_later, next_month, previous_month, utc_day
 from tillhouse.functions.keys import rows_digest
 from tillhouse.operators.dedup import VERSION_ORDER, latest_versions
 from tillhouse.operators.frames import labelled_union, literal_rows, union_all
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.merge import within_partitions
+from tillhouse.operators.sieve import KeySet, sifted_last_per_key, stashed_last_per_key
 from tillhouse.plans.analytics.channels import channel_months
 from tillhouse.plans.harmonized.order_lines import ORDER_LINES_LAYOUT, conform_order_lines
 from tillhouse.plans.semantic.facts import ORDERS_LAYOUT, orders_from_lines
 from tillhouse.plans.staging import order_lines as staging
-from tillhouse.session import checkpoint, side_by_side
+from tillhouse.session import side_by_side
 from tillhouse.sources.feeds import read_feed
+from tillhouse.sources.folders import is_gathered, stash
 from tillhouse.sources.lake import Lake, Layer
 from tillhouse.sources.table import Layout, Partition, Table
 
@@ -45,13 +50,16 @@ class _Source:
 
 def _online(feed: str, parse: Callable[[DataFrame], DataFrame], arrival: Sequence[str]) -> _Source:
     def stage(rows: DataFrame) -> DataFrame:
-        return staging.last_usable(parse(rows), arrival, keep=arrival)
+        return staging.last_usable(parse(rows), arrival, keep=arrival, pick=stashed_last_per_key)
 
     return _Source(feed, "interval_start", "created_at", "order_item_id", arrival, stage)
 
 
 def _documents(feed: str, ordered_at: str, key: str) -> _Source:
-    return _Source(feed, "ingested_at", ordered_at, key, VERSION_ORDER, lambda rows: latest_versions(rows, key))
+    def stage(rows: DataFrame) -> DataFrame:
+        return latest_versions(rows, key, pick=sifted_last_per_key)
+
+    return _Source(feed, "ingested_at", ordered_at, key, VERSION_ORDER, stage)
 
 
 # In the order in which ``conform_order_lines`` takes them.
@@ -68,19 +76,20 @@ class _Change:
     """What a range does to one source's current versions: the rows that come, and those that they displace."""
 
     current: Table
-    key: str
     added: DataFrame
     displaced: DataFrame
+    displaced_keys: KeySet | None = None
 
     def outcome(self, months: Collection[Partition]) -> DataFrame:
         """The versions of those months once the change is applied."""
-        kept = lookup(self.current.read_partitions(months), self.displaced.select(self.key), [self.key], "left_anti")
+        stored = self.current.read_partitions(months)
+        kept = self.displaced_keys.others(stored) if self.displaced_keys else stored
         return kept.unionByName(within_partitions(self.current, self.added, months))
 
     def commit(self) -> None:
         """Apply the change."""
         months = self.current.partitions_of(self.added.unionByName(self.displaced))
-        self.current.replace_partitions(self.outcome(months), months)
+        self.current.replace_partitions(self.outcome(months), months, gathered=True)
 
 
 def refresh_warehouse_from_raw(
@@ -106,8 +115,8 @@ def store_order_feeds(spark: SparkSession, data_dir: str, *, lake_dir: str) -> D
     """Store the four order feeds raw, replacing the load days that the folder has, and count the rows per day."""
 
     def store(source: _Source) -> DataFrame:
-        table = _raw_table(Lake(spark, lake_dir), source)
-        table.replace_partitions(read_feed(spark, data_dir, source.feed))
+        table, rows = _raw_table(Lake(spark, lake_dir), source), read_feed(spark, data_dir, source.feed)
+        table.replace_partitions(rows, gathered=is_gathered(rows, utc_day(source.loaded_at)))
         return table.read_all(with_folder_column=True).groupBy(F.col("dt").alias("load_day")).count()
 
     days = side_by_side(spark, store, _SOURCES)
@@ -153,31 +162,36 @@ def _raw_table(lake: Lake, source: _Source) -> Table:
 
 def _find_change(lake: Lake, source: _Source, ranges: Sequence[Sequence[str]]) -> _Change:
     raw = union_all(_raw_table(lake, source).read(*map(date.fromisoformat, days)).drop("dt") for days in ranges)
-    arrived = checkpoint(source.stage(raw))
+    arrived = source.stage(raw)
     current = lake.table(Layer.STAGING, f"current_{source.feed}", Layout(source.ordered_at, monthly=True))
-    stored = _rows_with_keys(current.create(arrived.schema), arrived.select(source.key))
+    if not current.create(arrived.schema).partitions():
+        return _Change(current, arrived, arrived.limit(0))
+    stored = stash(_rows_with_keys(current, KeySet(arrived.select(source.key))))
     versions = stored.select(source.key, F.struct(*source.version).alias("stored_version"))
     is_outdated = F.struct(*source.version) <= F.col("stored_version")
-    added = checkpoint(lookup(arrived, versions, [source.key], "left_anti", where=is_outdated))
-    displaced = checkpoint(lookup(stored, added.select(source.key), [source.key], "left_semi"))
-    return _Change(current, source.key, added, displaced)
+    contested, new = KeySet(stored.select(source.key)).split(arrived)
+    newer = stash(lookup(contested, versions, [source.key], "left_anti", where=is_outdated))
+    displaced = stash(lookup(stored, newer.select(source.key), [source.key], "left_semi"))
+    return _Change(current, new.unionByName(newer), displaced, KeySet(displaced.select(source.key)))
 
 
-def _rows_with_keys(table: Table, keys: DataFrame) -> DataFrame:
+def _rows_with_keys(table: Table, keys: KeySet) -> DataFrame:
     """The table's rows with the given keys. Only key and date are read of months that turn out to have none."""
-    months = table.partitions_of(lookup(table.read_all(), keys, keys.columns, "left_semi"))
-    return lookup(table.read_partitions(months), keys, keys.columns, "left_semi")
+    months = table.partitions_of(keys.matching(table.read_all()))
+    return keys.matching(table.read_partitions(months))
 
 
 def _refresh_lines(lines: Table, changes: Sequence[_Change]) -> DataFrame:
     """Rewrite the months in which a line comes, goes or changes, and return the orders of those lines."""
-    added = conform_order_lines(*(change.added for change in changes))
-    displaced = conform_order_lines(*(change.displaced for change in changes))
-    signed = added.withColumn("sign", F.lit(1)).union(displaced.withColumn("sign", F.lit(-1)))
-    differing = signed.groupBy(*added.drop("order_key").columns).agg(F.sum("sign").alias("net")).where("net != 0")
-    differing = checkpoint(differing.select(*_ORDER, "ordered_at"))
+    differing = added = conform_order_lines(*(change.added for change in changes))
+    if any(change.displaced_keys for change in changes):
+        displaced = conform_order_lines(*(change.displaced for change in changes))
+        signed = added.withColumn("sign", F.lit(1)).union(displaced.withColumn("sign", F.lit(-1)))
+        net = signed.groupBy(*added.drop("order_key").columns).agg(F.sum("sign").alias("net"))
+        differing = stash(net.where("net != 0").select(*_ORDER, "ordered_at"))
     months = lines.create(added.schema).partitions_of(differing)
-    lines.replace_partitions(conform_order_lines(*(change.outcome(months) for change in changes)), months)
+    outcome = conform_order_lines(*(change.outcome(months) for change in changes))
+    lines.replace_partitions(outcome, months, gathered=True)
     return differing.select(*_ORDER).distinct()
 
 
@@ -186,10 +200,11 @@ def _refresh_orders(orders: Table, lines: Table, changed: DataFrame, rates: Data
     if orders.notes().get("rates") != notes["rates"]:
         orders.replace_all(orders_from_lines(lines.read_all(), rates), notes)
         return
-    fresh = checkpoint(orders_from_lines(_rows_with_keys(lines, changed), rates))
-    stale = _rows_with_keys(orders, changed)
+    keys = KeySet(stash(changed))
+    fresh = stash(orders_from_lines(_rows_with_keys(lines, keys), rates))
+    stale = _rows_with_keys(orders, keys)
     months = orders.partitions_of(fresh.exceptAll(stale).union(stale.exceptAll(fresh)))
-    kept = lookup(orders.read_partitions(months), changed, _ORDER, "left_anti")
+    kept = keys.others(orders.read_partitions(months))
     orders.replace_partitions(kept.unionByName(within_partitions(orders, fresh, months)), months)
 
 

@@ -15,7 +15,9 @@ from tillhouse.sources.feeds import feed_digest, read_feed, read_latest
 from tillhouse.sources.lake import Lake, Layer
 from tillhouse.sources.table import MADE_FROM, Layout
 
-ORDERS_LAYOUT = Layout("order_date", monthly=True, cluster_by=("order_date", "channel_code"))
+ORDERS_LAYOUT = Layout(
+    "order_date", monthly=True, cluster_by=("order_date", "channel_code"), derived={"order_key": order_key}
+)
 PAYMENTS_LAYOUT = Layout("paid_at", monthly=True, cluster_by=("paid_at",))
 RETURNS_LAYOUT = Layout("return_date", monthly=True, cluster_by=("return_date",))
 

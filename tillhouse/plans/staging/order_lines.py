@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.parsing import parse_amount, parse_flag, parse_quantity, parse_time
 from tillhouse.functions.text import non_blank, upper_code
-from tillhouse.operators.dedup import last_per_key
+from tillhouse.operators.dedup import LastPerKey, last_per_key
 from tillhouse.operators.frames import compute_once
 from tillhouse.plans.ingest.market_payloads import assess_pulls, order_records
 from tillhouse.session import checkpoint
@@ -68,9 +68,12 @@ def parse_details(parsed: DataFrame) -> DataFrame:
     return parsed.withColumns(details)
 
 
-def last_usable(parsed: DataFrame, arrival: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
+def last_usable(
+    parsed: DataFrame, arrival: Sequence[str], keep: Sequence[str] = (), pick: LastPerKey = last_per_key
+) -> DataFrame:
     """For each line, the usable row that arrived last, plus the columns in ``keep``. Unusable rows hide nothing."""
-    last = last_per_key(parsed.dropna(subset=ESSENTIAL_COLUMNS), ["order_item_id"], arrival)
+    needed = dict.fromkeys([*LINE_PARSERS, "interval_start", *arrival, *keep])
+    last = pick(parsed.dropna(subset=ESSENTIAL_COLUMNS).select(*needed), ["order_item_id"], arrival)
     return parse_details(last).select(*LINE_PARSERS, F.col("interval_start").alias("ingested_at"), *keep)
 
 

@@ -21,7 +21,7 @@ from pyspark.sql.types import DateType, StructType
 from tillhouse.errors import ConcurrentWriteError, MissingInputError, PartitionFilterError
 from tillhouse.functions.dates import utc_day
 from tillhouse.sources import files
-from tillhouse.sources.folders import read_folders, write_folder
+from tillhouse.sources.folders import PARQUET_OPTIONS, read_folders, write_folder
 from tillhouse.sources.schemas import require_same_schema, widen
 
 Partition = date | int | None
@@ -40,12 +40,15 @@ class Layout:
     """Folders by the UTC day or month of one column, and the order of rows within each file.
 
     With ``buckets``, the folders go by a hash of the column instead, for tables that are looked up by key.
+    ``derived`` tells a writer which columns follow from the others, and how, so that it need not shuffle them. It makes
+    no difference to the files and is not put on record.
     """
 
     partition_by: str | None = None
     monthly: bool = False
     cluster_by: Collection[str] = ()
     buckets: int | None = None
+    derived: Mapping[str, Callable[[], Column]] = field(default_factory=dict, compare=False)
 
     def partition_value(self, schema: StructType) -> Column:
         """The bucket, the day or the first day of the month under which a row is stored.
@@ -216,25 +219,32 @@ class Table:
         partitions: Collection[Partition] = (),
         notes: Notes | None = None,
         audit: Audit | None = None,
+        gathered: bool = False,
     ) -> None:
-        """Replace the partitions into which ``rows`` fall, and empty any other of ``partitions``."""
+        """Replace the partitions into which ``rows`` fall, and empty any other of ``partitions``.
+
+        Rows are ``gathered`` if each task holds those of few partitions. They are then written without a shuffle.
+        """
         base = self._base_for(rows)
         require_same_schema(base.schema, rows.schema, f"The delivery to {self.path}")
-        written = self._write(base, rows, audit)
+        written = self._write(base, rows, audit, gathered=gathered)
         replaced = {*partitions, *map(_partition_of, written)}
         kept = [folder for folder in base.folders if _partition_of(folder) not in replaced]
         self._commit(base, kept + written, notes)
 
-    def _write(self, base: _Commit, rows: DataFrame, audit: Audit | None = None, suffix: str = "") -> list[str]:
+    def _write(
+        self, base: _Commit, rows: DataFrame, audit: Audit | None = None, suffix: str = "", gathered: bool = False
+    ) -> list[str]:
         layout, name = base.layout, f"write={uuid4().hex}{suffix}"
         target, order = f"{self.path}/{name}", list(layout.cluster_by)
         if layout.partition_by:
             column = layout.folder_column(base.schema)
             rows = rows.withColumn(column, layout.partition_value(base.schema))
-            write_folder(rows, target, "parquet", partition_by=[column], sort_by=order)
+            derived = {name: derive() for name, derive in self._first_layout.derived.items()}
+            write_folder(rows, target, "parquet", PARQUET_OPTIONS, [column], order, gathered, derived)
             written = [f"{name}/{partition}" for partition in files.list_names(self.spark, target)]
         else:
-            write_folder(rows, target, "parquet", sort_by=order)
+            write_folder(rows, target, "parquet", PARQUET_OPTIONS, sort_by=order)
             written = [name]
         if audit:
             audit(self._scan(base, written))
@@ -284,7 +294,7 @@ class Table:
         lasting = {name: note for name, note in base.notes.items() if name != MADE_FROM}
         record = {
             "schema": base.schema.jsonValue(),
-            "layout": asdict(base.layout),
+            "layout": {name: value for name, value in asdict(base.layout).items() if name != "derived"},
             "folders": folders,
             "notes": {**lasting, **(notes or {})},
         }
