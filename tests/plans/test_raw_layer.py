@@ -1,18 +1,31 @@
+import gzip
 import json
 from datetime import date
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import at, feed_rows, file_stamps, rows_of, stopped_before_commit, values_of
+from tests.support import (
+    at,
+    bytes_shuffled,
+    feed_rows,
+    file_stamps,
+    rows_of,
+    shop_line_rows,
+    stopped_before_commit,
+    values_of,
+)
 from tillhouse.errors import SchemaError, TillhouseError
+from tillhouse.plans.ingest.shop_customers import ingest_shop_customers
 from tillhouse.plans.quality.loads import raw_layer_freshness
 from tillhouse.plans.raw.compaction import compact_receipts
 from tillhouse.plans.raw.complete_layer import create_all_raw_tables
 from tillhouse.plans.raw.current_state import current_orders_table, merge_order_versions, upsert_wholesale_orders
 from tillhouse.plans.raw.deliveries import append_each_record_once, append_with_new_columns
 from tillhouse.plans.raw.landed import promote_landed_table
+from tillhouse.plans.raw.order_lines import promote_shop_lines
 from tillhouse.plans.raw.promotion import promote, promote_raw_layer, read_partition_range
 from tillhouse.sources.feeds import POS_RECEIPTS, TYPED_FEEDS, feed_path
 from tillhouse.sources.lake import Layer
@@ -105,6 +118,23 @@ def test_the_complete_layer_is_created_filled_and_tested(spark, feeds, lake):
     assert values_of(freshness.where("verdict = 'pass'"), "table_name") == ["raw_pos_product", "raw_shopify_refunds"]
 
 
+def test_lines_that_lie_by_day_already_are_promoted_without_being_shuffled(spark, feeds, lake):
+    lines = shop_line_rows(5000)
+    data = feeds(shop_order_lines=lines)
+    assert bytes_shuffled(spark, lambda: promote_shop_lines(spark, data, lake_dir=lake.root)) < len(lines)
+    stored = lake.table(Layer.RAW, "raw_shopify_order_line").read_all()
+    assert values_of(stored, "id") == sorted(line["order_item_id"] for line in lines)
+
+
+def test_compressed_landed_files_load_the_same_rows_as_plain_ones(spark, feeds, lake):
+    # The customers and their awkward addresses are made up for the test.
+    data = feeds(shop_customer_rows=[{"id": "a", "addresses_json": 'two\r\n"lines", ä'}, {"id": "b"}])
+    loaded = ingest_shop_customers(spark, data, lake_dir=lake.root, landing_codec="gzip")
+    assert rows_of(loaded) == rows_of(ingest_shop_customers(spark, data))
+    (landed,) = Path(lake.root).glob("landing/**/hr=00/*.csv.gz")
+    assert gzip.decompress(landed.read_bytes()).startswith(b"ingested_at,id,")
+
+
 def test_each_record_is_stored_once_through_overlaps_and_a_stop(spark, lake):
     def delivery(*records):
         return spark.createDataFrame(feed_rows("stock_moves", [{"tx_id": "t", "ingestion_uuid": r} for r in records]))

@@ -19,6 +19,7 @@ from tillhouse.operators.merge import append_new
 from tillhouse.session import checkpoint, side_by_side
 from tillhouse.sources import files
 from tillhouse.sources.contracts import TableContract
+from tillhouse.sources.folders import stash
 from tillhouse.sources.formats import TextFormat
 from tillhouse.sources.lake import Lake, Layer
 from tillhouse.sources.schemas import conform, require_same_types
@@ -49,6 +50,11 @@ class RawLoad:
         """The same load into a table of another contract."""
         return replace(self, contract=contract)
 
+    def compressed(self, codec: str) -> Self:
+        """The same load, landing its files compressed with ``gzip``, another of Spark's codecs, or ``none``."""
+        options = {**self.file_format.write_options, "compression": codec}
+        return replace(self, file_format=replace(self.file_format, write_options=options))
+
     def source_file(self, run: Column) -> Column:
         """The name under which a run is known. Its rows are the part files in the folder that the name lies in."""
         quoted_except_patterns = "'" + self.path.replace("{", "'").replace("}", "'") + "'"
@@ -110,7 +116,8 @@ def require_rows_on(days: Collection[date], table: Table, rows: DataFrame) -> No
 def refuse_runs(rows: DataFrame, is_faulty: Column, reason: str) -> Prepared:
     """Hold back every run that has a faulty row, and report how many it has."""
     refused = rows.where(is_faulty).groupBy(F.col("ingested_at").alias("interval_start"))
-    report = refused.agg(F.lit(reason).alias("reason"), F.count("*").alias("faulty_rows"))
+    # Stashed, the report has a known size, so Spark does not start to shuffle the rows before it finds it small.
+    report = stash(refused.agg(F.lit(reason).alias("reason"), F.count("*").alias("faulty_rows")))
     accepted = lookup(rows, report.select("interval_start"), {"ingested_at": "interval_start"}, "left_anti")
     return Prepared(accepted, report)
 

@@ -53,6 +53,7 @@ def refresh_market_catalog(
     lake_dir: str | None = None,
     day: date | None = None,
     load_at: datetime = CLOSING_TIME,
+    landing_codec: str = "none",
 ) -> DataFrame:
     """Replace the raw catalog with the distinct products pulled on ``day``, by default the newest pull.
 
@@ -64,17 +65,18 @@ def refresh_market_catalog(
     day = day or pulled.agg(F.max("pull_date")).first()[0]
     if day is None:
         raise MissingInputError("The catalog feed has no rows")
-    return replace_catalog(pulled.where(F.col("pull_date") == day), Lake(spark, lake_dir), day, load_at).read_all()
+    products = pulled.where(F.col("pull_date") == day)
+    return replace_catalog(products, Lake(spark, lake_dir), day, load_at, LOAD.compressed(landing_codec)).read_all()
 
 
-def replace_catalog(products: DataFrame, lake: Lake, day: date, load_at: datetime) -> Table:
+def replace_catalog(products: DataFrame, lake: Lake, day: date, load_at: datetime, load: RawLoad = LOAD) -> Table:
     """Make ``products`` the catalog, unless it has rows of that day already. A failure leaves the old one whole."""
-    table = lake.raw_table(LOAD.contract)
+    table = lake.raw_table(load.contract)
     if day in table.partitions():
-        logger.info("%s is already loaded for %s", LOAD.contract.name, day)
+        logger.info("%s is already loaded for %s", load.contract.name, day)
         return table
     products = require_rows(select_required(products, PRODUCT_FIELDS, "The product list"), f"The product list of {day}")
     distinct = products.distinct().withColumns({"ingested_at": instant(day), "row_key": surrogate_key(*PRODUCT_FIELDS)})
-    landed = land(stamp(distinct, LOAD, load_at), LOAD, lake)
+    landed = land(stamp(distinct, load, load_at), load, lake)
     table.replace_all(landed.rows, audit=partial(require_rows_on, [day], table))
     return table

@@ -38,6 +38,7 @@ def ingest_market_orders(
     lake_dir: str | None = None,
     run: datetime | None = None,
     load_at: datetime = CLOSING_TIME,
+    landing_codec: str = "none",
 ) -> DataFrame:
     """Append the orders of all sound marketplace responses, with their buyers' details, to the raw order table.
 
@@ -46,7 +47,8 @@ def ingest_market_orders(
     """
     pulls = read_feed(spark, data_dir, "market_order_pulls")
     customers, accounts = read_buyer_lookups(spark, data_dir)
-    return load_market_orders(pulls, customers, accounts, Lake(spark, lake_dir), run, load_at).read_all()
+    load = LOAD.compressed(landing_codec)
+    return load_market_orders(pulls, customers, accounts, Lake(spark, lake_dir), run, load_at, load).read_all()
 
 
 def load_market_orders(

@@ -45,13 +45,14 @@ def ingest_shop_customers(
     lake_dir: str | None = None,
     run: datetime | None = None,
     load_at: datetime = CLOSING_TIME,
+    landing_codec: str = "none",
 ) -> DataFrame:
     """Clean the exported customer rows, repeats included, and append them to the raw customer table.
 
     A run with a row that has no id loads nothing. Returns the whole table.
     """
     exported = read_as_delivered(spark, data_dir, "shop_customer_rows")
-    return load_shop_customers(exported, Lake(spark, lake_dir), run, load_at).read_all()
+    return load_shop_customers(exported, Lake(spark, lake_dir), run, load_at, LOAD.compressed(landing_codec)).read_all()
 
 
 def load_shop_customers(

@@ -12,9 +12,9 @@ from tillhouse.functions.text import trimmed
 from tillhouse.operators.joins import lookup
 from tillhouse.plans.ingest.loader import Prepared, RawLoad, load_runs, refuse_runs
 from tillhouse.plans.period import CLOSING_TIME
-from tillhouse.session import checkpoint
 from tillhouse.sources.catalog import web_shop
 from tillhouse.sources.feeds import read_as_delivered
+from tillhouse.sources.folders import stash
 from tillhouse.sources.formats import CSV
 from tillhouse.sources.lake import Lake
 from tillhouse.sources.schemas import select_required
@@ -48,13 +48,14 @@ def ingest_shop_orders(
     lake_dir: str | None = None,
     run: datetime | None = None,
     load_at: datetime = CLOSING_TIME,
+    landing_codec: str = "none",
 ) -> DataFrame:
     """Roll the lines of each run's newest export up to orders and append them to the raw order table.
 
     A run with a malformed time or number loads nothing. Returns the whole table.
     """
     lines = read_as_delivered(spark, data_dir, "shop_order_lines")
-    return load_shop_orders(lines, Lake(spark, lake_dir), run, load_at).read_all()
+    return load_shop_orders(lines, Lake(spark, lake_dir), run, load_at, LOAD.compressed(landing_codec)).read_all()
 
 
 def load_shop_orders(
@@ -92,11 +93,11 @@ def prepare_orders(lines: DataFrame) -> Prepared:
         (F.col("has_bad_number") | bad_time).alias("is_malformed"),
     )
     fixed = {name: F.lit(value) for name, value in FIXED_VALUES.items()}
-    return refuse_runs(checkpoint(orders).withColumns(fixed), F.col("is_malformed"), "malformed time or number")
+    return refuse_runs(stash(orders).withColumns(fixed), F.col("is_malformed"), "malformed time or number")
 
 
 def newest_file_of_each_run(lines: DataFrame) -> DataFrame:
     """Drop the older, incomplete files that a retried run leaves behind."""
     newest = lines.groupBy("interval_start").agg(F.max(F.struct("file_modified_at", "file_name")).alias("file"))
-    newest = newest.select("interval_start", "file.*")
+    newest = stash(newest.select("interval_start", "file.*"))
     return lookup(lines, newest, newest.columns, "left_semi")

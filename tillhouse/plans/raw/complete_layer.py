@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass, field
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -93,14 +94,17 @@ ORIGINS = (
 )
 _ORIGIN_BY_TABLE = {origin.contract.name: origin for origin in ORIGINS}
 
+# The whole history is landed at once, and as plain text it would be larger than all raw tables together.
+_LANDING_CODEC = "gzip"
+
 # The tables that a load of their own fills, with the feed that it reads. All the rest come as landed records.
 _LOADS = {
-    marketplace.ORDER.name: ("market_order_pulls", ingest_market_orders),
+    marketplace.ORDER.name: ("market_order_pulls", partial(ingest_market_orders, landing_codec=_LANDING_CODEC)),
     marketplace.ORDER_ITEM.name: ("market_order_pulls", promote_market_items),
-    marketplace.CATALOG.name: ("market_catalog_rows", refresh_market_catalog),
-    web_shop.ORDER.name: ("shop_order_lines", ingest_shop_orders),
+    marketplace.CATALOG.name: ("market_catalog_rows", partial(refresh_market_catalog, landing_codec=_LANDING_CODEC)),
+    web_shop.ORDER.name: ("shop_order_lines", partial(ingest_shop_orders, landing_codec=_LANDING_CODEC)),
     web_shop.ORDER_LINE.name: ("shop_order_lines", promote_shop_lines),
-    web_shop.CUSTOMER.name: ("shop_customer_rows", ingest_shop_customers),
+    web_shop.CUSTOMER.name: ("shop_customer_rows", partial(ingest_shop_customers, landing_codec=_LANDING_CODEC)),
 }
 
 

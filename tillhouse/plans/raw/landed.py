@@ -13,12 +13,12 @@ from tillhouse.operators.frames import literal_rows, union_all
 from tillhouse.operators.merge import append_new
 from tillhouse.plans.period import LAST_DAY
 from tillhouse.plans.raw.promotion import promote
-from tillhouse.session import checkpoint, side_by_side
+from tillhouse.session import side_by_side
 from tillhouse.sources import files
 from tillhouse.sources.catalog import RAW_CONTRACTS
 from tillhouse.sources.contracts import TableContract
 from tillhouse.sources.feeds import feed_schema, read_feed
-from tillhouse.sources.folders import write_folder
+from tillhouse.sources.folders import PARQUET_OPTIONS, stash, write_folder
 from tillhouse.sources.lake import Lake, Layer
 from tillhouse.sources.records import RECORD_TABLES, record_fields, typed_records
 from tillhouse.sources.table import Table
@@ -77,7 +77,8 @@ def land_records(spark: SparkSession, data_dir: str, lake: Lake) -> dict[str, st
     """
     delivery, records = lake.new_folder("landing"), read_feed(spark, data_dir, "source_records")
     folder = F.when(F.col("raw_table").isin(*RECORD_TABLES), F.col("raw_table")).otherwise("unknown")
-    write_folder(records.withColumn("table", folder), delivery, "parquet", partition_by=["table"])
+    # The catalog bounds the number of folders, so each task can write its own file into each.
+    write_folder(records.withColumn("table", folder), delivery, "parquet", PARQUET_OPTIONS, ["table"], gathered=True)
     folders = {name: f"{delivery}/table={name}" for name in RECORD_TABLES}
     for path in folders.values():
         files.make_folder(spark, path)
@@ -102,7 +103,8 @@ def promote_records(
 
 def _readable_records(landed: DataFrame, contract: TableContract, lake: Lake) -> DataFrame:
     reason = F.when(~F.col("is_readable"), "unreadable").when(F.isnull(contract.partition_by), "no day")
-    typed = checkpoint(typed_records(landed, contract).withColumn("set_aside_as", reason))
+    outcome = {"set_aside_as": reason, "record": F.when(reason.isNotNull(), F.col("record"))}
+    typed = stash(typed_records(landed, contract).withColumns(outcome))
     refused = typed.dropna(subset=["set_aside_as"]).select(*landed.columns, F.col("set_aside_as").alias("reason"))
     if not refused.isEmpty():
         quarantine = lake.table(Layer.QUARANTINE, f"{contract.name}_records")

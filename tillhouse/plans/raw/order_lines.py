@@ -2,7 +2,7 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import utc_day
@@ -15,6 +15,7 @@ from tillhouse.plans.period import CLOSING_TIME
 from tillhouse.plans.raw.promotion import promote
 from tillhouse.sources.catalog import marketplace, web_shop
 from tillhouse.sources.feeds import read_feed
+from tillhouse.sources.folders import is_gathered
 from tillhouse.sources.lake import Lake
 
 
@@ -23,13 +24,13 @@ def promote_shop_lines(
 ) -> DataFrame:
     """Store every exported web shop line under the load id of its run. Malformed numbers become null."""
     typed = {
-        "row_key": F.col("row_id"),
         "id": F.col("order_item_id"),
         "quantity": parse_quantity("quantity"),
         "price": parse_amount("price"),
     }
     lines = read_feed(spark, data_dir, "shop_order_lines").withColumns(typed)
-    return _promote_lines(lines, shop_orders.LOAD.under(web_shop.ORDER_LINE), Lake(spark, lake_dir), load_at)
+    load, gathered = shop_orders.LOAD.under(web_shop.ORDER_LINE), is_gathered(lines, utc_day("interval_start"))
+    return _promote_lines(lines, F.col("row_id"), load, Lake(spark, lake_dir), load_at, gathered)
 
 
 def promote_market_items(
@@ -38,7 +39,6 @@ def promote_market_items(
     """Store every line of the sound marketplace responses under the load id of its run."""
     assessed = assess_pulls(read_feed(spark, data_dir, "market_order_pulls"))
     typed = {
-        "row_key": surrogate_key("pull_id", "position"),
         "order_date": utc_day(parse_time("created_at")),
         "amazon_order_id": F.col("order_id"),
         "seller_sku": F.col("SKU"),
@@ -46,10 +46,15 @@ def promote_market_items(
         "item_price_amount": parse_amount("price"),
     }
     items = order_records(assessed, ["order_item_id", "order_id", "created_at", "SKU", "quantity", "price"])
-    load = market_orders.LOAD.under(marketplace.ORDER_ITEM)
-    return _promote_lines(items.withColumns(typed), load, Lake(spark, lake_dir), load_at)
+    load, row_key = market_orders.LOAD.under(marketplace.ORDER_ITEM), surrogate_key("pull_id", "position")
+    return _promote_lines(items.withColumns(typed), row_key, load, Lake(spark, lake_dir), load_at)
 
 
-def _promote_lines(lines: DataFrame, load: RawLoad, lake: Lake, load_at: datetime) -> DataFrame:
-    stamped = stamp(lines.withColumnRenamed("interval_start", "ingested_at"), load, load_at)
-    return promote(stamped, load.contract, lake).read_all()
+def _promote_lines(
+    lines: DataFrame, row_key: Column, load: RawLoad, lake: Lake, load_at: datetime, gathered: bool = False
+) -> DataFrame:
+    """The lineage columns are about as large as a line, so they are added after any shuffle."""
+    table, lines = lake.raw_table(load.contract), lines.withColumnRenamed("interval_start", "ingested_at")
+    by_day = lines if gathered else table.gather(lines)
+    stamped = stamp(by_day.withColumn("row_key", row_key), load, load_at)
+    return promote(stamped, load.contract, lake, gathered=True).read_all()

@@ -10,6 +10,7 @@ from tillhouse.operators.frames import union_all
 from tillhouse.session import side_by_side
 from tillhouse.sources.contracts import TableContract
 from tillhouse.sources.feeds import PAYMENT_TX, TYPED_FEEDS, read_as_delivered
+from tillhouse.sources.folders import is_gathered
 from tillhouse.sources.lake import Lake
 from tillhouse.sources.schemas import require_same_schema
 from tillhouse.sources.table import Table
@@ -57,16 +58,20 @@ def verified_feeds(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     return feeds
 
 
-def promote(rows: DataFrame, contract: TableContract, lake: Lake, days: tuple[date, date] | None = None) -> Table:
+def promote(
+    rows: DataFrame, contract: TableContract, lake: Lake, days: tuple[date, date] | None = None, gathered: bool = False
+) -> Table:
     """Replace the partitions of a raw table with ``rows``, which must match its contract exactly.
 
-    With ``days``, only that range is replaced, including those days of it on which ``rows`` has nothing.
+    With ``days``, only that range is replaced, including those days of it on which ``rows`` has nothing. The rows are
+    shuffled by day unless they are known or found to be ``gathered`` already.
     """
     require_same_schema(contract.schema, rows.schema, contract.name)
     table = lake.raw_table(contract)
     if days:
         rows = rows.where(table.partition_value().between(*days))
-    table.replace_partitions(rows, days_between(*days) if days else ())
+    gathered = gathered or is_gathered(rows, table.partition_value())
+    table.replace_partitions(rows, days_between(*days) if days else (), gathered=gathered)
     return table
 
 

@@ -139,6 +139,10 @@ class Table:
         """The partitions into which ``rows`` fall: at most one per calendar day or bucket."""
         return {row[0] for row in rows.select(self.partition_value()).distinct().collect()}
 
+    def gather(self, rows: DataFrame) -> DataFrame:
+        """Bring the rows of each partition together, so that columns can be added before a ``gathered`` write."""
+        return rows.withColumn("_partition", self.partition_value()).hint("rebalance", "_partition").drop("_partition")
+
     def file_counts(self, partitions: Collection[Partition] | None = None) -> dict[Partition, int]:
         """The number of data files in each of the given partitions, or in all."""
         rows = self.read_all() if partitions is None else self.read_partitions(partitions)
