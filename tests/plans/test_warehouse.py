@@ -1,9 +1,18 @@
 from dataclasses import replace
 from datetime import date
+from functools import partial
 
 import pytest
 
-from tests.support import assert_matches_sql, at, file_stamps, stopped_before_commit, values_of
+from tests.support import (
+    assert_matches_sql,
+    at,
+    bytes_shuffled,
+    file_stamps,
+    shop_line_rows,
+    stopped_before_commit,
+    values_of,
+)
 from tillhouse.errors import CheckFailedError
 from tillhouse.plans import warehouse
 from tillhouse.plans.analytics.customers import know_your_customer
@@ -85,6 +94,18 @@ def test_a_model_that_another_job_has_overwritten_is_built_again(spark, tiny_dir
     assert buyers_after_build() == expected != [0]
 
 
+def test_staging_shuffles_only_the_keys_of_lines_that_were_sent_once(spark, feeds, lake):
+    lines = shop_line_rows(20_000)
+    data = feeds(shop_order_lines=[*lines, {**lines[0], "quantity": "2"}, {**lines[1], "quantity": "unusable"}])
+    build = partial(build_warehouse, spark, data, lake_dir=lake.root)
+    bytes_of_both_ids = sum(len(line["order_item_id"] + line["product_id"]) for line in lines)
+    assert 0 < bytes_shuffled(spark, partial(build, select=["stage_shop_lines"])) < bytes_of_both_ids
+
+    model = (Layer.HARMONIZED, "conformed_order_lines")
+    build(select=["stage_shop_lines", "conformed_order_lines"])
+    assert_matches_sql(lake.table(*model).read_all(), MODEL_STATEMENTS[model], data)
+
+
 def test_models_are_selected_by_name_by_layer_and_downstream():
     def selected(*selection):
         return [model.name for model in select_models(selection)]

@@ -49,12 +49,22 @@ def stage_market_lines(spark: SparkSession, data_dir: str, *, lake_dir: str | No
 
 def shop_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of ``stage_shop_lines`` as a plan for other jobs to build on; nothing is stored."""
-    return last_usable(parse_essentials(read_feed(spark, data_dir, "shop_order_lines")), SHOP_ARRIVAL)
+    return last_shop_lines(read_feed(spark, data_dir, "shop_order_lines"))
 
 
 def market_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of ``stage_market_lines`` as a plan for other jobs to build on; nothing is stored."""
-    return last_usable(parse_market_lines(read_feed(spark, data_dir, "market_order_pulls")), MARKET_ARRIVAL)
+    return last_market_lines(read_feed(spark, data_dir, "market_order_pulls"))
+
+
+def last_shop_lines(exported: DataFrame, pick: LastPerKey = last_per_key) -> DataFrame:
+    """The last usable version of each line in the web shop's exports."""
+    return last_usable(parse_essentials(exported), SHOP_ARRIVAL, pick=pick)
+
+
+def last_market_lines(pulls: DataFrame, pick: LastPerKey = last_per_key) -> DataFrame:
+    """The last usable version of each line in the marketplace's responses."""
+    return last_usable(parse_market_lines(pulls), MARKET_ARRIVAL, pick=pick)
 
 
 def parse_essentials(lines: DataFrame) -> DataFrame:

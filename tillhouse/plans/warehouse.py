@@ -2,7 +2,7 @@
 
 import logging
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from datetime import date
 from hashlib import sha256
 from itertools import groupby
@@ -10,8 +10,10 @@ from itertools import groupby
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.operators.checks import require_key
+from tillhouse.operators.dedup import LastPerKey, last_per_key
 from tillhouse.operators.frames import literal_rows
 from tillhouse.operators.merge import replace_changed
+from tillhouse.operators.sieve import stashed_last_per_key
 from tillhouse.plans.analytics.channels import channel_months
 from tillhouse.plans.analytics.customers import monthly_base, score_buyers
 from tillhouse.plans.harmonized.history import customer_versions
@@ -21,8 +23,8 @@ from tillhouse.plans.quality.declared import MODEL_RELATIONSHIPS
 from tillhouse.plans.quality.layers import run_relationship_tests
 from tillhouse.plans.semantic.dimensions import business_calendar, describe_buyers, describe_products
 from tillhouse.plans.semantic.facts import ORDERS_LAYOUT, orders_from_lines
-from tillhouse.plans.staging.order_lines import market_lines, shop_lines
-from tillhouse.session import checkpoint, side_by_side
+from tillhouse.plans.staging.order_lines import last_market_lines, last_shop_lines
+from tillhouse.session import side_by_side
 from tillhouse.sources.feeds import feed_digest, read_feed, read_latest
 from tillhouse.sources.lake import Lake, Layer
 from tillhouse.sources.table import MADE_FROM, Layout
@@ -32,11 +34,15 @@ logger = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Inputs:
-    """What a model may read besides other models: the feeds, and the day that the build is for."""
+    """What a model may read besides other models: the feeds, and the day that the build is for.
+
+    ``pick`` is how staging finds the last version of each line: as a plan for a view, or computed once for the build.
+    """
 
     spark: SparkSession
     data_dir: str
     as_of: date
+    pick: LastPerKey = last_per_key
 
     def feed(self, name: str) -> DataFrame:
         """All rows of a feed."""
@@ -75,14 +81,14 @@ MODELS = (
         "stage_shop_lines",
         Layer.STAGING,
         ("order_item_id",),
-        lambda on: shop_lines(on.spark, on.data_dir),
+        lambda on: last_shop_lines(on.feed("shop_order_lines"), on.pick),
         feeds=("shop_order_lines",),
     ),
     Model(
         "stage_market_lines",
         Layer.STAGING,
         ("order_item_id",),
-        lambda on: market_lines(on.spark, on.data_dir),
+        lambda on: last_market_lines(on.feed("market_order_pulls"), on.pick),
         feeds=("market_order_pulls",),
     ),
     Model(
@@ -230,9 +236,8 @@ class _Build:
         # The digest is taken before anything is read, so a file that lands meanwhile shows as a change next time.
         digest = self._digest_of_inputs(model)
         if model.layer is Layer.STAGING:
-            view = self._define(model)
-            view.createOrReplaceTempView(f"{model.layer}_{model.name}")
-            self.staged[model.name] = checkpoint(view)
+            self._define(model).createOrReplaceTempView(f"{model.layer}_{model.name}")
+            self.staged[model.name] = model.define(replace(self.inputs, pick=stashed_last_per_key))
             return model.test(self.staged[model.name])
         table = self.lake.table(model.layer, model.name, model.layout)
         if table.made_from().get("inputs") == digest:
