@@ -5,9 +5,17 @@ from functools import partial
 
 import pytest
 
-from tests.support import assert_matches_sql, at, bytes_shuffled, rows_of, shop_line_rows, stopped_before_commit
+from tests.support import (
+    assert_matches_sql,
+    at,
+    bytes_shuffled,
+    rows_of,
+    rows_read,
+    shop_line_rows,
+    stopped_before_commit,
+)
 from tillhouse.errors import PartitionFilterError
-from tillhouse.plans.refresh import refresh_warehouse, store_order_feeds
+from tillhouse.plans.refresh import refresh_warehouse, refresh_warehouse_from_raw, store_order_feeds
 from tillhouse.plans.sql import MODEL_STATEMENTS
 from tillhouse.sources.lake import Layer
 
@@ -67,3 +75,52 @@ def test_lines_that_nothing_competes_with_are_not_shuffled(spark, feeds, lake):
         assert 0 < bytes_shuffled(spark, refresh) < bytes_of_line_ids
     for table in TABLES:
         assert_matches_sql(lake.table(*table).read_all(), MODEL_STATEMENTS[table], data)
+
+
+def test_new_lines_are_staged_once_and_older_months_of_lines_are_not_searched(spark, feeds, lake):
+    history = shop_line_rows(5_000)
+    data = feeds(shop_order_lines=[*history, line("2025-06-01", "late", "new", "2025-06-01T00:00:00")])
+    store_order_feeds(spark, data, lake_dir=lake.root)
+
+    def passes(day):
+        refresh = partial(refresh_warehouse, spark, data, lake_dir=lake.root, first_day=day, last_day=day)
+        return rows_read(spark, refresh) // len(history)
+
+    # To parse, twice to sift, and once each for the current versions, the lines and the fact.
+    assert passes(date(2025, 3, 1)) == 6
+    # To look for versions that the new line replaces.
+    assert passes(date(2025, 6, 1)) == 1
+
+
+def test_orders_with_scattered_lines_copies_and_missing_dates_or_ids_are_reported(spark, feeds):
+    def receipt(loaded, receipt_id, sold, quantity=1):
+        sale = {"transaction_ts": sold and at(sold), "receipt_lines": [{"quantity": quantity}] if quantity else []}
+        return {"ingested_at": at(loaded), "receipt_id": receipt_id, **sale}
+
+    data = feeds(
+        shop_order_lines=[
+            line("2025-06-01", "first", "scattered", "2025-02-05T00:00:00"),
+            line("2025-06-01", "second", "scattered", "2025-03-05T00:00:00"),
+            line("2025-06-01", "fourth", "scattered", "2025-05-05T00:00:00"),
+            *[line("2025-06-20", "third", "scattered", "2025-04-05T00:00:00")] * 2,
+            line("2025-06-20", None, "unusable", "2025-04-05T00:00:00"),
+        ],
+        pos_receipts=[
+            receipt("2025-06-01", None, "2025-01-05"),
+            *(receipt(loaded, "resent", "2025-01-05") for loaded in ("2025-06-01", "2025-06-20")),
+            receipt("2025-06-01", "undated", None),
+            receipt("2025-06-20", "undated", None, quantity=2),
+            receipt("2025-06-01", "emptied", "2025-06-01"),
+            receipt("2025-06-20", "emptied", "2025-06-01", quantity=None),
+            receipt("2025-06-20", "", "2025-04-20"),
+        ],
+    )
+    assert rows_of(refresh_warehouse_from_raw(spark, data), "order_id", "change_kind", "order_date", "units") == [
+        (None, "deleted", date(2025, 1, 5), 1),
+        (None, "inserted", date(2025, 1, 5), 1),
+        ("", "inserted", date(2025, 4, 20), 1),
+        ("emptied", "deleted", date(2025, 6, 1), 1),
+        ("resent", "unchanged", date(2025, 1, 5), 1),
+        ("scattered", "updated", date(2025, 2, 5), 4),
+        ("undated", "updated", None, 2),
+    ]

@@ -17,7 +17,7 @@ from tillhouse.operators.frames import literal_rows
 from tillhouse.session import scoped_settings
 from tillhouse.sources import files
 from tillhouse.sources.lake import Layer
-from tillhouse.sources.table import Layout, Table
+from tillhouse.sources.table import Layout, Snapshot, Table
 
 FIRST, SECOND = date(2025, 3, 1), date(2025, 3, 2)
 
@@ -135,3 +135,16 @@ def test_a_day_beyond_the_calendar_is_kept_under_its_last_month(spark, tmp_path)
     table.append(spark.sql("SELECT date_add(DATE '9999-12-31', 1) AS day"))
     assert table.partitions() == {date(9999, 12, 1)}
     assert values_of(table.read_all().select(F.year("day").alias("year")), "year") == [10_000]
+
+
+def test_a_snapshot_keeps_its_rows_and_hides_its_changes_until_it_is_published(spark, table, sales):
+    earlier, draft = Snapshot(Table(spark, table.path)), Snapshot(table)
+    draft.replace_partitions(sales((5, "2025-03-01T00:00:00Z")), [None], {"batch": 7})
+    assert values_of(draft.read_all(), "id") == [3, 5]
+    assert values_of(table.read_all(), "id") == [1, 2, 3, 4]
+
+    draft.publish()
+    assert values_of(table.read_all(), "id") == [3, 5] and table.notes() == {"batch": 7}
+    assert values_of(earlier.read_all(), "id") == [1, 2, 3, 4]
+    with pytest.raises(ConcurrentWriteError):
+        earlier.publish()

@@ -8,6 +8,7 @@ from hashlib import sha256
 from itertools import count
 from pathlib import Path
 from unittest import mock
+from uuid import uuid4
 
 import duckdb
 import pyarrow as pa
@@ -105,6 +106,20 @@ def bytes_shuffled(spark: SparkSession, job: Callable[[], object]) -> int:
     return so_far() - before
 
 
+def rows_read(spark: SparkSession, job: Callable[[], object]) -> int:
+    """Run a job and return how many rows its tasks read from data files."""
+    context, group = spark.sparkContext, uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        job()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    stages = {stage for job_id in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job_id).stageIds}
+    return sum(store.lastStageAttempt(stage).inputRecords() for stage in stages if tracker.getStageInfo(stage))
+
+
 def hex_id(*parts: object) -> str:
     """A made-up id of 64 hex digits, as hard to compress as a real one."""
     return sha256(repr(parts).encode()).hexdigest()

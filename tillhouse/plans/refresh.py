refresh_warehouse_from_raw: work out each change once

Symptom: A refresh computed the same record versions over and over and read months that the range did not touch.
Evidence: On ten times sf0.1 it read 19,510,475 rows in 331 scans and 370 stages; the first refresh sifted its versions four times, and the second searched all 1.5 million stored lines.
Fix: Write the new versions once to an unpublished table snapshot, make the lines from it and publish it last; look for an order's lines only from its stored month on; read fact months that both states share once, without a join.
Effect: at 1 GB of input CPU 2198 -> 2034 s, shuffle 2.20 -> 1.75 GB, spill 0.00 -> 0.00 GB, read 7.86 -> 6.21 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 369 -> 403 MB; at 6 GB of input CPU 7582 -> 5977 s, shuffle 23.07 -> 20.71 GB, spill 0.00 -> 0.00 GB, read 42.97 -> 35.21 GB, longest task 51 -> 45 s, peak JVM execution memory of a task 748 -> 748 MB; with hot keys, at 1 GB of input CPU 2352 -> 1783 s, shuffle 2.13 -> 1.69 GB, spill 0.00 -> 0.00 GB, read 7.83 -> 6.19 GB, longest task 13 -> 11 s, peak JVM execution memory of a task 369 -> 403 MB.

@@ -4,7 +4,7 @@ The staging layer remembers the current version of every online line, receipt an
 are newer than those say which months of lines change, and so which orders, and so which months of the mart.
 
 Rows come from files of one load day or one month, and only those that compete for a key are shuffled. The others go
-straight from file to file.
+straight from file to file. The new current versions are written once, as drafts, and the lines are made from those.
 """
 
 from collections.abc import Callable, Collection, Sequence
@@ -30,7 +30,7 @@ from tillhouse.session import side_by_side
 from tillhouse.sources.feeds import read_feed
 from tillhouse.sources.folders import is_gathered, stash
 from tillhouse.sources.lake import Lake, Layer
-from tillhouse.sources.table import Layout, Partition, Table
+from tillhouse.sources.table import Layout, Partition, Snapshot, Table
 
 _ORDER = ["channel_code", "order_id"]
 _ORDER_VALUES = ("order_date", "buyer_id", "currency", "line_count", "units", "amount", "amount_eur")
@@ -73,23 +73,25 @@ _SOURCES = (
 
 @dataclass(frozen=True)
 class _Change:
-    """What a range does to one source's current versions: the rows that come, and those that they displace."""
+    """What a range does to one source's current versions: the rows that come, and those that they displace.
+
+    ``displaced_keys`` is left out only if no version is stored yet.
+    """
 
     current: Table
     added: DataFrame
     displaced: DataFrame
     displaced_keys: KeySet | None = None
 
-    def outcome(self, months: Collection[Partition]) -> DataFrame:
-        """The versions of those months once the change is applied."""
-        stored = self.current.read_partitions(months)
-        kept = self.displaced_keys.others(stored) if self.displaced_keys else stored
-        return kept.unionByName(within_partitions(self.current, self.added, months))
-
-    def commit(self) -> None:
-        """Apply the change."""
-        months = self.current.partitions_of(self.added.unionByName(self.displaced))
-        self.current.replace_partitions(self.outcome(months), months, gathered=True)
+    def draft(self) -> Snapshot:
+        """The current versions once the change is applied, with the months that it touches written but unpublished."""
+        rows, months = self.added, set()
+        if self.displaced_keys:
+            months = self.current.partitions_of(self.added.unionByName(self.displaced))
+            rows = self.displaced_keys.others(self.current.read_partitions(months)).unionByName(self.added)
+        draft = Snapshot(self.current)
+        draft.replace_partitions(rows, months, gathered=True)
+        return draft
 
 
 def refresh_warehouse_from_raw(
@@ -101,14 +103,11 @@ def refresh_warehouse_from_raw(
     """
     lake = Lake(spark, lake_dir)
     store_order_feeds(spark, data_dir, lake_dir=lake.root)
-    before = refresh_warehouse(spark, data_dir, lake_dir=lake.root, first_day=date.min, last_day=days_later(since, -1))
-    after = refresh_warehouse(spark, data_dir, lake_dir=lake.root, first_day=since, last_day=date.max)
-    state = F.struct(*_ORDER_VALUES)
-    old, new = before.select(*_ORDER, state.alias("old")), after.select(*_ORDER, state.alias("new"))
-    kind = F.when(F.isnull("old"), "inserted").when(F.isnull("new"), "deleted")
-    kind = kind.when(F.col("old") == F.col("new"), "unchanged").otherwise("updated")
-    values = (F.coalesce("new", "old")[name].alias(name) for name in _ORDER_VALUES)
-    return old.join(new, _ORDER, "full").select(*_ORDER, kind.alias("change_kind"), *values)
+    orders = lake.table(Layer.SEMANTIC, "fact_orders")
+    refresh_warehouse(spark, data_dir, lake_dir=lake.root, first_day=date.min, last_day=days_later(since, -1))
+    before = Snapshot(orders)
+    refresh_warehouse(spark, data_dir, lake_dir=lake.root, first_day=since, last_day=date.max)
+    return _order_changes(before, Snapshot(orders))
 
 
 def store_order_feeds(spark: SparkSession, data_dir: str, *, lake_dir: str) -> DataFrame:
@@ -146,11 +145,14 @@ def refresh_warehouse(
     taken = literal_rows(spark, "first_day date, last_day date", ranges)
     log.append(taken.limit(0), {"unfinished": ranges})
     changes = side_by_side(spark, lambda source: _find_change(lake, source, ranges), _SOURCES)
-    changed_orders = _refresh_lines(lines, changes)
-    _refresh_orders(orders, lines, changed_orders, read_feed(spark, data_dir, "dated_rules").where("rule_kind = 'fx'"))
+    drafts = side_by_side(spark, _Change.draft, changes)
+    changed_orders, changed_months = _refresh_lines(lines, changes, drafts)
+    rates = read_feed(spark, data_dir, "dated_rules").where("rule_kind = 'fx'")
+    _refresh_orders(orders, lines, changed_orders, changed_months, rates)
     _refresh_mart(mart, orders)
     # The current versions are committed last, so a refresh that is repeated after a stop finds the same changes.
-    side_by_side(spark, _Change.commit, changes)
+    for draft in drafts:
+        draft.publish()
     log.append(taken, {"unfinished": []})
     log.merge_small_writes()
     return orders.read_all()
@@ -166,7 +168,8 @@ def _find_change(lake: Lake, source: _Source, ranges: Sequence[Sequence[str]]) -
     current = lake.table(Layer.STAGING, f"current_{source.feed}", Layout(source.ordered_at, monthly=True))
     if not current.create(arrived.schema).partitions():
         return _Change(current, arrived, arrived.limit(0))
-    stored = stash(_rows_with_keys(current, KeySet(arrived.select(source.key))))
+    arrived = stash(arrived)
+    stored = stash(_rows_with_keys(current, KeySet(arrived.select(source.key)), current.partitions()))
     versions = stored.select(source.key, F.struct(*source.version).alias("stored_version"))
     is_outdated = F.struct(*source.version) <= F.col("stored_version")
     contested, new = KeySet(stored.select(source.key)).split(arrived)
@@ -175,35 +178,57 @@ def _find_change(lake: Lake, source: _Source, ranges: Sequence[Sequence[str]]) -
     return _Change(current, new.unionByName(newer), displaced, KeySet(displaced.select(source.key)))
 
 
-def _rows_with_keys(table: Table, keys: KeySet) -> DataFrame:
-    """The table's rows with the given keys. Only key and date are read of months that turn out to have none."""
-    months = table.partitions_of(keys.matching(table.read_all()))
+def _months_with_keys(table: Table, keys: KeySet, among: set[Partition]) -> set[Partition]:
+    """Those of the given months that hold one of the keys. Only key and date are read."""
+    return table.partitions_of(keys.matching(table.read_partitions(among))) if among else set()
+
+
+def _rows_with_keys(
+    table: Table, keys: KeySet, possible: set[Partition], known: Collection[Partition] = ()
+) -> DataFrame:
+    """The rows with the given keys in the ``known`` months, and in the ``possible`` ones that turn out to have any."""
+    months = _months_with_keys(table, keys, possible.difference(known)).union(known)
     return keys.matching(table.read_partitions(months))
 
 
-def _refresh_lines(lines: Table, changes: Sequence[_Change]) -> DataFrame:
-    """Rewrite the months in which a line comes, goes or changes, and return the orders of those lines."""
-    differing = added = conform_order_lines(*(change.added for change in changes))
-    if any(change.displaced_keys for change in changes):
-        displaced = conform_order_lines(*(change.displaced for change in changes))
-        signed = added.withColumn("sign", F.lit(1)).union(displaced.withColumn("sign", F.lit(-1)))
-        net = signed.groupBy(*added.drop("order_key").columns).agg(F.sum("sign").alias("net"))
-        differing = stash(net.where("net != 0").select(*_ORDER, "ordered_at"))
+def _differing(new: DataFrame, old: DataFrame) -> DataFrame:
+    """The lines or orders that one side has more often than the other, without the key that follows from the rest."""
+    signed = new.withColumn("sign", F.lit(1)).unionByName(old.withColumn("sign", F.lit(-1)))
+    return signed.groupBy(*new.drop("order_key").columns).agg(F.sum("sign").alias("net")).where("net != 0")
+
+
+def _refresh_lines(
+    lines: Table, changes: Sequence[_Change], drafts: Sequence[Snapshot]
+) -> tuple[DataFrame, set[Partition]]:
+    """Rewrite the months in which a line comes, goes or changes. Returns the orders of those lines, and the months."""
+    if not any(change.displaced_keys for change in changes):
+        added = conform_order_lines(*(draft.read_all() for draft in drafts))
+        lines.create(added.schema).replace_partitions(added, gathered=True)
+        return added.select(*_ORDER).distinct(), lines.partitions()
+    added = conform_order_lines(*(change.added for change in changes))
+    displaced = conform_order_lines(*(change.displaced for change in changes))
+    differing = stash(_differing(added, displaced).select(*_ORDER, "ordered_at").distinct())
     months = lines.create(added.schema).partitions_of(differing)
-    outcome = conform_order_lines(*(change.outcome(months) for change in changes))
+    outcome = conform_order_lines(*(draft.read_partitions(months) for draft in drafts))
     lines.replace_partitions(outcome, months, gathered=True)
-    return differing.select(*_ORDER).distinct()
+    return differing.select(*_ORDER).distinct(), months
 
 
-def _refresh_orders(orders: Table, lines: Table, changed: DataFrame, rates: DataFrame) -> None:
+def _refresh_orders(
+    orders: Table, lines: Table, changed: DataFrame, changed_months: set[Partition], rates: DataFrame
+) -> None:
     notes = {"rates": str(rates.agg(rows_digest(*rates.columns)).first()[0])}
     if orders.notes().get("rates") != notes["rates"]:
         orders.replace_all(orders_from_lines(lines.read_all(), rates), notes)
         return
     keys = KeySet(stash(changed))
-    fresh = stash(orders_from_lines(_rows_with_keys(lines, keys), rates))
-    stale = _rows_with_keys(orders, keys)
-    months = orders.partitions_of(fresh.exceptAll(stale).union(stale.exceptAll(fresh)))
+    stale_months = _months_with_keys(orders, keys, orders.partitions())
+    # An order is dated by its earliest line, so its unchanged lines lie in that month, in later ones or under no date.
+    earliest = min(stale_months - {None}, default=date.max)
+    possible = {month for month in lines.partitions() if month is None or month >= earliest}
+    fresh = stash(orders_from_lines(_rows_with_keys(lines, keys, possible, known=changed_months), rates))
+    stale = keys.matching(orders.read_partitions(stale_months))
+    months = orders.partitions_of(_differing(fresh, stale))
     kept = keys.others(orders.read_partitions(months))
     orders.replace_partitions(kept.unionByName(within_partitions(orders, fresh, months)), months)
 
@@ -215,3 +240,20 @@ def _refresh_mart(mart: Table, orders: Table) -> None:
     months = changed | set(map(next_month, changed))
     rows = channel_months(orders.read_partitions(months | set(map(previous_month, months))))
     mart.create(rows.schema).replace_partitions(within_partitions(mart, rows, months), months, {"orders": versions})
+
+
+def _order_changes(before: Snapshot, after: Snapshot) -> DataFrame:
+    """What became of each order between two states of the fact. Months that they share are read once and not joined."""
+    old_months, new_months = before.partition_versions(), after.partition_versions()
+    shared = {month for month, _ in old_months.items() & new_months.items()}
+    state = F.struct(*_ORDER_VALUES)
+    old = before.read_partitions(old_months.keys() - shared).select(*_ORDER, state.alias("old"))
+    new = after.read_partitions(new_months.keys() - shared).select(*_ORDER, state.alias("new"))
+    kind = F.when(F.isnull("old"), "inserted").when(F.isnull("new"), "deleted")
+    kind = kind.when(F.col("old") == F.col("new"), "unchanged").otherwise("updated")
+    values = (F.coalesce("new", "old")[name].alias(name) for name in _ORDER_VALUES)
+    compared = old.join(new, _ORDER, "full").select(*_ORDER, kind.alias("change_kind"), *values)
+    # As in the join, an order without an id matches nothing, not even itself.
+    kinds = F.when(F.isnull("order_id"), F.lit(["deleted", "inserted"])).otherwise(F.lit(["unchanged"]))
+    untouched = after.read_partitions(shared).select(*_ORDER, F.explode(kinds).alias("change_kind"), *_ORDER_VALUES)
+    return compared.unionByName(untouched)

@@ -308,3 +308,27 @@ class Table:
         except FileExistsError as error:
             raise ConcurrentWriteError(f"{self.path} was changed by another writer") from error
         self._seen_commit = number
+
+
+class Snapshot(Table):
+    """A table as it is now, whatever is committed to it later.
+
+    Changes to a snapshot write their files and can be read back from it, but no other reader sees them before
+    ``publish``.
+    """
+
+    def __init__(self, table: Table) -> None:
+        super().__init__(table.spark, table.path, table._first_layout)
+        self._table, self._state = table, table._current()
+        self._new_notes: dict[str, Any] = {}
+
+    def publish(self) -> None:
+        """Make the snapshot's rows those of the table, in one commit."""
+        self._table._commit(self._state, self._state.folders, self._new_notes)
+
+    def _last_commit(self) -> _Commit:
+        return self._state
+
+    def _commit(self, base: _Commit, folders: list[str], notes: Notes | None) -> None:
+        self._new_notes.update(notes or {})
+        self._state = replace(base, folders=folders, notes={**base.notes, **self._new_notes})
