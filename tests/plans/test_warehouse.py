@@ -9,6 +9,8 @@ from tests.support import (
     at,
     bytes_shuffled,
     file_stamps,
+    rows_of,
+    rows_read,
     shop_line_rows,
     stopped_before_commit,
     values_of,
@@ -106,6 +108,39 @@ def test_staging_shuffles_only_the_keys_of_lines_that_were_sent_once(spark, feed
     assert_matches_sql(lake.table(*model).read_all(), MODEL_STATEMENTS[model], data)
 
 
+def test_a_model_that_a_test_has_counted_is_not_read_again(spark, feeds, lake):
+    line_count, built = 5_000, []
+    data = feeds(pos_receipts=[{"transaction_ts": at("2025-01-05"), "receipt_lines": [{"quantity": 1}] * line_count}])
+
+    def build():
+        models = build_warehouse(spark, data, lake_dir=lake.root, select=["conformed_order_lines", "dim_product"])
+        built.extend(rows_of(models, "model_name", "row_count"))
+
+    assert rows_read(spark, build) // line_count == 1
+    assert built == [("conformed_order_lines", line_count), ("dim_product", 0)]
+
+
+def test_null_and_repeated_lines_are_counted_and_a_null_key_is_refused(spark, feeds, lake, monkeypatch):
+    def lines_after(receipts, *others):
+        data = feeds(pos_receipts=receipts)
+        built = build_warehouse(spark, data, lake_dir=lake.root, select=["conformed_order_lines", *others])
+        return dict(rows_of(built, "model_name", "row_count"))["conformed_order_lines"]
+
+    # Made up for this test: a receipt without a date, whose lines are null, empty or repeated.
+    odd = {"receipt_id": "r", "receipt_lines": [None, {}, {"product_id": ""}, {"product_id": ""}]}
+    dated = {"transaction_ts": at("2025-01-05"), "receipt_lines": [{"product_id": "p"}]}
+    assert lines_after([]) == 0
+    assert lines_after([odd, odd], "dim_product") == 4
+
+    with monkeypatch.context() as patch, pytest.raises(ExceptionGroup) as failures:
+        by_product = [replace(model, key=("order_key", "product_id")) for model in warehouse.MODELS]
+        patch.setattr(warehouse, "MODELS", by_product)
+        lines_after([dated])
+    assert failures.group_contains(CheckFailedError, match="has 2 null")
+    assert lines_after([dated]) == 6
+    assert lines_after([dated]) == 7
+
+
 def test_models_are_selected_by_name_by_layer_and_downstream():
     def selected(*selection):
         return [model.name for model in select_models(selection)]

@@ -4,10 +4,13 @@ import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field, replace
 from datetime import date
+from functools import partial, reduce
 from hashlib import sha256
 from itertools import groupby
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillhouse.operators.checks import require_key
 from tillhouse.operators.dedup import LastPerKey, last_per_key
@@ -70,9 +73,13 @@ class Model:
     key_is_unique: bool = True
     layout: Layout | None = None
 
-    def test(self, rows: DataFrame) -> int:
-        """Fail unless the rows have a sound key; returns their number."""
-        return require_key(rows, self.key, self.name, self.key_is_unique)
+    def test(self, rows: DataFrame) -> int | None:
+        """Fail unless the rows have a sound key; returns their number if all of them had to be read."""
+        if self.key_is_unique:
+            return require_key(rows, self.key, self.name)
+        # Only a null can fail, and Parquet's statistics let Spark skip the row groups that have none.
+        require_key(rows.where(reduce(or_, map(F.isnull, self.key))), self.key, self.name, is_unique=False)
+        return None
 
 
 # In layer order. A model needs only models of earlier layers, so those of one layer can be built side by side.
@@ -184,7 +191,6 @@ def build_warehouse(
     """
     models = select_models(select)
     build = _Build(Inputs(spark, data_dir, as_of), Lake(spark, lake_dir), revision)
-    row_counts: dict[str, int] = {}
     unusable: set[str] = set()
     failures: list[Exception] = []
 
@@ -194,7 +200,7 @@ def build_warehouse(
             unusable.add(model.name)
             return
         try:
-            row_counts[model.name] = build.make(model)
+            build.make(model)
         except Exception as failure:
             failure.add_note(f"while building {model.name}")
             failures.append(failure)
@@ -205,7 +211,7 @@ def build_warehouse(
     if failures:
         raise ExceptionGroup(f"These models were not built: {', '.join(sorted(unusable))}", failures)
     build.report_orphans(models)
-    built = [(model.name, model.layer, row_counts[model.name]) for model in models]
+    built = [(model.name, model.layer, build.row_count(model)) for model in models]
     return literal_rows(spark, "model_name string, layer string, row_count bigint", built)
 
 
@@ -230,29 +236,45 @@ class _Build:
     revision: int
     staged: dict[str, DataFrame] = field(default_factory=dict)
     feed_digests: dict[str, str] = field(default_factory=dict)
+    row_counts: dict[str, int | None] = field(default_factory=dict)
 
-    def make(self, model: Model) -> int:
-        """Bring one model up to date and return its number of rows."""
+    def make(self, model: Model) -> None:
+        """Bring one model up to date."""
         # The digest is taken before anything is read, so a file that lands meanwhile shows as a change next time.
         digest = self._digest_of_inputs(model)
         if model.layer is Layer.STAGING:
             self._define(model).createOrReplaceTempView(f"{model.layer}_{model.name}")
             self.staged[model.name] = model.define(replace(self.inputs, pick=stashed_last_per_key))
-            return model.test(self.staged[model.name])
+            self._test_and_count(model, self.staged[model.name])
+            return
         table = self.lake.table(model.layer, model.name, model.layout)
         if table.made_from().get("inputs") == digest:
             logger.info("Keeping %s, whose inputs are unchanged", model.name)
+            self.row_counts[model.name] = table.read_all().count()
         else:
             made_from = {"inputs": digest, "feeds": self._feeds_behind(model)}
-            replace_changed(table, self._define(model), {MADE_FROM: made_from}, model.test)
-        return table.read_all().count()
+            # The test reads back the written files, unless the table may keep some of its earlier ones.
+            audit = model.test if table.exists() and any(table.partitions()) else partial(self._test_and_count, model)
+            replace_changed(table, self._define(model), {MADE_FROM: made_from}, audit)
 
     def report_orphans(self, models: Sequence[Model]) -> None:
         """Run the relationship tests among the models. Orphans are usual while a dimension lags, so they only warn."""
         rows = {model.name: self._rows_of(model) for model in models}
         if tests := [test for test in MODEL_RELATIONSHIPS if test.child in rows and test.parent in rows]:
-            for test in run_relationship_tests(rows, tests, self.lake).where("NOT passed").collect():
-                logger.warning("%d rows of %s are not in %s", test.orphan_rows, test.child_model, test.parent_model)
+            for test in run_relationship_tests(rows, tests, self.lake).collect():
+                self.row_counts[test.child_model] = test.total_rows
+                if not test.passed:
+                    logger.warning(
+                        "%d rows of %s are not in %s", test.orphan_rows, test.child_model, test.parent_model
+                    )
+
+    def row_count(self, model: Model) -> int:
+        """The number of rows of a built model. It is only read for this if no test has counted them."""
+        counted = self.row_counts.get(model.name)
+        return self._rows_of(model).count() if counted is None else counted
+
+    def _test_and_count(self, model: Model, rows: DataFrame) -> None:
+        self.row_counts[model.name] = model.test(rows)
 
     def _define(self, model: Model) -> DataFrame:
         return model.define(self.inputs, *(self._rows_of(_MODELS_BY_NAME[name]) for name in model.needs))
