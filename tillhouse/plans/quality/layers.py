@@ -1,13 +1,15 @@
 """Relationship tests between the staging, harmonized and semantic layers."""
 
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
-from functools import partial
+from functools import partial, reduce
+from operator import or_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import total
-from tillhouse.operators.frames import union_all
+from tillhouse.operators.frames import literal_rows, union_all
 from tillhouse.operators.joins import lookup
 from tillhouse.plans.harmonized.history import customer_versions
 from tillhouse.plans.harmonized.order_lines import all_order_lines
@@ -23,6 +25,8 @@ from tillhouse.session import checkpoint, side_by_side
 from tillhouse.sources.feeds import read_feed, read_latest
 from tillhouse.sources.lake import Lake, Layer
 
+_ORDER = ("channel_code", "order_id")
+
 
 def cross_layer_tests(spark: SparkSession, data_dir: str, *, lake_dir: str | None = None) -> DataFrame:
     """Hold lines and facts against their dimensions and orders, and report every test, passing or not.
@@ -35,16 +39,18 @@ def cross_layer_tests(spark: SparkSession, data_dir: str, *, lake_dir: str | Non
 
 def run_relationship_tests(models: Mapping[str, DataFrame], tests: Sequence[Relationship], lake: Lake) -> DataFrame:
     """One row per test, after storing the orphan values of all of them."""
-    values = union_all(side_by_side(lake.spark, partial(_tested_values, models), tests))
-    is_orphan = ~F.col("has_null") & F.isnull("has_parent")
-    orphans = values.where(is_orphan).select("child_model", "parent_model", "value", "child_rows")
-    lake.table(Layer.REPORTS, "cross_layer_orphans").replace_all(orphans)
-    return values.groupBy("child_model", "parent_model").agg(
+    values, orphans = zip(*side_by_side(lake.spark, partial(_tested_values, models), _by_join(models, tests)))
+    stored = lake.store(Layer.REPORTS, "cross_layer_orphans", union_all(orphans))
+    # A test whose child is empty has no values, and must not go missing.
+    names = [(test.child, test.parent) for test in tests]
+    declared = literal_rows(lake.spark, "child_model string, parent_model string", names)
+    counts = union_all([declared, *values, stored.withColumnRenamed("child_rows", "orphan_rows")])
+    return counts.groupBy("child_model", "parent_model").agg(
         total("child_rows").alias("total_rows"),
         total(F.when(F.col("has_null"), F.col("child_rows"))).alias("null_rows"),
-        total(F.when(is_orphan, F.col("child_rows"))).alias("orphan_rows"),
-        F.count_if(is_orphan).alias("orphan_values"),
-        (F.count_if(is_orphan) == 0).alias("passed"),
+        total("orphan_rows").alias("orphan_rows"),
+        F.count("orphan_rows").alias("orphan_values"),
+        (F.count("orphan_rows") == 0).alias("passed"),
     )
 
 
@@ -52,28 +58,54 @@ def _tested_models(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     """The models as plans. Those that several tests read are computed once, with only the columns that they need."""
     feed = partial(read_feed, spark, data_dir)
     latest = partial(read_latest, spark, data_dir)
-    lines = checkpoint(all_order_lines(spark, data_dir).drop("order_key", "line_id"))
+    lines = all_order_lines(spark, data_dir)
+    lines = _checkpoint_columns(lines, *_ORDER, "buyer_id", "product_id", "ordered_at", "is_cancelled")
+    receipts = _checkpoint_columns(latest("pos_receipts"), "receipt_id", "tenders", "return_lines")
+    payments = _checkpoint_columns(latest("payment_tx"), *_ORDER, "tx_type", "refund_line_items")
+    returns = conform_returns(receipts, online_refunds(payments))
     return {
         "stage_shop_lines": shop_lines(spark, data_dir),
         "customer_history_scd2": customer_versions(feed("shop_customer_rows")),
-        "conformed_order_lines": lines,
-        "conformed_returns": checkpoint(conform_returns(latest("pos_receipts"), online_refunds(latest("payment_tx")))),
+        "conformed_order_lines": lines.select(*_ORDER, "product_id"),
+        "conformed_returns": checkpoint(returns.select(*_ORDER, "product_id")),
         "dim_product": checkpoint(describe_products(feed("market_catalog_rows")).select("product_id")),
         "dim_buyer": describe_buyers(feed("master_customers"), feed("master_accounts")),
         "dim_date": business_calendar(feed("pos_receipts"), feed("wholesale_orders"), feed("payment_tx")),
-        "fact_orders": checkpoint(roll_up_lines(lines).select("channel_code", "order_id", "order_date", "buyer_id")),
-        "fact_payments": signed_payments(latest("payment_tx"), latest("pos_receipts")),
+        "fact_orders": checkpoint(roll_up_lines(lines).select(*_ORDER, "order_date", "buyer_id")),
+        "fact_payments": signed_payments(payments, receipts).select(*_ORDER),
         "fact_inventory_daily": daily_snapshots(only_moves(latest("stock_moves")), LAST_MONTH, LAST_DAY),
     }
 
 
-def _tested_values(models: Mapping[str, DataFrame], test: Relationship) -> DataFrame:
-    """One row per distinct child value, counted before the shuffle, and an empty one so that no test goes missing."""
-    children = models[test.child].groupBy(*test.columns).agg(F.count("*").alias("child_rows"))
-    parents = models[test.parent].select(*test.columns.values()).distinct().withColumn("has_parent", F.lit(True))
-    value = F.array(*(F.col(name).cast("string") for name in test.columns))
-    values = lookup(children, parents, test.columns).select(
-        value.alias("value"), F.exists(value, F.isnull).alias("has_null"), "child_rows", "has_parent"
+def _checkpoint_columns(rows: DataFrame, *columns: str) -> DataFrame:
+    """Compute only the given columns, once, so that no shuffle before carries the others.
+
+    Those stay in the schema, as nulls, for the steps that name them. Select from such a step's result only what follows
+    from ``columns``, so that a test of anything else raises an error rather than passes on nulls.
+    """
+    others = {field.name: F.lit(None).cast(field.dataType) for field in rows.schema if field.name not in columns}
+    return checkpoint(rows.select(*columns)).withColumns(others)
+
+
+def _by_join(models: Mapping[str, DataFrame], tests: Sequence[Relationship]) -> list[list[Relationship]]:
+    """The tests in groups that can share a join: they hold columns of the same names and types against one parent."""
+    groups = defaultdict(list)
+    for test in tests:
+        groups[test.parent, *test.columns.values(), *models[test.child].select(*test.columns).dtypes].append(test)
+    return list(groups.values())
+
+
+def _tested_values(models: Mapping[str, DataFrame], tests: Sequence[Relationship]) -> tuple[DataFrame, DataFrame]:
+    """For tests that share a join: each child's rows per value, counted before the shuffle, and its orphans."""
+    _, parent, columns = tests[0]
+    children = union_all(models[test.child].select(F.lit(test.child).alias("child_model"), *columns) for test in tests)
+    counted = checkpoint(children.groupBy("child_model", *columns).agg(F.count("*").alias("child_rows")))
+    has_null = reduce(or_, map(F.isnull, columns))
+    # Repeated parents do not change an anti join, so they need no shuffle to make them distinct.
+    orphans = lookup(counted.where(~has_null), models[parent].select(*columns.values()), columns, "left_anti")
+    names = ("child_model", F.lit(parent).alias("parent_model"))
+    value = F.array(*(F.col(name).cast("string") for name in columns))
+    return (
+        counted.select(*names, has_null.alias("has_null"), "child_rows"),
+        orphans.select(*names, value.alias("value"), "child_rows"),
     )
-    names = {"child_model": F.lit(test.child), "parent_model": F.lit(test.parent)}
-    return union_all([checkpoint(values), values.sparkSession.range(1).drop("id")]).withColumns(names)
